@@ -65,4 +65,4 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    assert_same_tables(result.toArrow(), database.execute(sql).to_arrow_table())
+    assert_same_tables(result.toArrow(), database.sql(sql).to_arrow_table())

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import as_column
+from tripstrata.schemas import GEOMETRY
 
 # The WGS84 spheroid and its spatial reference id.
 EQUATOR_RADIUS = 6_378_137.0
@@ -31,7 +32,7 @@ SHORT_LINE_METRES = 250_000.0
 def make_point(longitude: Column | str, latitude: Column | str) -> Column:
     """A point with x as longitude; null if a coordinate is null, NaN or out of range."""
     x, y = as_column(longitude).cast("double"), as_column(latitude).cast("double")
-    point = F.struct(x.alias("x"), y.alias("y"), F.lit(SRID).alias("srid"))
+    point = F.struct(x.alias("x"), y.alias("y"), F.lit(SRID).alias("srid")).cast(GEOMETRY)
     return F.when(x.between(-180.0, 180.0) & y.between(-90.0, 90.0), point)
 
 

@@ -30,7 +30,7 @@ class Lake:
 
 
 def run_chain(
-    spark: SparkSession, source: Table, lake: Lake, topic: WritableTopic | None = None
+    spark: SparkSession, trip_file: Table, lake: Lake, topic: WritableTopic | None = None
 ) -> None:
     """Convert, publish, ingest, validate, summarize and serve the trips of a file.
 
@@ -38,7 +38,7 @@ def run_chain(
     """
     topic = topic or FolderTopic(lake.folder("topic"))
     bronze, silver = lake.table("bronze"), lake.table("silver")
-    convert_trips(spark, source, lake.folder("csv"))
+    convert_trips(spark, trip_file, lake.folder("csv"))
     publish_trips(spark, lake.folder("csv"), topic)
     ingest_bronze(spark, topic, bronze, lake.folder("progress"), UNTIL_CAUGHT_UP).awaitTermination()
     build_silver(spark, bronze, silver)

@@ -24,29 +24,29 @@ def _store(predictions: DataFrame, target: Table, actual: str, predicted: str) -
 def _predict_trips(
     model: trip_regression.TripRegression,
     spark: SparkSession,
-    source: Table,
+    trip_file: Table,
     cutoff: datetime,
     model_folder: str,
     target: Table,
 ) -> Errors:
-    trips = read_for_rebuild(spark, source, schemas.TRIP_RECORD, target, Table(model_folder))
+    trips = read_for_rebuild(spark, trip_file, schemas.TRIP_RECORD, target, Table(model_folder))
     model.train(trips.where(F.col("pickup_datetime") < cutoff), model_folder)
     predictions = model.score(trips.where(F.col("pickup_datetime") >= cutoff), model_folder)
     return _store(predictions, target, model.known, model.predicted)
 
 
 def predict_trip_time(
-    spark: SparkSession, source: Table, cutoff: datetime, model_folder: str, target: Table
+    spark: SparkSession, trip_file: Table, cutoff: datetime, model_folder: str, target: Table
 ) -> Errors:
     """Learn how long trips take, and predict later ones from what is known at pickup."""
-    return _predict_trips(trip_regression.TRIP_TIME, spark, source, cutoff, model_folder, target)
+    return _predict_trips(trip_regression.TRIP_TIME, spark, trip_file, cutoff, model_folder, target)
 
 
 def predict_fare(
-    spark: SparkSession, source: Table, cutoff: datetime, model_folder: str, target: Table
+    spark: SparkSession, trip_file: Table, cutoff: datetime, model_folder: str, target: Table
 ) -> Errors:
     """Learn the usual fare of a trip, to check later fares and to estimate missing ones."""
-    return _predict_trips(trip_regression.FARE, spark, source, cutoff, model_folder, target)
+    return _predict_trips(trip_regression.FARE, spark, trip_file, cutoff, model_folder, target)
 
 
 def predict_point_speed(

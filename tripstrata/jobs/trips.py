@@ -14,23 +14,23 @@ from tripstrata.sources.topics import WritableTopic
 log = logging.getLogger(__name__)
 
 
-def scan_trips(spark: SparkSession, source: Table) -> DataFrame:
+def scan_trips(spark: SparkSession, trip_file: Table) -> DataFrame:
     """The trip file with all the columns it has, whose names are logged."""
-    records = read_layer(spark, source)
-    log.info("Columns of %s: %s", source.path, ", ".join(records.columns))
+    records = read_layer(spark, trip_file)
+    log.info("Columns of %s: %s", trip_file.path, ", ".join(records.columns))
     return records
 
 
-def convert_trips(spark: SparkSession, source: Table, csv_folder: str) -> None:
+def convert_trips(spark: SparkSession, trip_file: Table, csv_folder: str) -> None:
     """Convert the whole trip file to headed CSV, replacing the folder."""
-    require_separate(spark, source.path, csv_folder)
-    write_csv(scan_trips(spark, source), csv_folder)
+    require_separate(spark, trip_file.path, csv_folder)
+    write_csv(scan_trips(spark, trip_file), csv_folder)
 
 
-def head_trips(spark: SparkSession, source: Table, csv_folder: str, count: int = 50_000) -> None:
+def head_trips(spark: SparkSession, trip_file: Table, csv_folder: str, count: int = 50_000) -> None:
     """Cut the first trips, in file order, into a CSV extract for trial runs."""
-    require_separate(spark, source.path, csv_folder)
-    write_csv(trips.head_trips(scan_trips(spark, source), count), csv_folder, ordered=True)
+    require_separate(spark, trip_file.path, csv_folder)
+    write_csv(trips.head_trips(scan_trips(spark, trip_file), count), csv_folder, ordered=True)
 
 
 def publish_records(records: DataFrame, topic: WritableTopic, missing_id: str | None = None) -> int:
@@ -49,7 +49,7 @@ def publish_trips(
     return publish_records(read_csv(spark, csv_folder), topic, missing_id)
 
 
-def backfill_bronze(spark: SparkSession, source: Table, bronze: Table) -> None:
+def backfill_bronze(spark: SparkSession, trip_file: Table, bronze: Table) -> None:
     """Append a historical trip file to bronze, with the names and defaults that events get."""
-    events = trips.fill_trip_defaults(trips.normalize_trips(scan_trips(spark, source)))
+    events = trips.fill_trip_defaults(trips.normalize_trips(scan_trips(spark, trip_file)))
     append_layer(to_bronze(events), bronze)

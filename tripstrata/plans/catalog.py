@@ -36,11 +36,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def _expand(sql: str) -> str:
+def expand_fragments(sql: str) -> str:
+    """Fill each ``{{name}}`` with the SQL of that name in the ``fragments`` folder."""
     fragments = resources.files(__package__) / "fragments"
     return re.sub(
         r"\{\{(\w+)\}\}",
-        lambda found: _expand((fragments / f"{found[1]}.sql").read_text("utf-8").strip()),
+        lambda found: expand_fragments((fragments / f"{found[1]}.sql").read_text("utf-8").strip()),
         sql,
     )
 
@@ -51,4 +52,4 @@ def equivalent_sql(query: Query) -> str | None:
     It reads the data folder's tables as views of their names, in a session whose zone is UTC.
     """
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"
-    return _expand(statement.read_text("utf-8")) if statement.is_file() else None
+    return expand_fragments(statement.read_text("utf-8")) if statement.is_file() else None
