@@ -54,6 +54,17 @@ def test_antipodes(spark):
     assert measure(spark, known) == pytest.approx(list(known.values()), abs=1e-3)
 
 
+def test_nearly_antipodal_distances_change_smoothly(spark):
+    draw = random.Random(1).uniform
+    starts = [draw(-90, 90) * draw(0, 1) ** 6 for _ in range(500)]
+    pairs = [(lat, 0, -lat + draw(-0.5, 0.5) * draw(0, 1) ** 6, 180 - draw(0, 1.5)) for lat in starts]
+    # A millionth of a degree is at most 0.112 m, and no distance can change by more.
+    nudged = [(lat1, lon1, lat2, lon2 - 1e-6) for lat1, lon1, lat2, lon2 in pairs]
+    found = measure(spark, pairs)
+    assert found == pytest.approx(measure(spark, nudged), abs=0.112, rel=0)
+    assert 19.7e6 < min(found) and max(found) <= HALF_MERIDIAN + 1e-3
+
+
 @pytest.mark.parametrize("degrees", [0.001, 1.6, 5, 150])
 def test_agrees_with_another_method_to_a_millimetre(spark, degrees):
     pairs = [pair for pair in random_pairs(600, degrees) if spheroid.metres(*pair) < 19e6]

@@ -101,7 +101,9 @@ def test_nearest_vehicles_in_a_crowd(spark):
     assert values(found, "row_rank", "vehicle_id") == list(enumerate(expected, start=1))
 
 
-def test_nearby_vehicles(spark, either_scale):
+@pytest.mark.parametrize("leaf_pairs", [4, 1 << 14])
+def test_nearby_vehicles(spark, either_scale, monkeypatch, leaf_pairs):
+    monkeypatch.setattr(encounters, "_LEAF_PAIRS", leaf_pairs)
     rows = scatter(900)
     expected = []
     for row in rows:

@@ -111,9 +111,9 @@ def _follow_geodesic(azimuth: str, result: str) -> str:
 def _long_distance_sql() -> str:
     """A SQL lambda from a pair of points to the metres between them.
 
-    The series are Vincenty's (Survey Review 23, 1975). His iteration fails near antipodes, so the
-    azimuth is found by bisection instead: with the points arranged as in Karney, "Algorithms for
-    geodesics" (2013), the longitude reached only grows with it.
+    The series are Vincenty's (Survey Review 23, 1975), but his iteration fails near antipodes.
+    With the points arranged as in Karney, "Algorithms for geodesics" (2013), the longitude reached
+    only grows with the azimuth. So a few Newton steps find that, and bisection takes over if not.
     """
     f = f"{FLATTENING!r}D"
     overshoot = _let(
@@ -132,11 +132,23 @@ def _long_distance_sql() -> str:
     )
     length = _let("u", series, k=f"arc.tilt * {(EQUATOR_RADIUS / POLE_RADIUS) ** 2 - 1!r}D")
     # What is left of the longitude is made up along the parallel, which squares the error.
-    finish = _follow_geodesic("alpha", f"{length} - {EQUATOR_RADIUS!r}D * g.east * {overshoot}")
-    halve = f"alpha - sign({_follow_geodesic('alpha', overshoot)}) * pi() / shiftleft(1L, step)"
+    finish = _follow_geodesic("t.aim", f"{length} - {EQUATOR_RADIUS!r}D * g.east * {overshoot}")
+
+    choose = _let(
+        "n",
+        "IF(abs(o.miss) < 1e-8, struct(t.aim AS aim, t.aim AS low, t.aim AS high),"
+        " struct(IF(step <= 6 AND n.aim > n.low AND n.aim < n.high, n.aim, (n.low + n.high) / 2)"
+        " AS aim, n.low AS low, n.high AS high))",
+        aim="t.aim - try_divide(o.miss * g.north2, sin(arc.sigma))",
+        low="IF(o.miss < 0, t.aim, t.low)",
+        high="IF(o.miss < 0, t.high, t.aim)",
+    )
+    narrow = _follow_geodesic("t.aim", _let("o", choose, miss=overshoot))
+    spherical = "atan2(e.cos2 * sin(e.span), e.cos1 * e.sin2 + e.sin1 * e.cos2 * cos(e.span))"
     ends = _let(
         "e",
-        f"aggregate(sequence(2, 40), pi() / 2, (alpha, step) -> {halve}, alpha -> {finish})",
+        f"aggregate(sequence(1, 46), struct({spherical} AS aim, 0D AS low, pi() AS high),"
+        f" (t, step) -> IF(t.low = t.high, t, {narrow}), t -> {finish})",
         sin1="greatest(abs(sin(r.a)), abs(sin(r.b)))",
         cos1="least(cos(r.a), cos(r.b))",
         sin2="IF(r.a * r.b > 0, -1, 1) * least(abs(sin(r.a)), abs(sin(r.b)))",

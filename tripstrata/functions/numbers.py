@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java reads "5d", "5f" and "0x1p3" as numbers; nobody who writes a CSV file means them so.
-_JAVA_ONLY_NUMBER = r"(?i)[\d.][df]\s*$|x"
+_JAVA_ONLY_NUMBER = r"^[\s\d.eE+-]*+[dDfFxX]"
 
 
 def as_column(value: Column | str) -> Column:

@@ -1,13 +1,14 @@
 """Which district a point lies in, and traffic per district.
 
-Outlines have thousands of vertices, so they are first turned into a grid. A cell wholly inside a
-district needs no test at all, and one on its border keeps only the few edges that a ray going east
-from it can cross. Points then find their district by a lookup of their cell.
+A point is inside an outline if a ray going east from it crosses an odd number of edges. Outlines
+have thousands of vertices, so they are first turned into a grid. Each cell keeps the few edges that
+pass through it and one bit for all the others, which count alike for every point of the cell. Points
+then find their district by a lookup of their cell, mostly without testing any edge.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.display import district_label
@@ -18,18 +19,19 @@ from tripstrata.operators.joins import join_lookup, join_null_safe
 from tripstrata.operators.quantiles import exact_median
 from tripstrata.sources.workspace import freeze
 
-_CELLS_ACROSS_A_DISTRICT = 10
-_LEAST_CELL_BUDGET = 250_000
+# The grid may have this many cells, which keeps it fit for a broadcast unless districts abound.
+_CELL_BUDGET = 400_000
+_LEAST_CELLS_PER_DISTRICT = 64
+_CELLS_ACROSS_A_DISTRICT = 32
 _SMALLEST_CELL = 1e-7
 
-
-def _is_inside(edges: str, x: str, y: str) -> str:
-    """SQL for the even-odd rule: whether a ray going east crosses an odd number of the edges."""
-    crosses = (
-        f"(e.y1 > {y}) != (e.y2 > {y})"
-        f" AND {x} < e.x1 + try_divide(({y} - e.y1) * (e.x2 - e.x1), e.y2 - e.y1)"
-    )
-    return f"aggregate({edges}, false, (odd, e) -> odd != ({crosses}))"
+# Whether the edge ``e`` of a point's cell, with the chains east of the cell that it ends, is
+# crossed an odd number of times.
+_FLIPS = """
+    ((e.y1 > latitude) != (e.y2 > latitude)
+        AND longitude < e.x1 + (latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1))
+    != (((e.east1 > latitude) IS TRUE) != ((e.east2 > latitude) IS TRUE))
+"""
 
 
 def _cell_size(rings: DataFrame) -> float:
@@ -42,46 +44,67 @@ def _cell_size(rings: DataFrame) -> float:
     )
     if not count:
         return 1.0
-    budget = max(_LEAST_CELL_BUDGET, 4 * count * _CELLS_ACROSS_A_DISTRICT**2)
+    budget = max(_CELL_BUDGET, count * _LEAST_CELLS_PER_DISTRICT)
     sizes = (typical / _CELLS_ACROSS_A_DISTRICT, math.sqrt(area / budget), girth / budget)
     return min(max(_SMALLEST_CELL, *sizes), 1e300)
 
 
 def _district_grid(rings: DataFrame, size: str) -> DataFrame:
-    """Per cell, the districts that reach it in order of id, each with the edges left to test."""
+    """Per cell, the districts that reach it in order of id, each with its ``edges`` and ``odd``.
+
+    An edge east of the cell is crossed if exactly one of its ends is north of the point. For an end
+    in another row of cells that is the same all over the cell, and goes into ``odd``. Ends in the
+    same row cancel between successive edges, except the one where such a chain meets an edge of
+    the cell. That end is kept with the cell's edge, as ``east1`` or ``east2``.
+    """
     following = "boundary[(i + 1) % size(boundary)]"
     edges = rings.selectExpr(
         "district_id",
         "district_name",
-        "explode(transform(boundary, (v, i) -> struct(v.longitude AS x1, v.latitude AS y1,"
-        f" {following}.longitude AS x2, {following}.latitude AS y2))) AS e",
+        "inline(transform(boundary, (v, i) -> struct(v.longitude AS x1, v.latitude AS y1,"
+        f" {following}.longitude AS x2, {following}.latitude AS y2)))",
+    ).selectExpr(
+        "*",
+        *(f"floor(x{end} / {size}) AS col{end}" for end in "12"),
+        *(f"floor(y{end} / {size}) AS row{end}" for end in "12"),
     )
-    west, east = (f"floor({end}(e.x1, e.x2) / {size})" for end in ("least", "greatest"))
-    south, north = (f"floor({end}(e.y1, e.y2) / {size})" for end in ("least", "greatest"))
-    bands = (
-        edges.withColumn("row", F.expr(f"explode(sequence({south}, {north}))"))
-        .groupBy("district_id", "district_name", "row")
+    banded = edges.selectExpr(
+        "*", "explode(sequence(row1, row2)) AS row", "least(col1, col2) AS west"
+    ).withColumn("leaves_north", F.expr("(row1 > row) != (row2 > row)"))
+    own_edges = (
+        banded.withColumn("col", F.expr("explode(sequence(col1, col2))"))
+        .groupBy("district_id", "district_name", "row", "col")
         .agg(
-            F.collect_list("e").alias("edges"),
-            F.expr(f"sequence(min({west}), max({east})) AS cols"),
+            F.expr(
+                "collect_list(struct(x1, y1, x2, y2,"
+                " IF(row1 = row AND col1 > col, y1, NULL) AS east1,"
+                " IF(row2 = row AND col2 > col, y2, NULL) AS east2)) AS edges"
+            ),
+            F.expr("count_if(leaves_north AND west = col) AS flips"),
         )
     )
-    centre_is_inside = _is_inside("edges", f"(col + 0.5D) * {size}", f"(row + 0.5D) * {size}")
+    # Going west along a row, the cells up to the next one with edges are all inside or all outside.
+    westward = Window.partitionBy("district_id", "row").orderBy(F.desc("col"))
     cells = (
-        bands.withColumn("col", F.explode("cols"))
-        .withColumn("edges", F.expr(f"filter(edges, e -> {east} >= col)"))
-        .withColumn("on_border", F.expr(f"exists(edges, e -> {west} <= col)"))
-        .where(f"on_border OR {centre_is_inside}")
+        own_edges.withColumns(
+            {"passed": F.sum("flips").over(westward), "next_col": F.lead("col").over(westward)}
+        )
+        .withColumn("cell", F.expr("explode(sequence(col, IF(passed % 2 = 1, next_col + 1, col)))"))
+        .selectExpr(
+            "row",
+            "cell AS col",
+            "struct(district_id, district_name, cell < col OR (passed - flips) % 2 = 1 AS odd,"
+            " IF(cell = col, edges, array()) AS edges) AS entry",
+        )
     )
-    entry = F.expr("struct(district_id, district_name, IF(on_border, edges, NULL) AS edges)")
     return cells.groupBy("row", "col").agg(
-        F.sort_array(F.collect_list(entry)).alias("districts"),
-        F.expr("sum(IF(on_border, size(edges), 1)) AS entries"),
+        F.sort_array(F.collect_list("entry")).alias("districts"),
+        F.expr("sum(1 + size(entry.edges)) AS entries"),
     )
 
 
 def with_district(points: DataFrame, districts: DataFrame) -> DataFrame:
-    """Add ``district``: the id and name of the one that holds the point, or null.
+    """Add the ``district_id`` and, as ``district``, the name of the one that holds the point.
 
     Outlines are flat rings of longitudes and latitudes. Where they overlap the lowest id wins, and
     one with under three vertices or a coordinate that is not finite holds nothing.
@@ -101,22 +124,18 @@ def with_district(points: DataFrame, districts: DataFrame) -> DataFrame:
             "col": F.expr(f"floor(longitude / {size})"),
         }
     )
-    holds = f"d.edges IS NULL OR {_is_inside('d.edges', 'longitude', 'latitude')}"
+    holder = f"get(filter(districts, d -> aggregate(d.edges, d.odd, (odd, e) -> odd != ({_FLIPS}))), 0)"
     return (
         join_lookup(placed, grid.drop("entries"), ["row", "col"], "left", entries)
-        .withColumn("district", F.expr(f"get(filter(districts, d -> {holds}), 0)"))
-        .select(*points.columns, F.col("district").dropFields("edges").alias("district"))
+        .withColumn("district", F.expr(holder))
+        .select(*points.columns, "district.district_id", F.col("district.district_name").alias("district"))
     )
 
 
 def assign_districts(points: DataFrame, districts: DataFrame) -> DataFrame:
     """The points with ``district_name`` set from the outlines, and with ``district_id`` added."""
-    return with_district(points, districts).withColumns(
-        {
-            "district_name": district_label("district.district_name"),
-            "district_id": F.col("district.district_id"),
-        }
-    ).drop("district")
+    located = with_district(points.drop("district_id"), districts)
+    return located.withColumn("district_name", district_label("district")).drop("district")
 
 
 def district_hourly_speed(points: DataFrame, districts: DataFrame) -> DataFrame:
@@ -127,7 +146,7 @@ def district_hourly_speed(points: DataFrame, districts: DataFrame) -> DataFrame:
     keys = ["district_id", "event_hour"]
     usable = has_coordinates(points).where(F.col("event_time").isNotNull() & is_finite("speed"))
     readings = with_district(usable, districts).select(
-        "district.district_id", event_hour().alias("event_hour"), "vehicle_id", "speed"
+        "district_id", event_hour().alias("event_hour"), "vehicle_id", "speed"
     )
     totals = readings.groupBy(*keys).agg(
         record_count(), vehicle_count(), F.avg("speed").alias("mean_speed")

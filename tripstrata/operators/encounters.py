@@ -28,22 +28,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Up to here the chord of a circle's radius differs by under a millimetre from place to place.
 MAX_METRES = 40_000.0
 
-_BLOCK = ("cube", "period")
-_BLOCK_REACHES = 8
+_BLOCK = ["cube", "period"]
+_REPORT = [*_BLOCK, "x", "y", "z", "micros", "vehicle_id"]
+_TILE = ["probe_share", "report_share"]
+
+# A block's side is this many times the reach: long enough for few reports to be copied.
+_BLOCK_REACHES = 16
 _REPORTS_PER_PROBE = 8
-_LEAF_PAIRS = 1 << 15
+_SAMPLES_PER_CROWD = 64
+_LEAF_PAIRS = 1 << 14
 
 
 def _count_tile(tile: pa.Table, chord: float, window: int, span: int) -> pa.Table:
     """Count, for each probe of a tile, the near reports of other vehicles and those vehicles.
 
-    The probes are halved again and again. Reports near every probe of a half are counted for all
-    of them at once, those near none are dropped, and only the undecided rest is passed down.
+    A row is a probe if it has an id, and stands for ``weight`` reports. The probes are halved
+    again and again. Reports near every probe of a half are counted for all of them at once, those
+    near none are dropped, and only the undecided rest is passed down to be compared one by one.
     """
-    tile = tile.sort_by([(name, "ascending") for name in _BLOCK])
-    cube, period, micros, weight = (
-        tile[name].to_numpy() for name in (*_BLOCK, "micros", "weight")
-    )
+    tile = tile.sort_by([(name, "ascending") for name in (*_BLOCK, "micros")])
+    cube, period, micros, weight = (tile[n].to_numpy() for n in (*_BLOCK, "micros", "weight"))
     # Laying the blocks out one after another in time keeps them apart.
     block = np.cumsum(np.r_[False, (np.diff(cube) != 0) | (np.diff(period) != 0)])
     time = block * (span + 4 * window + 1) + (micros - period * span)
@@ -54,37 +58,51 @@ def _count_tile(tile: pa.Table, chord: float, window: int, span: int) -> pa.Tabl
     counted = np.zeros(vehicle.max() + 1, np.int64)
     near_points, near_vehicles = np.zeros((2, len(tile)), np.int64)
 
-    def is_near(gaps) -> np.ndarray:
-        x, y, z, delay = gaps
-        return (x * x + y * y + z * z <= chord * chord) & (np.abs(delay) <= window)
+    def is_near(gaps: np.ndarray) -> np.ndarray:
+        return ((gaps[:3] ** 2).sum(axis=0) <= chord * chord) & (gaps[3] <= window)
+
+    def compare(probes: np.ndarray, reports: np.ndarray, first: np.ndarray, sizes: np.ndarray):
+        """Add what each probe finds among the ``sizes`` reports from its ``first`` on."""
+        slot = np.repeat(np.arange(len(probes)), sizes)
+        this = probes[slot]
+        that = reports[np.arange(len(slot)) + (first + sizes - np.cumsum(sizes))[slot]]
+        squared = sum((axis[this] - axis[that]) ** 2 for axis in place[:3])
+        hits = np.flatnonzero((squared <= chord * chord) & (vehicle[this] != vehicle[that]))
+        slot, that = slot[hits], that[hits]
+        near_points[probes] += np.bincount(slot, weight[that], len(probes)).astype(np.int64)
+        met = np.sort((slot * len(counted) + vehicle[that])[counted[vehicle[that]] == 0])
+        met = met[np.diff(met, prepend=-1) != 0]
+        near_vehicles[probes] += np.bincount(met // len(counted), minlength=len(probes))
 
     def visit(probes: np.ndarray, reports: np.ndarray, points: int, vehicles: int) -> None:
-        here, there = place[:, probes], place[:, reports]
+        here, there = place.take(probes, axis=1), place.take(reports, axis=1)
         low, high = here.min(axis=1, keepdims=True), here.max(axis=1, keepdims=True)
         near_all = is_near(np.maximum(there - low, high - there))
-        near_any = is_near(np.maximum(np.maximum(low - there, there - high), 0))
+        near_any = is_near(np.abs(there.clip(low, high) - there))
         sure, undecided = reports[near_all], reports[near_any & ~near_all]
         points += weight[sure].sum()
         vehicles += np.count_nonzero(counted[np.unique(vehicle[sure])] == 0)
         np.add.at(counted, vehicle[sure], weight[sure])
-        if len(probes) * len(undecided) > _LEAF_PAIRS and len(probes) > 1:
-            half = len(probes) // 2
-            order = np.argpartition(here[np.argmax((high - low).ravel() / reach)], half)
-            visit(probes[order[:half]], undecided, points, vehicles)
-            visit(probes[order[half:]], undecided, points, vehicles)
+
+        first = np.searchsorted(time[undecided], time[probes] - window)
+        sizes = np.searchsorted(time[undecided], time[probes] + window, "right") - first
+        if sizes.sum() > _LEAF_PAIRS and len(probes) > 1:
+            # The search by time already skips what halving by time would, so space goes first.
+            spread = (high - low).ravel() / reach
+            values = here[np.argmax(spread[:3] if spread[:3].max() > 1 else spread)]
+            is_low = values <= np.median(values)
+            is_low = values < values.max() if is_low.all() else is_low
+            visit(probes[is_low], undecided, points, vehicles)
+            visit(probes[~is_low], undecided, points, vehicles)
         else:
-            own, others = vehicle[probes], vehicle[undecided]
-            near = is_near(here[:, :, None] - place[:, None, undecided]) & (own[:, None] != others)
-            near_points[probes] = points - counted[own] + near @ weight[undecided]
-            fresh = counted[others] == 0
-            firsts = np.flatnonzero(np.diff(others[fresh], prepend=-1))
-            met = np.logical_or.reduceat(near[:, fresh], firsts, axis=1).sum(axis=1)
-            near_vehicles[probes] = vehicles - (counted[own] > 0) + met
+            own = counted[vehicle[probes]]
+            near_points[probes], near_vehicles[probes] = points - own, vehicles - (own > 0)
+            compare(probes, undecided, first, sizes)
         np.subtract.at(counted, vehicle[sure], weight[sure])
 
-    probes, reports = np.flatnonzero(weight == 0), np.flatnonzero(weight)
+    probes = np.flatnonzero(tile["id"].is_valid().to_numpy(zero_copy_only=False))
     if len(probes):
-        visit(probes, reports[np.argsort(vehicle[reports], kind="stable")], 0, 0)
+        visit(probes, np.flatnonzero(weight), 0, 0)
     return pa.table(
         {
             "id": tile["id"].take(probes),
@@ -94,34 +112,70 @@ def _count_tile(tile: pa.Table, chord: float, window: int, span: int) -> pa.Tabl
     )
 
 
-def _split_crowded_blocks(rows: DataFrame, size: int) -> tuple[DataFrame, bool]:
-    """Add ``probe_share`` and ``report_share``, which tile the blocks too large for one task.
+def _file_into_blocks(fixes: DataFrame, chord: float, window: int, span: int) -> DataFrame:
+    """A row per point and block within its reach. Only the one in its own block keeps the id."""
+    edge = max(_BLOCK_REACHES * chord, cubes.SMALLEST_EDGE)
+    micros = F.col("micros")
+    rows = fixes.withColumns({"micros": F.unix_micros("event_time"), **geodesy.cartesian()})
+    for axis, index in zip("xyz", "ijk"):
+        reached = cubes.reached_indexes(axis, f"{chord + 0.01!r}D", f"{edge!r}D")
+        rows = rows.withColumn(index, F.explode(reached))
+    periods = F.sequence(period_number(micros - window, span), period_number(micros + window, span))
+    rows = rows.withColumn("period", F.explode(periods))
+    is_home = (F.col("cube") == cubes.home_cube(edge)) & (
+        F.col("period") == period_number(micros, span)
+    )
+    return rows.withColumn("cube", F.expr(cubes.cube_key("i", "j", "k"))).select(
+        *_REPORT, F.when(is_home, F.col("id")).alias("id"), F.lit(1).cast("long").alias("weight")
+    )
+
+
+def _tile_crowded_blocks(filed: DataFrame, size: int) -> tuple[DataFrame, bool]:
+    """Add the ``probe_share`` and ``report_share`` of blocks that are too large for one task.
 
-    Every share of a block's probes meets every share of its reports. Reports are shared out by
-    vehicle, so that the tiles' distinct counts add up. Also tells whether any have to be added.
+    Every share of such a block's probes meets every share of its reports. Copies of a report are
+    merged first, and reports are shared out by vehicle, so that the tiles' distinct counts add up.
+    Also tells whether any probe has several tiles to be added.
     """
+
+    def untiled(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict.fromkeys(_TILE, F.lit(0)))
+
+    samples = min(size, _SAMPLES_PER_CROWD)
     crowded = freeze(
-        rows.groupBy(*_BLOCK)
-        .agg(
-            F.expr(f"int(ceil(count_if(weight = 0) / {size})) AS probe_shares"),
-            F.expr(f"int(ceil(count_if(weight > 0) / {size * _REPORTS_PER_PROBE})) AS report_shares"),
-        )
-        .where("probe_shares > 1 OR report_shares > 1")
+        filed.sample(samples / size, seed=1)
+        .groupBy(*_BLOCK)
+        .agg(F.expr(f"int(ceil(count(*) / {samples})) AS probe_shares"))
+        .where("probe_shares > 1")
     )
-    count, most_report_shares = crowded.agg(F.count("*"), F.max("report_shares")).first()
+    count = crowded.count()
     if not count:
-        return rows.withColumns({"probe_share": F.lit(0), "report_share": F.lit(0)}), False
+        return untiled(filed), False
 
-    def shares(side: str, is_own: str, key: str):
-        total = f"greatest({side}_shares, 1)"
-        return F.explode(F.expr(f"IF({is_own}, array(pmod(hash({key}), {total})), sequence(0, {total} - 1))"))
-
-    tiled = (
-        join_lookup(rows, crowded, _BLOCK, "left", count)
-        .withColumn("probe_share", shares("probe", "weight = 0", "id"))
-        .withColumn("report_share", shares("report", "weight > 0", "vehicle_id"))
+    busy = join_lookup(filed, crowded, _BLOCK, "inner", count)
+    reports = freeze(busy.groupBy(*_REPORT, "probe_shares").agg(F.count("*").alias("weight")))
+    shares = freeze(
+        reports.groupBy(*_BLOCK).agg(
+            F.expr(f"int(ceil(count(*) / {size * _REPORTS_PER_PROBE})) AS report_shares")
+        )
+    )
+    probe_tiles = join_lookup(busy.where("id IS NOT NULL"), shares, _BLOCK, "inner", count).selectExpr(
+        *_REPORT,
+        "id",
+        "0L AS weight",
+        "pmod(hash(id), probe_shares) AS probe_share",
+        "explode(sequence(0, report_shares - 1)) AS report_share",
+    )
+    report_tiles = join_lookup(reports, shares, _BLOCK, "inner", count).selectExpr(
+        *_REPORT,
+        "bigint(NULL) AS id",
+        "weight",
+        "explode(sequence(0, probe_shares - 1)) AS probe_share",
+        "pmod(hash(vehicle_id), report_shares) AS report_share",
     )
-    return tiled.drop("probe_shares", "report_shares"), most_report_shares > 1
+    quiet = untiled(join_lookup(filed, crowded, _BLOCK, "anti", count))
+    tiles = quiet.unionByName(probe_tiles).unionByName(report_tiles)
+    return tiles, not shares.where("report_shares > 1").isEmpty()
 
 
 def nearby_vehicles(points: DataFrame, metres: float = 500.0, seconds: int = 300) -> DataFrame:
@@ -129,37 +183,17 @@ def nearby_vehicles(points: DataFrame, metres: float = 500.0, seconds: int = 300
     if not (0 <= metres <= MAX_METRES and seconds >= 0):
         raise ValueError(f"The limits must not be negative, nor the distance over {MAX_METRES} m.")
     window = seconds * SECOND
-    chord = 2 * geodesy.MEAN_RADIUS * math.sin(metres / (2 * geodesy.MEAN_RADIUS))
-    edge = max(_BLOCK_REACHES * chord, cubes.SMALLEST_EDGE)
     span = max(_BLOCK_REACHES * window, SECOND)
-    micros = F.col("micros")
-    cartesian = geodesy.cartesian()
-
-    fixes = valid_events(points).withColumn("micros", F.unix_micros("event_time"))
-    probes = fixes.withColumns(cartesian).withColumns(
-        {"cube": cubes.home_cube(edge), "period": period_number(micros, span), "weight": F.lit(0)}
-    )
-    reports = freeze(
-        fixes.groupBy("vehicle_id", "micros", "latitude", "longitude").agg(F.count("*").alias("weight"))
-    ).withColumns(cartesian)
-    for axis, index in zip("xyz", "ijk"):
-        reached = cubes.reached_indexes(axis, f"{chord + 0.01!r}D", f"{edge!r}D")
-        reports = reports.withColumn(index, F.explode(reached))
-    periods = F.sequence(period_number(micros - window, span), period_number(micros + window, span))
-    reports = reports.withColumn("period", F.explode(periods)).withColumns(
-        {"cube": F.expr(cubes.cube_key("i", "j", "k")), "id": F.lit(None).cast("long")}
-    )
-    columns = (*_BLOCK, "x", "y", "z", "micros", "vehicle_id", "id", "weight")
-    rows = probes.select(*columns).union(reports.select(*columns))
-
-    total = fixes.count()
+    chord = 2 * geodesy.MEAN_RADIUS * math.sin(metres / (2 * geodesy.MEAN_RADIUS))
+    total = points.count()
     size = slice_rows(points.sparkSession, total)
-    tiled, has_partial_counts = _split_crowded_blocks(rows, size)
+    filed = _file_into_blocks(valid_events(points), chord, window, span)
+    tiles, has_partial_counts = _tile_crowded_blocks(filed, size)
     # Most blocks are tiny, so many of them share one call of the counting function.
     bundles = 1 + 4 * total // size
     counts = (
-        tiled.withColumn("bundle", F.pmod(F.xxhash64(*_BLOCK), F.lit(bundles)))
-        .groupBy("bundle", "probe_share", "report_share")
+        tiles.withColumn("bundle", F.pmod(F.xxhash64(*_BLOCK), F.lit(bundles)))
+        .groupBy("bundle", *_TILE)
         .applyInArrow(
             lambda tile: _count_tile(tile, chord, window, span),
             "id long, near_points long, near_vehicles long",

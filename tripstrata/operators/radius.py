@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions import cubes, geodesy
 from tripstrata.functions.numbers import is_finite
+from tripstrata.operators.columns import with_computed_once
 from tripstrata.operators.dashboard import latest_records, newest_first_order
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
@@ -28,8 +29,7 @@ def points_within_radius(
     centre = geodesy.position(F.lit(float(longitude)), F.lit(float(latitude)))
     length = geodesy.distance(geodesy.position(), centre, at_most=metres)
     boxed = points.where(geodesy.bounding_box(latitude, longitude, metres))
-    # As the output of a generator the length is computed once, not again inside the filter.
-    measured = boxed.select("id", *POINT_COLUMNS, F.explode(F.array(length)).alias("distance_m"))
+    measured = with_computed_once(boxed.select("id", *POINT_COLUMNS), "distance_m", length)
     return measured.where(F.col("distance_m") <= metres)
 
 

@@ -38,10 +38,16 @@ class Slicing:
     most_cuts: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
-        """Count and sample the rows to choose cuts. These affect the balance, never the result."""
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> "Slicing":
+        """Sample the rows to choose cuts, which affect the balance and never the result.
+
+        ``at_most`` saves counting them. The size of the table they are filtered from will do, and
+        Parquet knows that without a scan.
+        """
         spark = rows.sparkSession
-        total = rows.count()
+        total = rows.count() if at_most is None else at_most
         size = slice_rows(spark, total)
         if total <= size:
             return cls(keys, order)

@@ -1,6 +1,8 @@
 """What follows from a vehicle's points in the order of their times, ties by id."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions import geodesy
@@ -14,6 +16,7 @@ from tripstrata.functions.times import (
     period_number,
     seconds_between,
 )
+from tripstrata.operators.columns import with_computed_once
 from tripstrata.operators.dashboard import has_coordinates
 from tripstrata.operators.layers import require_keys, valid_events
 from tripstrata.operators.radius import SiteIndex
@@ -33,7 +36,7 @@ def _fixes(points: DataFrame) -> DataFrame:
     return valid_events(points).select("vehicle_id", *_FIX)
 
 
-def _leg_length(at_most: float = float("inf")):
+def _leg_length(at_most: float = math.inf) -> Column:
     there = geodesy.position("next.longitude", "next.latitude")
     return geodesy.distance(geodesy.position(), there, at_most)
 
@@ -46,14 +49,13 @@ def position_jumps(
     They reveal GPS faults, and ids that several cars share.
     """
     fixes = _fixes(points)
-    legs = Slicing.plan(fixes, ["vehicle_id"], _TRACK_ORDER).with_next(fixes, _FIX)
+    legs = Slicing.plan(fixes, ["vehicle_id"], _TRACK_ORDER, points.count()).with_next(fixes, _FIX)
     legs = legs.withColumn("elapsed_seconds", seconds_between("event_time", "next.event_time"))
     reach = tolerance_metres + top_metres_per_second * F.col("elapsed_seconds")
     # No leg is longer than the way along a meridian and a parallel, which needs no trigonometry.
     detour = F.expr("radians(abs(next.latitude - latitude) + abs(next.longitude - longitude))")
     suspects = legs.where(detour * geodesy.GREATEST_CURVATURE_RADIUS > reach)
-    # As the output of a generator the length is computed once, not again inside the filter.
-    measured = suspects.withColumn("distance_m", F.explode(F.array(_leg_length())))
+    measured = with_computed_once(suspects, "distance_m", _leg_length())
     return measured.where(F.col("distance_m") > reach).selectExpr(
         "next.id AS id", "id AS previous_id", "vehicle_id", "elapsed_seconds", "distance_m"
     )
@@ -66,7 +68,7 @@ def vehicle_daily_distance(points: DataFrame, fault_metres: float = 200_000.0) -
     """
     day = ["vehicle_id", "event_date"]
     fixes = _fixes(points).withColumn("event_date", event_date())
-    legs = Slicing.plan(fixes, day, _TRACK_ORDER).with_next(fixes, ["latitude", "longitude"])
+    legs = Slicing.plan(fixes, day, _TRACK_ORDER, points.count()).with_next(fixes, ["latitude", "longitude"])
     length = F.col("length")
     return (
         legs.withColumn("length", _leg_length(at_most=fault_metres))
@@ -84,7 +86,7 @@ def speeding_episodes(
 ) -> DataFrame:
     """Runs of consecutive readings above the limit that span at least two different times."""
     readings = speed_readings(points)
-    slicing = Slicing.plan(readings, ["vehicle_id"], _TRACK_ORDER)
+    slicing = Slicing.plan(readings, ["vehicle_id"], _TRACK_ORDER, points.count())
     follows_soon = seconds_between("event_time", "next.event_time") <= max_gap_seconds
     speeding = (
         slicing.with_next(readings, ["id", "event_time"])
@@ -113,7 +115,7 @@ def speeding_episodes(
 def site_visits(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Runs of a vehicle's consecutive points inside one site, with when it came and left."""
     fixes = _fixes(points)
-    slicing = Slicing.plan(fixes, ["vehicle_id"], _TRACK_ORDER)
+    slicing = Slicing.plan(fixes, ["vehicle_id"], _TRACK_ORDER, points.count())
     inside = SiteIndex(sites).join(slicing.with_next(fixes, ["id", "event_time"]))
     members = inside.withColumns(
         {
@@ -154,7 +156,7 @@ def rolling_speed(points: DataFrame, window_seconds: int = HOUR // SECOND) -> Da
             }
         )
     )
-    summed = Slicing.plan(copies, ["vehicle_id", "block"], ["offset"]).with_totals(
+    summed = Slicing.plan(copies, ["vehicle_id", "block"], ["offset"], 2 * points.count()).with_totals(
         copies,
         up_to={"own_count": F.expr("1 - delay"), "own_sum": F.expr("IF(delay = 0, speed, 0)")},
         from_on={"prior_count": F.col("delay"), "prior_sum": F.expr("IF(delay = 1, speed, 0)")},
