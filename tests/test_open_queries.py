@@ -39,13 +39,19 @@ def test_every_query_without_sql_is_tested_here():
 def test_ingest_bronze(spark, data_dir, check):
     bronze = ingest.ingest_bronze(spark, data_dir)
     assert None not in column(bronze, "ingestion_time")
-    check(bronze.drop("ingestion_time"), "SELECT {{event_columns}}, event_time::DATE AS event_date FROM ({{message_events}})")
+    check(
+        bronze.drop("ingestion_time"),
+        "SELECT {{event_columns}}, event_time::DATE AS event_date FROM ({{message_events}})",
+    )
 
 
 def test_backfill_bronze_from_trips(spark, data_dir, check):
     bronze = ingest.backfill_bronze_from_trips(spark, data_dir)
     assert len(set(column(bronze, "ingestion_time")) - {None}) == 1
-    check(bronze.drop("ingestion_time"), "SELECT {{with_defaults}}, event_time::DATE AS event_date FROM ({{trip_events}})")
+    check(
+        bronze.drop("ingestion_time"),
+        "SELECT {{with_defaults}}, event_time::DATE AS event_date FROM ({{trip_events}})",
+    )
 
 
 def test_compact_bronze(spark, data_dir, check):
@@ -94,9 +100,8 @@ def test_sample_map_points(spark, data_dir, sql, check):
 
 
 def test_standby_positions(spark, data_dir, sql):
-    places = np.array(
-        sql("SELECT latitude, longitude FROM gps_points WHERE latitude BETWEEN 20.5 AND 22.5 AND longitude BETWEEN 105.5 AND 107")
-    )
+    in_area = "latitude BETWEEN 20.5 AND 22.5 AND longitude BETWEEN 105.5 AND 107"
+    places = np.array(sql(f"SELECT latitude, longitude FROM gps_points WHERE {in_area}"))
     found = np.array(values(spatial.standby_positions(spark, data_dir)))
     gaps = ((places[:, None] - found[:, 1:3]) ** 2).sum(axis=2)
     nearest = gaps.argmin(axis=1)
@@ -147,8 +152,8 @@ def test_zone_flow_rank(spark, data_dir, sql):
     flows = np.zeros((len(ids), len(ids)))
     np.add.at(flows, tuple(ends.reshape(routes.shape).T), 1)
     moves = np.where(flows.any(axis=1, keepdims=True), flows, 1)
-    steps_ = 0.85 * moves / moves.sum(axis=1, keepdims=True) + 0.15 / len(ids)
-    expected = np.column_stack([ids, np.linalg.matrix_power(steps_, 512)[0], flows.sum(axis=1), flows.sum(axis=0)])
+    walk = 0.85 * moves / moves.sum(axis=1, keepdims=True) + 0.15 / len(ids)
+    expected = np.column_stack([ids, np.linalg.matrix_power(walk, 512)[0], flows.sum(axis=1), flows.sum(axis=0)])
     assert np.array(values(zones.zone_flow_rank(spark, data_dir))) == pytest.approx(expected, abs=1e-12, rel=0)
 
 
@@ -167,14 +172,20 @@ def error_ratio(result, constant: float, average) -> float:
 
 def test_predict_trip_time(spark, data_dir, sql, check):
     result = predictions.predict_trip_time(spark, data_dir)
-    check(result.drop("predicted_seconds"), f"SELECT row_no, trip_time FROM {USABLE_TRIPS} AND pickup_datetime >= '2025-05-22'")
+    check(
+        result.drop("predicted_seconds"),
+        f"SELECT row_no, trip_time FROM {USABLE_TRIPS} AND pickup_datetime >= '2025-05-22'",
+    )
     ((usual,),) = sql(f"SELECT median(trip_time) FROM {USABLE_TRIPS} AND pickup_datetime < '2025-05-22'")
     assert error_ratio(result, usual, np.median) <= 0.35
 
 
 def test_predict_fare(spark, data_dir, sql, check):
     result = predictions.predict_fare(spark, data_dir)
-    check(result.drop("predicted_fare"), f"SELECT row_no, {KNOWN_FARE} AS known_fare FROM {USABLE_TRIPS} AND pickup_datetime >= '2025-05-22'")
+    check(
+        result.drop("predicted_fare"),
+        f"SELECT row_no, {KNOWN_FARE} AS known_fare FROM {USABLE_TRIPS} AND pickup_datetime >= '2025-05-22'",
+    )
     ((usual,),) = sql(f"SELECT median({KNOWN_FARE}) FROM {USABLE_TRIPS} AND pickup_datetime < '2025-05-22'")
     assert error_ratio(result, usual, np.median) <= 0.2
 
@@ -182,7 +193,10 @@ def test_predict_fare(spark, data_dir, sql, check):
 def test_predict_point_speed(spark, data_dir, sql, check):
     result = predictions.predict_point_speed(spark, data_dir)
     located = "gps_points WHERE {{is_on_earth}}"
-    check(result.drop("predicted_speed"), f"SELECT id, {KNOWN_SPEED} AS known_speed FROM {located} AND event_time >= '2025-02-24'")
+    check(
+        result.drop("predicted_speed"),
+        f"SELECT id, {KNOWN_SPEED} AS known_speed FROM {located} AND event_time >= '2025-02-24'",
+    )
     ((usual,),) = sql(f"SELECT median({KNOWN_SPEED}) FROM {located} AND event_time < '2025-02-24'")
     assert error_ratio(result, usual, np.mean) <= 0.7
 

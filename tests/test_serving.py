@@ -8,7 +8,7 @@ from tripstrata import schemas
 from tripstrata.jobs import dashboard
 from tripstrata.jobs import serving as jobs
 from tripstrata.operators import serving
-from tripstrata.operators.dashboard import filter_speed
+from tripstrata.operators.dashboard import Selection, filter_speed
 from tripstrata.schemas import POINT_COLUMNS
 from tripstrata.sources import database as jdbc
 from tripstrata.sources.tables import Table, read_layer
@@ -86,8 +86,9 @@ def test_database_keeps_every_value(spark, tmp_path, embedded):
     awkward = [{"vehicle_id": text} for text in ("", " a ", "'; --", "Chưa", "x" * 5000)]
     exact = {"event_time": datetime(2026, 3, 8, 2, 30, 0, 1, UTC), "latitude": 0.1 + 0.2, "speed": 60.0}
     outside = [{"speed": 60.000001}, {"speed": None}, {"speed": NAN}]
-    source = stored(events(spark, {}, {}, *awkward, exact, *outside, {"vehicle_id": None}), tmp_path / "bronze")
-    assert [jobs.serve_to_database(spark, source, embedded) for _ in range(2)] == [11, 11]
+    silver = stored(events(spark, {}, {}, *awkward, exact, *outside), tmp_path / "silver")
+    for _ in range(2):
+        jobs.serve_points(spark, silver, embedded)
     served = jdbc.scan_jdbc(spark, embedded)
     assert len(set(column(served, "id"))) == 22
     found = filter_speed(served, 20, 60)
@@ -112,6 +113,9 @@ def test_dashboard_jobs_read_a_database(spark, tmp_path, embedded):
     assert dashboard.inspect_table(spark, embedded).isEmpty()
     jdbc.append_jdbc(events(spark, {}, {"event_time": at(1)}, {"latitude": 22.0}), embedded)
     assert values(dashboard.radius_search(spark, embedded), "row_rank", "event_time") == [(1, at(1)), (2, at())]
+    report = Table(str(tmp_path / "report"))
+    dashboard.refresh_dashboard(spark, embedded, report, Selection("A", speed_max=30.0))
+    assert ("kpi", "records", 3.0) in values(dashboard.report_amounts(spark, report))
 
 
 def test_database_settings_are_checked_and_kept_out_of_logs():

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import NAN, at, column, events, frame, records, stored, values
 from tripstrata import schemas
@@ -231,6 +232,15 @@ def test_late_events_join_shifts_across_days(spark, run, tmp_path):
     assert not any((tmp_path / "result" / "_staged").iterdir())
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [(feeds.stream_deduplicate, 2), (summaries.stream_zone_demand, 8), (summaries.stream_vehicle_shifts, 2)],
+)
+def test_a_clock_stuck_before_year_one_does_not_stop_a_stream(spark, run, job, rows):
+    ancient = events(spark, {}).withColumn("event_time", F.lit("0001-01-01T00:00:00+07:00").cast("timestamp"))
+    assert read_layer(spark, run(job, ancient, ancient.union(events(spark, {})))).count() == rows
+
+
 def test_history_is_split_by_arrival_without_loss(spark):
     rows = events(spark, *({"ingestion_time": at(second)} for second in (0, 0, 1, 5, 9)))
     parts = in_arrival_order(rows, "ingestion_time", 3)

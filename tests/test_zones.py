@@ -30,6 +30,19 @@ def test_balance_counts_each_known_end_of_a_trip(spark):
     ]
 
 
+def test_waits_exclude_overlaps_and_rests(spark, either_scale):
+    day = [(0, 1, 2), (700, 2, 2), (700, 2, 2), (1600, 3, 2), (9401, 2, 5), (10_001, None, 1)]
+    rows = (
+        {"row_no": n, "hvfhs_license_num": "A", "pickup_datetime": at(time), "trip_time": 600}
+        | {"pulocationid": pickup, "dolocationid": dropoff}
+        for n, (time, pickup, dropoff) in enumerate(day)
+    )
+    assert values(zones.zone_waiting_times(frame(spark, schemas.TRIP_RECORD, rows))) == [
+        (2, 2, 0.5, 200.0),
+        (5, 1, 0.0, 0.0),
+    ]
+
+
 def test_a_detour_can_beat_the_direct_route(spark, either_scale):
     silver = trips(spark, (1, 2, 10.0), (1, 2, 20.0), (2, 3, 5.0), (1, 3, 99.0), (3, 4, 1.0), (4, 4, 1.0), (4, 1, NAN))
     assert values(zones.zone_travel_times(silver)) == [

@@ -60,7 +60,6 @@ JOBS = (
     increments.merge_gold_increment,
     serving.serve_points,
     serving.serve_new_points,
-    serving.serve_to_database,
     serving.purge_repeated_points,
     serving.backfill_point_geometry,
     serving.assign_districts,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import as_column
 from tripstrata.schemas import GEOMETRY
 
-# The WGS84 spheroid and its spatial reference id.
+# The WGS84 spheroid and the SRID of its coordinates.
 EQUATOR_RADIUS = 6_378_137.0
 FLATTENING = 1 / 298.257223563
 SRID = 4326
@@ -111,7 +111,7 @@ def _follow_geodesic(azimuth: str, result: str) -> str:
 def _long_distance_sql() -> str:
     """A SQL lambda from a pair of points to the metres between them.
 
-    The series are Vincenty's (Survey Review 23, 1975), but his iteration fails near antipodes.
+    The series are Vincenty's (1975), but his iteration fails near antipodes.
     With the points arranged as in Karney, "Algorithms for geodesics" (2013), the longitude reached
     only grows with the azimuth. So a few Newton steps find that, and bisection takes over if not.
     """

@@ -1,6 +1,6 @@
 """Expressions for doubles that may be null, NaN or infinite."""
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +14,14 @@ def as_column(value: Column | str) -> Column:
 
 
 def is_finite(value: Column | str) -> Column:
-    """Spark sorts NaN above infinity, so two plain comparisons suffice and reach the scan."""
-    value = as_column(value)
-    return (value > -math.inf) & (value < math.inf)
+    """Spark sorts NaN above infinity, so a range suffices, which files and databases can apply."""
+    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
 
 
 def is_positive(value: Column | str) -> Column:
     """Finite and above zero."""
     value = as_column(value)
-    return (value > 0) & (value < math.inf)
+    return (value > 0) & (value <= sys.float_info.max)
 
 
 def finite(value: Column | str) -> Column:

@@ -3,7 +3,9 @@
 Everything works on microseconds since the epoch, so no result depends on the session's time zone.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +39,29 @@ def period_start(instant: Column | str, length: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))
 
 
+def day_number(instant: Column | str = "event_time") -> Column:
+    """The UTC date as days since the epoch. Python's dates end at year 1, which wrong clocks pass."""
+    return period_number(F.unix_micros(instant), DAY).cast("int")
+
+
+def day_ranges(days: Iterable[int]) -> list[tuple[int, int]]:
+    """The first and last of each run of consecutive day numbers."""
+    runs = groupby(enumerate(sorted(set(days))), lambda pair: pair[1] - pair[0])
+    return [(run[0], run[-1]) for run in ([day for _, day in pairs] for _, pairs in runs)]
+
+
+def is_on_days(days: Iterable[int], instant: str = "event_time") -> Column:
+    """Whether a timestamp falls on one of some day numbers, as ranges that reach the scan."""
+    ranges = (
+        f"{instant} >= timestamp_micros({first * DAY}) AND {instant} < timestamp_micros({(last + 1) * DAY})"
+        for first, last in day_ranges(days)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def event_date(instant: Column | str = "event_time") -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(period_number(F.unix_micros(instant), DAY).cast("int"))
+    return F.date_from_unix_date(day_number(instant))
 
 
 def event_hour(instant: Column | str = "event_time") -> Column:

@@ -1,18 +1,17 @@
 """Jobs that bring silver and gold up to date without rebuilding their history."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.functions.times import event_date
+from tripstrata.functions.times import day_number, event_date, is_on_days
 from tripstrata.jobs.layers import read_for_rebuild
-from tripstrata.operators.dashboard import filter_dates
 from tripstrata.operators.layers import valid_events
 from tripstrata.sources.loads import MergeTarget
-from tripstrata.sources.tables import Table, cluster_by, overwrite_partitions, read_layer
+from tripstrata.sources.tables import Table, deal_into_files, overwrite_partitions, read_layer
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +38,20 @@ def refresh_silver_dates(
     silver: Table,
     since: datetime | None = None,
     before: datetime | None = None,
-) -> list[date]:
-    """Rewrite those dates of a silver table that got valid rows since a time, and return them.
+) -> list[str]:
+    """Rewrite those dates of a silver table that got valid rows since a time, and name them.
 
     Each is rebuilt from all its bronze rows ingested ``before``, so a rerun changes no row. The
     files of other dates stay as they are. Without ``since`` this writes the whole table.
     """
-    events = read_for_rebuild(spark, bronze, schemas.BRONZE, silver).drop("event_date")
-    events = valid_events(ingested(events, None, before))
-    touched = ingested(events, since, None).select(event_date()).distinct()
-    dates = sorted(row[0] for row in touched.collect())
+    events = valid_events(ingested(read_for_rebuild(spark, bronze, schemas.BRONZE, silver), None, before))
+    touched = ingested(events, since, None).select(day_number(), event_date().cast("string"))
+    dates = dict(touched.distinct().collect())
     if dates:
-        # The range reaches the scan; the list then picks the dates within it.
-        rows = filter_dates(events, dates[0], dates[-1]).withColumn("event_date", event_date())
-        rows = rows.where(F.col("event_date").isin(dates))
-        overwrite_partitions(cluster_by(rows, ["event_date"]), silver, ["event_date"])
+        rows = events.where(is_on_days(dates)).withColumn("event_date", event_date())
+        overwrite_partitions(deal_into_files(rows), silver, ["event_date"])
     log.info("Rewrote %d dates of %s", len(dates), silver.path)
-    return dates
+    return [dates[day] for day in sorted(dates)]
 
 
 def merge_into_gold(events: DataFrame, gold: Table, load_id: str) -> bool:
@@ -69,18 +65,16 @@ def merge_into_gold(events: DataFrame, gold: Table, load_id: str) -> bool:
             F.sum("speed").alias("speed_sum"),
             F.count("speed").alias("speed_count"),
         )
-        .select("*", F.lit(load_id).alias("inserted_by"), F.lit(load_id).alias("updated_by"), vehicle_bucket())
+        .withColumns({"inserted_by": F.lit(load_id), "updated_by": F.lit(load_id), "bucket": vehicle_bucket()})
     )
-
-    def newest_or_oldest(pick, column: str) -> Column:
-        return pick(column, F.col(column) == load_id).alias(column)
+    is_new = F.col("updated_by") == load_id
 
     def add_up(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy("bucket", "vehicle_id").agg(
             *(F.sum(name).alias(name) for name in ("trip_count", "speed_sum", "speed_count")),
             F.max("last_event_time").alias("last_event_time"),
-            newest_or_oldest(F.min_by, "inserted_by"),
-            newest_or_oldest(F.max_by, "updated_by"),
+            F.min_by("inserted_by", is_new).alias("inserted_by"),
+            F.max_by("updated_by", is_new).alias("updated_by"),
         )
         return totals.withColumn("avg_speed", F.try_divide("speed_sum", "speed_count"))
 

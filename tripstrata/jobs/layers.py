@@ -8,18 +8,11 @@ from pyspark.sql.types import StructType
 
 from tripstrata import schemas
 from tripstrata.operators import estimates, layers
-from tripstrata.operators.joins import join_null_safe
 from tripstrata.operators.quality import fingerprint
-from tripstrata.settings import parallelism
-from tripstrata.sources.tables import Table, overwrite_layer, read_layer, require_separate
-from tripstrata.sources.workspace import freeze
+from tripstrata.sources.tables import Table, deal_into_files, overwrite_layer, read_layer, require_separate
 
 log = logging.getLogger(__name__)
 
-# A compacted file is aimed between these sizes; smaller ones only keep more cores busy.
-_FEWEST_ROWS_PER_FILE = 100_000
-_MOST_ROWS_PER_FILE = 5_000_000
-
 
 def read_for_rebuild(
     spark: SparkSession, source: Table, schema: StructType, *targets: Table
@@ -78,21 +71,11 @@ def compact_bronze(spark: SparkSession, bronze: Table, target: Table) -> None:
     Each date gets files in proportion to its rows, so a crowded date is written by many tasks.
     """
     events = read_for_rebuild(spark, bronze, schemas.BRONZE, target)
-    dates = freeze(events.groupBy("event_date").count())
-    total = dates.agg(F.sum("count")).first()[0] or 0
-    rows_per_file = min(max(total // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
-    # One row per calendar date is small enough to broadcast.
-    files = dates.select("event_date", F.ceil(F.col("count") / rows_per_file).alias("files"))
-    # Dealing by position in the source, not by content, also spreads a flood of identical rows.
-    dealt = join_null_safe(
-        events.withColumn("place", F.monotonically_increasing_id()), F.broadcast(files), ["event_date"]
-    )
-    tasks = max(parallelism(spark), 4 * total // rows_per_file)
-    gathered = dealt.repartition(tasks, "event_date", F.pmod(F.xxhash64("place"), "files"))
-    overwrite_layer(gathered.select(*events.columns), target, partition_by=["event_date"])
-    if fingerprint(read_layer(spark, target, schemas.BRONZE)) != fingerprint(events):
+    overwrite_layer(deal_into_files(events), target, partition_by=["event_date"])
+    original = fingerprint(events)
+    if fingerprint(read_layer(spark, target, schemas.BRONZE)) != original:
         raise RuntimeError(f"{target.path} does not hold the same rows as {bronze.path}.")
-    log.info("Compacted %d rows into %s", total, target.path)
+    log.info("Compacted %d rows into %s", original[0], target.path)
 
 
 def describe_dates(table: DataFrame) -> DataFrame:

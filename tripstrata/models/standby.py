@@ -48,9 +48,10 @@ def _grid(points: DataFrame, area: Area, count: int) -> DataFrame:
     """
     scale = _GRID_SIDE / max(area.north - area.south, area.east - area.west)
     while True:
-        cell = (f"floor((latitude - {area.south!r}D) * {scale!r}D)", f"floor((longitude - {area.west!r}D) * {scale!r}D)")
+        y = F.floor((F.col("latitude") - area.south) * scale).alias("y")
+        x = F.floor((F.col("longitude") - area.west) * scale).alias("x")
         cells = freeze(
-            points.groupBy(*(F.expr(index).alias(name) for index, name in zip(cell, "yx"))).agg(
+            points.groupBy(y, x).agg(
                 F.avg("latitude").alias("latitude"),
                 F.avg("longitude").alias("longitude"),
                 F.count("*").alias("weight"),

@@ -57,9 +57,13 @@ def filter_speed(
     points: DataFrame, low: float | None = None, high: float | None = None
 ) -> DataFrame:
     """Rows with a speed in range. Even an open range drops null and NaN speeds."""
-    low = -math.inf if low is None or math.isnan(low) else float(low)
-    high = math.inf if high is None or math.isnan(high) else float(high)
-    return points.where(F.col("speed").between(low, high))
+    speed = F.col("speed")
+    points = points.where(speed.isNotNull() & ~F.isnan(speed))
+    if low is not None and not math.isnan(low):
+        points = points.where(speed >= float(low))
+    if high is not None and not math.isnan(high):
+        points = points.where(speed <= float(high))
+    return points
 
 
 def filter_dates(
@@ -275,8 +279,8 @@ def saved_filter_kpis(points: DataFrame, filters: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("vehicle_count"))
     )
     figures = filters.join(totals, "filter_id", "left").join(vehicles, "filter_id", "left")
-    return figures.select(
-        "filter_id", "record_count", "vehicle_count", "mean_speed", "latest_event_time"
-    ).fillna({"record_count": 0, "vehicle_count": 0}).withColumn(
-        "mean_speed", F.coalesce("mean_speed", F.lit(0.0))
+    return figures.selectExpr(
+        "filter_id",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("record_count", "vehicle_count", "mean_speed")),
+        "latest_event_time",
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import nan_to_null
-from tripstrata.functions.times import event_date, seconds_between
+from tripstrata.functions.times import SECOND, event_date, period_start, seconds_between
 from tripstrata.functions.validity import passes
 from tripstrata.operators.events import with_event
+from tripstrata.operators.ordering import number_rows
 from tripstrata.operators.quantiles import exact_median
 from tripstrata.operators.serving import serving_projection
 from tripstrata.schemas import POINT_COLUMNS
@@ -68,6 +69,26 @@ def bronze_quality_report(bronze: DataFrame, late_seconds: float = 3600.0) -> Da
     return counts.join(medians, "ingestion_date", "left")
 
 
+def ingestion_outages(bronze: DataFrame, silence_seconds: int = 1800) -> DataFrame:
+    """The times when no batch was stored for longer than ``silence_seconds``, with the backlog after.
+
+    Batches within one such period of the clock cannot have an outage between them and are added up
+    first, which leaves a few dozen rows per day to put in order.
+    """
+    batches = bronze.groupBy("ingestion_time").agg(F.count("*").alias("rows"))
+    periods = batches.groupBy(period_start("ingestion_time", silence_seconds * SECOND).alias("period")).agg(
+        F.min("ingestion_time").alias("resumed_at"),
+        F.max("ingestion_time").alias("stopped_at"),
+        F.min_by("rows", "ingestion_time").alias("backlog_rows"),
+    )
+    numbered = number_rows(periods, ["period"])
+    before = numbered.selectExpr("row_rank + 1 AS row_rank", "stopped_at")
+    gaps = before.join(numbered.drop("stopped_at"), "row_rank").select(
+        "stopped_at", "resumed_at", seconds_between("stopped_at", "resumed_at").alias("silent_seconds"), "backlog_rows"
+    )
+    return gaps.where(F.col("silent_seconds") > silence_seconds)
+
+
 def reconcile_layers(silver: DataFrame, served: DataFrame) -> DataFrame:
     """Per UTC date the rows of silver and of the serving table, and those only one of them has.
 

@@ -1,5 +1,7 @@
 """From trip records, typed or as text, to events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -32,8 +34,8 @@ TRIP_DEFAULTS = {
 _OPTIONAL = ("latitude", "longitude", "speed")
 
 
-def normalize_trips(trips: DataFrame, missing_id: str | None = None) -> DataFrame:
-    """The ten event fields of each trip, found by column name whatever its case.
+def normalize_trips(trips: DataFrame, missing_id: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The ten event fields of each trip, found by name whatever its case, and the columns in ``keep``.
 
     Numbers given as text are read leniently: unreadable ones and NaN become null, and zones such
     as ``132.0`` are cut to whole numbers. The time keeps its type, and text keeps its spaces.
@@ -55,7 +57,7 @@ def normalize_trips(trips: DataFrame, missing_id: str | None = None) -> DataFram
             value = read_number(value)
         return value.try_cast(kind)
 
-    return trips.select(*(event_field(name).alias(name) for name in EVENT.names))
+    return trips.select(*(event_field(name).alias(name) for name in EVENT.names), *keep)
 
 
 def fill_trip_defaults(events: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import is_finite, is_positive, positive
-from tripstrata.functions.times import HOUR, period_start
+from tripstrata.functions.times import HOUR, SECOND, period_start
 from tripstrata.operators.activity import has_plausible_duration, trip_end_micros
 from tripstrata.operators.graphs import page_rank, shortest_paths
 from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.layers import require_keys
 from tripstrata.operators.quantiles import exact_median, values_at
+from tripstrata.operators.slicing import Slicing
+from tripstrata.operators.trips import normalize_trips
 from tripstrata.sources.workspace import freeze
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
@@ -58,6 +61,30 @@ def zone_hourly_balance(silver: DataFrame) -> DataFrame:
     return hours.withColumn("running_inflow", F.sum("net_inflow").over(so_far))
 
 
+def zone_waiting_times(trips: DataFrame, longest_wait_seconds: float = 7200.0) -> DataFrame:
+    """Per drop-off zone how long vehicles wait for their next pickup, and how often it is there.
+
+    A longer pause is the end of a shift, and a pickup before the drop-off is another car under the
+    same id or a repeated record. Neither is a wait.
+    """
+    events = require_keys(normalize_trips(trips, keep=["row_no"])).where(has_plausible_duration())
+    slicing = Slicing.plan(events, ["vehicle_id"], ["event_time", "row_no"], trips.count())
+    wait = (F.unix_micros("next.event_time") - trip_end_micros()) / SECOND
+    waits = freeze(
+        slicing.with_next(events, ["event_time", "pickup_location_id"])
+        .select(
+            F.col("dropoff_location_id").alias("location_id"),
+            wait.alias("wait"),
+            F.expr("next.pickup_location_id <=> dropoff_location_id AS stayed"),
+        )
+        .where((F.col("location_id") > 0) & F.col("wait").between(0, longest_wait_seconds))
+    )
+    totals = waits.groupBy("location_id").agg(
+        F.count("*").alias("wait_count"), F.avg(F.col("stayed").cast("double")).alias("stayed_share")
+    )
+    return totals.join(exact_median(waits, ["location_id"], F.col("wait"), "median_wait_seconds"), "location_id")
+
+
 def zone_travel_times(silver: DataFrame) -> DataFrame:
     """The quickest chain of observed routes between any two zones, by their median times."""
     trips = routed_trips(silver).where(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.jobs import increments, layers
-from tripstrata.operators import quality
+from tripstrata.operators import quality, repairs
 from tripstrata.plans.data_folder import DataFolder
 from tripstrata.sources.tables import read_layer, read_or_empty
 from tripstrata.sources.workspace import freeze
@@ -70,7 +70,7 @@ def refresh_silver_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     before = freeze(stored_rows("rows_before"))
     dates = increments.refresh_silver_dates(spark, bronze, silver, since=INCREMENT_STARTS_AT)
     counts = before.join(stored_rows("rows_after"), "event_date", "right").fillna(0)
-    return counts.withColumn("rewritten", F.col("event_date").isin(dates))
+    return counts.withColumn("rewritten", F.col("event_date").cast("string").isin(dates))
 
 
 def merge_gold_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,16 @@ def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bronze_quality_report(DataFolder(spark, data_dir).read("bronze_events"))
 
 
+def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over half an hour in which nothing was stored in bronze."""
+    return quality.ingestion_outages(DataFolder(spark, data_dir).read("bronze_events"))
+
+
+def vehicle_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle ids in silver that look like other spellings of a more frequent one."""
+    return repairs.vehicle_id_variants(DataFolder(spark, data_dir).silver())
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day the points that are not yet exported, or were exported too often."""
     data = DataFolder(spark, data_dir)

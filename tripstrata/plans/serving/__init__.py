@@ -69,7 +69,7 @@ def serving_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame
     data = DataFolder(spark, data_dir)
     lake = data.workspace("database")
     with _session_database(spark, lake) as database:
-        serving.serve_to_database(spark, data.table("bronze_events"), database)
+        serving.serve_to_database(data.silver(), database)
         found = filter_speed(scan_jdbc(spark, database), *ROUND_TRIP_SPEEDS).drop("district_name")
         overwrite_layer(found, lake.table("found"))
     return read_layer(spark, lake.table("found"), found.schema)

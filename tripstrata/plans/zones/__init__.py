@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.operators import estimates, zones
+from tripstrata.operators import estimates, repairs, zones
 from tripstrata.plans.data_folder import DataFolder
 
 
@@ -16,6 +16,16 @@ def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_hourly_balance(DataFolder(spark, data_dir).silver())
 
 
+def zone_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles wait for their next pickup after a drop-off in each zone."""
+    return zones.zone_waiting_times(DataFolder(spark, data_dir).read("trip_records"))
+
+
+def infer_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely pickup zone of each located trip that has none."""
+    return repairs.infer_pickup_zones(DataFolder(spark, data_dir).read("trip_records"))
+
+
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest time between any two zones, also where no trip went directly."""
     return zones.zone_travel_times(DataFolder(spark, data_dir).silver())

@@ -19,6 +19,7 @@ from tripstrata.sources.tables import (
     overwrite_partitions,
     read_layer,
     read_or_empty,
+    read_partitions,
 )
 from tripstrata.sources.workspace import cached
 
@@ -47,11 +48,13 @@ def append_once(
     overwrite_partitions(tagged, table, [*partition_by, LOAD_ID])
 
 
-def read_other_loads(
-    spark: SparkSession, table: Table, schema: StructType, load_id: str
-) -> DataFrame:
-    """A table written by ``append_once``, without what an earlier attempt of this load left."""
-    stored = read_or_empty(spark, table, StructType([*schema, StructField(LOAD_ID, StringType())]))
+def with_load_id(schema: StructType) -> StructType:
+    """The schema of a table to which ``append_once`` has written such rows."""
+    return StructType([*schema, StructField(LOAD_ID, StringType())])
+
+
+def without_load(stored: DataFrame, load_id: str) -> DataFrame:
+    """The rows of such a table, except what an earlier attempt of this load left."""
     return stored.where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
 
@@ -74,14 +77,15 @@ class MergeTarget:
     def read(self) -> DataFrame:
         return read_or_empty(self._spark, self._table, self._schema)
 
-    def partitions_of(self, rows: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows fall in: a value per folder, however many rows there are."""
-        return {row[0] for row in rows.select(self._partition_by).distinct().collect()}
+        values = rows.select(F.col(self._partition_by).cast("string")).distinct()
+        return {row[0] for row in values.collect()}
 
     def merge(
         self,
         load_id: str,
-        touched: Callable[[], set],
+        touched: Callable[[], set[str]],
         combine: Callable[[DataFrame], DataFrame],
         may_vacate: bool = False,
     ) -> bool:
@@ -97,13 +101,13 @@ class MergeTarget:
         partitions = touched()
         if not partitions:
             return True
-        stored = self.read().where(F.col(self._partition_by).isin(*partitions))
+        stored = read_partitions(self._spark, self._table, self._schema, self._partition_by, partitions)
         stage = self._root / _STAGED / load_id
         merged = combine(stored).select(*self._schema.names)
         overwrite_layer(cluster_by(merged, [self._partition_by]), Table(stage.path))
         if may_vacate:
             for partition in partitions - self.partitions_of(self._staged_rows(stage)):
-                (stage / _VACATED / str(partition)).touch()
+                (stage / _VACATED / partition).touch()
         (stage / _READY).touch()
         self._publish(load_id)
         stage.discard()

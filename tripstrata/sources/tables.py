@@ -1,7 +1,7 @@
 """Tables that are addressed by path: Parquet by default, Delta where its package is installed."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripstrata.settings import parallelism
 from tripstrata.sources.files import Location
 
 # The log that Spark's streaming file sink keeps beside its data files.
 _SINK_LOG = "_spark_metadata"
 
+# Files by date are aimed between these sizes; the smaller ones only keep more cores busy.
+_FEWEST_ROWS_PER_FILE = 100_000
+_MOST_ROWS_PER_FILE = 5_000_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -53,11 +58,30 @@ def read_layer(spark: SparkSession, table: Table, schema: StructType | None = No
     return reader.load(table.path).select(*schema.names)
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def read_or_empty(spark: SparkSession, table: Table, schema: StructType) -> DataFrame:
     """Like ``read_layer``, for a table that the first run of a job creates."""
-    if has_data(spark, table):
-        return read_layer(spark, table, schema)
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return read_layer(spark, table, schema) if has_data(spark, table) else _no_rows(spark, schema)
+
+
+def read_partitions(
+    spark: SparkSession, table: Table, schema: StructType, column: str, values: Collection[str]
+) -> DataFrame:
+    """Some outermost partitions of a table, named by their values as text.
+
+    The files of the others are not even listed, so the cost does not grow with the table's age.
+    """
+    if table.is_transactional:
+        return read_or_empty(spark, table, schema).where(F.col(column).cast("string").isin(*values))
+    wanted = {f"{column}={value}" for value in values}
+    folders = [f"{table.path}/{name}" for name in Location(spark, table.path).names() if name in wanted]
+    if not folders:
+        return _no_rows(spark, schema)
+    return spark.read.load(folders, table.format, schema, basePath=table.path).select(*schema.names)
 
 
 def stream_layer(
@@ -91,6 +115,26 @@ def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns) if columns else rows
 
 
+def deal_into_files(scan: DataFrame) -> DataFrame:
+    """Arrange the rows of a file scan so that each ``event_date`` gets files in proportion to its rows.
+
+    Rows are dealt by their place in the source. A retried task finds them in the same place, and
+    unlike a hash of their content it also spreads a flood of identical rows.
+    """
+    spark = scan.sparkSession
+    day = f"coalesce(unix_date(event_date), {-(1 << 31)})"
+    sizes = dict(scan.groupBy(F.expr(day)).count().collect())
+    total = sum(sizes.values())
+    rows_per_file = min(max(total // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+    crowded = ", ".join(f"{d}, {-(-n // rows_per_file)}" for d, n in sizes.items() if n > rows_per_file)
+    if not crowded:
+        return scan.repartition("event_date")
+    files = f"coalesce(try_element_at(map({crowded}), {day}), 1)"
+    dealt = scan.withColumn("file", F.expr(f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {files})"))
+    tasks = max(parallelism(spark), 4 * total // rows_per_file)
+    return dealt.repartition(tasks, "event_date", "file").select(*scan.columns)
+
+
 def overwrite_layer(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table, so that a rerun leaves the same rows."""
     writer = rows.write.format(table.format).mode("overwrite")

@@ -1,7 +1,5 @@
 """Streams from bronze into tables that only grow."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +12,14 @@ from tripstrata.operators.layers import valid_events
 from tripstrata.operators.radius import SiteIndex
 from tripstrata.operators.serving import next_point_id, serving_projection, to_serving_rows
 from tripstrata.settings import BROADCAST_ROWS
-from tripstrata.sources.loads import LOAD_ID, append_once, read_other_loads
+from tripstrata.sources.loads import LOAD_ID, append_once, with_load_id, without_load
 from tripstrata.sources.tables import (
     Table,
     append_stream,
     has_files,
     read_layer,
+    read_or_empty,
+    read_partitions,
     stream_layer,
 )
 from tripstrata.sources.workspace import cached
@@ -37,9 +37,8 @@ def unseen_rows(rows: DataFrame, table: Table, load_id: str) -> DataFrame:
     few enough, their hashes also keep the bulk of those dates out of the shuffle.
     """
     spark = rows.sparkSession
-    dates: dict[date, int] = dict(rows.groupBy("event_date").count().collect())
-    seen = read_other_loads(spark, table, rows.schema, load_id)
-    seen = seen.where(F.col("event_date").isin(*dates))
+    dates = dict(rows.groupBy(F.col("event_date").cast("string")).count().collect())
+    seen = without_load(read_partitions(spark, table, with_load_id(rows.schema), "event_date", dates), load_id)
     if sum(dates.values()) <= BROADCAST_ROWS.get(spark):
         digest = F.xxhash64(*rows.columns).alias("digest")
         wanted = F.broadcast(rows.select(digest))
@@ -72,7 +71,8 @@ def stream_serve_points(
         # The table is asked once per start; from then on the stream knows the ids it gave out.
         nonlocal next_id
         if next_id is None:
-            next_id = next_point_id(read_other_loads(spark, target, schemas.SERVING, load_id))
+            served = read_or_empty(spark, target, with_load_id(schemas.SERVING))
+            next_id = next_point_id(without_load(served, load_id))
         given = Observation()
         rows = to_serving_rows(batch, next_id).observe(given, F.max("id").alias("last"))
         append_once(rows, target, load_id)

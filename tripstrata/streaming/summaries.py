@@ -1,18 +1,12 @@
 """Streams from bronze into tables whose rows are updated: per vehicle, window and shift."""
 
-from collections.abc import Iterable, Iterator
-from datetime import date, timedelta
-from functools import reduce
-from itertools import groupby
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata import schemas
 from tripstrata.functions.numbers import finite, positive, total
-from tripstrata.functions.times import HOUR, MINUTE, SECOND, event_date, period_start
+from tripstrata.functions.times import DAY, HOUR, MINUTE, SECOND, day_ranges, event_date, period_number, period_start
 from tripstrata.jobs.increments import merge_into_gold, vehicle_bucket
 from tripstrata.sources.loads import MergeTarget, append_once
 from tripstrata.sources.tables import Table, stream_layer
@@ -154,10 +148,20 @@ def _join_shifts(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _date_ranges(dates: Iterable[date]) -> Iterator[tuple[date, date]]:
-    for _, run in groupby(enumerate(sorted(dates)), lambda pair: pair[1].toordinal() - pair[0]):
-        days = [day for _, day in run]
-        yield days[0], days[-1]
+def _touched_shift_dates(shifts: MergeTarget, pieces: DataFrame, gap: int) -> set[str]:
+    """The start dates of new pieces, and of the stored shifts that they might join.
+
+    A shift may have begun any time before, but the files' statistics on its end rule most out.
+    """
+    earliest, latest = F.unix_micros("shift_start") - gap, F.unix_micros("shift_end") + gap
+    days = F.explode(F.sequence(period_number(earliest, DAY), period_number(latest, DAY)))
+    near = pieces.select(days.alias("day"), event_date("shift_start").cast("string")).distinct().collect()
+    overlaps = (
+        f"start_date <= date_from_unix_date({last}) AND end_date >= date_from_unix_date({first})"
+        for first, last in day_ranges(day for day, _ in near)
+    )
+    joinable = shifts.read().where(" OR ".join(overlaps) or "false")
+    return {start_date for _, start_date in near} | shifts.partitions_of(joinable)
 
 
 def stream_vehicle_shifts(
@@ -174,7 +178,6 @@ def stream_vehicle_shifts(
     even a fleet's id brings only a dozen rows per day to the window that joins them.
     """
     gap = gap_seconds * SECOND
-    margin = timedelta(days=-(-gap_seconds // 86_400))
 
     def store(batch: DataFrame, load_id: str) -> None:
         shifts = MergeTarget(spark, target, schemas.SHIFTS, "start_date")
@@ -189,21 +192,10 @@ def stream_vehicle_shifts(
             .drop("period")
         )
 
-        def touched() -> set[date]:
-            days = F.explode(F.sequence(event_date("shift_start"), event_date("shift_end")))
-            dates = shifts.partitions_of(pieces.select(days.alias("start_date")))
-            # A shift may have begun any time before; file statistics on its end rule most out.
-            overlaps = (
-                (F.date_sub("start_date", margin.days) <= last)
-                & (F.col("end_date") >= max(first, date.min + margin) - margin)
-                for first, last in _date_ranges(dates)
-            )
-            return dates | shifts.partitions_of(shifts.read().where(reduce(or_, overlaps, F.lit(False))))
-
         def combine(stored: DataFrame) -> DataFrame:
             return _join_shifts(stored.select(*pieces.columns).union(pieces), gap)
 
         with cached(pieces):
-            shifts.merge(load_id, touched, combine, may_vacate=True)
+            shifts.merge(load_id, lambda: _touched_shift_dates(shifts, pieces, gap), combine, may_vacate=True)
 
     return for_each_load(stream_valid_events(spark, bronze), store, checkpoint, trigger)
