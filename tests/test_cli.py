@@ -49,5 +49,5 @@ def test_filters_are_options(spark, run, tmp_path):
 def test_ready_made_queries_run_by_name(spark, run, tmp_path, data_dir):
     run(f"query --name top_vehicles --data-dir {data_dir} --target @/top")
     assert column(read_layer(spark, Table(str(tmp_path / "top"))), "row_rank") == list(range(1, 11))
-    with pytest.raises(ValueError, match="top_vehicles"):
+    with pytest.raises(SystemExit, match="top_vehicles"):
         run(f"query --name unknown --data-dir {data_dir}")

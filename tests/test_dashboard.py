@@ -11,7 +11,7 @@ from tripstrata.operators import dashboard
 from tripstrata.operators.dashboard import Selection
 from tripstrata.operators.ordering import number_in_file_order
 from tripstrata.sources.csv_files import read_csv
-from tripstrata.sources.tables import Table, read_layer
+from tripstrata.sources.tables import Lake, read_layer
 
 FIRST, SECOND = date(2026, 1, 1), date(2026, 1, 2)
 
@@ -45,6 +45,9 @@ def test_controls_come_from_all_located_points(served):
     located = dashboard.load_points(served)
     assert values(dashboard.vehicle_options(located)) == [(1, "A"), (2, "B"), (3, "C")]
     assert values(dashboard.filter_bounds(located)) == [(-1.0, 60.0, FIRST, date(2026, 1, 3))]
+    extremes = dashboard.vehicle_extremes(located)
+    for control in (dashboard.vehicle_options, dashboard.filter_bounds):
+        assert values(control(extremes)) == values(control(located))
     assert values(dashboard.filter_bounds(located.limit(0))) == [(0.0, 100.0, None, None)]
 
 
@@ -133,11 +136,11 @@ def test_cube(spark):
 
 
 def test_refresh_writes_every_panel_and_leaves_nothing_stale(spark, served, tmp_path, caplog):
-    report = Table(str(tmp_path / "report"))
+    report = Lake(str(tmp_path / "report"))
 
     def panel_sizes():
         panels = (folder.name for folder in (tmp_path / "report").iterdir())
-        return {name: read_layer(spark, jobs.panel_table(report, name)).count() for name in panels}
+        return {name: read_layer(spark, report.table(name)).count() for name in panels}
 
     jobs.refresh_dashboard(spark, stored(served, tmp_path / "points"), report, Selection("B"), table_rows=1)
     sizes = panel_sizes()

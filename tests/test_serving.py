@@ -11,7 +11,7 @@ from tripstrata.operators import serving
 from tripstrata.operators.dashboard import Selection, filter_speed
 from tripstrata.schemas import POINT_COLUMNS
 from tripstrata.sources import database as jdbc
-from tripstrata.sources.tables import Table, read_layer
+from tripstrata.sources.tables import Lake, Table, read_layer
 
 
 @pytest.fixture
@@ -113,7 +113,7 @@ def test_dashboard_jobs_read_a_database(spark, tmp_path, embedded):
     assert dashboard.inspect_table(spark, embedded).isEmpty()
     jdbc.append_jdbc(events(spark, {}, {"event_time": at(1)}, {"latitude": 22.0}), embedded)
     assert values(dashboard.radius_search(spark, embedded), "row_rank", "event_time") == [(1, at(1)), (2, at())]
-    report = Table(str(tmp_path / "report"))
+    report = Lake(str(tmp_path / "report"))
     dashboard.refresh_dashboard(spark, embedded, report, Selection("A", speed_max=30.0))
     assert ("kpi", "records", 3.0) in values(dashboard.report_amounts(spark, report))
 

@@ -7,13 +7,13 @@ import pytest
 from tests.rows import NAN, at, column, frame, stored, values
 from tripstrata import schemas
 from tripstrata.jobs import trips as jobs
-from tripstrata.jobs.chain import Lake, chain_outcome, run_chain
+from tripstrata.jobs.chain import chain_outcome, run_chain
 from tripstrata.operators import trips
 from tripstrata.sources.csv_files import read_csv, split_trip_lines
-from tripstrata.sources.tables import Table, read_layer
+from tripstrata.sources.tables import Lake, Table, read_layer
 from tripstrata.sources.topics import FolderTopic
 
-AWKWARD_TEXTS = [" a ", "a,b", '"', 'a\\"b', "\\", "a\r\nb", "\r", "\n", "#x", "null", "NaN", "é" * 9000]
+AWKWARD_TEXTS = [" a ", "a,b", '"', 'a\\"b', "\\", "a\r\nb", "\r", "\n", "#x", '"\0', "null", "NaN", "é" * 9000]
 
 
 def trip_records(spark, *changes):

@@ -18,7 +18,7 @@ from tripstrata.operators.dashboard import Selection
 from tripstrata.plans.catalog import all_queries
 from tripstrata.session import DELTA_SETTINGS, build_session
 from tripstrata.sources.database import Database
-from tripstrata.sources.tables import Table, overwrite_layer, require_separate
+from tripstrata.sources.tables import Lake, Table, overwrite_layer, require_separate
 from tripstrata.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, Topic, WritableTopic
 from tripstrata.streaming import feeds, ingest, summaries
 from tripstrata.streaming.runner import UNTIL_CAUGHT_UP
@@ -185,7 +185,7 @@ def _argument(name: str, kinds: set, options: argparse.Namespace) -> object:
     if Table in kinds:
         # Trip files come from outside, so they are Parquet whatever the format of the lake.
         return Table(value, "parquet" if name == "trip_file" else options.format)
-    return chain.Lake(value, options.format) if chain.Lake in kinds else value
+    return Lake(value, options.format) if Lake in kinds else value
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -194,7 +194,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     job = options.job
     spark = build_session(job.__name__, settings=DELTA_SETTINGS if options.format == "delta" else {})
-    outcome = job(spark, **{name: _argument(name, kinds, options) for name, kinds, _ in _parameters(job)})
+    try:
+        outcome = job(spark, **{name: _argument(name, kinds, options) for name, kinds, _ in _parameters(job)})
+    except ValueError as refusal:
+        raise SystemExit(f"{__package__}: {refusal}") from refusal
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame):

@@ -1,19 +1,15 @@
 """The rules that decide whether an event may enter silver."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _rules() -> dict[str, Column]:
-    return {
-        "vehicle_id": F.col("vehicle_id").isNotNull(),
-        "event_time": F.col("event_time").isNotNull(),
-        "latitude": F.col("latitude").between(-90.0, 90.0),
-        "longitude": F.col("longitude").between(-180.0, 180.0),
-    }
+# Each rule is named after its column. NaN sorts above every number, so it is out of range.
+RULES = {
+    "vehicle_id": "vehicle_id IS NOT NULL",
+    "event_time": "event_time IS NOT NULL",
+    "latitude": "latitude >= -90 AND latitude <= 90",
+    "longitude": "longitude >= -180 AND longitude <= 180",
+}
 
 
 def passes(*columns: str) -> Column:
@@ -21,12 +17,9 @@ def passes(*columns: str) -> Column:
 
     The result is null rather than false for a null coordinate, which a filter treats alike.
     """
-    rules = _rules()
-    return reduce(and_, (rules[name] for name in columns or rules))
+    return F.expr(" AND ".join(RULES[name] for name in columns or RULES))
 
 
 def failed_rules() -> Column:
     """The columns whose rule is broken, joined by commas; empty for a valid event."""
-    return F.concat_ws(
-        ",", *(F.when(~rule.eqNullSafe(True), name) for name, rule in _rules().items())
-    )
+    return F.concat_ws(",", *(F.expr(f"IF({rule}, NULL, '{name}')") for name, rule in RULES.items()))

@@ -1,7 +1,5 @@
 """The whole way from a trip file to gold and the serving table, as one job."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,26 +7,12 @@ from tripstrata import schemas
 from tripstrata.jobs.layers import build_gold, build_silver
 from tripstrata.jobs.serving import serve_points
 from tripstrata.jobs.trips import convert_trips, publish_trips
-from tripstrata.sources.tables import Table, read_layer
+from tripstrata.sources.tables import Lake, Table, read_layer
 from tripstrata.sources.topics import FolderTopic, WritableTopic
 from tripstrata.streaming.ingest import ingest_bronze
 from tripstrata.streaming.runner import UNTIL_CAUGHT_UP
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Where the stages keep their results under one root folder."""
-
-    root: str
-    format: str = "parquet"
-
-    def folder(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def table(self, name: str) -> Table:
-        return Table(self.folder(name), self.format)
-
-
 def run_chain(
     spark: SparkSession, trip_file: Table, lake: Lake, topic: WritableTopic | None = None
 ) -> None:

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.jobs.layers import read_for_rebuild
 from tripstrata.operators import dashboard, radius
 from tripstrata.operators.dashboard import Selection
 from tripstrata.sources.csv_files import write_csv
 from tripstrata.sources.database import Database, scan_jdbc
-from tripstrata.sources.tables import Table, overwrite_layer, read_layer, require_separate
+from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_for_rebuild, read_layer, require_separate
 from tripstrata.sources.workspace import freeze
 
 log = logging.getLogger(__name__)
@@ -31,25 +30,26 @@ def read_served(spark: SparkSession, source: PointSource, *outputs: str) -> Data
     return read_layer(spark, source, schemas.SERVING)
 
 
-def panel_table(report: Table, panel: str) -> Table:
-    return Table(f"{report.path}/{panel}", report.format)
-
-
 def refresh_dashboard(
     spark: SparkSession,
     source: PointSource,
-    report: Table,
+    report: Lake,
     selection: Selection = Selection(),
     table_rows: int = 100,
 ) -> None:
     """Write a table per panel of the dashboard, for one setting of its filters.
 
-    The panels are independent scans that read only their own columns, so they run side by side.
+    The controls share one scan of all points. The other panels run side by side over the filtered
+    points, each reading its own columns of the chosen dates. No file can be skipped by vehicle, so
+    a chosen vehicle's points are picked out once for all of them.
     """
-    served = read_served(spark, source, report.path)
-    located, shown = dashboard.load_points(served), dashboard.filter_points(served, selection)
-    if located.isEmpty():
+    served = read_served(spark, source, report.root)
+    extremes = freeze(dashboard.vehicle_extremes(dashboard.load_points(served)))
+    if extremes.isEmpty():
         log.warning("The serving table has no located points yet, so the panels will be empty.")
+    shown = dashboard.filter_points(served, selection).drop("district_name")
+    if selection.vehicle_id is not None:
+        shown = freeze(shown)
 
     def series() -> DataFrame:
         # Without a vehicle the panel is emptied, so that an earlier vehicle's does not linger.
@@ -58,8 +58,8 @@ def refresh_dashboard(
         return dashboard.speed_series(shown, selection.vehicle_id)
 
     panels: dict[str, Callable[[], DataFrame]] = {
-        "vehicle_options": lambda: dashboard.vehicle_options(located),
-        "filter_bounds": lambda: dashboard.filter_bounds(located),
+        "vehicle_options": lambda: dashboard.vehicle_options(extremes),
+        "filter_bounds": lambda: dashboard.filter_bounds(extremes),
         "kpi_summary": lambda: dashboard.kpi_summary(shown),
         "speed_histogram": lambda: dashboard.speed_histogram(shown),
         "hourly_counts": lambda: dashboard.hourly_counts(shown),
@@ -71,22 +71,22 @@ def refresh_dashboard(
 
     @inheritable_thread_target(spark)
     def write(panel: str) -> None:
-        overwrite_layer(panels[panel](), panel_table(report, panel))
+        overwrite_layer(panels[panel](), report.table(panel))
 
     with ThreadPoolExecutor(len(panels)) as pool:
         list(pool.map(write, panels))
-    log.info("Refreshed the dashboard in %s", report.path)
+    log.info("Refreshed the dashboard in %s", report.root)
 
 
-def report_amounts(spark: SparkSession, report: Table) -> DataFrame:
+def report_amounts(spark: SparkSession, report: Lake) -> DataFrame:
     """The figures and charts of a written report in one table: an amount per panel and label."""
-    figures = read_layer(spark, panel_table(report, "kpi_summary")).selectExpr(
+    figures = read_layer(spark, report.table("kpi_summary")).selectExpr(
         "'kpi' AS panel",
         "stack(3, 'records', double(record_count), 'vehicles', double(vehicle_count),"
         " 'mean_speed', mean_speed) AS (label, amount)",
     )
     charts = (
-        read_layer(spark, panel_table(report, table)).select(
+        read_layer(spark, report.table(table)).select(
             F.lit(panel), F.col(label).cast("string"), F.col("record_count").cast("double")
         )
         for panel, table, label in (

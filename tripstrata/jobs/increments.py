@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.functions.times import day_number, event_date, is_on_days
-from tripstrata.jobs.layers import read_for_rebuild
 from tripstrata.operators.layers import valid_events
 from tripstrata.sources.loads import MergeTarget
-from tripstrata.sources.tables import Table, deal_into_files, overwrite_partitions, read_layer
+from tripstrata.sources.tables import Table, deal_into_files, overwrite_partitions, read_for_rebuild, read_layer
 
 log = logging.getLogger(__name__)
 

@@ -4,24 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripstrata import schemas
 from tripstrata.operators import estimates, layers
 from tripstrata.operators.quality import fingerprint
-from tripstrata.sources.tables import Table, deal_into_files, overwrite_layer, read_layer, require_separate
+from tripstrata.sources.tables import Table, deal_into_files, overwrite_layer, read_for_rebuild, read_layer
 
 log = logging.getLogger(__name__)
 
 
-def read_for_rebuild(
-    spark: SparkSession, source: Table, schema: StructType, *targets: Table
-) -> DataFrame:
-    """A table to derive others from, after making sure that replacing them cannot harm it."""
-    require_separate(spark, source.path, *(target.path for target in targets))
-    return read_layer(spark, source, schema)
-
-
 def build_silver(spark: SparkSession, bronze: Table, silver: Table) -> None:
     """Replace silver with the bronze rows that have keys and valid coordinates."""
     events = read_for_rebuild(spark, bronze, schemas.BRONZE, silver)

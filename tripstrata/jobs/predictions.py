@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.jobs.layers import read_for_rebuild
 from tripstrata.models import demand, point_speed, trip_regression
 from tripstrata.models.evaluation import report_error
 from tripstrata.operators.layers import valid_events
-from tripstrata.sources.tables import Table, overwrite_layer, read_layer
+from tripstrata.sources.tables import Table, overwrite_layer, read_for_rebuild, read_layer
 
 Errors = dict[str, float | None]
 

@@ -1,5 +1,7 @@
 """Transformations from DataFrames to DataFrames, shared by batch jobs and streams.
 
 ``slicing``, ``ordering``, ``quantiles``, ``joins`` and ``graphs`` are the building blocks that keep
-the others balanced when one vehicle, place or value holds a large share of all rows.
+the others balanced when one vehicle, place or value holds a large share of all rows. An operator
+that uses them runs Spark jobs as soon as it is called, to measure sizes or to fix an intermediate
+result, so its input must not change while its result is in use.
 """

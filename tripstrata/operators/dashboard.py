@@ -88,6 +88,15 @@ def filter_points(served: DataFrame, selection: Selection = Selection()) -> Data
     return load_points(filter_dates(points, selection.date_from, selection.date_to))
 
 
+def vehicle_extremes(points: DataFrame) -> DataFrame:
+    """Two rows per vehicle, with its least and its greatest speed and time.
+
+    They give the same ``vehicle_options`` and ``filter_bounds`` as all its points, for one scan.
+    """
+    ends = (F.expr(f"struct({end}(speed) AS speed, {end}(event_time) AS event_time)") for end in ("min", "max"))
+    return points.groupBy("vehicle_id").agg(F.array(*ends).alias("ends")).select("vehicle_id", F.inline("ends"))
+
+
 def vehicle_options(points: DataFrame) -> DataFrame:
     """The distinct vehicle ids with their place in code point order."""
     vehicles = points.select("vehicle_id").dropna().distinct()

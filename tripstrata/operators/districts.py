@@ -7,6 +7,7 @@ then find their district by a lookup of their cell, mostly without testing any e
 """
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,22 +35,39 @@ _FLIPS = """
 """
 
 
-def _cell_size(rings: DataFrame) -> float:
-    """Degrees per cell: a fraction of a typical district, unless huge ones would need too many."""
-    extents = (f"array_max(boundary.{a}) - array_min(boundary.{a})" for a in ("longitude", "latitude"))
-    count, typical, area, girth = (
-        rings.selectExpr(*(f"{extent} AS {name}" for extent, name in zip(extents, "wh")))
-        .selectExpr("count(*)", "percentile_approx(greatest(w, h), 0.5)", "sum(w * h)", "sum(w + h)")
-        .first()
+def _edges(districts: DataFrame) -> DataFrame:
+    """A row per edge of each usable outline, the last vertex being joined to the first."""
+    rings = districts.where(
+        (F.size("boundary") >= 3)
+        & F.forall("boundary", lambda vertex: is_finite(vertex["longitude"]) & is_finite(vertex["latitude"]))
+    )
+    following = "boundary[(i + 1) % size(boundary)]"
+    return rings.selectExpr(
+        "district_id",
+        "district_name",
+        "inline(transform(boundary, (v, i) -> struct(v.longitude AS x1, v.latitude AS y1,"
+        f" {following}.longitude AS x2, {following}.latitude AS y2)))",
     )
+
+
+def _cell_size(edges: DataFrame) -> float:
+    """Degrees per cell: a fraction of a typical district, unless the grid would outgrow its budget."""
+    outlines = edges.groupBy("district_id").agg(
+        F.expr("greatest(max(x1) - min(x1), max(y1) - min(y1)) AS extent"),
+        F.expr("(max(x1) - min(x1)) * (max(y1) - min(y1)) + sum(abs((x2 - x1) * (y2 - y1))) AS area"),
+        F.expr("sum(abs(x2 - x1) + abs(y2 - y1)) AS girth"),
+    )
+    count, typical, area, girth = outlines.selectExpr(
+        "count(*)", "percentile_approx(extent, 0.5)", "sum(area)", "sum(girth)"
+    ).first()
     if not count:
         return 1.0
     budget = max(_CELL_BUDGET, count * _LEAST_CELLS_PER_DISTRICT)
-    sizes = (typical / _CELLS_ACROSS_A_DISTRICT, math.sqrt(area / budget), girth / budget)
-    return min(max(_SMALLEST_CELL, *sizes), 1e300)
+    size = max(_SMALLEST_CELL, typical / _CELLS_ACROSS_A_DISTRICT, math.sqrt(area / budget), girth / budget)
+    return min(size, sys.float_info.max)
 
 
-def _district_grid(rings: DataFrame, size: str) -> DataFrame:
+def _district_grid(edges: DataFrame, size: str) -> DataFrame:
     """Per cell, the districts that reach it in order of id, each with its ``edges`` and ``odd``.
 
     An edge east of the cell is crossed if exactly one of its ends is north of the point. For an end
@@ -57,13 +75,7 @@ def _district_grid(rings: DataFrame, size: str) -> DataFrame:
     same row cancel between successive edges, except the one where such a chain meets an edge of
     the cell. That end is kept with the cell's edge, as ``east1`` or ``east2``.
     """
-    following = "boundary[(i + 1) % size(boundary)]"
-    edges = rings.selectExpr(
-        "district_id",
-        "district_name",
-        "inline(transform(boundary, (v, i) -> struct(v.longitude AS x1, v.latitude AS y1,"
-        f" {following}.longitude AS x2, {following}.latitude AS y2)))",
-    ).selectExpr(
+    edges = edges.selectExpr(
         "*",
         *(f"floor(x{end} / {size}) AS col{end}" for end in "12"),
         *(f"floor(y{end} / {size}) AS row{end}" for end in "12"),
@@ -109,12 +121,9 @@ def with_district(points: DataFrame, districts: DataFrame) -> DataFrame:
     Outlines are flat rings of longitudes and latitudes. Where they overlap the lowest id wins, and
     one with under three vertices or a coordinate that is not finite holds nothing.
     """
-    rings = districts.where(
-        (F.size("boundary") >= 3)
-        & F.forall("boundary", lambda v: is_finite(v["longitude"]) & is_finite(v["latitude"]))
-    )
-    size = f"{_cell_size(rings)!r}D"
-    grid = freeze(_district_grid(rings, size))
+    edges = _edges(districts)
+    size = f"{_cell_size(edges)!r}D"
+    grid = freeze(_district_grid(edges, size))
     entries = grid.agg(F.sum("entries")).first()[0] or 0
 
     is_located = is_finite("latitude") & is_finite("longitude")

@@ -22,7 +22,7 @@ from tripstrata.operators.layers import valid_events
 from tripstrata.operators.slicing import slice_rows
 from tripstrata.sources.workspace import freeze
 
-# The counting function travels with the job, so executors need not have this package installed.
+# The counting code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Up to here the chord of a circle's radius differs by under a millimetre from place to place.
@@ -39,77 +39,80 @@ _SAMPLES_PER_CROWD = 64
 _LEAF_PAIRS = 1 << 14
 
 
-def _count_tile(tile: pa.Table, chord: float, window: int, span: int) -> pa.Table:
-    """Count, for each probe of a tile, the near reports of other vehicles and those vehicles.
+class _TileCounter:
+    """Counts, for each probe of a tile, the near reports of other vehicles and those vehicles.
 
-    A row is a probe if it has an id, and stands for ``weight`` reports. The probes are halved
-    again and again. Reports near every probe of a half are counted for all of them at once, those
-    near none are dropped, and only the undecided rest is passed down to be compared one by one.
+    A row is a probe if it has an id, and stands for ``weight`` reports. The probes are halved again
+    and again. Reports near every probe of a half are counted for all of them at once, those near
+    none are dropped, and only the undecided rest is passed down to be compared one by one.
     """
-    tile = tile.sort_by([(name, "ascending") for name in (*_BLOCK, "micros")])
-    cube, period, micros, weight = (tile[n].to_numpy() for n in (*_BLOCK, "micros", "weight"))
-    # Laying the blocks out one after another in time keeps them apart.
-    block = np.cumsum(np.r_[False, (np.diff(cube) != 0) | (np.diff(period) != 0)])
-    time = block * (span + 4 * window + 1) + (micros - period * span)
-    place = np.stack([*(tile[axis].to_numpy() for axis in "xyz"), time])
-    vehicle = pc.dictionary_encode(tile["vehicle_id"].combine_chunks()).indices.to_numpy()
-    reach = np.array([chord, chord, chord, window]) + 1e-9
-
-    counted = np.zeros(vehicle.max() + 1, np.int64)
-    near_points, near_vehicles = np.zeros((2, len(tile)), np.int64)
-
-    def is_near(gaps: np.ndarray) -> np.ndarray:
-        return ((gaps[:3] ** 2).sum(axis=0) <= chord * chord) & (gaps[3] <= window)
-
-    def compare(probes: np.ndarray, reports: np.ndarray, first: np.ndarray, sizes: np.ndarray):
-        """Add what each probe finds among the ``sizes`` reports from its ``first`` on."""
-        slot = np.repeat(np.arange(len(probes)), sizes)
-        this = probes[slot]
-        that = reports[np.arange(len(slot)) + (first + sizes - np.cumsum(sizes))[slot]]
-        squared = sum((axis[this] - axis[that]) ** 2 for axis in place[:3])
-        hits = np.flatnonzero((squared <= chord * chord) & (vehicle[this] != vehicle[that]))
-        slot, that = slot[hits], that[hits]
-        near_points[probes] += np.bincount(slot, weight[that], len(probes)).astype(np.int64)
-        met = np.sort((slot * len(counted) + vehicle[that])[counted[vehicle[that]] == 0])
-        met = met[np.diff(met, prepend=-1) != 0]
-        near_vehicles[probes] += np.bincount(met // len(counted), minlength=len(probes))
 
-    def visit(probes: np.ndarray, reports: np.ndarray, points: int, vehicles: int) -> None:
-        here, there = place.take(probes, axis=1), place.take(reports, axis=1)
+    def __init__(self, tile: pa.Table, chord: float, window: int, span: int):
+        tile = tile.sort_by([(name, "ascending") for name in (*_BLOCK, "micros")])
+        cube, period, micros = (tile[name].to_numpy() for name in (*_BLOCK, "micros"))
+        # Laying the blocks out one after another in time keeps them apart.
+        block = np.cumsum(np.r_[False, (np.diff(cube) != 0) | (np.diff(period) != 0)])
+        self.time = block * (span + 4 * window + 1) + (micros - period * span)
+        self.place = np.stack([*(tile[axis].to_numpy() for axis in "xyz"), self.time])
+        self.vehicle = pc.dictionary_encode(tile["vehicle_id"].combine_chunks()).indices.to_numpy()
+        self.ids, self.weight = tile["id"], tile["weight"].to_numpy()
+        self.chord, self.window = chord, window
+        # Per vehicle, its reports that are near all the probes being visited.
+        self.counted = np.zeros(self.vehicle.max() + 1, np.int64)
+        self.near_points, self.near_vehicles = np.zeros((2, len(tile)), np.int64)
+
+    def counts(self) -> pa.Table:
+        probes = np.flatnonzero(self.ids.is_valid().to_numpy(zero_copy_only=False))
+        if len(probes):
+            self._visit(probes, np.flatnonzero(self.weight), points=0, vehicles=0)
+        found = {"near_points": self.near_points[probes], "near_vehicles": self.near_vehicles[probes]}
+        return pa.table({"id": self.ids.take(probes), **found})
+
+    def _is_near(self, gaps: np.ndarray) -> np.ndarray:
+        return ((gaps[:3] ** 2).sum(axis=0) <= self.chord**2) & (gaps[3] <= self.window)
+
+    def _visit(self, probes: np.ndarray, reports: np.ndarray, points: int, vehicles: int) -> None:
+        here, there = self.place.take(probes, axis=1), self.place.take(reports, axis=1)
         low, high = here.min(axis=1, keepdims=True), here.max(axis=1, keepdims=True)
-        near_all = is_near(np.maximum(there - low, high - there))
-        near_any = is_near(np.abs(there.clip(low, high) - there))
+        near_all = self._is_near(np.maximum(there - low, high - there))
+        near_any = self._is_near(np.abs(there.clip(low, high) - there))
         sure, undecided = reports[near_all], reports[near_any & ~near_all]
-        points += weight[sure].sum()
-        vehicles += np.count_nonzero(counted[np.unique(vehicle[sure])] == 0)
-        np.add.at(counted, vehicle[sure], weight[sure])
+        points += self.weight[sure].sum()
+        vehicles += np.count_nonzero(self.counted[np.unique(self.vehicle[sure])] == 0)
+        np.add.at(self.counted, self.vehicle[sure], self.weight[sure])
 
-        first = np.searchsorted(time[undecided], time[probes] - window)
-        sizes = np.searchsorted(time[undecided], time[probes] + window, "right") - first
+        times = self.time[undecided]
+        first = np.searchsorted(times, self.time[probes] - self.window)
+        sizes = np.searchsorted(times, self.time[probes] + self.window, "right") - first
         if sizes.sum() > _LEAF_PAIRS and len(probes) > 1:
-            # The search by time already skips what halving by time would, so space goes first.
-            spread = (high - low).ravel() / reach
-            values = here[np.argmax(spread[:3] if spread[:3].max() > 1 else spread)]
-            is_low = values <= np.median(values)
-            is_low = values < values.max() if is_low.all() else is_low
-            visit(probes[is_low], undecided, points, vehicles)
-            visit(probes[~is_low], undecided, points, vehicles)
+            is_low = self._halve(here, (high - low).ravel())
+            for half in (probes[is_low], probes[~is_low]):
+                self._visit(half, undecided, points, vehicles)
         else:
-            own = counted[vehicle[probes]]
-            near_points[probes], near_vehicles[probes] = points - own, vehicles - (own > 0)
-            compare(probes, undecided, first, sizes)
-        np.subtract.at(counted, vehicle[sure], weight[sure])
-
-    probes = np.flatnonzero(tile["id"].is_valid().to_numpy(zero_copy_only=False))
-    if len(probes):
-        visit(probes, np.flatnonzero(weight), 0, 0)
-    return pa.table(
-        {
-            "id": tile["id"].take(probes),
-            "near_points": near_points[probes],
-            "near_vehicles": near_vehicles[probes],
-        }
-    )
+            own = self.counted[self.vehicle[probes]]
+            self.near_points[probes], self.near_vehicles[probes] = points - own, vehicles - (own > 0)
+            self._compare(probes, undecided, first, sizes)
+        np.subtract.at(self.counted, self.vehicle[sure], self.weight[sure])
+
+    def _halve(self, places: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """Which places lie in the lower half. Space goes first, as reports are searched by time."""
+        spread = extents / (np.array([self.chord] * 3 + [self.window]) + 1e-9)
+        values = places[np.argmax(spread[:3] if spread[:3].max() > 1 else spread)]
+        is_low = values <= np.median(values)
+        return values < values.max() if is_low.all() else is_low
+
+    def _compare(self, probes: np.ndarray, reports: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> None:
+        """Add what each probe finds among the ``sizes`` reports from its ``first`` on."""
+        slot = np.repeat(np.arange(len(probes)), sizes)
+        this, that = probes[slot], reports[np.arange(len(slot)) + (first + sizes - np.cumsum(sizes))[slot]]
+        squared = sum((axis[this] - axis[that]) ** 2 for axis in self.place[:3])
+        hits = np.flatnonzero((squared <= self.chord**2) & (self.vehicle[this] != self.vehicle[that]))
+        slot, that = slot[hits], that[hits]
+        self.near_points[probes] += np.bincount(slot, self.weight[that], len(probes)).astype(np.int64)
+        others, fleet_size = self.vehicle[that], len(self.counted)
+        meetings = np.sort((slot * fleet_size + others)[self.counted[others] == 0])
+        distinct = meetings[np.diff(meetings, prepend=-1) != 0]
+        self.near_vehicles[probes] += np.bincount(distinct // fleet_size, minlength=len(probes))
 
 
 def _file_into_blocks(fixes: DataFrame, chord: float, window: int, span: int) -> DataFrame:
@@ -159,7 +162,8 @@ def _tile_crowded_blocks(filed: DataFrame, size: int) -> tuple[DataFrame, bool]:
             F.expr(f"int(ceil(count(*) / {size * _REPORTS_PER_PROBE})) AS report_shares")
         )
     )
-    probe_tiles = join_lookup(busy.where("id IS NOT NULL"), shares, _BLOCK, "inner", count).selectExpr(
+    probes = busy.where("id IS NOT NULL")
+    probe_tiles = join_lookup(probes, shares, _BLOCK, "inner", count).selectExpr(
         *_REPORT,
         "id",
         "0L AS weight",
@@ -189,13 +193,13 @@ def nearby_vehicles(points: DataFrame, metres: float = 500.0, seconds: int = 300
     size = slice_rows(points.sparkSession, total)
     filed = _file_into_blocks(valid_events(points), chord, window, span)
     tiles, has_partial_counts = _tile_crowded_blocks(filed, size)
-    # Most blocks are tiny, so many of them share one call of the counting function.
+    # Most blocks are tiny, so many of them are counted together.
     bundles = 1 + 4 * total // size
     counts = (
         tiles.withColumn("bundle", F.pmod(F.xxhash64(*_BLOCK), F.lit(bundles)))
         .groupBy("bundle", *_TILE)
         .applyInArrow(
-            lambda tile: _count_tile(tile, chord, window, span),
+            lambda tile: _TileCounter(tile, chord, window, span).counts(),
             "id long, near_points long, near_vehicles long",
         )
     )

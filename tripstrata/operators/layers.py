@@ -33,7 +33,7 @@ def valid_coordinates(events: DataFrame) -> DataFrame:
 
 def valid_events(events: DataFrame) -> DataFrame:
     """The rows that belong in silver. Speeds, fares and repeats are not judged."""
-    return valid_coordinates(require_keys(events))
+    return events.where(passes())
 
 
 def rejected_events(events: DataFrame) -> DataFrame:

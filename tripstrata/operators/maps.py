@@ -1,5 +1,6 @@
 """Views of all points for a map that cannot draw them one by one."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,16 +81,12 @@ def hotspot_regions(
     A cell is dense with ``min_rows`` points and one in ``one_in`` of all, so there are never more
     than ``one_in`` of them. A hotspot is named after its least cell, by row and then column.
     """
-    located = valid_coordinates(points)
-    threshold = max(min_rows, -(-located.count() // one_in))
+    counts = freeze(valid_coordinates(points).withColumns(_cell(cells_per_degree)).groupBy(*_CELL).agg(record_count()))
+    total = counts.agg(F.sum("record_count")).first()[0] or 0
     # A cell's number orders cells by row and then column, and its neighbours' are a fixed step away.
     row_step = 1 << 32
-    dense = freeze(
-        located.withColumns(_cell(cells_per_degree))
-        .groupBy(*_CELL)
-        .agg(record_count())
-        .where(F.col("record_count") >= threshold)
-        .withColumn("node", F.expr(f"cell_y * {row_step}L + cell_x"))
+    dense = counts.where(F.col("record_count") >= max(min_rows, math.ceil(total / one_in))).withColumn(
+        "node", F.expr(f"cell_y * {row_step}L + cell_x")
     )
     steps = ", ".join(f"node + {step}L" for step in (0, 1, row_step - 1, row_step, row_step + 1))
     edges = dense.selectExpr("node AS source", f"explode(array({steps})) AS target").join(

@@ -19,8 +19,8 @@ def serving_projection(silver: DataFrame) -> DataFrame:
 def assign_point_ids(points: DataFrame, start: int = 1) -> DataFrame:
     """Give each row a unique ``id`` of at least ``start``, without a shuffle.
 
-    Of n tasks, each takes every n-th number. That leaves small gaps, whereas the 2^33 numbers per
-    task of ``monotonically_increasing_id`` would use up a long after some thousand large appends.
+    Of n tasks, each takes every n-th number. That leaves gaps, but far smaller ones than the
+    2^33 per task of ``monotonically_increasing_id``, which some thousand large appends would exhaust.
     """
     lanes = _LANES_PER_CORE * parallelism(points.sparkSession)
     placed = points.coalesce(lanes).withColumn("id", F.monotonically_increasing_id())

@@ -28,6 +28,32 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(MIN_SLICE_ROWS.get(spark), total_rows // slices, 1)
 
 
+@dataclass(frozen=True)
+class _Sum:
+    """A sum over a row, its ties, and the ``earlier`` or ``later`` rows of its group."""
+
+    name: str
+    amount: Column
+    earlier: bool
+    later: bool
+
+    def within(self, scope: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*scope)
+        if self.earlier != self.later:
+            window = window.orderBy(*map(F.asc if self.earlier else F.desc, order))
+        return F.sum(self.amount).over(window)
+
+    def carried(self, keys: Sequence[str], on_cut: Column) -> Column:
+        """Given a row per slice with its own sum, what a slice takes from outside its window."""
+        carry = F.when(on_cut, F.col(self.name)).otherwise(0)
+        for is_wanted, direction in ((self.earlier, F.asc), (self.later, F.desc)):
+            if is_wanted:
+                others = Window.partitionBy(*keys).orderBy(direction("_slice"))
+                passed = F.sum(self.name).over(others.rowsBetween(Window.unboundedPreceding, -1))
+                carry += F.coalesce(passed, F.lit(0))
+        return carry.alias(self.name)
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Where the large groups of a table are cut. The ``order`` columns must not be null."""
@@ -153,65 +179,30 @@ class Slicing:
         and all have the same sums, so they need no window and ``spread_ties_by`` may scatter them.
         """
         sums = [
-            (name, amount, takes_earlier, takes_later)
-            for amounts, takes_earlier, takes_later in (
-                (up_to, True, False),
-                (from_on, False, True),
-                (overall, True, True),
-            )
-            for name, amount in (amounts or {}).items()
+            *(_Sum(name, amount, earlier=True, later=False) for name, amount in (up_to or {}).items()),
+            *(_Sum(name, amount, earlier=False, later=True) for name, amount in (from_on or {}).items()),
+            *(_Sum(name, amount, earlier=True, later=True) for name, amount in (overall or {}).items()),
         ]
-
-        def within(scope: Sequence[Column | str]) -> dict[str, Column]:
-            group = Window.partitionBy(*scope)
-            frames = {
-                (True, False): group.orderBy(*self.order),
-                (False, True): group.orderBy(*map(F.desc, self.order)),
-                (True, True): group,
-            }
-            return {name: F.sum(amount).over(frames[a, b]) for name, amount, a, b in sums}
-
         if self.cuts is None:
-            return rows.withColumns(within(self.keys))
-
-        sliced = self._assign(
-            rows, "array(struct(2 * _below + int(_on_cut) AS _slice, _cuts IS NOT NULL AS _is_cut))"
-        )
-        on_cut = F.col("_slice") % 2 == 1
-
-        def beyond(name: str, direction: Column) -> Column:
-            frame = Window.partitionBy(*self.keys).orderBy(direction)
-            passed = F.sum(name).over(frame.rowsBetween(Window.unboundedPreceding, -1))
-            return F.coalesce(passed, F.lit(0))
-
-        def carried(name: str, takes_earlier: bool, takes_later: bool) -> Column:
-            amount = F.when(on_cut, F.col(name)).otherwise(0)
-            if takes_earlier:
-                amount += beyond(name, F.asc("_slice"))
-            if takes_later:
-                amount += beyond(name, F.desc("_slice"))
-            return amount.alias(name)
+            return rows.withColumns({total.name: total.within(self.keys, self.order) for total in sums})
 
+        sliced = self._assign(rows, "array(struct(2 * _below + int(_on_cut) AS _slice, _cuts IS NOT NULL AS _is_cut))")
+        scope, on_cut = [*self.keys, "_slice"], F.col("_slice") % 2 == 1
         carries = (
             sliced.where("_is_cut")
-            .groupBy(*self.keys, "_slice")
-            .agg(*(F.sum(amount).alias(name) for name, amount, _, _ in sums))
-            .select(
-                *self.keys,
-                "_slice",
-                F.struct(*(carried(name, a, b) for name, _, a, b in sums)).alias("_carry"),
-            )
+            .groupBy(*scope)
+            .agg(*(F.sum(total.amount).alias(total.name) for total in sums))
+            .select(*scope, F.struct(*(total.carried(self.keys, on_cut) for total in sums)).alias("_carry"))
         )
-        scope = [*self.keys, "_slice"]
+        share = F.lit(0)
         if spread_ties_by:
-            share = F.pmod(F.hash(spread_ties_by), F.lit(4 * parallelism(rows.sparkSession)))
-            sliced = sliced.withColumn("_share", F.when(on_cut, share))
-            scope.append("_share")
-        local = sliced.withColumns(within(scope))
+            share = F.when(on_cut, F.pmod(F.hash(spread_ties_by), F.lit(4 * parallelism(rows.sparkSession))))
+        local = sliced.withColumn("_share", share).withColumns(
+            {total.name: total.within([*scope, "_share"], self.order) for total in sums}
+        )
         whole = {
-            name: F.when(on_cut, 0).otherwise(F.col(name))
-            + F.coalesce(F.col("_carry")[name], F.lit(0))
-            for name, _, _, _ in sums
+            total.name: F.when(on_cut, 0).otherwise(F.col(total.name))
+            + F.coalesce(F.col("_carry")[total.name], F.lit(0))
+            for total in sums
         }
-        joined = join_null_safe(local, F.broadcast(carries), [*self.keys, "_slice"])
-        return joined.withColumns(whole).select(*rows.columns, *whole)
+        return join_null_safe(local, F.broadcast(carries), scope).withColumns(whole).select(*rows.columns, *whole)

@@ -119,7 +119,7 @@ def fare_outliers(trips: DataFrame, spreads: float = 3.0) -> DataFrame:
     zone = "pulocationid"
     rates = trips.where(
         (F.col(zone) > 0) & is_positive("trip_miles") & is_finite("base_passenger_fare")
-    ).selectExpr("row_no", zone, "base_passenger_fare / trip_miles AS fare_per_mile")
+    ).selectExpr("row_no", zone, "try_divide(base_passenger_fare, trip_miles) AS fare_per_mile")
     rate, q1, q3 = F.col("fare_per_mile"), F.col("q1"), F.col("q3")
     quartiles = freeze(
         values_at(rates, [zone], rate, {"q1": "(n + 3) div 4", "q3": "(3 * n + 3) div 4"})

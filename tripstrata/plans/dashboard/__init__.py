@@ -100,7 +100,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures and charts of a full refresh for speeds of 20 to 60 in one fortnight."""
     data = DataFolder(spark, data_dir)
-    report = data.workspace("dashboard").table("report")
+    report = data.workspace("dashboard")
     jobs.refresh_dashboard(spark, data.table("gps_points"), report, REPORT_FORTNIGHT)
     return jobs.report_amounts(spark, report)
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata import schemas
-from tripstrata.jobs.chain import Lake
 from tripstrata.operators.layers import valid_events
-from tripstrata.sources.tables import Table, read_layer
+from tripstrata.sources.tables import Lake, Table, read_layer
 from tripstrata.sources.workspace import new_workspace
 
 TABLES = {

@@ -1,10 +1,10 @@
 SELECT * REPLACE (
     nullif(hvfhs_license_num, '') AS hvfhs_license_num,
-    nullif(trip_miles, 'NaN'::DOUBLE) AS trip_miles,
-    nullif(base_passenger_fare, 'NaN'::DOUBLE) AS base_passenger_fare,
-    nullif(latitude, 'NaN'::DOUBLE) AS latitude,
-    nullif(longitude, 'NaN'::DOUBLE) AS longitude,
-    nullif(speed, 'NaN'::DOUBLE) AS speed,
+    if(isnan(trip_miles), NULL, trip_miles) AS trip_miles,
+    if(isnan(base_passenger_fare), NULL, base_passenger_fare) AS base_passenger_fare,
+    if(isnan(latitude), NULL, latitude) AS latitude,
+    if(isnan(longitude), NULL, longitude) AS longitude,
+    if(isnan(speed), NULL, speed) AS speed,
     nullif(dispatch_note, '') AS dispatch_note
 )
 FROM trip_records

@@ -1,7 +1,7 @@
 * REPLACE (
     coalesce(pickup_location_id, -1) AS pickup_location_id,
     coalesce(dropoff_location_id, -1) AS dropoff_location_id,
-    coalesce(nullif(trip_miles, 'NaN'::DOUBLE), 0) AS trip_miles,
-    coalesce(nullif(trip_time, 'NaN'::DOUBLE), 0) AS trip_time,
-    coalesce(nullif(base_passenger_fare, 'NaN'::DOUBLE), 0) AS base_passenger_fare
+    coalesce(if(isnan(trip_miles), NULL, trip_miles), 0) AS trip_miles,
+    coalesce(if(isnan(trip_time), NULL, trip_time), 0) AS trip_time,
+    coalesce(if(isnan(base_passenger_fare), NULL, base_passenger_fare), 0) AS base_passenger_fare
 )

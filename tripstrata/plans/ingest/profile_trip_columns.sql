@@ -1,15 +1,14 @@
 WITH cells AS (
-    SELECT unnest(['row_no', 'hvfhs_license_num', 'pickup_datetime', 'pulocationid', 'dolocationid', 'trip_miles',
-                   'trip_time', 'base_passenger_fare', 'latitude', 'longitude', 'speed', 'dispatch_note']) AS column_name,
-           unnest(range(1, 13))::INT AS column_no,
+    SELECT unnest(range(1, 13))::INT AS column_no,
+           unnest(['row_no', 'hvfhs_license_num', 'pickup_datetime', 'pulocationid', 'dolocationid',
+                   'trip_miles', 'trip_time', 'base_passenger_fare', 'latitude', 'longitude', 'speed',
+                   'dispatch_note']) AS column_name,
            unnest([row_no::VARCHAR, hvfhs_license_num, pickup_datetime::VARCHAR, pulocationid::VARCHAR,
-                   dolocationid::VARCHAR, nullif(abs(trip_miles) * sign(trip_miles), 'NaN'::DOUBLE)::VARCHAR,
-                   trip_time::VARCHAR,
-                   nullif(abs(base_passenger_fare) * sign(base_passenger_fare), 'NaN'::DOUBLE)::VARCHAR,
-                   nullif(abs(latitude) * sign(latitude), 'NaN'::DOUBLE)::VARCHAR,
-                   nullif(abs(longitude) * sign(longitude), 'NaN'::DOUBLE)::VARCHAR,
-                   nullif(abs(speed) * sign(speed), 'NaN'::DOUBLE)::VARCHAR, dispatch_note]) AS cell
-    FROM trip_records
+                   dolocationid::VARCHAR, doubles[1], trip_time::VARCHAR, doubles[2], doubles[3], doubles[4],
+                   doubles[5], dispatch_note]) AS cell
+    FROM (SELECT *, [CASE WHEN x = 0 THEN '0' WHEN NOT isnan(x) THEN x::VARCHAR END
+                     FOR x IN [trip_miles, base_passenger_fare, latitude, longitude, speed]] AS doubles
+          FROM trip_records)
 )
 SELECT column_name, column_no, count(*) AS row_count, count(*) - count(cell) AS missing_count,
        count(DISTINCT cell) AS distinct_count

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.jobs import dashboard, layers, serving
-from tripstrata.jobs.chain import Lake
 from tripstrata.operators.dashboard import filter_speed
 from tripstrata.operators.serving import geometry_changes
 from tripstrata.plans.data_folder import DataFolder
 from tripstrata.sources.database import Database, embedded_database, scan_jdbc
-from tripstrata.sources.tables import Table, overwrite_layer, read_layer
+from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_layer
 
 # The database of the round trip. Spark hides settings whose name has "url" or "password" in it.
 JDBC_URL = "spark.tripstrata.jdbc.url"

@@ -6,10 +6,12 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tripstrata.functions.numbers import nan_to_null
 
-# Spark's defaults would escape quotes with a backslash, trim spaces and cut times to milliseconds.
+# Spark's defaults would escape quotes with a backslash, drop NUL characters from quoted text, trim
+# spaces and cut times to milliseconds.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {
+    **_QUOTING,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -71,4 +73,4 @@ def split_trip_lines(lines: DataFrame) -> DataFrame:
     line = F.col("csv_line")
     fields = ", ".join(f"{name} string" for name in TRIP_HEADER)
     records = lines.where(line.rlike(r"\S") & ~line.startswith(f"{TRIP_HEADER[0]},"))
-    return records.select(F.from_csv(line, fields, {"escape": '"'}).alias("trip")).select("trip.*")
+    return records.select(F.from_csv(line, fields, _QUOTING).alias("trip")).select("trip.*")

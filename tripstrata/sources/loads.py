@@ -5,6 +5,7 @@ A load is one delivery of rows, such as a batch of a stream, under an id that a
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,14 +103,14 @@ class MergeTarget:
         if not partitions:
             return True
         stored = read_partitions(self._spark, self._table, self._schema, self._partition_by, partitions)
-        stage = self._root / _STAGED / load_id
+        stage = self._root / _STAGED / uuid.uuid4().hex
         merged = combine(stored).select(*self._schema.names)
         overwrite_layer(cluster_by(merged, [self._partition_by]), Table(stage.path))
         if may_vacate:
             for partition in partitions - self.partitions_of(self._staged_rows(stage)):
                 (stage / _VACATED / partition).touch()
-        (stage / _READY).touch()
-        self._publish(load_id)
+        (stage / _READY / load_id).touch()
+        self._publish(stage, load_id)
         stage.discard()
         return True
 
@@ -132,13 +133,13 @@ class MergeTarget:
 
     def _finish_interrupted(self) -> None:
         staged = self._root / _STAGED
-        for load_id in staged.names():
-            if (staged / load_id / _READY).exists() and not self._marker(load_id).exists():
-                log.warning("Finishing the interrupted load %s in %s", load_id, self._table.path)
-                self._publish(load_id)
+        for stage in (staged / name for name in staged.names()):
+            for load_id in (stage / _READY).names():
+                if not self._marker(load_id).exists():
+                    log.warning("Finishing the interrupted load %s in %s", load_id, self._table.path)
+                    self._publish(stage, load_id)
 
-    def _publish(self, load_id: str) -> None:
-        stage = self._root / _STAGED / load_id
+    def _publish(self, stage: Location, load_id: str) -> None:
         rows = self._staged_rows(stage)
         overwrite_partitions(rows, self._table, [self._partition_by])
         for partition in (stage / _VACATED).names():

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,20 @@ class Table:
         return self.format == "delta"
 
 
+@dataclass(frozen=True)
+class Lake:
+    """A root folder under which tables of one format, and other results, are kept by name."""
+
+    root: str
+    format: str = "parquet"
+
+    def folder(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def table(self, name: str) -> Table:
+        return Table(self.folder(name), self.format)
+
+
 def _is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 
@@ -100,11 +115,15 @@ def stream_layer(
 
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Refuse locations that overlap: replacing files while reading them would destroy them."""
-    places = [Location(spark, path) for path in paths]
-    for index, first in enumerate(places):
-        for second in places[index + 1 :]:
-            if first.overlaps(second):
-                raise ValueError(f"{first.path} and {second.path} must be separate locations.")
+    for first, second in combinations((Location(spark, path) for path in paths), 2):
+        if first.overlaps(second):
+            raise ValueError(f"{first.path} and {second.path} must be separate locations.")
+
+
+def read_for_rebuild(spark: SparkSession, source: Table, schema: StructType, *targets: Table) -> DataFrame:
+    """A table to derive others from, after making sure that replacing them cannot harm it."""
+    require_separate(spark, source.path, *(target.path for target in targets))
+    return read_layer(spark, source, schema)
 
 
 def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
