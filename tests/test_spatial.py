@@ -12,6 +12,7 @@ from tests.rows import NAN, at, column, frame, points, records, values
 from tripstrata import schemas
 from tripstrata.models.standby import choose_standby_positions
 from tripstrata.operators import districts, encounters, maps, nearest, radius
+from tripstrata.settings import MIN_SLICE_ROWS
 
 ODD = [{"latitude": None}, {"longitude": NAN}, {"latitude": 106.6, "longitude": 21.0}]
 SITES = [
@@ -120,6 +121,22 @@ def test_nearby_vehicles(spark, either_scale, monkeypatch, leaf_pairs):
     assert values(encounters.nearby_vehicles(table)) == expected
 
 
+def test_nearby_vehicles_when_only_large_blocks_are_crowded(spark, configure):
+    draw = random.Random(1)
+    rows = [
+        {
+            "vehicle_id": f"V{draw.randrange(300)}",
+            "event_time": at(draw.randrange(-4000, 4000)),
+            "latitude": 21 + draw.uniform(-0.03, 0.03),
+            "longitude": 106.6 + draw.uniform(-0.03, 0.03),
+        }
+        for _ in range(5000)
+    ]
+    undivided = values(encounters.nearby_vehicles(points(spark, *rows)))
+    configure(MIN_SLICE_ROWS.key, 400)
+    assert values(encounters.nearby_vehicles(points(spark, *rows))) == undivided
+
+
 def test_a_dense_crowd_is_counted_without_its_pairs(spark):
     crowd = spark.range(60_000).selectExpr(
         "id",

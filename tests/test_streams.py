@@ -82,6 +82,16 @@ def test_bronze_can_run_continuously(spark, tmp_path):
         query.stop()
 
 
+def test_one_stream_can_follow_the_table_of_another(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    bronze, gold = Table(str(tmp_path / "bronze")), Table(str(tmp_path / "gold"))
+    for trips in (1, 2):
+        topic.publish(messages(spark, 0, VALID, b"broken"))
+        ingest.ingest_bronze(spark, topic, bronze, str(tmp_path / "first"), UNTIL_CAUGHT_UP).awaitTermination()
+        summaries.stream_gold(spark, bronze, gold, str(tmp_path / "second"), UNTIL_CAUGHT_UP).awaitTermination()
+        assert values(read_layer(spark, gold), "vehicle_id", "trip_count") == [("A", trips)]
+
+
 def test_a_missing_connector_is_an_error(spark):
     with pytest.raises(Exception, match="kafka"):
         KafkaTopic("broker.invalid:9092", "events").stream(spark)

@@ -1,12 +1,14 @@
 """How many other vehicles reported close to each point, in space and time.
 
 Spark files the points into blocks of space and time, and copies each report to the blocks within
-its reach. A task then counts its blocks' neighbours without listing pairs, of which a busy place
-has quadratically many.
+its reach. Large blocks need few copies. Those too crowded for one task are divided into small ones,
+and what is still too crowded is shared out. A task then counts its blocks' neighbours without
+listing all pairs, of which a busy place has quadratically many.
 """
 
 import math
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_METRES = 40_000.0
 
 _BLOCK = ["cube", "period"]
-_REPORT = [*_BLOCK, "x", "y", "z", "micros", "vehicle_id"]
-_TILE = ["probe_share", "report_share"]
+_REPORT = [*_BLOCK, "x", "y", "z", "offset", "vehicle_id"]
 
-# A block's side is this many times the reach: long enough for few reports to be copied.
-_BLOCK_REACHES = 16
+# A small block's side is twice the reach, and a large one's 2^3 times that.
+_SUBDIVISION_BITS = 3
 _REPORTS_PER_PROBE = 8
 _SAMPLES_PER_CROWD = 64
 _LEAF_PAIRS = 1 << 14
@@ -48,11 +49,11 @@ class _TileCounter:
     """
 
     def __init__(self, tile: pa.Table, chord: float, window: int, span: int):
-        tile = tile.sort_by([(name, "ascending") for name in (*_BLOCK, "micros")])
-        cube, period, micros = (tile[name].to_numpy() for name in (*_BLOCK, "micros"))
+        tile = tile.sort_by([(name, "ascending") for name in (*_BLOCK, "offset")])
+        cube, period, offset = (tile[name].to_numpy() for name in (*_BLOCK, "offset"))
         # Laying the blocks out one after another in time keeps them apart.
         block = np.cumsum(np.r_[False, (np.diff(cube) != 0) | (np.diff(period) != 0)])
-        self.time = block * (span + 4 * window + 1) + (micros - period * span)
+        self.time = block * (span + 4 * window + 1) + offset
         self.place = np.stack([*(tile[axis].to_numpy() for axis in "xyz"), self.time])
         self.vehicle = pc.dictionary_encode(tile["vehicle_id"].combine_chunks()).indices.to_numpy()
         self.ids, self.weight = tile["id"], tile["weight"].to_numpy()
@@ -63,8 +64,13 @@ class _TileCounter:
 
     def counts(self) -> pa.Table:
         probes = np.flatnonzero(self.ids.is_valid().to_numpy(zero_copy_only=False))
-        if len(probes):
-            self._visit(probes, np.flatnonzero(self.weight), points=0, vehicles=0)
+        reports = np.flatnonzero(self.weight)
+        # A vehicle's own reports never count, so a fleet that fills the tile is not compared with itself.
+        is_fleet = (np.bincount(self.vehicle) > len(self.vehicle) / 4)[self.vehicle]
+        for fleet in np.unique(self.vehicle[probes[is_fleet[probes]]]):
+            self._visit(probes[self.vehicle[probes] == fleet], reports[self.vehicle[reports] != fleet], 0, 0)
+        if not is_fleet[probes].all():
+            self._visit(probes[~is_fleet[probes]], reports, 0, 0)
         found = {"near_points": self.near_points[probes], "near_vehicles": self.near_vehicles[probes]}
         return pa.table({"id": self.ids.take(probes), **found})
 
@@ -115,35 +121,45 @@ class _TileCounter:
         self.near_vehicles[probes] += np.bincount(distinct // fleet_size, minlength=len(probes))
 
 
-def _file_into_blocks(fixes: DataFrame, chord: float, window: int, span: int) -> DataFrame:
-    """A row per point and block within its reach. Only the one in its own block keeps the id."""
-    edge = max(_BLOCK_REACHES * chord, cubes.SMALLEST_EDGE)
-    micros = F.col("micros")
-    rows = fixes.withColumns({"micros": F.unix_micros("event_time"), **geodesy.cartesian()})
-    for axis, index in zip("xyz", "ijk"):
-        reached = cubes.reached_indexes(axis, f"{chord + 0.01!r}D", f"{edge!r}D")
-        rows = rows.withColumn(index, F.explode(reached))
-    periods = F.sequence(period_number(micros - window, span), period_number(micros + window, span))
-    rows = rows.withColumn("period", F.explode(periods))
-    is_home = (F.col("cube") == cubes.home_cube(edge)) & (
-        F.col("period") == period_number(micros, span)
-    )
-    return rows.withColumn("cube", F.expr(cubes.cube_key("i", "j", "k"))).select(
-        *_REPORT, F.when(is_home, F.col("id")).alias("id"), F.lit(1).cast("long").alias("weight")
-    )
-
-
-def _tile_crowded_blocks(filed: DataFrame, size: int) -> tuple[DataFrame, bool]:
-    """Add the ``probe_share`` and ``report_share`` of blocks that are too large for one task.
-
-    Every share of such a block's probes meets every share of its reports. Copies of a report are
-    merged first, and reports are shared out by vehicle, so that the tiles' distinct counts add up.
-    Also tells whether any probe has several tiles to be added.
-    """
-
-    def untiled(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(dict.fromkeys(_TILE, F.lit(0)))
-
+@dataclass(frozen=True)
+class _Blocks:
+    """Blocks of space and time for one reach: a chord in metres and a window in microseconds."""
+
+    chord: float
+    window: int
+
+    def sides(self, level: int) -> tuple[float, int]:
+        """The edge and time span of a block. One of level 1 holds a whole number of level 0."""
+        scale = 1 << (_SUBDIVISION_BITS * level)
+        return max(2 * self.chord, cubes.SMALLEST_EDGE) * scale, max(2 * self.window, SECOND) * scale
+
+    def file(self, rows: DataFrame, level: int) -> DataFrame:
+        """A row per report and block within its reach. Only the one in its own block keeps the id.
+
+        Rows that come from a large block go only to the small blocks inside that one.
+        """
+        edge, span = self.sides(level)
+        micros = F.col("micros")
+        for axis, index in zip("xyz", "ijk"):
+            reached = cubes.reached_indexes(axis, f"{self.chord + 0.01!r}D", f"{edge!r}D")
+            rows = rows.withColumn(index, F.explode(reached))
+        periods = F.sequence(period_number(micros - self.window, span), period_number(micros + self.window, span))
+        rows = rows.withColumn("t", F.explode(periods))
+        if level == 0:
+            i, j, k, t = (f"shiftright({index}, {_SUBDIVISION_BITS})" for index in "ijkt")
+            rows = rows.where(f"cube = {cubes.cube_key(i, j, k, '1')} AND period = {t}")
+        is_home = (F.col("cube") == cubes.home_cube(edge, level)) & (F.col("t") == period_number(micros, span))
+        return rows.withColumns(
+            {
+                "cube": F.expr(cubes.cube_key("i", "j", "k", str(level))),
+                "period": F.col("t"),
+                "offset": micros - F.col("t") * span,
+            }
+        ).select(*_REPORT, "micros", F.when(is_home, F.col("id")).alias("id"))
+
+
+def _split_off_crowds(filed: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the blocks that fit one task as tiles, and the others' with their ``probe_shares``."""
     samples = min(size, _SAMPLES_PER_CROWD)
     crowded = freeze(
         filed.sample(samples / size, seed=1)
@@ -152,18 +168,22 @@ def _tile_crowded_blocks(filed: DataFrame, size: int) -> tuple[DataFrame, bool]:
         .where("probe_shares > 1")
     )
     count = crowded.count()
-    if not count:
-        return untiled(filed), False
-
-    busy = join_lookup(filed, crowded, _BLOCK, "inner", count)
-    reports = freeze(busy.groupBy(*_REPORT, "probe_shares").agg(F.count("*").alias("weight")))
-    shares = freeze(
-        reports.groupBy(*_BLOCK).agg(
-            F.expr(f"int(ceil(count(*) / {size * _REPORTS_PER_PROBE})) AS report_shares")
-        )
-    )
-    probes = busy.where("id IS NOT NULL")
-    probe_tiles = join_lookup(probes, shares, _BLOCK, "inner", count).selectExpr(
+    quiet = join_lookup(filed, crowded, _BLOCK, "anti", count) if count else filed
+    tiles = quiet.selectExpr(*_REPORT, "id", "1L AS weight", "0 AS probe_share", "0 AS report_share")
+    return tiles, freeze(join_lookup(filed, crowded, _BLOCK, "inner", count)) if count else None
+
+
+def _tile_crowds(busy: DataFrame, size: int) -> DataFrame:
+    """Tiles in which every share of a block's probes meets every share of its reports.
+
+    Copies of a report are merged, and reports are shared out by vehicle, so that the tiles' distinct
+    counts add up.
+    """
+    reports = busy.groupBy(*_REPORT, "probe_shares").agg(F.count("*").alias("weight"))
+    report_shares = F.expr(f"int(ceil(count(*) / {size * _REPORTS_PER_PROBE})) AS report_shares")
+    shares = freeze(reports.groupBy(*_BLOCK).agg(report_shares))
+    count = shares.count()
+    probe_tiles = join_lookup(busy.where("id IS NOT NULL"), shares, _BLOCK, "inner", count).selectExpr(
         *_REPORT,
         "id",
         "0L AS weight",
@@ -177,34 +197,41 @@ def _tile_crowded_blocks(filed: DataFrame, size: int) -> tuple[DataFrame, bool]:
         "explode(sequence(0, probe_shares - 1)) AS probe_share",
         "pmod(hash(vehicle_id), report_shares) AS report_share",
     )
-    quiet = untiled(join_lookup(filed, crowded, _BLOCK, "anti", count))
-    tiles = quiet.unionByName(probe_tiles).unionByName(report_tiles)
-    return tiles, not shares.where("report_shares > 1").isEmpty()
+    return probe_tiles.union(report_tiles)
 
 
 def nearby_vehicles(points: DataFrame, metres: float = 500.0, seconds: int = 300) -> DataFrame:
     """Per valid point, the points of other vehicles within both limits, and how many vehicles."""
     if not (0 <= metres <= MAX_METRES and seconds >= 0):
         raise ValueError(f"The limits must not be negative, nor the distance over {MAX_METRES} m.")
-    window = seconds * SECOND
-    span = max(_BLOCK_REACHES * window, SECOND)
     chord = 2 * geodesy.MEAN_RADIUS * math.sin(metres / (2 * geodesy.MEAN_RADIUS))
+    window = seconds * SECOND
+    blocks = _Blocks(chord, window)
     total = points.count()
     size = slice_rows(points.sparkSession, total)
-    filed = _file_into_blocks(valid_events(points), chord, window, span)
-    tiles, has_partial_counts = _tile_crowded_blocks(filed, size)
-    # Most blocks are tiny, so many of them are counted together.
+
+    fixes = valid_events(points).withColumns({"micros": F.unix_micros("event_time"), **geodesy.cartesian()})
+    tiles, busy = _split_off_crowds(blocks.file(fixes, level=1), size)
+    if busy is not None:
+        small_tiles, busy = _split_off_crowds(blocks.file(busy, level=0), size)
+        tiles = tiles.union(small_tiles)
+    if busy is not None:
+        tiles = tiles.union(_tile_crowds(busy, size))
+
+    # Most blocks are tiny, so many are counted together. Work grows faster than rows in a crowd,
+    # so the number of tasks is fixed rather than left to follow the bytes.
     bundles = 1 + 4 * total // size
+    tile = ["bundle", "probe_share", "report_share"]
+    _, span = blocks.sides(level=1)
     counts = (
         tiles.withColumn("bundle", F.pmod(F.xxhash64(*_BLOCK), F.lit(bundles)))
-        .groupBy("bundle", *_TILE)
+        .repartition(1 + bundles // 4, *tile)
+        .groupBy(*tile)
         .applyInArrow(
-            lambda tile: _TileCounter(tile, chord, window, span).counts(),
+            lambda rows: _TileCounter(rows, chord, window, span).counts(),
             "id long, near_points long, near_vehicles long",
         )
     )
-    if not has_partial_counts:
+    if busy is None:
         return counts
-    return counts.groupBy("id").agg(
-        F.sum("near_points").alias("near_points"), F.sum("near_vehicles").alias("near_vehicles")
-    )
+    return counts.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("near_points", "near_vehicles")))

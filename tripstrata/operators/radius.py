@@ -53,24 +53,21 @@ class SiteIndex:
 
     _FINEST_EDGE = 2 * cubes.SMALLEST_EDGE
     _GROWTH = 8
-    # An edge is at least half the reach, so a circle spans at most five cubes along each axis.
-    _MOST_CUBES = 5**3
 
     def __init__(self, sites: DataFrame):
         usable = valid_coordinates(sites).where(is_finite("radius_m") & (F.col("radius_m") >= 0))
         reach = f"least(radius_m, {2 * geodesy.EQUATOR_RADIUS}D) + 0.01D"
+        # An edge is at least half the reach, so a circle spans at most five cubes along each axis.
         level = f"greatest(0, ceil(log({self._GROWTH}, ({reach}) / {2 * self._FINEST_EDGE}D)))"
-        placed = usable.withColumns(
-            {"reach": F.expr(reach), "level": F.expr(level), **geodesy.cartesian()}
-        )
-        count, self._levels, self._largest_radius = placed.agg(
-            F.count("*"), F.collect_set("level"), F.max("radius_m")
+        edge = f"({self._FINEST_EDGE}D * pow({self._GROWTH}, level))"
+        placed = usable.withColumns({"reach": F.expr(reach), "level": F.expr(level), **geodesy.cartesian()})
+        placed = placed.withColumns({i: cubes.reached_indexes(axis, "reach", edge) for axis, i in zip("xyz", "ijk")})
+        self._cover_rows, self._levels, self._largest_radius = placed.selectExpr(
+            "coalesce(sum(size(i) * size(j) * size(k)), 0)", "collect_set(level)", "coalesce(max(radius_m), 0)"
         ).first()
-        self._most_rows = count * self._MOST_CUBES
 
-        edge = f"({self._FINEST_EDGE}D * pow({self._GROWTH}, level))"
-        for axis, index in zip("xyz", "ijk"):
-            placed = placed.withColumn(index, F.explode(cubes.reached_indexes(axis, "reach", edge)))
+        for index in "ijk":
+            placed = placed.withColumn(index, F.explode(index))
         # A geodesic bends no more than the tightest circle of curvature, so a shorter chord is a hit.
         diameter = f"{2 * geodesy.LEAST_CURVATURE_RADIUS!r}D"
         self._cover = placed.selectExpr(
@@ -97,14 +94,14 @@ class SiteIndex:
         length = geodesy.distance(
             geodesy.position(),
             geodesy.position("site_longitude", "site_latitude"),
-            at_most=self._largest_radius or 0.0,
+            at_most=self._largest_radius,
         )
         is_hit = (
             F.when(chord > F.col("site_outer"), False)
             .when(chord < F.col("site_inner"), True)
             .otherwise(length <= F.col("site_radius"))
         )
-        pairs = join_lookup(probes, self._cover, ["cube"], "inner", self._most_rows)
+        pairs = join_lookup(probes, self._cover, ["cube"], "inner", self._cover_rows)
         return pairs.where(is_hit).select(*points.columns, "site_id")
 
 

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Checkpoints are deleted once nothing refers to them, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's small batch is cached in as few partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
