@@ -87,7 +87,9 @@ def test_speed_model_learns_place_hour_and_vehicle(spark, tmp_path, either_scale
     assert [id_ for id_, _ in unknown] == [1, 2, 3] and all(20 < speed < 50 for _, speed in unknown)
 
 
-def test_speed_model_needs_something_to_learn_from(spark, tmp_path):
+def test_models_need_something_to_learn_from(spark, tmp_path):
+    with pytest.raises(ValueError, match="train"):
+        trip_regression.FARE.train(frame(spark, schemas.TRIP_RECORD, FAULTY), str(tmp_path / "model"))
     with pytest.raises(ValueError, match="train"):
         point_speed.train(points(spark, {"speed": None}), str(tmp_path / "model"))
 

@@ -64,6 +64,8 @@ class TripRegression:
     def train(self, trips: DataFrame, model_folder: str) -> None:
         """Fit the model to the usable trips with a known value, and save it."""
         examples = self._with_features(usable_trips(trips)).where(F.col(self.known).isNotNull())
+        if examples.isEmpty():
+            raise ValueError(f"There is no usable trip with a {self.known} to train on.")
         learner = LinearRegression(solver="normal", regParam=_RIDGE)
         model = learner.fit(examples.select("features", _log(self.known).alias("label")))
         model.write().overwrite().save(model_folder)
