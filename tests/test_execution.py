@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tripstrata.operators import dashboard as panels
 from tripstrata.plans import dashboard, fleet, spatial, steps
 from tripstrata.settings import BROADCAST_ROWS
 from tripstrata.sources import workspace
@@ -52,6 +53,12 @@ def test_tracks_of_ordinary_vehicles_are_shuffled_once(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_the_cube_reads_the_points_once(spark, data_dir):
+    cube = panels.dashboard_cube(dashboard.load_points(spark, data_dir))
+    cube.collect()
+    assert plan_of(cube).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_site_search_trims_its_hits_before_the_shuffle(spark, data_dir):
     plan = plan_of(spatial.batch_radius_search(spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

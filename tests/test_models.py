@@ -109,6 +109,13 @@ def test_forecast_learns_each_zones_rhythm_without_seeing_its_week(spark):
     assert column(blind, "forecast_trips") == pytest.approx(column(forecast, "forecast_trips"))
 
 
+def test_a_single_burst_is_not_forecast_to_return(spark):
+    weekly = [{"event_time": at(days=day)} for day in (0, 7, 14)] * 10
+    burst = [{"event_time": at(days=7)}, {"event_time": at(days=9), "pickup_location_id": 2}] * 2500
+    forecast = demand.forecast_zone_demand(events(spark, *weekly, *burst), at(days=21))
+    assert forecast.count() == 2 * 168 and sum(column(forecast, "forecast_trips")) == pytest.approx(10)
+
+
 def test_planted_faults_head_the_review_queue(spark, trips, either_scale):
     ordinary = trips[0]
     faults = {

@@ -218,7 +218,7 @@ def test_forecast_zone_demand(spark, data_dir, sql):
 
 def test_trip_anomaly_scores(spark, data_dir, sql):
     scores = dict(values(predictions.trip_anomaly_scores(spark, data_dir), "row_no", "anomaly_score"))
-    faulty = dict(sql("SELECT row_no, base_passenger_fare < 0 OR speed BETWEEN 150 AND 999 FROM trip_records"))
+    faulty = dict(sql("SELECT row_no, base_passenger_fare < 0 OR isfinite(speed) AND speed > 150 FROM trip_records"))
     assert scores.keys() == faulty.keys()
     assert min(scores[trip] for trip in faulty if faulty[trip]) > np.quantile(list(scores.values()), 0.9)
 

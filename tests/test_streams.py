@@ -150,7 +150,7 @@ def test_serving_ids_rise_within_one_run(spark, tmp_path):
 
 def test_a_stream_does_not_mix_its_folders_into_a_plain_table(spark, tmp_path):
     plain = stored(events(spark, {}), tmp_path / "points")
-    with pytest.raises(ValueError, match="folder per"):
+    with pytest.raises(ValueError, match="partitioned by load_id"):
         feeds.stream_serve_points(spark, plain, plain, str(tmp_path / "progress"))
 
 

@@ -89,7 +89,10 @@ def merge_gold_increment(
     since: datetime | None = None,
     before: datetime | None = None,
 ) -> bool:
-    """Add the rows ingested in a period to gold, once per load id and without its older events."""
+    """Add the rows ingested in a period to gold, once per load id and without its older events.
+
+    The table keeps sums beside its averages, so start it with this job rather than a full rebuild.
+    """
     events = ingested(read_layer(spark, bronze, schemas.BRONZE), since, before)
     return merge_into_gold(events, gold, load_id)
 

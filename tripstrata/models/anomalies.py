@@ -5,10 +5,12 @@ its pickup zone usually lies. A long, slow and expensive trip is therefore ordin
 and expensive one is not. Medians and quartiles set the scales, so faults do not hide each other.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import nan_to_null, positive
+from tripstrata.functions.numbers import is_positive, positive
 from tripstrata.functions.validity import passes
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
@@ -21,55 +23,63 @@ MISSING = 2.0
 _IQR_OF_A_NORMAL = 1.349
 _SMALLEST_SCALE = 0.01
 _KM_PER_DEGREE = 111.2
-_UNKNOWN_ZONE = 0
+_GREATEST_SPEED = 1e6
 
 
-def _with_zone_centre(trips: DataFrame) -> DataFrame:
-    """Add the median position of the trip's zone. Trips without one are compared with each other."""
-    zoned = trips.withColumn("zone", F.greatest("pulocationid", F.lit(_UNKNOWN_ZONE)))
-    centres = freeze(
-        valid_coordinates(zoned)
-        .groupBy("zone")
-        .agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}") for c in ("latitude", "longitude")))
-    )
-    return join_lookup(zoned, centres, ["zone"], "left", centres.count())
+@dataclass(frozen=True)
+class _Aspect:
+    """One respect in which a trip can be unusual.
 
+    ``signal`` is about normally distributed, and null where it cannot be told. ``is_sound`` is
+    false for values that cannot be right. Only a large signal is unusual if ``is_one_sided``.
+    """
 
-def _signals(trips: DataFrame) -> dict[str, tuple[Column, Column]]:
-    """Per aspect of a trip a number that is about normally distributed, and whether it is absent."""
-    miles, seconds, fare = (
-        F.log(positive(F.col(name).cast("double")))
-        for name in ("trip_miles", "trip_time", "base_passenger_fare")
-    )
-    time_slope, fare_slope = trips.agg(F.regr_slope(seconds, miles), F.regr_slope(fare, miles)).first()
-    km_off = F.expr(
-        f"{_KM_PER_DEGREE} * hypot(latitude - usual_latitude,"
-        " (180 - abs(180 - abs(longitude - usual_longitude))) * cos(radians(usual_latitude)))"
-    )
+    name: str
+    columns: tuple[str, ...]
+    is_sound: Column
+    signal: Column
+    is_one_sided: bool = False
 
-    def absent(*names: str) -> Column:
-        return F.greatest(F.lit(False), *(nan_to_null(F.col(n).cast("double")).isNull() for n in names))
+    def sound_signal(self) -> Column:
+        return F.when(self.is_sound, self.signal)
 
-    return {
-        "miles": (miles, absent("trip_miles")),
-        "duration": (seconds - (time_slope or 0.0) * miles, absent("trip_time")),
-        "fare": (fare - (fare_slope or 0.0) * miles, absent("base_passenger_fare")),
-        "speed": (F.when(F.col("speed").between(0, 1e6), F.col("speed")), absent("speed")),
-        "position": (
-            F.when(passes("latitude", "longitude") & (F.col("zone") != _UNKNOWN_ZONE), F.log1p(km_off)),
-            absent("latitude", "longitude"),
-        ),
-    }
+    def deviation(self, quartiles: list[float] | None) -> Column:
+        low, median, high = quartiles or (0.0, 0.0, 0.0)
+        scale = max((high - low) / _IQR_OF_A_NORMAL, _SMALLEST_SCALE)
+        deviation = F.coalesce((self.signal - median) / scale, F.lit(0.0))
+        is_missing = F.expr(" OR ".join(f"{name} IS NULL OR isnan({name})" for name in self.columns))
+        return (
+            F.when(is_missing, MISSING)
+            .when(~self.is_sound, IMPOSSIBLE)
+            .otherwise(F.greatest(deviation, F.lit(0.0)) if self.is_one_sided else deviation)
+        )
 
 
-def _impossible() -> dict[str, Column]:
-    return {
-        "miles": positive("trip_miles").isNull(),
-        "duration": F.col("trip_time") <= 0,
-        "fare": positive("base_passenger_fare").isNull(),
-        "speed": ~F.col("speed").between(0, 1e6),
-        "position": ~passes("latitude", "longitude"),
-    }
+def _with_zone_centre(trips: DataFrame) -> DataFrame:
+    """Add the median position of the trip's pickup zone, if it has one."""
+    medians = (F.percentile_approx(name, 0.5, 1000).alias(f"usual_{name}") for name in ("latitude", "longitude"))
+    centres = freeze(valid_coordinates(trips).where("pulocationid > 0").groupBy("pulocationid").agg(*medians))
+    return join_lookup(trips, centres, ["pulocationid"], "left", centres.count())
+
+
+def _aspects(trips: DataFrame) -> list[_Aspect]:
+    amounts = {"miles": "trip_miles", "duration": "trip_time", "fare": "base_passenger_fare"}
+    logs = {aspect: F.log(positive(column)) for aspect, column in amounts.items()}
+    # Durations and fares grow as a power of the distance, which is taken out of them.
+    miles = logs["miles"]
+    powers = trips.agg(F.regr_slope(logs["duration"], miles), F.regr_slope(logs["fare"], miles)).first()
+    for aspect, power in zip(("duration", "fare"), powers):
+        logs[aspect] -= (power or 0.0) * miles
+    km_off = F.expr(
+        f"{_KM_PER_DEGREE} * hypot(latitude - usual_latitude,"
+        " (180 - abs(180 - abs(longitude - usual_longitude))) * cos(radians(usual_latitude)))"
+    )
+    position = ("latitude", "longitude")
+    return [
+        *(_Aspect(aspect, (column,), is_positive(column), logs[aspect]) for aspect, column in amounts.items()),
+        _Aspect("speed", ("speed",), F.col("speed").between(0, _GREATEST_SPEED), F.col("speed")),
+        _Aspect("position", position, passes(*position), F.log1p(km_off), is_one_sided=True),
+    ]
 
 
 def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
@@ -78,29 +88,11 @@ def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
     The score is the length of the vector of deviations: about 2 for an ordinary trip, and worth a
     look from about 6.
     """
-    signals = _signals(trips)
-    measured = _with_zone_centre(trips).withColumns(
-        {f"{aspect}_signal": signal for aspect, (signal, _) in signals.items()}
-    )
-    quartiles = measured.agg(
-        *(F.percentile_approx(f"{aspect}_signal", [0.25, 0.5, 0.75], 1000) for aspect in signals)
-    ).first()
-
-    deviations, impossible = {}, _impossible()
-    for (aspect, (_, is_absent)), found in zip(signals.items(), quartiles):
-        low, median, high = found or (0.0, 0.0, 0.0)
-        scale = max((high - low) / _IQR_OF_A_NORMAL, _SMALLEST_SCALE)
-        deviation = F.coalesce((F.col(f"{aspect}_signal") - median) / scale, F.lit(0.0))
-        if aspect == "position":
-            deviation = F.greatest(deviation, F.lit(0.0))
-        deviations[f"{aspect}_deviation"] = (
-            F.when(is_absent, MISSING).when(impossible[aspect], IMPOSSIBLE).otherwise(deviation)
-        )
+    aspects, placed = _aspects(trips), _with_zone_centre(trips)
+    spreads = placed.agg(*(F.percentile_approx(a.sound_signal(), [0.25, 0.5, 0.75], 1000) for a in aspects)).first()
+    deviations = {f"{a.name}_deviation": a.deviation(quartiles) for a, quartiles in zip(aspects, spreads)}
     squares = " + ".join(f"pow({name}, 2)" for name in deviations)
-    sizes = ", ".join(f"struct(abs({a}_deviation) AS size, '{a}' AS aspect)" for a in signals)
-    return measured.withColumns(deviations).selectExpr(
-        "row_no",
-        f"sqrt({squares}) AS anomaly_score",
-        f"greatest({sizes}).aspect AS main_reason",
-        *deviations,
+    sizes = ", ".join(f"struct(abs({a.name}_deviation) AS size, '{a.name}' AS aspect)" for a in aspects)
+    return placed.withColumns(deviations).selectExpr(
+        "row_no", f"sqrt({squares}) AS anomaly_score", f"greatest({sizes}).aspect AS main_reason", *deviations
     )

@@ -11,59 +11,82 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import HOUR, period_number
+from tripstrata.sources.workspace import freeze
 
 WEEK_HOURS = 168
+_ZONE = "pickup_location_id"
 
 # A zone's own pattern gets half the say once it rests on this many expected trips.
 _PRIOR_TRIPS = 30.0
 
 
-def forecast_zone_demand(silver: DataFrame, week_start: datetime, weeks: int = 3) -> DataFrame:
-    """Forecast the week from ``week_start`` from the ``weeks`` before it, beside its actual trips.
+def _weekly_grid(silver: DataFrame, week_start: datetime, weeks: int) -> DataFrame:
+    """All 168 hours of each zone with earlier trips: those as ``past``, and its ``actual_trips``.
 
-    Every zone with a trip in those earlier weeks gets all 168 hours.
+    A burst in a single week, such as a concert or a flood of resent events, will not come again. A
+    count is taken for one, and replaced by its hour's median, if it exceeds twice that by more than
+    chance explains and by more than the whole region has in an average hour.
     """
-    zone, time = "pickup_location_id", F.col("event_time")
+    time = F.col("event_time")
     trips = silver.where(
-        (F.col(zone) > 0)
-        & (time >= week_start - timedelta(weeks=weeks))
-        & (time < week_start + timedelta(weeks=1))
+        (F.col(_ZONE) > 0) & (time >= week_start - timedelta(weeks=weeks)) & (time < week_start + timedelta(weeks=1))
     )
-    origin = F.unix_micros(F.lit(week_start))
-    hour = F.pmod(period_number(F.unix_micros(time) - origin, HOUR), F.lit(WEEK_HOURS))
-    # A zone's week is collected into one row, which fills its empty hours without a join.
-    counts = (
-        trips.groupBy(zone, hour.cast("int").alias("hour"))
-        .agg(F.count_if(time < week_start).alias("past"), F.count_if(time >= week_start).alias("actual"))
-        .groupBy(zone)
+    hours_on = period_number(F.unix_micros(time) - F.unix_micros(F.lit(week_start)), HOUR)
+    per_week = (f"count_if(week = {-ago})" for ago in range(1, weeks + 1))
+    cells = (
+        trips.withColumns({"hour": F.pmod(hours_on, WEEK_HOURS).cast("int"), "week": F.floor(hours_on / WEEK_HOURS)})
+        .groupBy(_ZONE, "hour")
+        .agg(
+            F.expr(f"array({', '.join(per_week)}) AS counts"),
+            F.expr("count_if(week < 0) AS past"),
+            F.expr("count_if(week = 0) AS actual"),
+            F.expr("bool_or(week < 0) AS is_known"),
+        )
+    )
+    cells = freeze(cells).withColumn("median", F.sort_array("counts")[weeks // 2])
+    regional_hour = (cells.agg(F.sum("past")).first()[0] or 0) / (weeks * WEEK_HOURS)
+    is_burst = f"n > 2 * median + greatest(5 * sqrt(median + 1), {regional_hour!r}D)"
+    return (
+        cells.withColumn("past", F.expr(f"aggregate(counts, 0L, (total, n) -> total + IF({is_burst}, median, n))"))
+        # A zone's week is collected into one row, which fills its empty hours without a join.
+        .groupBy(_ZONE)
         .agg(
             F.expr("map_from_entries(collect_list(struct(hour, struct(past, actual)))) AS hours"),
             F.sum("past").alias("zone_trips"),
+            F.max("is_known").alias("is_known"),
         )
-        .where("zone_trips > 0")
+        .where("is_known")
         .withColumn("hour", F.explode(F.expr(f"sequence(0, {WEEK_HOURS - 1})")))
         .selectExpr(
-            zone,
+            _ZONE,
             "hour",
             "zone_trips",
             "coalesce(try_element_at(hours, hour).past, 0) AS past",
             "coalesce(try_element_at(hours, hour).actual, 0) AS actual_trips",
         )
     )
-    past, expected = F.col("past"), F.col("expected")
+
+
+def forecast_zone_demand(silver: DataFrame, week_start: datetime, weeks: int = 3) -> DataFrame:
+    """Forecast the week from ``week_start`` from the ``weeks`` before it, beside its actual trips.
+
+    Every zone with a trip in those earlier weeks gets all 168 hours.
+    """
+    past, expected, first_hour = F.col("past"), F.col("expected"), F.unix_micros(F.lit(week_start))
     region = Window.partitionBy("hour")
-    same_hour_of_day = Window.partitionBy(zone, F.col("hour") % 24)
-    regional = F.col("zone_trips") / F.sum("zone_trips").over(region) * F.sum(past).over(region)
+    same_hour_of_day = Window.partitionBy(_ZONE, F.col("hour") % 24)
+    zone_share = F.coalesce(F.try_divide("zone_trips", F.sum("zone_trips").over(region)), F.lit(0.0))
     daily_pattern = (F.sum(past).over(same_hour_of_day) + _PRIOR_TRIPS) / (
         F.sum(expected).over(same_hour_of_day) + _PRIOR_TRIPS
     )
     weekly_pattern = (past + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
     return (
-        counts.withColumn("expected", regional)
+        _weekly_grid(silver, week_start, weeks)
+        .withColumn("expected", zone_share * F.sum(past).over(region))
         .withColumn("expected", expected * daily_pattern)
         .select(
-            zone,
-            F.timestamp_micros(origin + F.col("hour").cast("long") * HOUR).alias("hour_start"),
+            _ZONE,
+            F.timestamp_micros(first_hour + F.col("hour").cast("long") * HOUR).alias("hour_start"),
             "actual_trips",
             (expected * weekly_pattern / weeks).alias("forecast_trips"),
         )

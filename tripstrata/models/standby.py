@@ -94,16 +94,14 @@ def _search(cells: pa.Table, count: int) -> pa.Table:
 
 def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Per centre with any, its nearest points: their number, their mean and the farthest of them."""
-    options = ", ".join(
-        f"struct((latitude - {y!r}D) * (latitude - {y!r}D) + (longitude - {x!r}D) * (longitude - {x!r}D)"
-        f" AS gap, {number} AS cluster_no)"
-        for number, (y, x) in enumerate(centres, start=1)
+    gaps = ", ".join(
+        f"(latitude - {y!r}D) * (latitude - {y!r}D) + (longitude - {x!r}D) * (longitude - {x!r}D)" for y, x in centres
     )
-    nearest = points.withColumn("nearest", F.expr(f"array_min(array({options}))"))
-    return nearest.groupBy("nearest.cluster_no").agg(
+    nearest = points.withColumn("gaps", F.expr(f"array({gaps})")).withColumn("gap", F.array_min("gaps"))
+    return nearest.groupBy(F.expr("int(array_position(gaps, gap)) AS cluster_no")).agg(
         F.count("*").alias("point_count"),
         F.struct(F.avg("latitude"), F.avg("longitude")).alias("mean"),
-        F.max(F.struct("nearest.gap", "latitude", "longitude")).alias("farthest"),
+        F.struct(F.max("gap"), F.max_by("latitude", "gap"), F.max_by("longitude", "gap")).alias("farthest"),
     )
 
 

@@ -3,20 +3,23 @@
 They go through Hadoop's file system API, so they work on whatever storage Spark can read.
 """
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder on any Hadoop file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system: JavaObject | None = None):
         self._spark = spark
         self.path = path.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = system or self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return Location(self._spark, f"{self.path}/{name}", self._system)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -24,11 +27,12 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of a folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def names(self) -> Iterator[str]:
+        """The entries of a folder, fetched only as far as they are wanted; none if it is absent."""
+        if self.exists():
+            entries = self._system.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same, or one lies inside the other."""

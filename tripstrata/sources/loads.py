@@ -21,6 +21,7 @@ from tripstrata.sources.tables import (
     read_layer,
     read_or_empty,
     read_partitions,
+    require_partitioning,
 )
 from tripstrata.sources.workspace import cached
 
@@ -69,6 +70,7 @@ class MergeTarget:
     """
 
     def __init__(self, spark: SparkSession, table: Table, schema: StructType, partition_by: str):
+        require_partitioning(spark, table, [partition_by])
         self._spark = spark
         self._table = table
         self._schema = schema

@@ -1,5 +1,6 @@
 """Tables that are addressed by path: Parquet by default, Delta where its package is installed."""
 
+import math
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _SINK_LOG = "_spark_metadata"
 # Files by date are aimed between these sizes; the smaller ones only keep more cores busy.
 _FEWEST_ROWS_PER_FILE = 100_000
 _MOST_ROWS_PER_FILE = 5_000_000
+_NO_DAY = -(1 << 31)
 
 
 @dataclass(frozen=True)
@@ -46,17 +48,27 @@ class Lake:
         return Table(self.folder(name), self.format)
 
 
-def _is_data(name: str) -> bool:
-    return not name.startswith(("_", "."))
+def _first_data_entry(folder: Location) -> str | None:
+    return next((name for name in folder.names() if not name.startswith(("_", "."))), None)
 
 
 def has_data(spark: SparkSession, table: Table) -> bool:
-    return any(map(_is_data, Location(spark, table.path).names()))
+    return _first_data_entry(Location(spark, table.path)) is not None
 
 
-def has_files(spark: SparkSession, table: Table) -> bool:
-    """Whether a table keeps data files directly in its folder, rather than in partitions."""
-    return any(_is_data(name) and "=" not in name for name in Location(spark, table.path).names())
+def partition_columns(spark: SparkSession, table: Table) -> list[str]:
+    """The columns by which a table's folders are named, outermost first."""
+    columns, folder = [], Location(spark, table.path)
+    while "=" in (entry := _first_data_entry(folder) or ""):
+        columns.append(entry.split("=")[0])
+        folder = folder / entry
+    return columns
+
+
+def require_partitioning(spark: SparkSession, table: Table, columns: Sequence[str]) -> None:
+    """Refuse a table that is laid out otherwise: readers of a mixed one miss rows without a word."""
+    if has_data(spark, table) and partition_columns(spark, table) != list(columns):
+        raise ValueError(f"{table.path} must be new, or partitioned by {', '.join(columns)}.")
 
 
 def read_layer(spark: SparkSession, table: Table, schema: StructType | None = None) -> DataFrame:
@@ -92,8 +104,8 @@ def read_partitions(
     """
     if table.is_transactional:
         return read_or_empty(spark, table, schema).where(F.col(column).cast("string").isin(*values))
-    wanted = {f"{column}={value}" for value in values}
-    folders = [f"{table.path}/{name}" for name in Location(spark, table.path).names() if name in wanted]
+    root = Location(spark, table.path)
+    folders = [folder.path for value in values if (folder := root / f"{column}={value}").exists()]
     if not folders:
         return _no_rows(spark, schema)
     return spark.read.load(folders, table.format, schema, basePath=table.path).select(*schema.names)
@@ -141,16 +153,16 @@ def deal_into_files(scan: DataFrame) -> DataFrame:
     unlike a hash of their content it also spreads a flood of identical rows.
     """
     spark = scan.sparkSession
-    day = f"coalesce(unix_date(event_date), {-(1 << 31)})"
-    sizes = dict(scan.groupBy(F.expr(day)).count().collect())
-    total = sum(sizes.values())
-    rows_per_file = min(max(total // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
-    crowded = ", ".join(f"{d}, {-(-n // rows_per_file)}" for d, n in sizes.items() if n > rows_per_file)
+    day = f"coalesce(unix_date(event_date), {_NO_DAY})"
+    rows_per_day = dict(scan.groupBy(F.expr(day)).count().collect())
+    total = sum(rows_per_day.values())
+    file_rows = min(max(total // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+    crowded = [f"{number}, {math.ceil(rows / file_rows)}" for number, rows in rows_per_day.items() if rows > file_rows]
     if not crowded:
         return scan.repartition("event_date")
-    files = f"coalesce(try_element_at(map({crowded}), {day}), 1)"
+    files = f"coalesce(try_element_at(map({', '.join(crowded)}), {day}), 1)"
     dealt = scan.withColumn("file", F.expr(f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {files})"))
-    tasks = max(parallelism(spark), 4 * total // rows_per_file)
+    tasks = max(parallelism(spark), 4 * total // file_rows)
     return dealt.repartition(tasks, "event_date", "file").select(*scan.columns)
 
 
@@ -162,19 +174,11 @@ def overwrite_layer(rows: DataFrame, table: Table, partition_by: Sequence[str] =
 
 def overwrite_partitions(rows: DataFrame, table: Table, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has values for, and leave the others' files alone."""
+    require_partitioning(rows.sparkSession, table, partition_by)
     writer = rows.write.format(table.format).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(table.path)
 
 
-def partition_columns(spark: SparkSession, table: Table) -> list[str]:
-    """The columns by which a table's folders are named, outermost first."""
-    columns, folder = [], Location(spark, table.path)
-    while inner := next((n for n in folder.names() if _is_data(n) and "=" in n), None):
-        columns.append(inner.split("=")[0])
-        folder = folder / inner
-    return columns
-
-
 def append_layer(rows: DataFrame, table: Table) -> None:
     """Add rows to a table, creating it if need be and keeping to its partitioning."""
     spark = rows.sparkSession

@@ -16,10 +16,10 @@ from tripstrata.sources.loads import LOAD_ID, append_once, with_load_id, without
 from tripstrata.sources.tables import (
     Table,
     append_stream,
-    has_files,
     read_layer,
     read_or_empty,
     read_partitions,
+    require_partitioning,
     stream_layer,
 )
 from tripstrata.sources.workspace import cached
@@ -63,8 +63,7 @@ def stream_serve_points(
     spark: SparkSession, bronze: Table, target: Table, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
     """Feed a serving table with every valid row; a retried batch replaces its earlier attempt."""
-    if has_files(spark, target):
-        raise ValueError(f"A stream needs a serving table with a folder per {LOAD_ID}: {target.path}")
+    require_partitioning(spark, target, [LOAD_ID])
     next_id = None
 
     def store(batch: DataFrame, load_id: str) -> None:
