@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import NAN, at, column, events, frame, records, stored, values
 from tripstrata import schemas
 from tripstrata.jobs.serving import serve_points
+from tripstrata.settings import FILES_PER_BATCH
 from tripstrata.sources.tables import Table, append_layer, read_layer
 from tripstrata.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
 from tripstrata.streaming import feeds, ingest, summaries
@@ -92,6 +93,17 @@ def test_one_stream_can_follow_the_table_of_another(spark, tmp_path):
         assert values(read_layer(spark, gold), "vehicle_id", "trip_count") == [("A", trips)]
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, configure):
+    configure(FILES_PER_BATCH.key, 1)
+    bronze, target = Table(str(tmp_path / "bronze")), Table(str(tmp_path / "shifts"))
+    for hour in (0, 4, 2):
+        append_layer(events(spark, {"event_time": at(hours=hour)}), bronze)
+    query = summaries.stream_vehicle_shifts(spark, bronze, target, str(tmp_path / "progress"), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    assert values(read_layer(spark, target), "shift_start", "shift_end", "trip_count") == [(at(), at(hours=4), 3)]
+
+
 def test_a_missing_connector_is_an_error(spark):
     with pytest.raises(Exception, match="kafka"):
         KafkaTopic("broker.invalid:9092", "events").stream(spark)

@@ -26,6 +26,9 @@ MIN_SLICE_ROWS = Limit("spark.tripstrata.minSliceRows", 20_000)
 # A graph with more edges than this is solved by repeated joins instead of inside tasks.
 TASK_GRAPH_EDGES = Limit("spark.tripstrata.taskGraphEdges", 1_000_000)
 
+# A stream that follows a table or folder works off a backlog in batches of at most this many files.
+FILES_PER_BATCH = Limit("spark.tripstrata.filesPerBatch", 10_000)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle should be able to keep busy."""

@@ -8,10 +8,10 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripstrata.settings import parallelism
+from tripstrata.settings import FILES_PER_BATCH, parallelism
 from tripstrata.sources.files import Location
 
 # The log that Spark's streaming file sink keeps beside its data files.
@@ -111,11 +111,16 @@ def read_partitions(
     return spark.read.load(folders, table.format, schema, basePath=table.path).select(*schema.names)
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that does not take a whole history as its first batch."""
+    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
+
+
 def stream_layer(
     spark: SparkSession, table: Table, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The rows of an append-only table as a stream, starting with those already there."""
-    reader = spark.readStream.format(table.format).options(**(options or {}))
+    reader = file_stream_reader(spark).format(table.format).options(**(options or {}))
     if table.is_transactional:
         return reader.load(table.path).select(*schema.names)
     path = table.path

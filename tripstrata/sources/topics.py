@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripstrata import schemas
-from tripstrata.sources.tables import Table, read_layer, stream_layer
+from tripstrata.sources.tables import Table, file_stream_reader, read_layer, stream_layer
 
 
 class Topic(Protocol):
@@ -35,7 +36,7 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         settings = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -71,7 +72,7 @@ class FolderTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return (
             reader.options(lineSep="\n", **self.options)
             .text(self.path)
@@ -87,7 +88,7 @@ class FolderTopic:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream)
+        return self._load(file_stream_reader(spark))
 
     def publish(self, messages: DataFrame) -> None:
         messages.select(F.col("payload").cast("string")).write.mode("append").text(self.path)
