@@ -18,12 +18,14 @@ from tripstrata.functions.times import event_hour
 from tripstrata.operators.dashboard import has_coordinates, record_count, vehicle_count
 from tripstrata.operators.joins import join_lookup, join_null_safe
 from tripstrata.operators.quantiles import exact_median
+from tripstrata.settings import parallelism
 from tripstrata.sources.workspace import freeze
 
 # The grid may have this many cells, which keeps it fit for a broadcast unless districts abound.
 _CELL_BUDGET = 400_000
 _LEAST_CELLS_PER_DISTRICT = 64
-_CELLS_ACROSS_A_DISTRICT = 32
+# Finer cells leave fewer edges to test but take longer to make, so more points get finer ones.
+_CELLS_ACROSS_A_DISTRICT = (8, 48)
 _SMALLEST_CELL = 1e-7
 
 # Whether the edge ``e`` of a point's cell, with the chains east of the cell that it ends, is
@@ -50,7 +52,7 @@ def _edges(districts: DataFrame) -> DataFrame:
     )
 
 
-def _cell_size(edges: DataFrame) -> float:
+def _cell_size(edges: DataFrame, point_count: int) -> float:
     """Degrees per cell: a fraction of a typical district, unless the grid would outgrow its budget."""
     outlines = edges.groupBy("district_id").agg(
         F.expr("greatest(max(x1) - min(x1), max(y1) - min(y1)) AS extent"),
@@ -63,7 +65,9 @@ def _cell_size(edges: DataFrame) -> float:
     if not count:
         return 1.0
     budget = max(_CELL_BUDGET, count * _LEAST_CELLS_PER_DISTRICT)
-    size = max(_SMALLEST_CELL, typical / _CELLS_ACROSS_A_DISTRICT, math.sqrt(area / budget), girth / budget)
+    fewest, most = _CELLS_ACROSS_A_DISTRICT
+    across = min(max(point_count**0.25, fewest), most)
+    size = max(_SMALLEST_CELL, typical / across, math.sqrt(area / budget), girth / budget)
     return min(size, sys.float_info.max)
 
 
@@ -75,7 +79,7 @@ def _district_grid(edges: DataFrame, size: str) -> DataFrame:
     same row cancel between successive edges, except the one where such a chain meets an edge of
     the cell. That end is kept with the cell's edge, as ``east1`` or ``east2``.
     """
-    edges = edges.selectExpr(
+    edges = edges.repartition(parallelism(edges.sparkSession), "district_id").selectExpr(
         "*",
         *(f"floor(x{end} / {size}) AS col{end}" for end in "12"),
         *(f"floor(y{end} / {size}) AS row{end}" for end in "12"),
@@ -115,14 +119,15 @@ def _district_grid(edges: DataFrame, size: str) -> DataFrame:
     )
 
 
-def with_district(points: DataFrame, districts: DataFrame) -> DataFrame:
+def with_district(points: DataFrame, districts: DataFrame, point_count: int) -> DataFrame:
     """Add the ``district_id`` and, as ``district``, the name of the one that holds the point.
 
     Outlines are flat rings of longitudes and latitudes. Where they overlap the lowest id wins, and
-    one with under three vertices or a coordinate that is not finite holds nothing.
+    one with under three vertices or a coordinate that is not finite holds nothing. ``point_count``
+    may be rough; it only sets how fine a grid is worth making.
     """
     edges = _edges(districts)
-    size = f"{_cell_size(edges)!r}D"
+    size = f"{_cell_size(edges, point_count)!r}D"
     grid = freeze(_district_grid(edges, size))
     entries = grid.agg(F.sum("entries")).first()[0] or 0
 
@@ -143,7 +148,7 @@ def with_district(points: DataFrame, districts: DataFrame) -> DataFrame:
 
 def assign_districts(points: DataFrame, districts: DataFrame) -> DataFrame:
     """The points with ``district_name`` set from the outlines, and with ``district_id`` added."""
-    located = with_district(points.drop("district_id"), districts)
+    located = with_district(points.drop("district_id"), districts, points.count())
     return located.withColumn("district_name", district_label("district")).drop("district")
 
 
@@ -154,7 +159,7 @@ def district_hourly_speed(points: DataFrame, districts: DataFrame) -> DataFrame:
     """
     keys = ["district_id", "event_hour"]
     usable = has_coordinates(points).where(F.col("event_time").isNotNull() & is_finite("speed"))
-    readings = with_district(usable, districts).select(
+    readings = with_district(usable, districts, points.count()).select(
         "district_id", event_hour().alias("event_hour"), "vehicle_id", "speed"
     )
     totals = readings.groupBy(*keys).agg(
