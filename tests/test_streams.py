@@ -1,5 +1,6 @@
 """Streams give the same tables whatever arrives late, and whichever batch is run again."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -70,6 +71,23 @@ def test_bronze_resumes_without_loss_or_repeat(spark, tmp_path):
         append_layer(events(spark, {}), bronze)
 
 
+@pytest.mark.parametrize("kind", ["folder", "table"])
+def test_a_file_a_month_older_than_the_newest_is_stored_once(spark, tmp_path, kind):
+    folder, bronze = tmp_path / "topic", Table(str(tmp_path / "bronze"))
+    topic = FolderTopic(str(folder)) if kind == "folder" else ArchivedTopic(Table(str(folder)))
+
+    def deliver(offset: int, days_old: int) -> None:
+        known, rows = set(folder.glob("part-*")), messages(spark, offset, VALID)
+        topic.publish(rows) if kind == "folder" else append_layer(rows, topic.table)
+        for file in set(folder.glob("part-*")) - known:
+            os.utime(file, (file.stat().st_mtime - days_old * 86_400,) * 2)
+
+    for step in (lambda: deliver(0, 0), lambda: deliver(1, 30), lambda: None):
+        step()
+        ingest.ingest_bronze(spark, topic, bronze, str(tmp_path / "progress"), UNTIL_CAUGHT_UP).awaitTermination()
+    assert read_layer(spark, bronze).count() == 2
+
+
 def test_bronze_can_run_continuously(spark, tmp_path):
     topic, bronze = FolderTopic(str(tmp_path / "topic")), Table(str(tmp_path / "bronze"))
     topic.publish(messages(spark, 0, VALID))

@@ -112,8 +112,12 @@ def read_partitions(
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that does not take a whole history as its first batch."""
-    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
+    """A reader that takes files of any age, but not a whole history as its first batch.
+
+    By default Spark skips for good a file that is a week older than the newest it has seen. The price
+    of taking it is that the stream remembers the name of every file.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH.get(spark), maxFileAge="36500d")
 
 
 def stream_layer(
