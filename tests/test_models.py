@@ -70,6 +70,15 @@ def test_trip_models_predict_later_trips(spark, tmp_path, trips, job, model):
     assert again == [(number, predicted) for number, _, predicted in scored[:-2]]
 
 
+@pytest.mark.parametrize("rate", [250_000, 0.0001])
+def test_fares_are_predicted_in_any_currency(spark, tmp_path, trips, rate):
+    converted = (trip | {"base_passenger_fare": trip["base_passenger_fare"] * rate} for trip in trips)
+    table = frame(spark, schemas.TRIP_RECORD, converted)
+    trip_regression.FARE.train(table, str(tmp_path))
+    scored = values(trip_regression.FARE.score(table, str(tmp_path)))
+    assert statistics.median(abs(predicted / known - 1) for _, known, predicted in scored) < 0.04
+
+
 def test_speed_model_learns_place_hour_and_vehicle(spark, tmp_path, either_scale):
     draw = random.Random(1)
     rows = []

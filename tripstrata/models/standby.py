@@ -23,6 +23,7 @@ _GRID_SIDE = 256
 _CELLS_PER_CENTRE = 8
 _REFINEMENT = 16
 _FINEST_SCALE = 2.0**60
+_MOST_PASSES = 500
 _STARTS = 8
 _SEARCH_STEPS = 100
 
@@ -126,7 +127,7 @@ def choose_standby_positions(
         return points.selectExpr("0 AS cluster_no", "latitude", "longitude", "0L AS point_count")
 
     centres = sorted(map(tuple, best["centres"]))
-    while True:
+    for _ in range(_MOST_PASSES):
         clusters = freeze(_assign(points, centres))
         found = clusters.collect()
         shifts = (np.hypot(*np.subtract(row["mean"], centres[row["cluster_no"] - 1])) for row in found)
@@ -135,6 +136,8 @@ def choose_standby_positions(
         # A centre that has lost all its points starts again at a point far from any other.
         outliers = sorted((row["farthest"] for row in found), reverse=True)[: len(centres) - len(found)]
         centres = sorted({tuple(row["mean"]) for row in found} | {point[1:] for point in outliers})
+    else:
+        raise RuntimeError(f"The centres still moved by more than {tolerance} after {_MOST_PASSES} passes.")
     latitudes, longitudes = (F.lit(list(values)) for values in zip(*centres))
     return clusters.select(
         "cluster_no",

@@ -17,7 +17,9 @@ from tripstrata.functions.numbers import clamp, is_positive, positive
 from tripstrata.functions.times import event_hour, is_weekend
 
 # Logarithms are kept within these, so that a faulty value can neither steer a fit nor overflow.
+# Miles and seconds have fixed limits. The predicted value may be in any unit, so its are around its median.
 _LOG_LIMITS = (-5.0, 12.0)
+_LOG_REACH = 9.0
 _RIDGE = 1e-3
 
 
@@ -64,18 +66,21 @@ class TripRegression:
     def train(self, trips: DataFrame, model_folder: str) -> None:
         """Fit the model to the usable trips with a known value, and save it."""
         examples = self._with_features(usable_trips(trips)).where(F.col(self.known).isNotNull())
-        if examples.isEmpty():
+        middle = examples.agg(F.percentile_approx(F.log(self.known), 0.5)).first()[0]
+        if middle is None:
             raise ValueError(f"There is no usable trip with a {self.known} to train on.")
-        learner = LinearRegression(solver="normal", regParam=_RIDGE)
-        model = learner.fit(examples.select("features", _log(self.known).alias("label")))
-        model.write().overwrite().save(model_folder)
+        label = clamp(F.log(self.known) - middle, -_LOG_REACH, _LOG_REACH)
+        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples.select("features", label.alias("label")))
+        model.write().overwrite().save(f"{model_folder}/regression")
+        scale = trips.sparkSession.range(1, numPartitions=1).select(F.lit(middle).alias("log_median"))
+        scale.write.parquet(f"{model_folder}/scale", mode="overwrite")
 
     def score(self, trips: DataFrame, model_folder: str) -> DataFrame:
         """Each usable trip's known value, if any, beside the saved model's finite positive one."""
-        scored = LinearRegressionModel.load(model_folder).transform(
-            self._with_features(usable_trips(trips))
-        )
-        estimate = F.exp(clamp(F.col("prediction"), *_LOG_LIMITS))
+        (middle,) = trips.sparkSession.read.schema("log_median double").parquet(f"{model_folder}/scale").first()
+        model = LinearRegressionModel.load(f"{model_folder}/regression")
+        scored = model.transform(self._with_features(usable_trips(trips)))
+        estimate = F.exp(middle + clamp(F.col("prediction"), -_LOG_REACH, _LOG_REACH))
         return scored.select("row_no", self.known, estimate.alias(self.predicted))
 
 
