@@ -1,3 +1,4 @@
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -24,6 +25,8 @@ BROKEN = [
     b'{"vehicle_id": "a"}]',
     b'{"vehicle_id": "a"},{"vehicle_id": "b"}',
     b"{'vehicle_id': 'a'}",
+    b'{"vehicle_id":"a","speed":1},null]',
+    b'{"vehicle_id":"a"},{"event_time":""}]',
 ]
 
 
@@ -51,6 +54,9 @@ def test_a_mistyped_field_alone_is_null(spark):
         b'{"speed": NaN, "device": {"speed": 0}}': {"speed": "NaN"},
         b'{"vehicle_id": true, "speed": [1], "latitude": 1}': {"latitude": 1.0},
         b'{"vehicle_id": {"plate": "a"}}': {},
+        b'{"speed":"NaN", "latitude" : "Infinity", "longitude": "-INF", "trip_time": 1}': {"trip_time": 1.0},
+        b'{"vehicle_id":true,"meta":{"vehicle_id":"x"}}': {},
+        b'{"meta":{"vehicle_id":true,"speed":"NaN"},"vehicle_id":"","speed":3}': {"vehicle_id": "", "speed": 3.0},
         b'{"vehicle_id": "true"}': {"vehicle_id": "true"},
         b'{"vehicle_id": "\\"a\\""}': {"vehicle_id": '"a"'},
     }
@@ -99,7 +105,9 @@ def test_events_survive_encoding(spark):
         {"vehicle_id": None, "event_time": None, "pickup_location_id": None, "speed": float("inf")},
     )
     received = to_bronze(parse_events(encode_events(sent)), clock=at(days=40))
-    assert values(received) == values(sent)
+    assert values(received) == values(sent.withColumn("speed", F.expr("IF(isnan(speed), NULL, speed)")))
+    speeds = (json.loads(payload, parse_constant=str)["speed"] for payload in column(encode_events(sent), "payload"))
+    assert set(speeds) == {30.0, None, float("inf")}
 
 
 def test_one_query_has_one_ingestion_time(spark):
@@ -118,9 +126,11 @@ def test_topic_audit(spark):
         (4, 1, at(7), b"x"),
         (5, 1, at(8), b'{"speed": NaN, "latitude": "x"}'),
         (9, 2, at(9), b"{}"),
+        (9, 3, at(9), b"{},null]"),
     ]
     assert values(audit_topic(frame(spark, schemas.MESSAGE, rows))) == [
         (0, 4, 10, 16, 3, 3, 1),
         (1, 3, 3, 5, 0, 1, 1),
         (2, 1, 9, 9, 0, 0, 1),
+        (3, 1, 9, 9, 0, 1, 0),
     ]

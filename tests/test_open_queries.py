@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.comparison import assert_matches_sql
 from tests.rows import column, records, values
 from tripstrata.plans import fleet, ingest, layers, predictions, serving, spatial, steps, streams, zones
 from tripstrata.plans.catalog import all_queries, equivalent_sql, expand_fragments
+from tripstrata.schemas import EVENT_COLUMNS
 
 POINT = "vehicle_id, event_time, latitude, longitude, speed"
 GEOMETRY = "{'x': longitude, 'y': latitude, 'srid': 4326} AS geom"
@@ -225,8 +227,14 @@ def test_trip_anomaly_scores(spark, data_dir, sql):
 
 def test_encode_events(spark, data_dir, sql):
     sent = [json.loads(row["message"]) for row in records(steps.encode_events(spark, data_dir))]
-    expected = sql("SELECT vehicle_id, trip_miles FROM (SELECT {{with_defaults}} FROM ({{trip_events}}))")
-    assert sorted(((e["vehicle_id"], e["trip_miles"]) for e in sent), key=repr) == sorted(expected, key=repr)
+    trips = "(SELECT {{with_defaults}} FROM ({{trip_events}}))"
+    expected = sql(f"SELECT * REPLACE (epoch_us(event_time) AS event_time) FROM {trips}")
+    for event in sent:
+        time = event["event_time"] and np.datetime64(event["event_time"], "us").astype(int).item()
+        event["event_time"] = time
+    assert Counter(tuple(event[name] for name in EVENT_COLUMNS) for event in sent) == Counter(
+        tuple(None if value != value else value for value in row) for row in expected
+    )
 
 
 def test_format_values(spark, data_dir, sql):

@@ -1,15 +1,21 @@
 """From events to JSON messages and back into bronze rows."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, TimestampNTZType
 
+from tripstrata.functions.numbers import nan_to_null
 from tripstrata.functions.times import event_date, from_wall_clock, parse_event_time, time_text
 from tripstrata.schemas import BRONZE, EVENT, EVENT_COLUMNS
 
+_DOUBLES = [field.name for field in EVENT if isinstance(field.dataType, DoubleType)]
+# No sender can know this, so a payload cannot imitate the end of the wrapper that holds it.
+_WRAPPER_END = uuid.uuid4().hex
+
 
 def _instant(events: DataFrame) -> Column:
     """``event_time`` as a timestamp, whether it is one, a UTC clock reading or text."""
@@ -22,11 +28,14 @@ def _instant(events: DataFrame) -> Column:
 def encode_events(events: DataFrame) -> DataFrame:
     """Each event as a ``payload``: a UTF-8 JSON object with all ten keys.
 
-    A time that is text already is passed on as it is, readable or not.
+    A time that is text already is passed on as it is, readable or not. JSON has neither NaN nor
+    infinity, and a quoted number is mistyped: NaN is sent as null, and infinity as ``1e999``.
     """
     if not isinstance(events.schema["event_time"].dataType, StringType):
         events = events.withColumn("event_time", time_text(_instant(events)))
+    events = events.withColumns({name: nan_to_null(name) for name in _DOUBLES})
     json = F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"})
+    json = F.regexp_replace(json, f'(?<key>"(?:{"|".join(_DOUBLES)})":)"(?<sign>-?)Infinity"', "${key}${sign}1e999")
     return events.select(json.cast("binary").alias("payload"))
 
 
@@ -40,30 +49,30 @@ def with_event(messages: DataFrame) -> DataFrame:
 
     On its own, ``from_json`` ignores whatever follows an object and gives the same answer for a
     broken payload as for ``{}``. Parsing the text as the first of two array items settles both.
+
+    It also reads ``"NaN"`` as a number, and hands any JSON value to a text field. So quoted values
+    of such fields first get a leading U+0001, which spoils the former and tells the latter apart.
     """
-    wrapped = F.concat(F.lit("["), decode_payload(), F.lit(",null]"))
+    quoted = f'"(?:vehicle_id|{"|".join(_DOUBLES)})"\\s*:\\s*"'
+    marked = F.regexp_replace(decode_payload(), quoted, r"$0\\u0001")
+    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"event_time":"{_WRAPPER_END}"}}]'))
     items = F.from_json(wrapped, ArrayType(EVENT), {"allowSingleQuotes": "false"})
-    return (
-        messages.withColumn("event", items)
-        .withColumn("event", F.expr("IF(size(event) = 2 AND event[1] IS NULL, event[0], NULL)"))
-    )
+    is_whole = f"size(event) = 2 AND event[1].event_time = '{_WRAPPER_END}'"
+    return messages.withColumn("event", items).withColumn("event", F.expr(f"IF({is_whole}, event[0], NULL)"))
 
 
 def parse_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ten event fields of each message, and its columns named in ``keep``.
 
-    A broken payload gives a row of nulls, and an absent or mistyped field alone is null.
+    A broken payload gives a row of nulls, and an absent or mistyped field alone is null. An id may
+    be text or a number.
     """
-    # Spark hands any JSON value to a text field. Numbers are welcome as ids, the rest is not.
-    vehicle_id = F.col("event.vehicle_id")
-    is_mistyped = vehicle_id.rlike(r'^(?:[\[{"]|true$|false$)') & ~decode_payload().rlike(
-        r'"vehicle_id"\s*:\s*"'
-    )
-    return with_event(messages).select(
-        F.when(~is_mistyped, vehicle_id).alias("vehicle_id"),
-        *(f"event.{name}" for name in EVENT_COLUMNS[1:]),
-        *keep,
+    given = F.col("event.vehicle_id")
+    vehicle_id = F.when(given.startswith("\x01"), F.substr(given, F.lit(2))).when(
+        ~given.rlike(r"^(?:[\[{]|true$|false$)"), given
     )
+    fields = (f"event.{name}" for name in EVENT_COLUMNS[1:])
+    return with_event(messages).select(vehicle_id.alias("vehicle_id"), *fields, *keep)
 
 
 def stamp_ingestion_time(events: DataFrame, clock: datetime | None = None) -> DataFrame:
