@@ -10,6 +10,7 @@ from tripstrata.jobs import dashboard as jobs
 from tripstrata.operators import dashboard
 from tripstrata.operators.dashboard import Selection
 from tripstrata.operators.ordering import number_in_file_order
+from tripstrata.sources import csv_files
 from tripstrata.sources.csv_files import read_csv
 from tripstrata.sources.tables import Lake, read_layer
 
@@ -161,12 +162,14 @@ def test_refresh_writes_every_panel_and_leaves_nothing_stale(spark, served, tmp_
     assert panel_sizes() == dict.fromkeys(sizes, 0) | {"filter_bounds": 1, "kpi_summary": 1}
 
 
-def test_export_is_ordered_through_many_files(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.mark.parametrize("most_tasks", [3, 100_000])
+def test_export_is_ordered_through_many_files(spark, tmp_path, monkeypatch, most_tasks):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 5)
+    monkeypatch.setattr(csv_files, "_ORDERED_TASKS", most_tasks)
     rows = [{"event_time": at(number % 7), "district_name": f'"{number}"\n'} for number in range(200)]
     folder = tmp_path / "export"
     jobs.export_points_csv(spark, stored(points(spark, *rows), tmp_path / "points"), str(folder))
-    assert len(list(folder.glob("*.csv"))) > 1
+    assert len(list(folder.glob("*.csv"))) >= 200 / 5
     exported = number_in_file_order(read_csv(spark, str(folder), schemas.LABELLED_POINT))
     order = sorted(range(200), key=lambda number: (number % 7, number), reverse=True)
     assert values(exported, "row_rank", "id", "district_name") == [

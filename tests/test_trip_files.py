@@ -9,7 +9,7 @@ from tripstrata import schemas
 from tripstrata.jobs import trips as jobs
 from tripstrata.jobs.chain import chain_outcome, run_chain
 from tripstrata.operators import trips
-from tripstrata.sources.csv_files import read_csv, split_trip_lines
+from tripstrata.sources.csv_files import TRIP_HEADER, read_csv, split_trip_lines
 from tripstrata.sources.tables import Lake, Table, read_layer
 from tripstrata.sources.topics import FolderTopic
 
@@ -115,6 +115,28 @@ def test_publishing_appends_one_json_object_per_trip(spark, tmp_path):
     assert sent == [dict(zip(schemas.EVENT_COLUMNS, expected))] * 2
 
 
+def test_a_stray_quote_spoils_one_record_only(spark, tmp_path):
+    lines = [",".join(TRIP_HEADER), *(f"V{number},2026-01-01,1,2" for number in range(100))]
+    lines[2] = '"' + lines[2]
+    (tmp_path / "day.csv").write_text("\n".join(lines))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    assert jobs.publish_trips(spark, str(tmp_path / "day.csv"), topic) == 100
+    assert sum(json.loads(sent)["dropoff_location_id"] == 2 for sent in column(topic.read(spark), "payload")) == 99
+
+
+def test_unclosed_quotes_in_converted_files_and_mixed_headers_are_errors(spark, tmp_path):
+    topic, converted, mixed = FolderTopic(str(tmp_path / "topic")), tmp_path / "converted", tmp_path / "mixed"
+    jobs.convert_trips(spark, stored(trip_records(spark, {}), tmp_path / "trips"), str(converted))
+    (converted / "more.csv").write_text(",".join(schemas.TRIP_RECORD.names) + '\n1,"A\n2,B\n')
+    with pytest.raises(ValueError, match="unclosed quote"):
+        jobs.publish_trips(spark, str(converted), topic)
+    mixed.mkdir()
+    for name, header in (("a.csv", TRIP_HEADER), ("b.csv", TRIP_HEADER[::-1])):
+        (mixed / name).write_text(",".join(header) + "\nA\n")
+    with pytest.raises(Exception, match="another header"):
+        jobs.publish_trips(spark, str(mixed), topic)
+
+
 def test_backfill_appends_with_defaults(spark, tmp_path):
     source = trip_records(spark, {"trip_miles": NAN, "speed": NAN, "pickup_datetime": None})
     bronze = Table(str(tmp_path / "bronze"))

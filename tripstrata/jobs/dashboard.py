@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripstrata import schemas
 from tripstrata.operators import dashboard, radius
 from tripstrata.operators.dashboard import Selection
-from tripstrata.sources.csv_files import write_csv
+from tripstrata.sources.csv_files import write_ordered_csv
 from tripstrata.sources.database import Database, scan_jdbc
 from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_for_rebuild, read_layer, require_separate
 from tripstrata.sources.workspace import freeze
@@ -103,7 +103,7 @@ def export_points_csv(
 ) -> None:
     """Export every point that passes the filters as CSV, newest first through the files' names."""
     shown = dashboard.filter_points(read_served(spark, source, csv_folder), selection)
-    write_csv(shown.orderBy(*dashboard.newest_first_order()), csv_folder, ordered=True)
+    write_ordered_csv(shown, dashboard.newest_first_order(), csv_folder)
 
 
 def build_dashboard_cube(spark: SparkSession, source: Table, target: Table) -> None:

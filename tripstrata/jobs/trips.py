@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators import trips
 from tripstrata.operators.events import encode_events, to_bronze
-from tripstrata.sources.csv_files import read_csv, write_csv
+from tripstrata.sources.csv_files import ORDERED_ROWS_PER_TASK, read_trip_records, write_csv
 from tripstrata.sources.tables import Table, append_layer, read_layer, require_separate
 from tripstrata.sources.topics import WritableTopic
 
@@ -30,7 +30,9 @@ def convert_trips(spark: SparkSession, trip_file: Table, csv_folder: str) -> Non
 def head_trips(spark: SparkSession, trip_file: Table, csv_folder: str, count: int = 50_000) -> None:
     """Cut the first trips, in file order, into a CSV extract for trial runs."""
     require_separate(spark, trip_file.path, csv_folder)
-    write_csv(trips.head_trips(scan_trips(spark, trip_file), count), csv_folder, ordered=True)
+    if count > ORDERED_ROWS_PER_TASK:
+        raise ValueError(f"An extract holds at most {ORDERED_ROWS_PER_TASK} trips; convert the whole file instead.")
+    write_csv(trips.head_trips(scan_trips(spark, trip_file), count), csv_folder)
 
 
 def publish_records(records: DataFrame, topic: WritableTopic, missing_id: str | None = None) -> int:
@@ -46,7 +48,7 @@ def publish_trips(
     spark: SparkSession, csv_folder: str, topic: WritableTopic, missing_id: str | None = None
 ) -> int:
     """Publish the trips of headed CSV files to the event topic."""
-    return publish_records(read_csv(spark, csv_folder), topic, missing_id)
+    return publish_records(read_trip_records(spark, csv_folder), topic, missing_id)
 
 
 def backfill_bronze(spark: SparkSession, trip_file: Table, bronze: Table) -> None:

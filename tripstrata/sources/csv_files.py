@@ -1,10 +1,16 @@
 """Folders of headed CSV files that other tools can read, and that lose no value on the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tripstrata.functions.numbers import nan_to_null
+from tripstrata.settings import parallelism
+from tripstrata.sources.files import Location
 
 # Spark's defaults would escape quotes with a backslash, drop NUL characters from quoted text, trim
 # spaces and cut times to milliseconds.
@@ -21,6 +27,14 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A file with quoted line breaks cannot be split between tasks, so none may grow large.
 ROWS_PER_FILE = 1_000_000
 
+# Spark numbers tasks with five digits in file names, and a task's files with three. Beyond that the
+# names no longer sort in order.
+_ORDERED_TASKS = 100_000
+ORDERED_ROWS_PER_TASK = 1000 * ROWS_PER_FILE
+
+# This empty file marks a folder whose records may span lines.
+_SPANS_LINES = "_QUOTED_LINE_BREAKS"
+
 # The header of the daily trip files, up to the last column that an event takes.
 TRIP_HEADER = (
     "hvfhs_license_num",
@@ -36,12 +50,8 @@ TRIP_HEADER = (
 )
 
 
-def write_csv(rows: DataFrame, path: str, ordered: bool = False) -> None:
-    """Replace a folder with the rows. Null, NaN and empty text all become empty cells.
-
-    With ``ordered``, each partition of sorted rows becomes one file, so that reading the files in
-    name order gives the rows in their order.
-    """
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace a folder with the rows. Null, NaN and empty text all become empty cells."""
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
     rows.withColumns({name: nan_to_null(name) for name in doubles}).write.options(
         **_DIALECT,
@@ -49,8 +59,18 @@ def write_csv(rows: DataFrame, path: str, ordered: bool = False) -> None:
         lineSep="\n",
         timestampFormat=_TIME_FORMAT,
         timestampNTZFormat=_TIME_FORMAT,
-        maxRecordsPerFile=0 if ordered else ROWS_PER_FILE,
+        maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path, mode="overwrite")
+    (Location(rows.sparkSession, path) / _SPANS_LINES).touch()
+
+
+def write_ordered_csv(rows: DataFrame, order: Sequence[Column], path: str) -> None:
+    """Like ``write_csv``, so that reading the files in name order gives the rows in a unique ``order``."""
+    count = rows.count()
+    if count > _ORDERED_TASKS * ORDERED_ROWS_PER_TASK // 4:
+        raise ValueError(f"{count} rows need more files than can be named in order.")
+    tasks = min(max(math.ceil(count / ROWS_PER_FILE), parallelism(rows.sparkSession)), _ORDERED_TASKS)
+    write_csv(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), path)
 
 
 def read_csv(
@@ -65,12 +85,37 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=infer_types)
 
 
-def split_trip_lines(lines: DataFrame) -> DataFrame:
+def split_trip_lines(lines: DataFrame, header: Sequence[str] = TRIP_HEADER) -> DataFrame:
     """Trip records, as text, from a table with a whole CSV record in each ``csv_line``.
 
     Blank lines and headers are skipped. Absent fields are null and surplus ones are ignored.
     """
     line = F.col("csv_line")
-    fields = ", ".join(f"{name} string" for name in TRIP_HEADER)
-    records = lines.where(line.rlike(r"\S") & ~line.startswith(f"{TRIP_HEADER[0]},"))
+    fields = ", ".join(f"`{name}` string" for name in header)
+    records = lines.where(line.rlike(r"\S") & ~line.startswith(f"{header[0]},"))
     return records.select(F.from_csv(line, fields, _QUOTING).alias("trip")).select("trip.*")
+
+
+def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of headed trip files, as text, without letting a stray quote swallow any.
+
+    A record is a line, so such a quote spoils only its own, and Spark can split large files. Only in
+    a folder from ``write_csv`` may records span lines, and there an unclosed quote is an error.
+    So are files whose headers differ.
+    """
+    lines = spark.read.text(path).select(F.ltrim("value", F.lit("\ufeff")).alias("csv_line"), "_metadata.file_path")
+    if (Location(spark, path) / _SPANS_LINES).exists():
+        quotes = F.octet_length("csv_line") - F.octet_length(F.replace("csv_line", F.lit('"')))
+        unclosed = lines.groupBy("file_path").agg(F.sum(quotes).alias("quotes")).where("quotes % 2 = 1").first()
+        if unclosed:
+            raise ValueError(f"{unclosed.file_path} has an unclosed quote.")
+        return read_csv(spark, path)
+    is_header = F.lower("csv_line").rlike(f'(^|,)"?{TRIP_HEADER[0]}"?(,|$)')
+    first = lines.where(is_header).first()
+    if first is None:
+        if not lines.isEmpty():
+            raise ValueError(f"No file in {path} has a header that names {TRIP_HEADER[0]}.")
+        return split_trip_lines(lines)
+    differs = F.raise_error(F.concat("file_path", F.lit(f" has another header than {first.file_path}")))
+    records = lines.where(F.when(~is_header, True).when(F.col("csv_line") == first.csv_line, False).otherwise(differs))
+    return split_trip_lines(records, next(csv.reader([first.csv_line])))
