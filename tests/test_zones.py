@@ -43,6 +43,16 @@ def test_waits_exclude_overlaps_and_rests(spark, either_scale):
     ]
 
 
+def test_driving_and_shared_ids_are_not_waits(spark, either_scale):
+    one_car = [("A", 0, 600), ("A", 900, None), ("A", 3600, 600)]
+    two_cars = [("B", 0, 600), ("B", 300, 600), ("B", 1000, 600), ("B", 1200, 600)]
+    rows = (
+        {"row_no": n, "hvfhs_license_num": car, "pickup_datetime": at(time), "trip_time": seconds, "dolocationid": 2}
+        for n, (car, time, seconds) in enumerate(one_car + two_cars)
+    )
+    assert values(zones.zone_waiting_times(frame(spark, schemas.TRIP_RECORD, rows))) == [(2, 1, 0.0, 300.0)]
+
+
 def test_a_detour_can_beat_the_direct_route(spark, either_scale):
     silver = trips(spark, (1, 2, 10.0), (1, 2, 20.0), (2, 3, 5.0), (1, 3, 99.0), (3, 4, 1.0), (4, 4, 1.0), (4, 1, NAN))
     assert values(zones.zone_travel_times(silver)) == [

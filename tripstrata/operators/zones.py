@@ -61,23 +61,32 @@ def zone_hourly_balance(silver: DataFrame) -> DataFrame:
     return hours.withColumn("running_inflow", F.sum("net_inflow").over(so_far))
 
 
-def zone_waiting_times(trips: DataFrame, longest_wait_seconds: float = 7200.0) -> DataFrame:
+def zone_waiting_times(
+    trips: DataFrame, longest_wait_seconds: float = 7200.0, most_overlap_share: float = 0.05
+) -> DataFrame:
     """Per drop-off zone how long vehicles wait for their next pickup, and how often it is there.
 
-    A longer pause is the end of a shift, and a pickup before the drop-off is another car under the
-    same id or a repeated record. Neither is a wait.
+    A trip without a plausible duration ends the wait before it but starts none. A longer pause is the
+    end of a shift. An id is left out as shared by several cars if more than ``most_overlap_share`` of
+    its trips are still under way at its next pickup; repeated records do not count for that.
     """
-    events = require_keys(normalize_trips(trips, keep=["row_no"])).where(has_plausible_duration())
+    events = require_keys(normalize_trips(trips, keep=["row_no"]))
     slicing = Slicing.plan(events, ["vehicle_id"], ["event_time", "row_no"], trips.count())
     wait = (F.unix_micros("next.event_time") - trip_end_micros()) / SECOND
-    waits = freeze(
+    pauses = freeze(
         slicing.with_next(events, ["event_time", "pickup_location_id"])
+        .where(has_plausible_duration() & F.expr("next.event_time > event_time"))
         .select(
+            "vehicle_id",
             F.col("dropoff_location_id").alias("location_id"),
             wait.alias("wait"),
             F.expr("next.pickup_location_id <=> dropoff_location_id AS stayed"),
         )
-        .where((F.col("location_id") > 0) & F.col("wait").between(0, longest_wait_seconds))
+    )
+    overlaps = pauses.groupBy("vehicle_id").agg(F.expr("avg(int(wait < 0)) AS share"))
+    shared = freeze(overlaps.where(F.col("share") > most_overlap_share).select("vehicle_id"))
+    waits = join_lookup(pauses, shared, ["vehicle_id"], "anti", shared.count()).where(
+        (F.col("location_id") > 0) & F.col("wait").between(0, longest_wait_seconds)
     )
     totals = waits.groupBy("location_id").agg(
         F.count("*").alias("wait_count"), F.avg(F.col("stayed").cast("double")).alias("stayed_share")
