@@ -36,7 +36,9 @@ def test_each_export_appends_everything_under_higher_ids(spark, tmp_path):
 
 
 def test_ids_are_unique_and_nearly_dense_with_many_partitions(spark):
-    ids = column(serving.assign_point_ids(spark.range(20_000, numPartitions=500), start=7), "id")
+    numbered = serving.assign_point_ids(spark.range(20_000, numPartitions=500), start=7)
+    ids = column(numbered, "id")
+    assert numbered.rdd.getNumPartitions() == 500
     assert len(set(ids)) == 20_000 and ids[0] == 7 and ids[-1] < 40_000
 
 

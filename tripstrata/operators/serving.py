@@ -8,21 +8,20 @@ from tripstrata.operators.joins import join_null_safe
 from tripstrata.schemas import POINT_COLUMNS, SERVING
 from tripstrata.settings import parallelism
 
-_LANES_PER_CORE = 4
-
 
 def serving_projection(silver: DataFrame) -> DataFrame:
     """The five values that make a point."""
     return silver.select(*POINT_COLUMNS)
 
 
-def assign_point_ids(points: DataFrame, start: int = 1) -> DataFrame:
-    """Give each row a unique ``id`` of at least ``start``, without a shuffle.
+def assign_point_ids(points: DataFrame, start: int = 1, is_shuffled: bool = False) -> DataFrame:
+    """Give each row a unique ``id`` of at least ``start``, without a shuffle and in all its partitions.
 
     Of n tasks, each takes every n-th number. That leaves gaps, but far smaller ones than the
     2^33 per task of ``monotonically_increasing_id``, which some thousand large appends would exhaust.
+    Rows that come from a shuffle should say so, as counting their partitions would run it twice.
     """
-    lanes = _LANES_PER_CORE * parallelism(points.sparkSession)
+    lanes = parallelism(points.sparkSession) if is_shuffled else max(points.rdd.getNumPartitions(), 1)
     placed = points.coalesce(lanes).withColumn("id", F.monotonically_increasing_id())
     return placed.withColumn(
         "id", F.expr(f"{start}L + (id & {(1 << 33) - 1}L) * {lanes} + shiftright(id, 33)")
@@ -34,9 +33,9 @@ def with_geometry(points: DataFrame) -> DataFrame:
     return points.withColumn("geom", make_point("longitude", "latitude"))
 
 
-def to_serving_rows(silver: DataFrame, first_id: int) -> DataFrame:
+def to_serving_rows(silver: DataFrame, first_id: int, is_shuffled: bool = False) -> DataFrame:
     """New rows for the serving table: with ids and geometry, and without a district yet."""
-    points = with_geometry(assign_point_ids(serving_projection(silver), first_id))
+    points = with_geometry(assign_point_ids(serving_projection(silver), first_id, is_shuffled))
     return points.withColumn("district_name", F.lit(None).cast("string")).select(*SERVING.names)
 
 
