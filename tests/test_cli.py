@@ -51,3 +51,9 @@ def test_ready_made_queries_run_by_name(spark, run, tmp_path, data_dir):
     assert column(read_layer(spark, Table(str(tmp_path / "top"))), "row_rank") == list(range(1, 11))
     with pytest.raises(SystemExit, match="top_vehicles"):
         run(f"query --name unknown --data-dir {data_dir}")
+
+
+def test_all_hits_of_a_radius_search_can_be_stored(spark, run, tmp_path):
+    stored(points(spark, *[{}] * 600), tmp_path / "points")
+    run("radius-search --source @/points --latitude 21 --longitude 106.6 --limit 500 --target @/hits")
+    assert read_layer(spark, Table(str(tmp_path / "hits"))).count() == 500

@@ -162,6 +162,26 @@ def test_refresh_writes_every_panel_and_leaves_nothing_stale(spark, served, tmp_
     assert panel_sizes() == dict.fromkeys(sizes, 0) | {"filter_bounds": 1, "kpi_summary": 1}
 
 
+@pytest.mark.parametrize(("latitude", "scans"), [(21.0, 4), (NAN, 6)])
+def test_refresh_reads_the_table_four_times_unless_the_newest_cannot_be_drawn(
+    spark, tmp_path, monkeypatch, latitude, scans
+):
+    rows = [{"event_time": at(n), "speed": n % 50.0, "latitude": latitude if n > 900 else 21.0} for n in range(5000)]
+    table, rows_read = stored(points(spark, *rows), tmp_path / "points"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    served, report = read_layer(spark, table), Lake(str(tmp_path / "report"))
+    monkeypatch.setattr(jobs, "read_served", lambda *_: served.mapInArrow(count, served.schema))
+    jobs.refresh_dashboard(spark, table, report)
+    assert rows_read.value == scans * len(rows)
+    for panel in ("kpi_summary", "speed_histogram", "hourly_counts", "top_vehicles", "latest_records", "map_points"):
+        assert values(read_layer(spark, report.table(panel))) == values(getattr(dashboard, panel)(served))
+
+
 @pytest.mark.parametrize("most_tasks", [3, 100_000])
 def test_export_is_ordered_through_many_files(spark, tmp_path, monkeypatch, most_tasks):
     monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 5)

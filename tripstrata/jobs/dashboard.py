@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tripstrata.operators.dashboard import Selection
 from tripstrata.sources.csv_files import write_ordered_csv
 from tripstrata.sources.database import Database, scan_jdbc
 from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_for_rebuild, read_layer, require_separate
-from tripstrata.sources.workspace import freeze
+from tripstrata.sources.workspace import freeze, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,13 @@ def read_served(spark: SparkSession, source: PointSource, *outputs: str) -> Data
     return read_layer(spark, source, schemas.SERVING)
 
 
+def _side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps whose Spark jobs run at the same time."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(lambda step: step()), steps))
+
+
 def refresh_dashboard(
     spark: SparkSession,
     source: PointSource,
@@ -39,17 +46,22 @@ def refresh_dashboard(
 ) -> None:
     """Write a table per panel of the dashboard, for one setting of its filters.
 
-    The controls share one scan of all points. The other panels run side by side over the filtered
-    points, each reading its own columns of the chosen dates. No file can be skipped by vehicle, so
-    a chosen vehicle's points are picked out once for all of them.
+    The serving table is read four times: for the controls, for the figures and counts, for the speed
+    bins and for the newest points. No file can be skipped by vehicle, so a chosen vehicle's points
+    are picked out once for the last three.
     """
     served = read_served(spark, source, report.root)
-    extremes = freeze(dashboard.vehicle_extremes(dashboard.load_points(served)))
-    if extremes.isEmpty():
-        log.warning("The serving table has no located points yet, so the panels will be empty.")
     shown = dashboard.filter_points(served, selection).drop("district_name")
     if selection.vehicle_id is not None:
         shown = freeze(shown)
+    extremes, hours, newest = _side_by_side(
+        spark,
+        lambda: freeze(dashboard.vehicle_extremes(dashboard.load_points(served))),
+        lambda: dashboard.VehicleHours(shown),
+        lambda: dashboard.newest_for_panels(shown, table_rows),
+    )
+    if extremes.isEmpty():
+        log.warning("The serving table has no located points yet, so the panels will be empty.")
 
     def series() -> DataFrame:
         # Without a vehicle the panel is emptied, so that an earlier vehicle's does not linger.
@@ -60,21 +72,19 @@ def refresh_dashboard(
     panels: dict[str, Callable[[], DataFrame]] = {
         "vehicle_options": lambda: dashboard.vehicle_options(extremes),
         "filter_bounds": lambda: dashboard.filter_bounds(extremes),
-        "kpi_summary": lambda: dashboard.kpi_summary(shown),
-        "speed_histogram": lambda: dashboard.speed_histogram(shown),
-        "hourly_counts": lambda: dashboard.hourly_counts(shown),
-        "top_vehicles": lambda: dashboard.top_vehicles(shown),
-        "latest_records": lambda: dashboard.latest_records(shown, table_rows),
-        "map_points": lambda: dashboard.map_points(shown),
+        "kpi_summary": hours.kpi_summary,
+        "speed_histogram": lambda: dashboard.speed_histogram(shown, extremes=hours.speed_extremes()),
+        "hourly_counts": hours.hourly_counts,
+        "top_vehicles": hours.top_vehicles,
+        "latest_records": lambda: dashboard.latest_records(newest, table_rows),
+        "map_points": lambda: dashboard.map_points(newest),
         "speed_series": series,
     }
 
-    @inheritable_thread_target(spark)
     def write(panel: str) -> None:
         overwrite_layer(panels[panel](), report.table(panel))
 
-    with ThreadPoolExecutor(len(panels)) as pool:
-        list(pool.map(write, panels))
+    _side_by_side(spark, *(partial(write, panel) for panel in panels))
     log.info("Refreshed the dashboard in %s", report.root)
 
 
@@ -119,10 +129,14 @@ def radius_search(
     longitude: float = radius.DEFAULT_CENTRE[1],
     metres: float = radius.DEFAULT_METRES,
     limit: int = radius.DEFAULT_LIMIT,
+    target: Table | None = None,
 ) -> DataFrame:
-    """Find the newest points within a radius in metres, and report how many are returned."""
-    hits = freeze(radius.radius_search(read_served(spark, source), latitude, longitude, metres, limit))
+    """Find the newest points within a radius in metres, and store them all if there is a target."""
+    served = read_served(spark, source, *([target.path] if target else []))
+    hits = freeze(radius.radius_search(served, latitude, longitude, metres, limit))
     log.info("Found %d points within %g m of (%g, %g)", hits.count(), metres, latitude, longitude)
+    if target:
+        overwrite_layer(hits, target)
     return hits
 
 

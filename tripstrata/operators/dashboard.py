@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.display import district_label, fixed_decimals, time_label
-from tripstrata.functions.numbers import is_finite, nan_to_null
+from tripstrata.functions.numbers import finite, is_finite, nan_to_null
 from tripstrata.functions.times import event_date, event_hour, midnight
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.ordering import first_rows, number_rows
 from tripstrata.schemas import LABELLED_POINT, POINT_COLUMNS
+from tripstrata.sources.workspace import freeze
 
+MAP_POINTS = 2000
 # The speed slider's range when no point has a speed, and the decimals of the map's tooltips.
 DEFAULT_SPEED_BOUNDS = (0.0, 100.0)
 DISPLAY_DECIMALS = {"latitude": 5, "longitude": 5, "speed": 2}
@@ -145,11 +147,14 @@ def kpi_summary(points: DataFrame) -> DataFrame:
     return figures.withColumn("latest_text", time_label("latest_event_time"))
 
 
-def speed_histogram(points: DataFrame, bins: int = 30, bin_width: float | None = None) -> DataFrame:
+def speed_histogram(
+    points: DataFrame, bins: int = 30, bin_width: float | None = None, extremes: DataFrame | None = None
+) -> DataFrame:
     """Points per non-empty speed bin.
 
     There are ``bins`` equal bins from the least to the greatest finite speed, the last including
     its end. With ``bin_width`` the edges are multiples of it instead, which takes one scan less.
+    So does giving ``extremes``, a small table that has those two speeds among its own.
     """
     speeds = points.select("speed").where(is_finite("speed"))
     if bin_width is not None:
@@ -157,7 +162,7 @@ def speed_histogram(points: DataFrame, bins: int = 30, bin_width: float | None =
         counts = speeds.groupBy(number.alias("bin")).agg(record_count())
         start, end = F.col("bin") * float(bin_width), (F.col("bin") + 1) * float(bin_width)
     else:
-        low, high = speeds.agg(F.min("speed"), F.max("speed")).first()
+        low, high = (speeds if extremes is None else extremes).agg(F.min("speed"), F.max("speed")).first()
         low, width = (0.0, 0.0) if low is None else (low, high - low)
         number = F.floor((F.col("speed") - low) / width * bins) if width else F.lit(0)
         counts = speeds.groupBy(F.least(number, F.lit(bins - 1)).cast("int").alias("bin")).agg(
@@ -174,11 +179,42 @@ def hourly_counts(points: DataFrame) -> DataFrame:
 
 def top_vehicles(points: DataFrame, limit: int = 10) -> DataFrame:
     """The vehicles with the most points; ties go to the smaller id."""
-    counts = points.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(record_count())
-    ranked = first_rows(counts, [F.desc("record_count"), "vehicle_id"], limit)
+    return _busiest(points.groupBy("vehicle_id").agg(record_count()), limit)
+
+
+def _busiest(counts: DataFrame, limit: int) -> DataFrame:
+    ranked = first_rows(counts.where(F.col("vehicle_id").isNotNull()), [F.desc("record_count"), "vehicle_id"], limit)
     return ranked.select("row_rank", "vehicle_id", "record_count")
 
 
+class VehicleHours:
+    """Shown points added up per vehicle and hour of day, which gives several panels for one scan."""
+
+    def __init__(self, shown: DataFrame):
+        ends = F.array(F.min(finite("speed")), F.max(finite("speed")))
+        self._sums = freeze(
+            shown.groupBy("vehicle_id", event_hour().alias("event_hour")).agg(
+                record_count(), F.sum("speed").alias("speed_sum"), latest_event_time(), ends.alias("ends")
+            )
+        )
+        self._records = F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count")
+
+    def kpi_summary(self) -> DataFrame:
+        mean = F.coalesce(F.sum("speed_sum") / F.sum("record_count"), F.lit(0.0)).alias("mean_speed")
+        latest = F.max("latest_event_time").alias("latest_event_time")
+        figures = self._sums.agg(self._records, vehicle_count(), mean, latest)
+        return figures.withColumn("latest_text", time_label("latest_event_time"))
+
+    def hourly_counts(self) -> DataFrame:
+        return self._sums.groupBy("event_hour").agg(self._records)
+
+    def top_vehicles(self, limit: int = 10) -> DataFrame:
+        return _busiest(self._sums.groupBy("vehicle_id").agg(self._records), limit)
+
+    def speed_extremes(self) -> DataFrame:
+        return self._sums.select(F.explode("ends").alias("speed"))
+
+
 def newest_first(points: DataFrame) -> DataFrame:
     """Every point with its ``row_rank`` in the listing, so that any page is a range of ranks."""
     return number_rows(points, newest_first_order())
@@ -205,10 +241,24 @@ def format_values(points: DataFrame) -> DataFrame:
     )
 
 
-def map_points(points: DataFrame, limit: int = 2000) -> DataFrame:
+def _is_drawable() -> Column:
+    return is_finite("latitude") & is_finite("longitude") & is_finite("speed")
+
+
+def map_points(points: DataFrame, limit: int = MAP_POINTS) -> DataFrame:
     """The newest points that can be drawn, with their tooltip texts."""
-    drawable = points.where(is_finite("latitude") & is_finite("longitude") & is_finite("speed"))
-    return format_values(latest_records(drawable, limit))
+    return format_values(latest_records(points.where(_is_drawable()), limit))
+
+
+def newest_for_panels(points: DataFrame, table_rows: int) -> DataFrame:
+    """Points among which ``latest_records`` and ``map_points`` find theirs, for one scan in all.
+
+    Should too few of the newest be drawable, that is all points.
+    """
+    limit = max(table_rows, 2 * MAP_POINTS)
+    newest = freeze(points.orderBy(*newest_first_order()).limit(limit))
+    count, drawable = newest.agg(F.count("*"), F.count_if(_is_drawable())).first()
+    return newest if count < limit or drawable >= MAP_POINTS else points
 
 
 def inspect_table(table: DataFrame, limit: int = 5) -> DataFrame:
