@@ -8,6 +8,8 @@ from tripstrata.sources.database import embedded_database
 from tripstrata.sources.tables import Table, read_layer
 from tripstrata.sources.topics import FolderTopic
 
+DRIVER = "driver=org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
@@ -31,7 +33,7 @@ def test_from_the_topic_to_a_radius_search(spark, run, tmp_path, capsys):
     run("build-gold --silver @/silver --gold @/gold")
     assert values(read_layer(spark, Table(str(tmp_path / "gold")))) == [("far", 30.0, 1), ("near", 30.0, 1)]
     with embedded_database(spark, str(tmp_path / "database")) as database:
-        run(f"serve-points --silver @/silver --target {database.url} --jdbc-table served")
+        run(f"serve-points --silver @/silver --target {database.url} --jdbc-table served --jdbc-option {DRIVER}")
         run(f"radius-search --source {database.url} --jdbc-table served --latitude 22 --metres 10")
     shown = capsys.readouterr().out
     assert "far" in shown and "near" not in shown

@@ -9,6 +9,7 @@ from tripstrata.jobs import dashboard
 from tripstrata.jobs import serving as jobs
 from tripstrata.operators import serving
 from tripstrata.operators.dashboard import Selection, filter_speed
+from tripstrata.plans import serving as plans
 from tripstrata.schemas import POINT_COLUMNS
 from tripstrata.sources import database as jdbc
 from tripstrata.sources.tables import Lake, Table, read_layer
@@ -113,6 +114,7 @@ def test_rows_of_a_repeated_task_reach_the_database_once(spark, embedded, monkey
 def test_dashboard_jobs_read_a_database(spark, tmp_path, embedded):
     jdbc.create_serving_table(spark, embedded)
     assert dashboard.inspect_table(spark, embedded).isEmpty()
+    assert dashboard.inspect_table(spark, embedded).columns == [*schemas.SERVING.names, "total_rows"]
     jdbc.append_jdbc(events(spark, {}, {"event_time": at(1)}, {"latitude": 22.0}), embedded)
     assert values(dashboard.radius_search(spark, embedded), "row_rank", "event_time") == [(1, at(1)), (2, at())]
     report = Lake(str(tmp_path / "report"))
@@ -120,6 +122,19 @@ def test_dashboard_jobs_read_a_database(spark, tmp_path, embedded):
     assert ("kpi", "records", 3.0) in values(dashboard.report_amounts(spark, report))
 
 
+def test_the_named_driver_class_is_loaded(spark, embedded):
+    with pytest.raises(Exception, match="no.such.Driver"):
+        jdbc.create_serving_table(spark, jdbc.Database(embedded.url, properties={"driver": "no.such.Driver"}))
+
+
+def test_the_round_trip_refuses_a_table_with_rows(spark, embedded, configure, data_dir):
+    jobs.serve_to_database(events(spark, {}), embedded)
+    configure(plans.JDBC_URL, embedded.url)
+    configure(plans.JDBC_TABLE, embedded.table)
+    with pytest.raises(ValueError, match="has rows"):
+        plans.serving_database_round_trip(spark, data_dir)
+
+
 def test_database_settings_are_checked_and_kept_out_of_logs():
     # Made up for the test: no such database or password exists.
     database = jdbc.Database("jdbc:unknown://host/db", properties={"password": "made-up"})

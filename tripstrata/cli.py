@@ -134,6 +134,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kinds: set, default
         hint = "a table's path or a JDBC URL" if Table in kinds else "a JDBC URL"
         command.add_argument("--jdbc-table", default=Database.table)
         command.add_argument("--jdbc-user", help=f"the password is read from {PASSWORD_VARIABLE}")
+        command.add_argument("--jdbc-option", type=_pair, action="append", metavar="KEY=VALUE", help="as driver=CLASS")
     command.add_argument(
         "--" + name.replace("_", "-"),
         type=next((_READERS[kind] for kind in kinds if kind in _READERS), str),
@@ -179,6 +180,7 @@ def _argument(name: str, kinds: set, options: argparse.Namespace) -> object:
         return None
     if Database in kinds and (Table not in kinds or value.startswith("jdbc:")):
         given = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        given |= dict(options.jdbc_option or ())
         return Database(value, options.jdbc_table, {k: v for k, v in given.items() if v is not None})
     if kinds & _TOPICS:
         return _topic(value, options)

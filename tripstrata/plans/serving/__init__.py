@@ -11,13 +11,13 @@ from tripstrata.jobs import dashboard, layers, serving
 from tripstrata.operators.dashboard import filter_speed
 from tripstrata.operators.serving import geometry_changes
 from tripstrata.plans.data_folder import DataFolder
-from tripstrata.sources.database import Database, embedded_database, scan_jdbc
+from tripstrata.sources.database import Database, embedded_database, has_rows, scan_jdbc
 from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_layer
 
 # The database of the round trip. Spark hides settings whose name has "url" or "password" in it.
 JDBC_URL = "spark.tripstrata.jdbc.url"
 JDBC_TABLE = "spark.tripstrata.jdbc.table"
-JDBC_CREDENTIALS = {"user": "spark.tripstrata.jdbc.user", "password": "spark.tripstrata.jdbc.password"}
+JDBC_PROPERTIES = {name: f"spark.tripstrata.jdbc.{name}" for name in ("user", "password", "driver")}
 
 ROUND_TRIP_SPEEDS = (20.0, 60.0)
 
@@ -54,22 +54,24 @@ def _session_database(spark: SparkSession, lake: Lake) -> Iterator[Database]:
         with embedded_database(spark, lake.folder("database")) as database:
             yield database
     else:
-        given = {name: spark.conf.get(key, None) for name, key in JDBC_CREDENTIALS.items()}
-        credentials = {name: value for name, value in given.items() if value is not None}
-        yield Database(url, spark.conf.get(JDBC_TABLE, "gps_points"), credentials)
+        given = {name: spark.conf.get(key, None) for name, key in JDBC_PROPERTIES.items()}
+        properties = {name: value for name, value in given.items() if value is not None}
+        yield Database(url, spark.conf.get(JDBC_TABLE, "round_trip_points"), properties)
 
 
 def serving_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, appended to a database table and read back through a query for speeds of 20 to 60.
 
     The session's ``spark.tripstrata.jdbc`` settings name the database. A local session that names
-    none gets an embedded one.
+    none gets an embedded one. A table that already has rows is refused.
     """
     data = DataFolder(spark, data_dir)
     lake = data.workspace("database")
     with _session_database(spark, lake) as database:
+        if has_rows(spark, database):
+            raise ValueError(f"The round trip needs an empty table, but {database.table} has rows.")
         serving.serve_to_database(data.silver(), database)
-        found = filter_speed(scan_jdbc(spark, database), *ROUND_TRIP_SPEEDS).drop("district_name")
+        found = filter_speed(scan_jdbc(spark, database), *ROUND_TRIP_SPEEDS).drop("district_name", "geom")
         overwrite_layer(found, lake.table("found"))
     return read_layer(spark, lake.table("found"), found.schema)
 
