@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import NAN, at, column, events, frame, records, stored, values
 from tripstrata import schemas
+from tripstrata.jobs.increments import running_gold, running_positions
 from tripstrata.jobs.serving import serve_points
 from tripstrata.settings import FILES_PER_BATCH
 from tripstrata.sources.tables import Table, append_layer, read_layer
@@ -108,7 +109,7 @@ def test_one_stream_can_follow_the_table_of_another(spark, tmp_path):
         topic.publish(messages(spark, 0, VALID, b"broken"))
         ingest.ingest_bronze(spark, topic, bronze, str(tmp_path / "first"), UNTIL_CAUGHT_UP).awaitTermination()
         summaries.stream_gold(spark, bronze, gold, str(tmp_path / "second"), UNTIL_CAUGHT_UP).awaitTermination()
-        assert values(read_layer(spark, gold), "vehicle_id", "trip_count") == [("A", trips)]
+        assert values(running_gold(spark, gold).read(), "vehicle_id", "trip_count") == [("A", trips)]
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, configure):
@@ -147,7 +148,7 @@ def test_gold(spark, run):
         events(spark, {"latitude": None}),
         events(spark, {"speed": 20.0}, {"speed": None}, {"vehicle_id": "C", "speed": NAN}),
     )
-    assert values(read_layer(spark, gold), *schemas.GOLD.names, "last_event_time") == [
+    assert values(running_gold(spark, gold).read(), *schemas.GOLD.names, "last_event_time") == [
         ("A", 15.0, 3, at(9)),
         ("B", None, 1, at()),
         ("C", "NaN", 1, at()),
@@ -213,7 +214,7 @@ def test_late_and_future_events_do_not_move_a_vehicle(spark, run):
         events(spark, {"event_time": at(9), "speed": None}, {"vehicle_id": "B", "speed": NAN}),
         events(spark, {"latitude": 1.0}, {"event_time": at(days=999)}, {"vehicle_id": "B"}),
     )
-    assert values(read_layer(spark, target), "vehicle_id", "event_time", "latitude", "speed") == [
+    assert values(running_positions(spark, target).read(), "vehicle_id", "event_time", "latitude", "speed") == [
         ("A", at(9), 21.0, None),
         ("B", at(), 21.0, "NaN"),
     ]

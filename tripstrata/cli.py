@@ -58,6 +58,8 @@ JOBS = (
     layers.compact_bronze,
     increments.refresh_silver_dates,
     increments.merge_gold_increment,
+    increments.export_gold,
+    increments.export_positions,
     serving.serve_points,
     serving.serve_new_points,
     serving.purge_repeated_points,

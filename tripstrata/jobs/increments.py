@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from tripstrata import schemas
 from tripstrata.functions.times import day_number, event_date, is_on_days
 from tripstrata.operators.layers import valid_events
-from tripstrata.sources.loads import MergeTarget
-from tripstrata.sources.tables import Table, deal_into_files, overwrite_partitions, read_for_rebuild, read_layer
+from tripstrata.sources.loads import ChangeTable
+from tripstrata.sources.tables import (
+    Table,
+    deal_into_files,
+    overwrite_layer,
+    overwrite_partitions,
+    read_for_rebuild,
+    read_layer,
+    require_separate,
+)
 
 log = logging.getLogger(__name__)
 
-# Tables with a row per vehicle are stored in this many folders. It must not change afterwards.
-VEHICLE_BUCKETS = 8
-
-
-def vehicle_bucket() -> Column:
-    return F.pmod(F.xxhash64("vehicle_id"), F.lit(VEHICLE_BUCKETS)).cast("int").alias("bucket")
-
 
 def ingested(events: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
     """The rows stored from ``since`` on and before ``before``; either may be left open."""
@@ -53,8 +54,53 @@ def refresh_silver_dates(
     return [dates[day] for day in sorted(dates)]
 
 
+def _with_average(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_speed", F.try_divide("speed_sum", "speed_count"))
+
+
+def running_gold(spark: SparkSession, gold: Table) -> ChangeTable:
+    """Gold as increments keep it; ``read`` gives a row per vehicle."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("vehicle_id").agg(
+            *(F.sum(name).alias(name) for name in ("trip_count", "speed_sum", "speed_count")),
+            F.max("last_event_time").alias("last_event_time"),
+            F.min_by("inserted_by", "load_no").alias("inserted_by"),
+            F.max_by("updated_by", "load_no").alias("updated_by"),
+        )
+        return _with_average(totals)
+
+    return ChangeTable(spark, gold, schemas.RUNNING_GOLD, add_up)
+
+
+def newest_positions(rows: DataFrame) -> DataFrame:
+    """Each vehicle's latest event; ties go to the later arrival, then to the greater values."""
+    recency = F.struct("event_time", "ingestion_time", "latitude", "longitude", "speed")
+    return rows.groupBy("vehicle_id").agg(F.max(recency).alias("newest")).select("vehicle_id", "newest.*")
+
+
+def running_positions(spark: SparkSession, positions: Table) -> ChangeTable:
+    """The last known positions as their stream keeps them; ``read`` gives a row per vehicle."""
+    return ChangeTable(spark, positions, schemas.LATEST_POSITIONS, newest_positions)
+
+
+def export_gold(spark: SparkSession, gold: Table, target: Table) -> None:
+    """Replace a plain table with the current rows of the gold that increments or a stream keep."""
+    require_separate(spark, gold.path, target.path)
+    overwrite_layer(running_gold(spark, gold).read().select(*schemas.GOLD.names, "last_event_time"), target)
+
+
+def export_positions(spark: SparkSession, positions: Table, target: Table) -> None:
+    """Replace a plain table with the last known positions that their stream keeps."""
+    require_separate(spark, positions.path, target.path)
+    overwrite_layer(running_positions(spark, positions).read(), target)
+
+
 def merge_into_gold(events: DataFrame, gold: Table, load_id: str) -> bool:
-    """Add the valid ones of some bronze rows to gold, unless this load has been added before."""
+    """Add the valid ones of some bronze rows to gold, unless this load has been added before.
+
+    Only a row for each of their vehicles is written.
+    """
     changes = (
         valid_events(events)
         .groupBy("vehicle_id")
@@ -64,21 +110,9 @@ def merge_into_gold(events: DataFrame, gold: Table, load_id: str) -> bool:
             F.sum("speed").alias("speed_sum"),
             F.count("speed").alias("speed_count"),
         )
-        .withColumns({"inserted_by": F.lit(load_id), "updated_by": F.lit(load_id), "bucket": vehicle_bucket()})
+        .withColumns({"inserted_by": F.lit(load_id), "updated_by": F.lit(load_id)})
     )
-    is_new = F.col("updated_by") == load_id
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("bucket", "vehicle_id").agg(
-            *(F.sum(name).alias(name) for name in ("trip_count", "speed_sum", "speed_count")),
-            F.max("last_event_time").alias("last_event_time"),
-            F.min_by("inserted_by", is_new).alias("inserted_by"),
-            F.max_by("updated_by", is_new).alias("updated_by"),
-        )
-        return totals.withColumn("avg_speed", F.try_divide("speed_sum", "speed_count"))
-
-    target = MergeTarget(events.sparkSession, gold, schemas.RUNNING_GOLD, "bucket")
-    return target.upsert(load_id, changes, add_up)
+    return running_gold(events.sparkSession, gold).upsert(load_id, _with_average(changes))
 
 
 def merge_gold_increment(

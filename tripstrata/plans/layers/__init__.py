@@ -80,7 +80,7 @@ def merge_gold_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     increments.merge_gold_increment(spark, bronze, gold, "history", before=INCREMENT_STARTS_AT)
     for _ in range(2):
         increments.merge_gold_increment(spark, bronze, gold, "increment", since=INCREMENT_STARTS_AT)
-    return read_or_empty(spark, gold, schemas.RUNNING_GOLD).select(
+    return increments.running_gold(spark, gold).read().select(
         *schemas.GOLD.names, increments.merge_action("increment").alias("merge_action")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripstrata import schemas
+from tripstrata.jobs.increments import running_gold, running_positions
 from tripstrata.plans.data_folder import DataFolder
 from tripstrata.sources.tables import Table, read_or_empty
 from tripstrata.sources.topics import ArchivedTopic
@@ -18,15 +19,14 @@ from tripstrata.streaming import feeds, ingest, summaries
 from tripstrata.streaming.runner import UNTIL_CAUGHT_UP, in_arrival_order, replay
 
 
-def _replay_bronze(
+def _replay(
     data: DataFolder,
     job: Callable[..., StreamingQuery],
-    schema: StructType,
     inputs: tuple[Table, ...] = (),
     helpers: tuple[str, ...] = (),
     deliveries: int = 2,
-) -> DataFrame:
-    """The table that a job keeps, given its other ``inputs`` and names for its ``helpers``."""
+) -> Table:
+    """The table that a job keeps from bronze, given its other ``inputs`` and names for its ``helpers``."""
     lake = data.workspace(job.__name__)
     inbox, target = lake.table("bronze"), lake.table("result")
     tables = (inbox, *inputs, target, *map(lake.table, helpers))
@@ -35,7 +35,11 @@ def _replay_bronze(
         inbox,
         lambda: job(data.spark, *tables, lake.folder("progress"), UNTIL_CAUGHT_UP),
     )
-    return read_or_empty(data.spark, target, schema)
+    return target
+
+
+def _replay_bronze(data: DataFolder, job: Callable[..., StreamingQuery], schema: StructType, **options) -> DataFrame:
+    return read_or_empty(data.spark, _replay(data, job, **options), schema)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +59,8 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, upserted batch by batch."""
-    gold = _replay_bronze(DataFolder(spark, data_dir), summaries.stream_gold, schemas.RUNNING_GOLD, deliveries=3)
-    return gold.select(*schemas.GOLD.names, "last_event_time")
+    gold = _replay(DataFolder(spark, data_dir), summaries.stream_gold, deliveries=3)
+    return running_gold(spark, gold).read().select(*schemas.GOLD.names, "last_event_time")
 
 
 def stream_serve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,8 @@ def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's last known position."""
-    return _replay_bronze(DataFolder(spark, data_dir), summaries.stream_latest_positions, schemas.POINT)
+    positions = _replay(DataFolder(spark, data_dir), summaries.stream_latest_positions)
+    return running_positions(spark, positions).read().select(*schemas.POINT_COLUMNS)
 
 
 def stream_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

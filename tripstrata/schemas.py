@@ -77,7 +77,6 @@ RUNNING_GOLD = _with(
     speed_count=LongType(),
     inserted_by=StringType(),
     updated_by=StringType(),
-    bucket=IntegerType(),
 )
 
 GEOMETRY = _schema(x=DoubleType(), y=DoubleType(), srid=IntegerType())
@@ -116,9 +115,9 @@ SAVED_FILTER = _schema(
     date_to=DateType(),
 )
 
-# The tables that streams keep up to date. The last column of each names its partition.
-LATEST_POSITIONS = _with(POINT, ingestion_time=TimestampType(), bucket=IntegerType())
+LATEST_POSITIONS = _with(POINT, ingestion_time=TimestampType())
 
+# The tables in which streams rewrite dates. The last column of each names its partition.
 WINDOW_KPIS = _schema(
     window_start=TimestampType(),
     record_count=LongType(),

@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work on whatever storage Spark can read.
 """
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -34,6 +35,14 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def sorted_names(self) -> list[str]:
+        """All entries of a folder, fetched in one call. None of their names may hold a comma or a space."""
+        if not self.exists():
+            return []
+        jvm = self._spark._jvm
+        paths = jvm.java.util.Arrays.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path)))
+        return sorted(re.findall(r"/([^/, ]+)(?:, |]$)", paths))
+
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same, or one lies inside the other."""
         first, second = (

@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripstrata.sources.files import Location
 from tripstrata.sources.tables import (
     Table,
     cluster_by,
+    has_data,
+    no_rows,
     overwrite_layer,
     overwrite_partitions,
     read_layer,
@@ -34,6 +36,10 @@ _STAGED = "_staged"
 _APPLIED = "_applied"
 _READY = "_ready"
 _VACATED = "_vacated"
+_LOADS = "_loads"
+
+# A table of changes is added up once in this many loads: daily, with a load every five minutes.
+LOADS_PER_COMPACTION = 288
 
 
 def _checked(load_id: str) -> str:
@@ -60,6 +66,56 @@ def without_load(stored: DataFrame, load_id: str) -> DataFrame:
     return stored.where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
 
+class ChangeTable:
+    """A table with a row per key, to which a load adds only its own changes.
+
+    Where every load touches keys all over a table, rewriting them costs as much as the table. Here a
+    load is a Parquet folder of its own, and ``combine`` makes one row of each key's when they are
+    read. Now and then a load is stored combined with all before it, after which those are not read
+    again. A folder counts once it is named under ``_loads``. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
+        self._spark, self._schema, self._combine = spark, schema, combine
+        self._root = Location(spark, table.path)
+        if has_data(spark, table):
+            raise ValueError(f"{table.path} must be new, or a table of changes.")
+
+    def _loads(self) -> list[str]:
+        """Names of the form ``number-kind-id``, oldest first."""
+        return (self._root / _LOADS).sorted_names()
+
+    def _folder(self, load: str) -> str:
+        # The underscore makes a plain reader fail, instead of taking changes for totals.
+        return (self._root / f"_{load}").path
+
+    def _stored(self, loads: list[str]) -> DataFrame:
+        """The rows that still count, each with the ``load_no`` that stored it."""
+        schema = StructType([*self._schema, StructField("load_no", LongType())])
+        first = max((at for at, load in enumerate(loads) if load.split("-")[1] == "all"), default=0)
+        folders = [f"{self._folder(load)}/rows" for load in loads[first:]]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else no_rows(self._spark, schema)
+
+    def read(self) -> DataFrame:
+        return self._combine(self._stored(self._loads())).select(*self._schema.names)
+
+    def upsert(self, load_id: str, changes: DataFrame) -> bool:
+        """Add a load's rows, one per changed key, unless that has been done; return whether this call did it."""
+        loads = self._loads()
+        if _checked(load_id) in (load.split("-", 2)[2] for load in loads):
+            log.info("Load %s is already in %s", load_id, self._root.path)
+            return False
+        number, kind = len(loads) + 1, "changes"
+        rows = changes.select(*self._schema.names, F.lit(number).cast("long").alias("load_no"))
+        if number % LOADS_PER_COMPACTION == 0:
+            combined = self._combine(self._stored(loads).union(rows)).select(*self._schema.names)
+            rows, kind = combined.withColumn("load_no", F.lit(number).cast("long")), "all"
+        load = f"{number:010d}-{kind}-{load_id}"
+        overwrite_layer(rows, Table(f"{self._folder(load)}/rows"))
+        (self._root / _LOADS / load).touch()
+        return True
+
+
 class MergeTarget:
     """A partitioned table into which loads are merged, rewriting only the partitions they touch.
 
@@ -148,10 +204,10 @@ class MergeTarget:
             self._empty_partition(rows.limit(0), partition)
         self._marker(load_id).touch()
 
-    def _empty_partition(self, no_rows: DataFrame, partition: str) -> None:
+    def _empty_partition(self, nothing: DataFrame, partition: str) -> None:
         if self._table.is_transactional:
-            writer = no_rows.write.format(self._table.format).mode("overwrite")
+            writer = nothing.write.format(self._table.format).mode("overwrite")
             writer.save(self._table.path, replaceWhere=f"{self._partition_by} = '{partition}'")
         else:
             folder = Table(f"{self._table.path}/{self._partition_by}={partition}", self._table.format)
-            overwrite_layer(no_rows.drop(self._partition_by), folder)
+            overwrite_layer(nothing.drop(self._partition_by), folder)

@@ -85,14 +85,14 @@ def read_layer(spark: SparkSession, table: Table, schema: StructType | None = No
     return reader.load(table.path).select(*schema.names)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_or_empty(spark: SparkSession, table: Table, schema: StructType) -> DataFrame:
     """Like ``read_layer``, for a table that the first run of a job creates."""
-    return read_layer(spark, table, schema) if has_data(spark, table) else _no_rows(spark, schema)
+    return read_layer(spark, table, schema) if has_data(spark, table) else no_rows(spark, schema)
 
 
 def read_partitions(
@@ -107,7 +107,7 @@ def read_partitions(
     root = Location(spark, table.path)
     folders = [folder.path for value in values if (folder := root / f"{column}={value}").exists()]
     if not folders:
-        return _no_rows(spark, schema)
+        return no_rows(spark, schema)
     return spark.read.load(folders, table.format, schema, basePath=table.path).select(*schema.names)
 
 

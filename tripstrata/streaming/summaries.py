@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripstrata import schemas
 from tripstrata.functions.numbers import finite, positive, total
 from tripstrata.functions.times import DAY, HOUR, MINUTE, SECOND, day_ranges, event_date, period_number, period_start
-from tripstrata.jobs.increments import merge_into_gold, vehicle_bucket
+from tripstrata.jobs.increments import merge_into_gold, newest_positions, running_positions
 from tripstrata.sources.loads import MergeTarget, append_once
 from tripstrata.sources.tables import Table, stream_layer
 from tripstrata.sources.workspace import cached
@@ -43,15 +43,9 @@ def stream_latest_positions(
 
     Events dated after their own arrival come from wrong clocks and are ignored.
     """
-    recency = F.struct("event_time", "ingestion_time", "latitude", "longitude", "speed")
-
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy("vehicle_id").agg(F.max(recency).alias("newest"))
-        return newest.select("vehicle_id", "newest.*", vehicle_bucket())
 
     def store(batch: DataFrame, load_id: str) -> None:
-        positions = MergeTarget(spark, target, schemas.LATEST_POSITIONS, "bucket")
-        positions.upsert(load_id, latest(batch), latest)
+        running_positions(spark, target).upsert(load_id, newest_positions(batch))
 
     events = stream_valid_events(spark, bronze).where("event_time <= ingestion_time")
     return for_each_load(events, store, checkpoint, trigger)
