@@ -97,6 +97,14 @@ def test_calendar_is_utc_also_before_1970(spark):
     ]
 
 
+def test_thousands_of_scattered_days_make_a_short_exact_filter(spark):
+    days = [*range(-3000, 3000, 3), 9000, 9001]
+    assert len(times.covering_ranges(days)) == 24 and (9000, 9001) in times.covering_ranges(days)
+    noons = spark.range(-4000, 10_000).selectExpr("id", "timestamp_seconds(id * 86400 + 43200) AS event_time")
+    assert column(noons.where(times.is_on_days(days)), "id") == days
+    assert noons.where(times.is_on_days([])).isEmpty()
+
+
 def test_events_survive_encoding(spark):
     sent = events(
         spark,

@@ -197,6 +197,15 @@ def test_repeats_are_recognized_after_a_restart(spark, run, either_scale):
     )
 
 
+def test_a_late_batch_asks_the_scan_for_its_own_hours_only(spark, run):
+    target = run(feeds.stream_deduplicate, events(spark, *({"event_time": at(hours=hour)} for hour in range(24))))
+    late = events(spark, {"event_time": at(hours=5)}, {"event_time": at(1, hours=5)}).drop("ingestion_time")
+    unseen = feeds.unseen_rows(late, target, "late")
+    assert column(unseen, "event_time") == [at(1, hours=5)]
+    plan = spark._jvm.PythonSQLUtils.explainString(unseen._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(event_time," in plan and "LessThan(event_time," in plan
+
+
 def test_alerts(spark, run, tmp_path, either_scale):
     sites = frame(spark, schemas.SITE, [(1, 21.0, 106.6, 0.0), (2, 21.001, 106.6, 500.0), (3, 0.0, 0.0, 9.0)])
     target = run(

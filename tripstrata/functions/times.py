@@ -5,7 +5,7 @@ Everything works on microseconds since the epoch, so no result depends on the se
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,19 +44,33 @@ def day_number(instant: Column | str = "event_time") -> Column:
     return period_number(F.unix_micros(instant), DAY).cast("int")
 
 
-def day_ranges(days: Iterable[int]) -> list[tuple[int, int]]:
-    """The first and last of each run of consecutive day numbers."""
-    runs = groupby(enumerate(sorted(set(days))), lambda pair: pair[1] - pair[0])
-    return [(run[0], run[-1]) for run in ([day for _, day in pairs] for _, pairs in runs)]
+def covering_ranges(numbers: Iterable[int], most: int = 24) -> list[tuple[int, int]]:
+    """The first and last of at most ``most`` ranges that hold some numbers and leave out the widest gaps."""
+    ordered = sorted(set(numbers))
+    gaps = [at for at in range(1, len(ordered)) if ordered[at] - ordered[at - 1] > 1]
+    cuts = [0, *sorted(sorted(gaps, key=lambda at: ordered[at - 1] - ordered[at])[: most - 1]), len(ordered)]
+    return [(ordered[start], ordered[stop - 1]) for start, stop in pairwise(cuts) if stop]
 
 
-def is_on_days(days: Iterable[int], instant: str = "event_time") -> Column:
-    """Whether a timestamp falls on one of some day numbers, as ranges that reach the scan."""
+def is_in_periods(numbers: Iterable[int], length: int, instant: str = "event_time") -> Column:
+    """Whether a timestamp falls in one of some numbered periods of ``length`` microseconds.
+
+    A few ranges reach the scan, and a set lookup settles the rest, however scattered the periods are.
+    """
+    numbers = sorted(set(numbers))
+    if not numbers:
+        return F.lit(False)
     ranges = (
-        f"{instant} >= timestamp_micros({first * DAY}) AND {instant} < timestamp_micros({(last + 1) * DAY})"
-        for first, last in day_ranges(days)
+        f"{instant} >= timestamp_micros({first * length}) AND {instant} < timestamp_micros({(last + 1) * length})"
+        for first, last in covering_ranges(numbers)
     )
-    return F.expr(" OR ".join(ranges) or "false")
+    starts = ", ".join(f"{number * length}L" for number in numbers)
+    return F.expr(f"({' OR '.join(ranges)}) AND unix_micros({instant}) - pmod(unix_micros({instant}), {length}L) IN ({starts})")
+
+
+def is_on_days(days: Iterable[int], instant: str = "event_time") -> Column:
+    """Whether a timestamp falls on one of some day numbers."""
+    return is_in_periods(days, DAY, instant)
 
 
 def event_date(instant: Column | str = "event_time") -> Column:

@@ -49,10 +49,15 @@ def _checked(load_id: str) -> str:
 
 
 def append_once(
-    rows: DataFrame, table: Table, load_id: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, table: Table, load_id: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> None:
-    """Append rows in folders of their load's own, which a retry replaces instead of adding to."""
+    """Append rows in folders of their load's own, which a retry replaces instead of adding to.
+
+    Files are sorted by ``sort_by``, so that filters on those columns skip most of them.
+    """
     tagged = cluster_by(rows, partition_by).withColumn(LOAD_ID, F.lit(_checked(load_id)))
+    if sort_by:
+        tagged = tagged.sortWithinPartitions(*partition_by, LOAD_ID, *sort_by)
     overwrite_partitions(tagged, table, [*partition_by, LOAD_ID])
 
 

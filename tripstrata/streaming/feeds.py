@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata import schemas
 from tripstrata.functions.numbers import is_finite
-from tripstrata.functions.times import event_date
+from tripstrata.functions.times import HOUR, event_date, is_in_periods, period_number
 from tripstrata.operators.joins import join_null_safe
 from tripstrata.operators.layers import valid_events
 from tripstrata.operators.radius import SiteIndex
@@ -30,16 +30,19 @@ def stream_valid_events(spark: SparkSession, bronze: Table) -> DataFrame:
     return valid_events(stream_layer(spark, bronze, schemas.BRONZE))
 
 
-def unseen_rows(rows: DataFrame, table: Table, load_id: str) -> DataFrame:
+def unseen_rows(rows: DataFrame, table: Table, load_id: str, instant: str = "event_time") -> DataFrame:
     """Those of some distinct rows that earlier loads have not stored in a table by ``event_date``.
 
-    Only the dates of the rows are read, as a repeat has the date of its original. If the rows are
-    few enough, their hashes also keep the bulk of those dates out of the shuffle.
+    A repeat has the ``instant`` of its original, so only the folders of the rows' dates are listed, and
+    only their hours are read. If the rows are few enough, their hashes also keep the bulk of those
+    hours out of the shuffle.
     """
     spark = rows.sparkSession
-    dates = dict(rows.groupBy(F.col("event_date").cast("string")).count().collect())
-    seen = without_load(read_partitions(spark, table, with_load_id(rows.schema), "event_date", dates), load_id)
-    if sum(dates.values()) <= BROADCAST_ROWS.get(spark):
+    hour = period_number(F.unix_micros(instant), HOUR)
+    touched = rows.groupBy(F.col("event_date").cast("string"), hour).count().collect()
+    stored = read_partitions(spark, table, with_load_id(rows.schema), "event_date", {row[0] for row in touched})
+    seen = without_load(stored, load_id).where(is_in_periods((row[1] for row in touched), HOUR, instant))
+    if sum(row[2] for row in touched) <= BROADCAST_ROWS.get(spark):
         digest = F.xxhash64(*rows.columns).alias("digest")
         wanted = F.broadcast(rows.select(digest))
         seen = seen.select("*", digest).join(wanted, "digest", "semi").drop("digest")
@@ -54,7 +57,7 @@ def stream_deduplicate(
     def store(batch: DataFrame, load_id: str) -> None:
         distinct = batch.select(*schemas.EVENT_COLUMNS).distinct()
         with cached(distinct.withColumn("event_date", event_date())) as events:
-            append_once(unseen_rows(events, target, load_id), target, load_id, ["event_date"])
+            append_once(unseen_rows(events, target, load_id), target, load_id, ["event_date"], ["event_time"])
 
     return for_each_load(stream_valid_events(spark, bronze), store, checkpoint, trigger)
 

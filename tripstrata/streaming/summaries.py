@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata import schemas
 from tripstrata.functions.numbers import finite, positive, total
-from tripstrata.functions.times import DAY, HOUR, MINUTE, SECOND, day_ranges, event_date, period_number, period_start
+from tripstrata.functions.times import DAY, HOUR, MINUTE, SECOND, covering_ranges, event_date, period_number, period_start
 from tripstrata.jobs.increments import merge_into_gold, newest_positions, running_positions
 from tripstrata.sources.loads import MergeTarget, append_once
 from tripstrata.sources.tables import Table, stream_layer
@@ -78,12 +78,12 @@ def stream_window_kpis(
         )
         with cached(per_vehicle):
             present = per_vehicle.where("record_count > 0").select("vehicle_id", *keys)
-            with cached(unseen_rows(present, sightings, load_id)) as newcomers:
+            with cached(unseen_rows(present, sightings, load_id, "window_start")) as newcomers:
                 counts = per_vehicle.drop("vehicle_id").withColumn("vehicle_count", F.lit(0))
                 arrivals = newcomers.select(*keys, F.lit(1).alias("vehicle_count"))
                 changes = _add_up(counts.unionByName(arrivals, allowMissingColumns=True), *keys)
                 MergeTarget(spark, target, schemas.WINDOW_KPIS, "event_date").upsert(load_id, changes, figures)
-                append_once(newcomers, sightings, load_id, ["event_date"])
+                append_once(newcomers, sightings, load_id, ["event_date"], ["window_start"])
 
     start = period_start("event_time", _QUARTER)
     delay = F.unix_micros("ingestion_time") - F.unix_micros(start)
@@ -150,11 +150,14 @@ def _touched_shift_dates(shifts: MergeTarget, pieces: DataFrame, gap: int) -> se
     earliest, latest = F.unix_micros("shift_start") - gap, F.unix_micros("shift_end") + gap
     days = F.explode(F.sequence(period_number(earliest, DAY), period_number(latest, DAY)))
     near = pieces.select(days.alias("day"), event_date("shift_start").cast("string")).distinct().collect()
+    wanted = sorted({day for day, _ in near})
     overlaps = (
         f"start_date <= date_from_unix_date({last}) AND end_date >= date_from_unix_date({first})"
-        for first, last in day_ranges(day for day, _ in near)
+        for first, last in covering_ranges(wanted)
     )
-    joinable = shifts.read().where(" OR ".join(overlaps) or "false")
+    covered = F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))
+    is_near = F.arrays_overlap(covered, F.expr(f"array({', '.join(map(str, wanted))})").cast("array<int>"))
+    joinable = shifts.read().where(" OR ".join(overlaps) or "false").where(is_near)
     return {start_date for _, start_date in near} | shifts.partitions_of(joinable)
 
 
