@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions import cubes, geodesy
@@ -56,7 +56,7 @@ class _TileCounter:
         self.time = block * (span + 4 * window + 1) + offset
         self.place = np.stack([*(tile[axis].to_numpy() for axis in "xyz"), self.time])
         self.vehicle = pc.dictionary_encode(tile["vehicle_id"].combine_chunks()).indices.to_numpy()
-        self.ids, self.weight = tile["id"], tile["weight"].to_numpy()
+        self.ids, self.fleet, self.weight = tile["id"], tile["fleet"], tile["weight"].to_numpy()
         self.chord, self.window = chord, window
         # Per vehicle, its reports that are near all the probes being visited.
         self.counted = np.zeros(self.vehicle.max() + 1, np.int64)
@@ -72,7 +72,7 @@ class _TileCounter:
         if not is_fleet[probes].all():
             self._visit(probes[~is_fleet[probes]], reports, 0, 0)
         found = {"near_points": self.near_points[probes], "near_vehicles": self.near_vehicles[probes]}
-        return pa.table({"id": self.ids.take(probes), **found})
+        return pa.table({"id": self.ids.take(probes), "fleet": self.fleet.take(probes), **found})
 
     def _is_near(self, gaps: np.ndarray) -> np.ndarray:
         return ((gaps[:3] ** 2).sum(axis=0) <= self.chord**2) & (gaps[3] <= self.window)
@@ -169,7 +169,7 @@ def _split_off_crowds(filed: DataFrame, size: int) -> tuple[DataFrame, DataFrame
     )
     count = crowded.count()
     quiet = join_lookup(filed, crowded, _BLOCK, "anti", count) if count else filed
-    tiles = quiet.selectExpr(*_REPORT, "id", "1L AS weight", "0 AS probe_share", "0 AS report_share")
+    tiles = quiet.selectExpr(*_REPORT, "id", "1L AS weight", "0 AS probe_share", "0 AS report_share", "0 AS fleet")
     return tiles, freeze(join_lookup(filed, crowded, _BLOCK, "inner", count)) if count else None
 
 
@@ -177,11 +177,16 @@ def _tile_crowds(busy: DataFrame, size: int) -> DataFrame:
     """Tiles in which every share of a block's probes meets every share of its reports.
 
     Copies of a report are merged, and reports are shared out by vehicle, so that the tiles' distinct
-    counts add up.
+    counts add up. A vehicle with too many for one share is a ``fleet``, numbered from 1 in its block,
+    and gets several shares to itself.
     """
+    share_rows = size * _REPORTS_PER_PROBE
     reports = busy.groupBy(*_REPORT, "probe_shares").agg(F.count("*").alias("weight"))
-    report_shares = F.expr(f"int(ceil(count(*) / {size * _REPORTS_PER_PROBE})) AS report_shares")
-    shares = freeze(reports.groupBy(*_BLOCK).agg(report_shares))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("vehicle_id")
+    large = reports.groupBy(*_BLOCK, "vehicle_id").count().where(F.col("count") > share_rows)
+    fleets = freeze(large.select(*_BLOCK, "vehicle_id", F.row_number().over(in_block).alias("fleet")))
+    reports = join_lookup(reports, fleets, [*_BLOCK, "vehicle_id"], "left", fleets.count()).fillna({"fleet": 0})
+    shares = freeze(reports.groupBy(*_BLOCK, "fleet").agg(F.expr(f"int(ceil(count(*) / {share_rows})) AS report_shares")))
     count = shares.count()
     probe_tiles = join_lookup(busy.where("id IS NOT NULL"), shares, _BLOCK, "inner", count).selectExpr(
         *_REPORT,
@@ -189,13 +194,15 @@ def _tile_crowds(busy: DataFrame, size: int) -> DataFrame:
         "0L AS weight",
         "pmod(hash(id), probe_shares) AS probe_share",
         "explode(sequence(0, report_shares - 1)) AS report_share",
+        "fleet",
     )
-    report_tiles = join_lookup(reports, shares, _BLOCK, "inner", count).selectExpr(
+    report_tiles = join_lookup(reports, shares, [*_BLOCK, "fleet"], "inner", count).selectExpr(
         *_REPORT,
         "bigint(NULL) AS id",
         "weight",
         "explode(sequence(0, probe_shares - 1)) AS probe_share",
-        "pmod(hash(vehicle_id), report_shares) AS report_share",
+        "pmod(IF(fleet = 0, hash(vehicle_id), hash(x, y, z, offset)), report_shares) AS report_share",
+        "fleet",
     )
     return probe_tiles.union(report_tiles)
 
@@ -221,7 +228,7 @@ def nearby_vehicles(points: DataFrame, metres: float = 500.0, seconds: int = 300
     # Most blocks are tiny, so many are counted together. Work grows faster than rows in a crowd,
     # so the number of tasks is fixed rather than left to follow the bytes.
     bundles = 1 + 4 * total // size
-    tile = ["bundle", "probe_share", "report_share"]
+    tile = ["bundle", "probe_share", "report_share", "fleet"]
     _, span = blocks.sides(level=1)
     counts = (
         tiles.withColumn("bundle", F.pmod(F.xxhash64(*_BLOCK), F.lit(bundles)))
@@ -229,9 +236,14 @@ def nearby_vehicles(points: DataFrame, metres: float = 500.0, seconds: int = 300
         .groupBy(*tile)
         .applyInArrow(
             lambda rows: _TileCounter(rows, chord, window, span).counts(),
-            "id long, near_points long, near_vehicles long",
+            "id long, fleet int, near_points long, near_vehicles long",
         )
     )
     if busy is None:
-        return counts
-    return counts.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("near_points", "near_vehicles")))
+        return counts.drop("fleet")
+    # A fleet is one vehicle, however many of its shares a probe has met.
+    by_fleet = counts.groupBy("id", "fleet").agg(
+        F.sum("near_points").alias("near_points"),
+        F.expr("IF(fleet = 0, sum(near_vehicles), max(near_vehicles)) AS near_vehicles"),
+    )
+    return by_fleet.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("near_points", "near_vehicles")))

@@ -92,8 +92,10 @@ def nearest_vehicles(points: DataFrame, sites: DataFrame, limit: int = 5) -> Dat
             ).first()
             if (vehicles or 0) <= site_count * max(_FEW_CANDIDATES_PER_SITE, 4 * limit):
                 break
+    # Of vehicles parked on one spot, only the first few by id can be among any site's nearest.
+    distinct = first_per_group(positions, ["latitude", "longitude"], ["vehicle_id"], limit).drop("row_rank")
     pairs = join_lookup(
-        positions.withColumns(_cell(level)), candidates.drop("vehicles"), ["row", "col"], "inner", cells
+        distinct.withColumns(_cell(level)), candidates.drop("vehicles"), ["row", "col"], "inner", cells
     )
     measured = pairs.select(
         "site_id",
