@@ -4,8 +4,9 @@ The categories are predicted in order, and each model sees the probabilities of
 training these come from models that did not see the document (out of fold), so that a later model
 learns how far to trust them on new text.
 
-Features are the presence of words and of their first few bytes, which catches unseen inflections.
-Presence, unlike frequency, keeps one insult in a long text from being diluted.
+Features are words, their first few bytes, and those with the word's length, which catches unseen
+inflections. A feature counts by the logarithm of its occurrences and not by their share of the text,
+so one insult in a long text is not diluted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import distinct, lists, with_text_columns
+from tripstrata.llm.batches import distinct, lists, run_starts, with_text_columns
 from tripstrata.llm.frames import training_sample
 from tripstrata.llm.words import NOT_ALPHANUMERIC, mix, split_words
 from tripstrata.sources.workspace import cached
@@ -28,11 +29,13 @@ SEED_WORDS = {
     "threat": ("destroy", "die", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
-_STEM_BYTES = (4, 5, 6)
+THRESHOLD = 0.3
+
+_STEM_BYTES = (4, 5, 6, 7)
 _FILTER_BITS = 18
 # The least evidence, as a log likelihood ratio, that a feature goes with a category.
 _MIN_EVIDENCE = 8.0
-_LASSO, _RIDGE, _STEPS = 0.1, 0.01, 400
+_LASSO, _RIDGE, _STEPS = 0.1, 0.05, 400
 
 
 def _seed_label(words: Sequence[str], verdict: Column) -> Column:
@@ -43,22 +46,26 @@ def _seed_label(words: Sequence[str], verdict: Column) -> Column:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text of each word, and a row of 64-bit keys for each kind of feature that words have."""
+    """The text of each word, and a row of 64-bit keys for each kind of feature; 0 where a word is too short."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    stems = [mix(head + np.uint64(size << 56)) for size, head in zip(_STEM_BYTES, words.heads(*_STEM_BYTES))]
-    return words.owners(), np.stack([words.hashes(), *stems])
+    lengths, keys = (words.ends - words.starts).astype(np.uint64), [words.hashes()]
+    for size, head in zip(_STEM_BYTES, words.heads(*_STEM_BYTES)):
+        stems = mix(head + np.uint64(size << 56))
+        keys += [stems * (lengths >= size), mix(stems + lengths) * (lengths >= size)]
+    return words.owners(), np.stack(keys)
 
 
-def _present(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of one of its features in the sorted vocabulary."""
+def _occurrences(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By text: its number, the place of a feature in the sorted vocabulary, and how often it has that."""
     owners, keys = _features(texts)
     likely = np.zeros(1 << _FILTER_BITS, bool)
     likely[vocabulary >> 64 - _FILTER_BITS] = True
     found = np.flatnonzero(likely[(keys >> 64 - _FILTER_BITS).view(np.int64)])
     wanted = keys.ravel()[found]
     places = np.searchsorted(vocabulary, wanted) % max(len(vocabulary), 1)
-    pairs = (owners[found % max(len(owners), 1)] << 32 | places)[vocabulary[places] == wanted]
-    return np.divmod(distinct(pairs), 1 << 32)
+    pairs = np.sort((owners[found % max(len(owners), 1)] << 32 | places)[vocabulary[places] == wanted])
+    firsts = np.flatnonzero(run_starts(pairs))
+    return *np.divmod(pairs[firsts], 1 << 32), np.diff(firsts, append=len(pairs))
 
 
 @dataclass(frozen=True)
@@ -107,15 +114,15 @@ class ToxicityChain:
     weights: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
-        examples, chances = _examples(len(texts), *_present(texts, self.vocabulary)), []
+        examples, chances = _examples(len(texts), *_occurrences(texts, self.vocabulary)), []
         for link, weights in enumerate(self.weights):
             chances.append(examples.probabilities(weights))
             examples = examples.with_column(1 + len(self.vocabulary) + link, chances[-1])
         return chances
 
 
-def _examples(size: int, rows: np.ndarray, places: np.ndarray) -> Examples:
-    return Examples(size, rows, places + 1, np.ones(len(rows))).with_column(0, np.ones(size))
+def _examples(size: int, rows: np.ndarray, places: np.ndarray, counts: np.ndarray) -> Examples:
+    return Examples(size, rows, places + 1, 1 + np.log(counts)).with_column(0, np.ones(size))
 
 
 def fit_links(examples: Examples, labels: np.ndarray, folds: np.ndarray, features: int) -> np.ndarray:
@@ -145,7 +152,7 @@ def _select_features(sample: DataFrame, categories: int, limit: int) -> np.ndarr
     tallies = [F.sum(F.col("labels")[i]).alias(f"hits_{i}") for i in range(categories)]
     size, *totals = sample.agg(F.count("*"), *tallies).first()
     occurrences = with_text_columns(sample, list_features, "features array<long>")
-    counts = occurrences.select(F.explode("features").alias("key"), "labels").groupBy("key")
+    counts = occurrences.select(F.explode("features").alias("key"), "labels").where("key != 0").groupBy("key")
 
     def evidence(hits: Column, rate: float) -> Column:
         seen, misses = F.col("seen"), F.col("seen") - hits
@@ -165,7 +172,7 @@ def fit_toxicity_chain(
     labels: DataFrame,
     labelled_categories: Sequence[str] = ("toxic",),
     seeds: Mapping[str, Sequence[str]] = SEED_WORDS,
-    texts_per_label: int = 6000,
+    texts_per_label: int = 4000,
     max_features: int = 1024,
     folds: int = 3,
 ) -> ToxicityChain:
@@ -188,19 +195,21 @@ def fit_toxicity_chain(
         vocabulary = _select_features(sample, len(categories), max_features)
 
         def list_places(texts: pa.Array) -> dict[str, pa.Array]:
-            owners, places = _present(texts, vocabulary)
-            return {"places": lists(places, np.searchsorted(owners, np.arange(len(texts) + 1)))}
-
-        described = with_text_columns(sample, list_places, "places array<long>")
-        table = described.select("places", "labels", F.xxhash64("text").alias("hash")).toArrow().sort_by("hash")
-    places = table["places"].combine_chunks()
-    examples = _examples(len(table), places.value_parent_indices().to_numpy(), places.flatten().to_numpy())
+            owners, places, counts = _occurrences(texts, vocabulary)
+            bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+            return {"places": lists(places, bounds), "counts": lists(counts, bounds)}
+
+        described = with_text_columns(sample, list_places, "places array<int>, counts array<int>")
+        table = described.withColumn("hash", F.xxhash64("text")).drop("text").toArrow().sort_by("hash")
+    places, counts = table["places"].combine_chunks(), table["counts"].combine_chunks()
+    columns = (places.value_parent_indices(), places.flatten(), counts.flatten())
+    examples = _examples(len(table), *(column.to_numpy() for column in columns))
     known = np.array(table["labels"].to_pylist(), float).reshape(-1, len(categories))
     weights = fit_links(examples, known, table["hash"].to_numpy() % folds, len(vocabulary))
     return ToxicityChain(categories, vocabulary, weights)
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``p_<category>`` for each link, and ``rejected``: whether the last reaches ``threshold``.
 
     Null and empty texts have no features and get the chain's probabilities for such a text. Each row
@@ -215,7 +224,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     return with_text_columns(docs, score, "".join(f"`{name}` double, " for name in names) + "rejected boolean")
 
 
-def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that ``score_toxicity`` does not reject, with their own columns."""
     whole = docs.select("text", F.struct("*").alias("_llm_document"))
     return score_toxicity(whole, chain, threshold).where("NOT rejected").select("_llm_document.*")
