@@ -35,7 +35,7 @@ _STEM_BYTES = (4, 5, 6, 7)
 _FILTER_BITS = 18
 # The least evidence, as a log likelihood ratio, that a feature goes with a category.
 _MIN_EVIDENCE = 8.0
-_LASSO, _RIDGE, _STEPS = 0.1, 0.05, 400
+_LASSO, _RIDGE, _STEPS = 0.2, 0.02, 400
 
 
 def _seed_label(words: Sequence[str], verdict: Column) -> Column:
