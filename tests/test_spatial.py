@@ -137,6 +137,22 @@ def test_nearby_vehicles_when_only_large_blocks_are_crowded(spark, configure):
     assert values(encounters.nearby_vehicles(points(spark, *rows))) == undivided
 
 
+def test_a_fleet_in_one_block_is_spread_over_tiles_and_counts_once(spark, configure, monkeypatch):
+    crowd = spark.range(3000).selectExpr(
+        "id",
+        "IF(id < 2900, 'fleet', string(id)) AS vehicle_id",
+        "timestamp_micros(id * 1000) AS event_time",
+        "21 + id % 251 * 1e-6 AS latitude",
+        "106.6D AS longitude",
+    )
+    configure(MIN_SLICE_ROWS.key, 1)
+    tiled, tile_crowds = [], encounters._tile_crowds
+    monkeypatch.setattr(encounters, "_REPORTS_PER_PROBE", 1)
+    monkeypatch.setattr(encounters, "_tile_crowds", lambda *given: tiled.append(tile_crowds(*given)) or tiled[0])
+    assert values(encounters.nearby_vehicles(crowd).drop("id").distinct()) == [(100, 100), (2999, 100)]
+    assert tiled[0].where("vehicle_id = 'fleet' AND weight > 0").select("report_share").distinct().count() > 2
+
+
 def test_a_dense_crowd_is_counted_without_its_pairs(spark):
     crowd = spark.range(60_000).selectExpr(
         "id",

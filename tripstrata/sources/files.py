@@ -3,7 +3,6 @@
 They go through Hadoop's file system API, so they work on whatever storage Spark can read.
 """
 
-import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -36,12 +35,14 @@ class Location:
                 yield entries.next().getPath().getName()
 
     def sorted_names(self) -> list[str]:
-        """All entries of a folder, fetched in one call. None of their names may hold a comma or a space."""
+        """All entries of a folder, fetched from the JVM in one piece instead of one by one."""
         if not self.exists():
             return []
-        jvm = self._spark._jvm
-        paths = jvm.java.util.Arrays.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path)))
-        return sorted(re.findall(r"/([^/, ]+)(?:, |]$)", paths))
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        prefix = self._system.makeQualified(self._path).toString() + "/"
+        listed = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{prefix}")[1:])
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same, or one lies inside the other."""
