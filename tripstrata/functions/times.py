@@ -65,7 +65,8 @@ def is_in_periods(numbers: Iterable[int], length: int, instant: str = "event_tim
         for first, last in covering_ranges(numbers)
     )
     starts = ", ".join(f"{number * length}L" for number in numbers)
-    return F.expr(f"({' OR '.join(ranges)}) AND unix_micros({instant}) - pmod(unix_micros({instant}), {length}L) IN ({starts})")
+    start = f"unix_micros({instant}) - pmod(unix_micros({instant}), {length}L)"
+    return F.expr(f"({' OR '.join(ranges)}) AND {start} IN ({starts})")
 
 
 def is_on_days(days: Iterable[int], instant: str = "event_time") -> Column:

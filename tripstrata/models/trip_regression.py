@@ -70,7 +70,8 @@ class TripRegression:
         if middle is None:
             raise ValueError(f"There is no usable trip with a {self.known} to train on.")
         label = clamp(F.log(self.known) - middle, -_LOG_REACH, _LOG_REACH)
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples.select("features", label.alias("label")))
+        learner = LinearRegression(solver="normal", regParam=_RIDGE)
+        model = learner.fit(examples.select("features", label.alias("label")))
         model.write().overwrite().save(f"{model_folder}/regression")
         scale = trips.sparkSession.range(1, numPartitions=1).select(F.lit(middle).alias("log_median"))
         scale.write.parquet(f"{model_folder}/scale", mode="overwrite")

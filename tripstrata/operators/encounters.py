@@ -186,7 +186,8 @@ def _tile_crowds(busy: DataFrame, size: int) -> DataFrame:
     large = reports.groupBy(*_BLOCK, "vehicle_id").count().where(F.col("count") > share_rows)
     fleets = freeze(large.select(*_BLOCK, "vehicle_id", F.row_number().over(in_block).alias("fleet")))
     reports = join_lookup(reports, fleets, [*_BLOCK, "vehicle_id"], "left", fleets.count()).fillna({"fleet": 0})
-    shares = freeze(reports.groupBy(*_BLOCK, "fleet").agg(F.expr(f"int(ceil(count(*) / {share_rows})) AS report_shares")))
+    report_shares = F.expr(f"int(ceil(count(*) / {share_rows})) AS report_shares")
+    shares = freeze(reports.groupBy(*_BLOCK, "fleet").agg(report_shares))
     count = shares.count()
     probe_tiles = join_lookup(busy.where("id IS NOT NULL"), shares, _BLOCK, "inner", count).selectExpr(
         *_REPORT,

@@ -80,7 +80,9 @@ class ChangeTable:
     again. A folder counts once it is named under ``_loads``. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, table: Table, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, table: Table, schema: StructType, combine: Callable[[DataFrame], DataFrame]
+    ):
         self._spark, self._schema, self._combine = spark, schema, combine
         self._root = Location(spark, table.path)
         if has_data(spark, table):

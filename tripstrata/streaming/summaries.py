@@ -6,7 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata import schemas
 from tripstrata.functions.numbers import finite, positive, total
-from tripstrata.functions.times import DAY, HOUR, MINUTE, SECOND, covering_ranges, event_date, period_number, period_start
+from tripstrata.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    covering_ranges,
+    event_date,
+    period_number,
+    period_start,
+)
 from tripstrata.jobs.increments import merge_into_gold, newest_positions, running_positions
 from tripstrata.sources.loads import MergeTarget, append_once
 from tripstrata.sources.tables import Table, stream_layer
