@@ -55,7 +55,8 @@ def test_odd_documents_and_items(spark):
     passage, long_text = prose(1, 14), odd_rows()[6][1]
     halves = [(3, " ".join(passage.split()[:7])), (4, " ".join(passage.split()[7:]))]
     rows = [(1, f"So: {passage.upper()}!"), (2, "ÉCOLE école"), *halves, *odd_rows()]
-    items = [(10, passage), (9, passage), (9, passage), (2, "École"), (3, None), (4, "..."), (None, "中文"), (5, long_text[-90:])]
+    items = [(10, passage), (9, passage), (9, passage), (2, "École"), (3, None), (4, "...")]
+    items += [(None, "中文"), (5, long_text[-90:])]
     assert search(spark, rows, items) == brute_force(rows, items, 10)
 
 

@@ -35,8 +35,8 @@ def test_schedule_is_that_of_a_serial_scheduler(spark, weights):
     order = earliest_deadline_first(weights, {source: -(-size // 2) for source, size in sizes.items()})
     assert {row.slot: row.source for row in rows if row.in_mix} == dict(enumerate(order))
     for slots in range(len(order) + 1):
-        given = Counter(order[:slots])
-        assert all(abs(given[source] - slots * weight / sum(weights.values())) < 1 for source, weight in weights.items())
+        given, total = Counter(order[:slots]), sum(weights.values())
+        assert all(abs(given[source] - slots * weight / total) < 1 for source, weight in weights.items())
 
 
 def test_order_depends_on_the_seed_but_not_on_partitioning(spark, configure, either_scale):

@@ -75,7 +75,8 @@ def test_crowded_buckets_lose_no_link(spark, either_scale):
     texts += [" ".join(base[start : start + 100]) for start in range(0, 300, 12)]
     texts += [prose(3, 80)] * 50 + [f"{prose(3, 80)} {prose(n, 3)}" for n in range(50)]
     for _ in range(60):
-        texts.append(" ".join(prose(draw.random(), 1) if draw.random() < 0.025 else word for word in prose(4, 150).split()))
+        edited = (prose(draw.random(), 1) if draw.random() < 0.025 else word for word in prose(4, 150).split())
+        texts.append(" ".join(edited))
     draw.shuffle(texts)
     rows = list(enumerate(texts))
     assert group(spark, rows) == brute_force(rows)
@@ -93,7 +94,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, [(1, prose(1, 60)), (2, prose(1, 61)), (2, prose(1, 61)), *odd_rows()]))
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert ordered(kept.select("doc_id", "kept").collect()) == ordered((n, "extra") for n in [1, None, *range(9000, 9008)])
+    expected = ((doc_id, "extra") for doc_id in [1, None, *range(9000, 9008)])
+    assert ordered(kept.select("doc_id", "kept").collect()) == ordered(expected)
 
 
 def test_no_rows(spark):

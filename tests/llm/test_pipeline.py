@@ -18,7 +18,8 @@ def write_folder(spark, folder, rows, labels) -> str:
 def stages(spark, tmp_path_factory) -> dict[str, list]:
     """What each stage makes of a corpus with planted cases; "zorgon" is a made-up insult."""
     rows = [(n, prose(n, 60) + " zorgon" * (n % 10 == 0), "aa", "hot" if n < 200 else f"s{n % 2}") for n in range(300)]
-    rows += [(401, prose(1, 60), "aa", "s0"), (402, prose(2, 62), "aa", "s1"), (403, f"{prose(403, 50)} {PASSAGE}", "aa", "s1")]
+    rows += [(401, prose(1, 60), "aa", "s0"), (402, prose(2, 62), "aa", "s1")]
+    rows += [(403, f"{prose(403, 50)} {PASSAGE}", "aa", "s1")]
     labels = [(n, int(n % 10 == 0)) for n in range(250)]
     folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows + odd_rows(), labels)
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), {}

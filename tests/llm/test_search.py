@@ -14,17 +14,16 @@ from tripstrata.llm.words import WHITESPACE, split_words
 
 def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     docs = [(doc_id, Counter(words_of(text))) for doc_id, text, *_ in rows if doc_id is not None]
-    mean, having = np.mean([counts.total() for _, counts in docs]), Counter(term for _, counts in docs for term in counts)
+    mean = np.mean([counts.total() for _, counts in docs])
+    having = Counter(term for _, counts in docs for term in counts)
+    idf = {term: math.log(1 + (len(docs) - count + 0.5) / (count + 0.5)) for term, count in having.items()}
     results = []
     for query_id in {query_id for query_id, *_ in queries} - {None}:
         terms = {term for asked, text, *_ in queries if asked == query_id for term in words_of(text)}
         scored = []
         for doc_id, counts in docs:
             damping = 1.2 * (0.25 + 0.75 * counts.total() / mean)
-            parts = [
-                math.log(1 + (len(docs) - having[term] + 0.5) / (having[term] + 0.5)) * 2.2 / (1 + damping / counts[term])
-                for term in terms & counts.keys()
-            ]
+            parts = [idf[term] * 2.2 / (1 + damping / counts[term]) for term in terms & counts.keys()]
             scored += [(-round(math.fsum(parts), 6), doc_id)] * bool(parts)
         results += [(query_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scored)[:k], 1)]
     return ordered(results)

@@ -55,7 +55,8 @@ def test_impossible_shards_are_refused(spark, shards):
 def test_written_shards_hold_every_row(spark, tmp_path):
     assigned = sharding.assign_shards(documents(spark, [(n, "text") for n in range(100)]), 3)
     sharding.write_shards(assigned, str(tmp_path / "shards"))
-    assert set(spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns).collect()) == set(assigned.collect())
+    written = spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns)
+    assert set(written.collect()) == set(assigned.collect())
 
 
 def test_query_grows_into_the_new_shard_only_and_runs_no_python(spark, data_dir):

@@ -17,6 +17,7 @@ from tripstrata.llm.grammar import compress
 
 WORDS = token_shards.tokenizer_file("word_bpe_49k.json")
 PIECES = [*"aZé ÉİΣßñ'.,!?:;1\n\t ́\x1c\x00中🙂<|", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -26,7 +27,7 @@ def encoders(request) -> tuple[Encoder, Tokenizer]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=25).map("".join), min_size=1, max_size=4))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoder_gives_the_ids_of_the_library(encoders, texts):
     encoder, tokenizer = encoders
     ids, sizes = encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))
@@ -81,5 +82,6 @@ def test_query_checksums_are_those_of_the_library(spark, data_dir):
     expected = expected_ids(row.text for row in docs)
     starts = accumulate(map(len, expected), initial=0)
     assert sorted(queries.pack_tokens(spark, data_dir).collect()) == [
-        (row.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for row, start, ids in zip(docs, starts, expected)
+        (row.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        for row, start, ids in zip(docs, starts, expected)
     ]

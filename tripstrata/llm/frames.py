@@ -10,6 +10,14 @@ from tripstrata.operators.ordering import first_per_group
 from tripstrata.settings import parallelism
 from tripstrata.sources.workspace import freeze, new_workspace
 
+# For Parquet tables whose rows have megabytes: the writer must look at its buffers after each one.
+LARGE_ROW_OPTIONS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _SALTS = 4
 _BUCKETS_PER_TASK = 8
 _SAMPLE_MARGIN = 1.25

@@ -100,8 +100,8 @@ def vote(vectors: np.ndarray, points: np.ndarray, labels: np.ndarray, neighbours
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last], np.float32(1e-6))
         near = np.flatnonzero(cosines >= least[:, None])
         (rows, voters), weights = np.divmod(near, len(points)), cosines.ravel()[near]
-        total = np.bincount(rows, weights, len(cosines))
-        scores[first : first + _BLOCK] = np.bincount(rows, weights * labels[voters], len(cosines)) / np.maximum(total, 1e-30)
+        in_favour, total = (np.bincount(rows, votes, len(cosines)) for votes in (weights * labels[voters], weights))
+        scores[first : first + _BLOCK] = in_favour / np.maximum(total, 1e-30)
     return scores
 
 

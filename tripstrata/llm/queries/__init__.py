@@ -9,8 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm import decontamination, language, mixing, near_duplicates, quality, search, secret_scan
-from tripstrata.llm import sharding, token_shards, toxicity
+from tripstrata.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    search,
+    secret_scan,
+    sharding,
+    token_shards,
+    toxicity,
+)
 from tripstrata.llm.batches import utf8
 from tripstrata.sources.workspace import freeze, new_workspace
 
@@ -80,7 +90,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of sixteen and slot in it, and the shard it would have among seventeen."""
     docs = read_table(spark, data_dir, "documents")
-    sized = docs.select("doc_id", (F.length(utf8()).cast("long") + 1).alias("size"), F.crc32(utf8()).alias("text_crc32"))
+    size = F.length(utf8()).cast("long") + 1
+    sized = docs.select("doc_id", size.alias("size"), F.crc32(utf8()).alias("text_crc32"))
     placed = sharding.assign_shards(freeze(sized), SHARDS, identity=["text_crc32", "size"])
     grown = sharding.shard_of("doc_id", SHARDS + 1).alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)

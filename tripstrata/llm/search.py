@@ -15,27 +15,33 @@ thresholds of those before.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tripstrata.llm.batches import cut, distinct, lists, offsets_of, ranges, rebatch, run_starts, utf8, with_text_columns
+from pyspark.sql.types import StructType
+
+from tripstrata.llm.batches import (
+    cut,
+    distinct,
+    lists,
+    offsets_of,
+    ranges,
+    rebatch,
+    run_starts,
+    utf8,
+    with_text_columns,
+)
+from tripstrata.llm.frames import LARGE_ROW_OPTIONS
 from tripstrata.llm.words import NOT_ALPHANUMERIC, split_words
 from tripstrata.operators.ordering import first_per_group
-from tripstrata.sources.workspace import freeze
+from tripstrata.sources.tables import Table, read_or_empty
+from tripstrata.sources.workspace import freeze, new_workspace
 
-_SHARDS = "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, postings binary, wave int"
+_ARRAYS = ("doc_ids", "lengths", "terms", "frequencies")
+_SHARDS = "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, postings binary"
 _HITS = "query_id long, doc_id long, score double"
-# Rows are large, so the writer must look at its buffers after each one.
-_WRITE_OPTIONS = {
-    "parquet.block.size": str(4 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.enable.dictionary": "false",
-}
 _BLOCK = 64
 # A posting list is long if it has more than this share of a shard's documents.
 _LONG_SHARE = 1 / 24
@@ -48,7 +54,10 @@ _SLACK = 10.0**-_DIGITS
 
 @dataclass(frozen=True)
 class Bm25:
-    """A term scores ``ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean))``."""
+    """A term scores ``idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean length))``.
+
+    Its ``idf`` is ``ln(1 + (N - df + 0.5) / (df + 0.5))``, which is never negative.
+    """
 
     k1: float = 1.2
     b: float = 0.75
@@ -99,7 +108,9 @@ class Shard:
         self.block_maxima = self.blocks.max(axis=1)
         self.doc_ids = np.resize(self.doc_ids, blocks * _BLOCK)
 
-    def walk(self, queries: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def walk(
+        self, queries: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each query, its score for every document from the short lists, and its weight for each long one."""
         columns, width = self.columns[terms], len(self.doc_ids)
         long_weights = np.zeros((queries, self.blocks.shape[2]))
@@ -113,7 +124,10 @@ class Shard:
 
 
 class TopK:
-    """The best documents so far for a batch of queries, whose terms are ``vocabulary[codes[bounds[q]:bounds[q + 1]]]``."""
+    """The best documents so far for a batch of queries, as far as they reach each query's floor.
+
+    The terms of query ``q`` are ``vocabulary[codes[bounds[q]:bounds[q + 1]]]``.
+    """
 
     def __init__(self, batch: dict[str, np.ndarray], floors: np.ndarray, k: int):
         self.batch, self.thresholds = batch, np.maximum(floors, _SLACK)
@@ -172,20 +186,21 @@ def build_index(docs: DataFrame, path: str, shard_bytes: int = 8 << 20) -> None:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, shard_bytes):
             shard = invert(batch["doc_id"].to_numpy(), batch["text"])
-            postings = pa.array([shard.pop("postings")])
-            yield pa.record_batch({name: lists(values, [0, len(values)]) for name, values in shard.items()} | {"postings": postings})
+            arrays = {name: lists(shard[name], [0, len(shard[name])]) for name in _ARRAYS}
+            yield pa.record_batch(arrays | {"postings": pa.array([shard["postings"]])})
 
     rows = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).where("doc_id IS NOT NULL")
+    # The first wave has one shard in 64, and the first two have one in 8.
     draw = F.pmod(F.xxhash64("doc_ids"), F.lit(64))
-    shards = rows.mapInArrow(index, _SHARDS.removesuffix(", wave int"))
+    shards = rows.mapInArrow(index, _SHARDS)
     shards = shards.withColumn("wave", F.when(draw < 1, 0).when(draw < 8, 1).otherwise(2))
-    shards.write.options(**_WRITE_OPTIONS).partitionBy("wave").parquet(f"{path}/shards")
+    shards.write.options(**LARGE_ROW_OPTIONS).partitionBy("wave").parquet(f"{path}/shards")
     listed = _read_shards(docs.sparkSession, path).selectExpr("inline(arrays_zip(terms, frequencies)) AS (term, docs)")
     listed.groupBy("term").agg(F.sum("docs").alias("docs")).write.parquet(f"{path}/terms")
 
 
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_SHARDS).parquet(f"{path}/shards")
+    return spark.read.schema(f"{_SHARDS}, wave int").parquet(f"{path}/shards")
 
 
 def _list_terms(texts: pa.Array) -> dict[str, pa.Array]:
@@ -213,27 +228,34 @@ def _load_batch(asked: DataFrame, frequencies: DataFrame, documents: int) -> dic
     }
 
 
-def _search_batch(waves: list[DataFrame], batch: dict[str, np.ndarray], k: int, mean_length: float, scoring: Bm25) -> DataFrame:
+def _search_batch(
+    waves: list[DataFrame], batch: dict[str, np.ndarray], k: int, mean_length: float, scoring: Bm25
+) -> DataFrame:
+    """The hits of a batch with their ``row_rank``. Only each query's k-th score is collected."""
     shared = waves[0].sparkSession.sparkContext.broadcast(batch)
-    floors, best = np.zeros(len(batch["query_ids"])), []
+    floors, best = np.zeros(len(batch["query_ids"])), None
     for shards in waves:
 
         def search(batches: Iterator[pa.RecordBatch], floors: np.ndarray = floors.copy()) -> Iterator[pa.RecordBatch]:
             top = TopK(shared.value, floors, k)
             for rows in batches:
                 for row in range(rows.num_rows):
-                    stored = {name: rows[name][row].values.to_numpy() for name in rows.column_names if name != "postings"}
+                    stored = {name: rows[name][row].values.to_numpy() for name in _ARRAYS}
                     top.search(Shard(stored | {"postings": rows["postings"][row].as_buffer()}, mean_length, scoring))
             yield top.hits()
 
-        hits = reduce(DataFrame.union, [earlier.drop("row_rank") for earlier in best], shards.mapInArrow(search, _HITS))
-        best = [freeze(first_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k))]
-        last = best[0].where(F.col("row_rank") == k).toArrow()
+        hits = shards.mapInArrow(search, _HITS)
+        hits = hits if best is None else hits.union(best.drop("row_rank"))
+        best = freeze(first_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k))
+        last = best.where(F.col("row_rank") == k).toArrow()
         floors[np.searchsorted(batch["query_ids"], last["query_id"].to_numpy())] = last["score"].to_numpy()
-    return best[0]
+    shared.unpersist()
+    return best
 
 
-def search_index(queries: DataFrame, path: str, k: int = 10, scoring: Bm25 = Bm25(), batch_terms: int = 2_000_000) -> DataFrame:
+def search_index(
+    queries: DataFrame, path: str, k: int = 10, scoring: Bm25 = Bm25(), batch_terms: int = 2_000_000
+) -> DataFrame:
     """The ``k`` best documents for each ``query_id`` and ``text``: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
     Every distinct term of the whole query counts once. Scores have six decimals, and ties go to the
@@ -252,12 +274,15 @@ def search_index(queries: DataFrame, path: str, k: int = 10, scoring: Bm25 = Bm2
 
     rows = queries.select(F.col("query_id").cast("long"), "text").where("query_id IS NOT NULL")
     listed = with_text_columns(rows, _list_terms, "terms array<long>").groupBy("query_id")
-    asked = freeze(listed.agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms")).where("size(terms) > 0"))
+    terms = F.array_distinct(F.flatten(F.collect_set("terms")))
+    asked = freeze(listed.agg(terms.alias("terms")).where("size(terms) > 0"))
     count = math.ceil((asked.agg(F.sum(F.size("terms") + k)).first()[0] or 0) / batch_terms) if length else 0
     frequencies = spark.read.schema("term long, docs long").parquet(f"{path}/terms")
-    found = spark.createDataFrame([], f"{_HITS}, row_rank int").limit(0)
+    folder = new_workspace(spark, "hits")
     for number in range(count):
-        batch = _load_batch(asked.where(F.pmod(F.xxhash64("query_id"), F.lit(count)) == number), frequencies, documents)
+        share = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(count)) == number)
+        batch = _load_batch(share, frequencies, documents)
         if len(batch["query_ids"]):
-            found = found.union(_search_batch(waves, batch, k, length / documents, scoring))
+            _search_batch(waves, batch, k, length / documents, scoring).write.parquet(folder, mode="append")
+    found = read_or_empty(spark, Table(folder), StructType.fromDDL(f"{_HITS}, row_rank int"))
     return found.select("query_id", F.col("row_rank").alias("rank"), "doc_id", "score")

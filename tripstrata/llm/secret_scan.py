@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import utf8, with_text_columns
@@ -48,7 +48,12 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -78,7 +83,8 @@ def _unscanned(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> Da
     """Each ``blob`` of the paths with the versions of the ``rules`` that have not run on it."""
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    return paths.select("blob").distinct().join(seen, "blob", "left").select("blob", missing.alias("rules")).where("size(rules) > 0")
+    blobs = paths.select("blob").distinct().join(seen, "blob", "left")
+    return blobs.select("blob", missing.alias("rules")).where("size(rules) > 0")
 
 
 def _scan(versions: DataFrame, pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -98,7 +104,8 @@ def _scan(versions: DataFrame, pending: DataFrame, rules: Sequence[Rule]) -> Dat
     slot = F.pmod(F.hash("blob"), F.lit(_FILTER_SLOTS))
     slots = F.broadcast(pending.select(slot.alias("slot")).distinct())
     texts = _with_blob(versions.select("text")).join(slots, slot == F.col("slot"), "left_semi").dropDuplicates(["blob"])
-    return with_text_columns(texts.join(pending, "blob"), find, _FINDINGS, F.col("rules")).select("blob", "rules", "findings")
+    scanned = with_text_columns(texts.join(pending, "blob"), find, _FINDINGS, F.col("rules"))
+    return scanned.select("blob", "rules", "findings")
 
 
 def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -119,9 +126,11 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     current, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     found = read_ledger(spark, ledger_path).select("blob", F.inline("findings"))
     found = found.withColumn("place", F.array_position(current, F.col("rule")).cast("int")).where("place > 0")
-    listed = F.transform(
-        F.sort_array(F.collect_set(F.struct("start", "place", "end"))),
-        lambda span: F.struct(F.element_at(kinds, span["place"]).alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+
+    def named(span: Column) -> Column:
+        kind = F.element_at(kinds, span["place"])
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    listed = F.transform(F.sort_array(F.collect_set(F.struct("start", "place", "end"))), named)
     joined = join_salted(paths, found.groupBy("blob").agg(listed.alias("findings")), "blob", "left")
     return joined.withColumn("findings", F.coalesce("findings", F.array()))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata.llm.batches import offsets_of, rebatch, utf8
 from tripstrata.llm.encoding import Encoder
+from tripstrata.llm.frames import LARGE_ROW_OPTIONS
 from tripstrata.llm.grammar import Grammar, compress
 from tripstrata.operators.joins import join_lookup
 
@@ -29,14 +30,6 @@ _SHARDS = (
     "left binary, right binary, lengths binary, sequence binary"
 )
 _PARTS = "part int, part_start long"
-# Rows are large, so the writer must look at its buffers after each one.
-_WRITE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.enable.dictionary": "false",
-}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -104,7 +97,7 @@ def write_token_shards(
     keys = {f"key_{i}": F.col(key) if isinstance(key, str) else key for i, key in enumerate(order)}
     keyed = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), *(v.alias(k) for k, v in keys.items()))
     ordered = keyed.orderBy(*keys, F.xxhash64("text")).select("doc_id", "text")
-    ordered.mapInArrow(pack, _SHARDS).write.options(**_WRITE_OPTIONS).parquet(f"{path}/shards")
+    ordered.mapInArrow(pack, _SHARDS).write.options(**LARGE_ROW_OPTIONS).parquet(f"{path}/shards", compression="zstd")
 
     sizes = spark.read.schema(_SHARDS).parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
@@ -146,6 +139,6 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = pa.array([grammar.expand(start - before, stop - before)], pa.list_(pa.int32()))
             yield pa.record_batch({"start": [max(start, before)], "ids": ids})
 
-    first = F.col("shard_start")
-    touched = read_shards(spark, path).where(F.greatest(first, F.lit(start)) < F.least(first + F.col("n_tokens"), F.lit(stop)))
+    overlaps = f"greatest(shard_start, {start:d}) < least(shard_start + n_tokens, {stop:d})"
+    touched = read_shards(spark, path).where(overlaps)
     return touched.mapInArrow(extract, "start long, ids array<int>")
