@@ -128,7 +128,8 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     Only the commoner shingles can then be shared too. ``reach`` is the largest ``size`` of a partner
     for which those are enough.
     """
-    held = sets.select("node", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    described = sets.selectExpr("node", "xxhash64(shingles) AS set", "size(shingles) AS size", "shingles")
+    held = described.select("node", "set", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
     commoner = F.row_number().over(Window.partitionBy("node", "set").orderBy(F.desc("count"), "shingle"))
     ranked = held.join(shared, "shingle").withColumn("rest", commoner.cast("long"))
