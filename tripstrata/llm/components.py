@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.llm.frames import join_salted
 from tripstrata.sources.workspace import freeze
 
 
@@ -17,7 +18,7 @@ def merge_links(links: DataFrame) -> DataFrame:
         hooked = links.join(least, "node").selectExpr(
             "IF(root = least, node, root) AS node", "least AS root", "root != least AS moved"
         )
-        onward = hooked.join(least.withColumnRenamed("node", "root"), "root", "left")
+        onward = join_salted(hooked, least.withColumnRenamed("node", "root"), "root", "left")
         step = freeze(
             onward.groupBy("node", F.coalesce("least", "root").alias("root")).agg(
                 F.expr("bool_or(moved OR least IS NOT NULL)").alias("moved")

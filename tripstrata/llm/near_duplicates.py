@@ -119,7 +119,7 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
 def _spanning(members: DataFrame, group: str) -> DataFrame:
     """The members of those groups that span several components."""
     split = members.groupBy(group).agg((F.min("component") != F.max("component")).alias("split"))
-    return members.join(split.where("split"), group, "left_semi")
+    return join_salted(members, split.where("split").drop("split"), group)
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -132,7 +132,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     held = described.select("node", "set", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
     commoner = F.row_number().over(Window.partitionBy("node", "set").orderBy(F.desc("count"), "shingle"))
-    ranked = held.join(shared, "shingle").withColumn("rest", commoner.cast("long"))
+    ranked = join_salted(held, shared, "shingle").withColumn("rest", commoner.cast("long"))
     entries = ranked.selectExpr("shingle", "node", "size", f"rest * {100 + percent} DIV {percent} - size AS reach")
     return entries.where(f"reach * 100 >= bigint(size) * {percent}")
 
@@ -150,7 +150,8 @@ def _settle(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         F.min(F.struct("size", "node", "reach", "component")).alias("pivot"),
         (F.min("component") != F.max("component")).alias("split"),
     )
-    entries = freeze(rare.join(groups.where("split"), "shingle").where("least_size <= reach AND size <= most_reach"))
+    entries = join_salted(rare, groups.where("split"), "shingle")
+    entries = freeze(entries.where("least_size <= reach AND size <= most_reach"))
     if not entries.count():
         return roots
     starred = entries.withColumns({name: F.col("pivot")[field] for field, name in as_other.items()})
@@ -161,7 +162,7 @@ def _settle(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     main = entries.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max(F.struct("count", "component"))["component"].alias("main")
     )
-    outsiders = entries.join(main, "shingle").where("component != main").withColumnsRenamed(as_other)
+    outsiders = join_salted(entries, main, "shingle").where("component != main").withColumnsRenamed(as_other)
     return _merged(roots, _confirm(entries.join(outsiders, "shingle").where(compatible), sets, percent))
 
 
@@ -169,7 +170,7 @@ def _link(docs: DataFrame, nodes: DataFrame, method: MinMaxHashing) -> DataFrame
     """The ``root`` of each ``node`` that is not the least of its component."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("members"))
-    members = freeze(banded.join(shared.where("members > 1"), "bucket"))
+    members = freeze(join_salted(banded, shared.where("members > 1"), "bucket"))
 
     texts = _only(docs.selectExpr("bigint(doc_id) AS node", "text"), members).distinct()
     sets = store(with_text_columns(texts, method.list_shingles, "shingles array<long>").drop("text"), "shingles")
