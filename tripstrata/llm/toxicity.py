@@ -33,9 +33,10 @@ THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5, 6, 7)
 _FILTER_BITS = 18
-# The least evidence, as a log likelihood ratio, that a feature goes with a category.
-_MIN_EVIDENCE = 8.0
+# A feature must raise the odds of a category this much, and have this log likelihood ratio for it.
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 4.0, 8.0
 _LASSO, _RIDGE, _STEPS = 0.2, 0.02, 400
+_STEPS_PER_SCREENING = 20
 
 
 def _seed_label(words: Sequence[str], verdict: Column) -> Column:
@@ -81,6 +82,11 @@ class Examples:
         added = (np.arange(self.size), np.full(self.size, column), values)
         return Examples(self.size, *map(np.concatenate, zip((self.rows, self.columns, self.values), added)))
 
+    def only(self, rows: np.ndarray, columns: np.ndarray) -> "Examples":
+        """The same matrix with zeros outside the marked rows and columns."""
+        kept = np.flatnonzero(rows[self.rows] & columns[self.columns])
+        return Examples(self.size, self.rows[kept], self.columns[kept], self.values[kept])
+
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
         logits = np.bincount(self.rows, self.values * weights[self.columns], self.size)
         return 1 / (1 + np.exp(-np.clip(logits, -40, 40)))
@@ -92,12 +98,20 @@ def _fit_logistic(examples: Examples, labels: np.ndarray, used: np.ndarray, widt
     Column 0 is the intercept. The other weights are never negative, so harmless words cannot be
     added to a text to outweigh abuse.
     """
+
+    def gradient_on(part: Examples) -> np.ndarray:
+        errors = (part.probabilities(weights) - labels) * used
+        gradient = np.bincount(part.columns, part.values * errors[part.rows], width)
+        gradient[1:] += _RIDGE * weights[1:] + _LASSO
+        return gradient
+
     weights, scale, speed = np.zeros(width), np.full(width, 1e-8), np.zeros(width)
     weights[0] = np.log((labels[used].sum() + 1e-3) / ((1 - labels[used]).sum() + 1e-3))
     for step in range(_STEPS if 0 < labels[used].sum() < used.sum() else 0):
-        errors = (examples.probabilities(weights) - labels) * used
-        gradient = np.bincount(examples.columns, examples.values * errors[examples.rows], width)
-        gradient[1:] += _RIDGE * weights[1:] + _LASSO
+        if step % _STEPS_PER_SCREENING == 0:
+            # Most weights settle at zero. Their columns are left out until they are pulled up again.
+            active = examples.only(used, (weights != 0) | (gradient_on(examples) < 0) | (np.arange(width) == 0))
+        gradient = gradient_on(active)
         speed += 0.2 * (gradient - speed)
         scale += 0.1 * (gradient**2 - scale)
         weights -= 0.3 * (1 - step / _STEPS) * speed / np.sqrt(scale)
@@ -157,7 +171,7 @@ def _select_features(sample: DataFrame, categories: int, limit: int) -> np.ndarr
     def evidence(hits: Column, rate: float) -> Column:
         seen, misses = F.col("seen"), F.col("seen") - hits
         surprise = hits * F.log(hits / seen / rate) + F.coalesce(misses * F.log(misses / seen / (1 - rate)), F.lit(0))
-        return F.when(hits > seen * rate, surprise)
+        return F.when(hits * (1 - rate) > _MIN_ODDS_RATIO * misses * rate, surprise)
 
     scores = [evidence(F.col(f"hits_{i}"), hits / size) for i, hits in enumerate(totals) if hits and hits < size]
     rated = counts.agg(F.count("*").alias("seen"), *tallies).select(
