@@ -59,8 +59,9 @@ class MinMaxHashing:
         shingles = hashes.copy()
         for step, factor in enumerate(mix(np.arange(1, size, dtype=np.uint64)) | 1, 1):
             shingles[:-step] += hashes[step:] * factor * (remaining[:-step] > step)
-        shingles, bounds = mix(shingles), words.bounds.tolist()
-        return [distinct(shingles[start : max(end - size, start) + (end > start)]) for start, end in zip(bounds, bounds[1:])]
+        shingles, counts = mix(shingles), words.counts()
+        whole = np.maximum(counts - size + 1, counts > 0)
+        return [distinct(shingles[start : start + count]) for start, count in zip(words.bounds, whole)]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row per set that is not empty: its minimum under each permutation, then its maximum under each."""
@@ -196,8 +197,12 @@ def group_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
     )
     profiles = store(described.drop("text"), "signatures")
     linkable = profiles.where("doc_id IS NOT NULL AND fingerprint IS NOT NULL")
-    nodes = store(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")), "sets")
-    copies = join_salted(linkable.select("doc_id", "fingerprint"), nodes.where("copies > 1").select("fingerprint", "node"), "fingerprint")
+    leaders = linkable.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    )
+    nodes = store(leaders, "sets")
+    copied = nodes.where("copies > 1").select("fingerprint", "node")
+    copies = join_salted(linkable.select("doc_id", "fingerprint"), copied, "fingerprint")
     copy_links = copies.where("doc_id != node").selectExpr("doc_id AS node", "node AS root")
     roots = _merged(_link(docs, nodes, method), freeze(copy_links))
     grouped = with_component(profiles.selectExpr("doc_id AS node", "n_shingles"), roots)

@@ -37,6 +37,7 @@ _FILTER_BITS = 18
 _MIN_ODDS_RATIO, _MIN_EVIDENCE = 4.0, 8.0
 _LASSO, _RIDGE, _STEPS = 0.2, 0.02, 400
 _STEPS_PER_SCREENING = 20
+_LOGIT_LIMIT = 40.0
 
 
 def _seed_label(words: Sequence[str], verdict: Column) -> Column:
@@ -89,7 +90,7 @@ class Examples:
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
         logits = np.bincount(self.rows, self.values * weights[self.columns], self.size)
-        return 1 / (1 + np.exp(-np.clip(logits, -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT)))
 
 
 def _fit_logistic(examples: Examples, labels: np.ndarray, used: np.ndarray, width: int) -> np.ndarray:
@@ -106,8 +107,13 @@ def _fit_logistic(examples: Examples, labels: np.ndarray, used: np.ndarray, widt
         return gradient
 
     weights, scale, speed = np.zeros(width), np.full(width, 1e-8), np.zeros(width)
-    weights[0] = np.log((labels[used].sum() + 1e-3) / ((1 - labels[used]).sum() + 1e-3))
-    for step in range(_STEPS if 0 < labels[used].sum() < used.sum() else 0):
+    positive, negative = labels[used].sum(), (1 - labels[used]).sum()
+    if not positive or not negative:
+        # One class alone teaches nothing, and nothing should be flagged without a reason.
+        weights[0] = -_LOGIT_LIMIT
+        return weights
+    weights[0] = np.log(positive / negative)
+    for step in range(_STEPS):
         if step % _STEPS_PER_SCREENING == 0:
             # Most weights settle at zero. Their columns are left out until they are pulled up again.
             active = examples.only(used, (weights != 0) | (gradient_on(examples) < 0) | (np.arange(width) == 0))
@@ -144,10 +150,10 @@ def fit_links(examples: Examples, labels: np.ndarray, folds: np.ndarray, feature
     width, links = 1 + features + labels.shape[1], []
     for link, column in enumerate(labels.T):
         known, target = ~np.isnan(column), np.nan_to_num(column)
-        links.append(_fit_logistic(examples, target, known, width) if target.any() else np.r_[-40.0, np.zeros(width - 1)])
+        links.append(_fit_logistic(examples, target, known, width))
         if link + 1 < labels.shape[1]:
             unseen = np.zeros(examples.size)
-            for fold in np.unique(folds) if target.any() else ():
+            for fold in np.unique(folds):
                 weights = _fit_logistic(examples, target, known & (folds != fold), width)
                 unseen[folds == fold] = examples.probabilities(weights)[folds == fold]
             examples = examples.with_column(1 + features + link, unseen)
@@ -197,8 +203,8 @@ def fit_toxicity_chain(
 
     At most ``texts_per_label`` documents with each verdict are drawn, and only their ``max_features``
     most telling features are collected. Equal examples count once, and equal texts share a fold. A
-    null label leaves a row out of that link, or out of all if it is the verdict. A category without
-    a positive example is never predicted.
+    null label leaves a row out of that link, or out of all if it is the verdict. A category that
+    lacks positive or negative examples is never predicted.
     """
     given = [(F.col(name).cast("int") > 0).cast("int") for name in labelled_categories]
     targets = F.array(*(_seed_label(words, given[-1]) for words in seeds.values()), *given)
