@@ -90,7 +90,7 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert sorted(merge_links(edges).collect()) == sorted(pair for pair in least.items() if pair[0] != pair[1])
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_scale):
     docs = with_clashes(documents(spark, [(1, prose(1, 60)), (2, prose(1, 61)), (2, prose(1, 61)), *odd_rows()]))
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

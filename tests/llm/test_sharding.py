@@ -39,7 +39,7 @@ def test_slots_do_not_depend_on_partitioning(spark, configure, either_scale):
     assert set(first) == set(sharding.assign_shards(documents(spark, rows, 7), 5, identity=["text"]).collect())
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, either_scale):
     found = sharding.assign_shards(with_clashes(documents(spark, odd_rows()), "shard", "slot"), 2).collect()
     assert len(found) == len(odd_rows()) and len({row.shard for row in found if row.doc_id == 9007}) == 1
     assert_gapless(found)

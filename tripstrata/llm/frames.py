@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.ordering import first_per_group
-from tripstrata.settings import parallelism
+from tripstrata.settings import BROADCAST_ROWS, parallelism
 from tripstrata.sources.workspace import freeze, new_workspace
 
 # For Parquet tables whose rows have megabytes: the writer must look at its buffers after each one.
@@ -31,7 +30,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_salted(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a lookup table of any size to rows among which one key may be very frequent.
 
     The rows of a key go to several tasks, even if they are identical, and adaptive execution splits
@@ -39,7 +38,17 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner")
     """
     salted = rows.withColumn("_llm_salt", F.spark_partition_id() % _SALTS)
     copies = lookup.withColumn("_llm_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [on, "_llm_salt"], how).drop("_llm_salt")
+    return salted.join(copies, [*([on] if isinstance(on, str) else on), "_llm_salt"], how).drop("_llm_salt")
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, lookup_rows: int) -> DataFrame:
+    """Join a narrow lookup table of at most ``lookup_rows`` rows: broadcast if that is few, else salted.
+
+    Neither way looks at the other columns of the rows, which may be large and of any type.
+    """
+    if lookup_rows <= BROADCAST_ROWS.get(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, how)
 
 
 def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
@@ -49,7 +58,7 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """
     rows = rows.where(F.col(label).isNotNull())
     rates = freeze(rows.groupBy(label).agg((_SAMPLE_MARGIN * limit / F.count("*")).alias("_llm_rate")))
-    drawn = join_lookup(rows, rates, [label], "inner", rates.count()).withColumn(
+    drawn = join_counted(rows, rates, [label], "inner", rates.count()).withColumn(
         "_llm_draw", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
     )
     thinned = drawn.where(F.col("_llm_draw") < F.col("_llm_rate"))
@@ -84,6 +93,6 @@ def number_in_groups(
     before = F.sum("count").over(Window.partitionBy(group).orderBy("_llm_bucket")) - F.col("count")
     firsts = placed.groupBy(*keys).count().select(*keys, before.alias("_llm_first"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_llm_draw", *ties))
-    ranked = join_lookup(placed.withColumn("_llm_rank", rank), firsts, keys, "inner", groups << bits)
+    ranked = join_counted(placed.withColumn("_llm_rank", rank), firsts, keys, "inner", groups << bits)
     numbered = ranked.withColumn(name, F.col("_llm_first") + F.col("_llm_rank") - 1)
     return numbered.drop("_llm_draw", "_llm_bucket", "_llm_rank", "_llm_first")

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import distinct, lists, offsets_of, with_text_columns
 from tripstrata.llm.components import merge_links, with_component
-from tripstrata.llm.frames import join_salted, store
+from tripstrata.llm.frames import join_counted, join_salted, store
 from tripstrata.llm.words import WHITESPACE, mix, split_words
-from tripstrata.operators.joins import join_lookup
 from tripstrata.sources.workspace import freeze
 
 
@@ -99,7 +98,7 @@ class MinMaxHashing:
 def _only(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows whose ``node`` is listed. While the list is short, the wide rows are not shuffled for it."""
     listed = freeze(nodes.select("node").distinct())
-    return join_lookup(rows, listed, ["node"], "left_semi", listed.count())
+    return join_counted(rows, listed, ["node"], "left_semi", listed.count())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +214,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing(
     # Only ids that lose a row are listed, so most documents find no match and pass.
     losing = freeze(tally.where("NOT kept OR count > 1").select("doc_id", "kept"))
     whole = docs.select("doc_id", "text", F.struct("*").alias("_llm_document"))
-    judged = join_lookup(whole, losing, ["doc_id"], "left", losing.count())
+    judged = join_counted(whole, losing, ["doc_id"], "left", losing.count())
     survivors = judged.where("kept IS NULL").select("_llm_document")
     if losing.where("kept").count():
         repeated = judged.where("kept").groupBy("doc_id")

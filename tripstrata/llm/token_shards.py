@@ -20,9 +20,8 @@ from pyspark.sql.types import StructType
 
 from tripstrata.llm.batches import offsets_of, rebatch, utf8
 from tripstrata.llm.encoding import Encoder
-from tripstrata.llm.frames import LARGE_ROW_OPTIONS
+from tripstrata.llm.frames import LARGE_ROW_OPTIONS, join_counted
 from tripstrata.llm.grammar import Grammar, compress
-from tripstrata.operators.joins import join_lookup
 
 _ARRAYS = ("left", "right", "lengths", "sequence")
 _SHARDS = (
@@ -107,8 +106,9 @@ def write_token_shards(
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a store, each with ``shard_start``, the number of tokens before it."""
     parts = spark.read.schema(_PARTS).parquet(f"{path}/parts")
-    shards = join_lookup(spark.read.schema(_SHARDS).parquet(f"{path}/shards"), parts, ["part"], "inner", parts.count())
-    return shards.withColumn("shard_start", F.col("part_start") + F.col("first_token"))
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
+    placed = join_counted(shards, parts, ["part"], "inner", parts.count())
+    return placed.withColumn("shard_start", F.col("part_start") + F.col("first_token"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
