@@ -18,11 +18,12 @@ def join_lookup(
     """Join a large table to a lookup table of at most ``lookup_rows`` rows.
 
     A small lookup is broadcast, so the large side is not shuffled at all. A larger one is copied
-    to several salts per key, which spreads a hot key; adaptive execution splits it further.
+    to several salts per key, which spreads a hot key even if its rows are identical; adaptive execution
+    splits it further.
     """
     if lookup_rows <= BROADCAST_ROWS.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
