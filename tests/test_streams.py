@@ -12,6 +12,7 @@ from tripstrata import schemas
 from tripstrata.jobs.increments import running_gold, running_positions
 from tripstrata.jobs.serving import serve_points
 from tripstrata.settings import FILES_PER_BATCH
+from tripstrata.sources.loads import MergeTarget
 from tripstrata.sources.tables import Table, append_layer, read_layer
 from tripstrata.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
 from tripstrata.streaming import feeds, ingest, summaries
@@ -282,6 +283,12 @@ def test_late_events_join_shifts_across_days(spark, run, tmp_path):
     assert not any((tmp_path / "result" / "_staged").iterdir())
 
 
+def test_a_batch_on_time_does_not_list_old_shifts(spark, run):
+    target = run(summaries.stream_vehicle_shifts, events(spark, *({"event_time": at(days=day)} for day in range(9))))
+    recent = MergeTarget(spark, target, schemas.SHIFTS, "end_date").read_since("2026-01-08")
+    assert len(recent.inputFiles()) == 2 and column(recent, "shift_end") == [at(days=7), at(days=8)]
+
+
 @pytest.mark.parametrize(
     ("job", "rows"),
     [(feeds.stream_deduplicate, 2), (summaries.stream_zone_demand, 8), (summaries.stream_vehicle_shifts, 2)],

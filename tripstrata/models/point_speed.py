@@ -14,6 +14,7 @@ from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
 from tripstrata.schemas import SPEED_EFFECTS
 from tripstrata.sources.tables import Table, overwrite_layer, read_layer
+from tripstrata.sources.workspace import freeze
 
 # An effect is shrunk as if it also had this many rows that needed none.
 _PRIOR_ROWS = 8
@@ -48,7 +49,8 @@ def _add_effect(readings: DataFrame, model_folder: str, term: str) -> DataFrame:
 
 def train(points: DataFrame, model_folder: str) -> None:
     """Fit the model to the points with a finite speed of at least 0, and save its tables."""
-    readings = _readings(points).where(F.col("known_speed").isNotNull())
+    # Every term takes a pass, so the few columns that they need are kept rather than read again.
+    readings = freeze(_readings(points).where(F.col("known_speed").isNotNull()).drop("id"))
     quartiles = readings.agg(F.percentile_approx("known_speed", [0.25, 0.5, 0.75])).first()[0]
     if quartiles is None:
         raise ValueError("There is no point with a known speed to train on.")

@@ -159,9 +159,8 @@ def district_hourly_speed(points: DataFrame, districts: DataFrame) -> DataFrame:
     """
     keys = ["district_id", "event_hour"]
     usable = has_coordinates(points).where(F.col("event_time").isNotNull() & is_finite("speed"))
-    readings = with_district(usable, districts, points.count()).select(
-        "district_id", event_hour().alias("event_hour"), "vehicle_id", "speed"
-    )
+    located = with_district(usable, districts, points.count())
+    readings = freeze(located.select("district_id", event_hour().alias("event_hour"), "vehicle_id", "speed"))
     totals = readings.groupBy(*keys).agg(
         record_count(), vehicle_count(), F.avg("speed").alias("mean_speed")
     )

@@ -143,6 +143,14 @@ class MergeTarget:
     def read(self) -> DataFrame:
         return read_or_empty(self._spark, self._table, self._schema)
 
+    def read_since(self, first_date: str) -> DataFrame:
+        """The rows of a table by date from one on. The files of earlier dates are not even listed."""
+        prefix = f"{self._partition_by}="
+        dates = (name.removeprefix(prefix) for name in self._root.sorted_names() if name.startswith(prefix))
+        # Years beyond 9999 have a sign and do not sort as text.
+        wanted = [date for date in dates if date >= first_date or date.startswith(("+", "-"))]
+        return read_partitions(self._spark, self._table, self._schema, self._partition_by, wanted)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows fall in: a value per folder, however many rows there are."""
         values = rows.select(F.col(self._partition_by).cast("string")).distinct()

@@ -152,22 +152,26 @@ def _join_shifts(pieces: DataFrame, gap: int) -> DataFrame:
 
 
 def _touched_shift_dates(shifts: MergeTarget, pieces: DataFrame, gap: int) -> set[str]:
-    """The start dates of new pieces, and of the stored shifts that they might join.
+    """The end dates of new pieces, and of the stored shifts that they might join.
 
-    A shift may have begun any time before, but the files' statistics on its end rule most out.
+    A shift may have begun any time before, but cannot have ended long before the piece. Keeping
+    shifts by their end therefore ties the cost to how late a batch is, not to the table's age.
     """
     earliest, latest = F.unix_micros("shift_start") - gap, F.unix_micros("shift_end") + gap
     days = F.explode(F.sequence(period_number(earliest, DAY), period_number(latest, DAY)))
-    near = pieces.select(days.alias("day"), event_date("shift_start").cast("string")).distinct().collect()
-    wanted = sorted({day for day, _ in near})
+    dated = pieces.select(days.alias("day"), event_date("shift_end").cast("string").alias("end_date"))
+    near = dated.withColumn("date", F.date_from_unix_date(F.col("day").cast("int")).cast("string")).distinct().collect()
+    if not near:
+        return set()
+    wanted = sorted({row.day for row in near})
     overlaps = (
         f"start_date <= date_from_unix_date({last}) AND end_date >= date_from_unix_date({first})"
         for first, last in covering_ranges(wanted)
     )
     covered = F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))
     is_near = F.arrays_overlap(covered, F.expr(f"array({', '.join(map(str, wanted))})").cast("array<int>"))
-    joinable = shifts.read().where(" OR ".join(overlaps) or "false").where(is_near)
-    return {start_date for _, start_date in near} | shifts.partitions_of(joinable)
+    joinable = shifts.read_since(min(near).date).where(" OR ".join(overlaps)).where(is_near)
+    return {row.end_date for row in near} | shifts.partitions_of(joinable)
 
 
 def stream_vehicle_shifts(
@@ -186,7 +190,7 @@ def stream_vehicle_shifts(
     gap = gap_seconds * SECOND
 
     def store(batch: DataFrame, load_id: str) -> None:
-        shifts = MergeTarget(spark, target, schemas.SHIFTS, "start_date")
+        shifts = MergeTarget(spark, target, schemas.SHIFTS, "end_date")
         pieces = (
             batch.groupBy("vehicle_id", period_start("event_time", max(gap, 1)).alias("period"))
             .agg(
