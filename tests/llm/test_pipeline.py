@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tripstrata.llm import token_shards
 from tripstrata.llm.frames import store
 
 PASSAGE = prose(-7, 30)
@@ -50,4 +51,6 @@ def test_tokens_are_stored_in_the_order_of_the_mix(stages):
 
 
 def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).count() == 0
+    tokens = str(tmp_path / "tokens")
+    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []), tokens).count() == 0
+    assert token_shards.read_documents(spark, tokens).count() == 0

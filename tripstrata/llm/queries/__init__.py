@@ -4,6 +4,7 @@ Each query takes a session and a folder with ``documents``, ``labels`` and ``ben
 Those that store something do so in a new folder under ``spark.checkpoint.dir``.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tripstrata.llm import (
 from tripstrata.llm.batches import utf8
 from tripstrata.sources.workspace import freeze, new_workspace
 
+log = logging.getLogger(__name__)
+
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHARDS = 16
@@ -50,11 +53,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def pack_and_verify(docs: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def pack_and_verify(docs: DataFrame, order: Sequence[Column | str], path: str | None = None) -> DataFrame:
     """Store the documents' token ids, and return each one's place and checksum as read back."""
     spark = docs.sparkSession
-    path = new_workspace(spark, "tokens")
+    path = path or new_workspace(spark, "tokens")
     token_shards.write_token_shards(docs, path, token_shards.tokenizer_file(TOKENIZER), END_ID, order)
+    log.info("Stored the token ids in %s", path)
     stored = token_shards.read_documents(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
