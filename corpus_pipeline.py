@@ -32,9 +32,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.capped_weights(docs))
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Store the token ids in the order of the mix; return each document's place and checksum as read back."""
-    return pack_and_verify(docs, token_shards.stored_order())
+    return pack_and_verify(docs, token_shards.stored_order(), token_folder)
 
 
 STAGES = [
@@ -46,9 +46,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, keeping each result under ``spark.checkpoint.dir``."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, keeping each result under ``spark.checkpoint.dir``.
+
+    The token store goes there too, unless a new ``token_folder`` is named for it.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *preparation, (last_name, last_stage) = STAGES
+    for name, stage in preparation:
         docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return store(last_stage(spark, docs, sf_dir, token_folder), last_name)
