@@ -19,7 +19,8 @@ Shards = int | Mapping[int, float]
 
 
 def _weights(shards: Shards) -> dict[int, float]:
-    weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else dict(shards)
+    given = dict.fromkeys(range(shards), 1) if isinstance(shards, int) else shards
+    weights = {int(shard): float(weight) for shard, weight in given.items()}
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("There must be a shard, and every weight must be positive and finite.")
     return weights
