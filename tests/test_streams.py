@@ -198,6 +198,17 @@ def test_repeats_are_recognized_after_a_restart(spark, run, either_scale):
     )
 
 
+def test_a_stream_resumes_on_a_compacted_copy(spark, run, tmp_path):
+    target, copy = run(feeds.stream_deduplicate, events(spark, {}), events(spark, {"speed": 1.0})), tmp_path / "copy"
+    feeds.compact_loads(spark, target, Table(str(copy)))
+    assert len(list(copy.rglob("*.parquet"))) == 1
+    inbox = Table(str(tmp_path / "inbox"))
+    append_layer(events(spark, {}, {"speed": 2.0}), inbox)
+    resumed = feeds.stream_deduplicate(spark, inbox, Table(str(copy)), str(tmp_path / "progress-1"), UNTIL_CAUGHT_UP)
+    resumed.awaitTermination()
+    assert column(read_layer(spark, Table(str(copy))), "speed") == [1.0, 2.0, 30.0]
+
+
 def test_a_late_batch_asks_the_scan_for_its_own_hours_only(spark, run):
     target = run(feeds.stream_deduplicate, events(spark, *({"event_time": at(hours=hour)} for hour in range(24))))
     late = events(spark, {"event_time": at(hours=5)}, {"event_time": at(1, hours=5)}).drop("ingestion_time")

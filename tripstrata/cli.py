@@ -78,6 +78,7 @@ JOBS = (
     summaries.stream_zone_demand,
     summaries.stream_vehicle_shifts,
     feeds.stream_deduplicate,
+    feeds.compact_loads,
     feeds.stream_serve_points,
     feeds.stream_site_alerts,
     predictions.predict_trip_time,

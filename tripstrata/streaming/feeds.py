@@ -20,6 +20,7 @@ from tripstrata.sources.tables import (
     read_or_empty,
     read_partitions,
     require_partitioning,
+    require_separate,
     stream_layer,
 )
 from tripstrata.sources.workspace import cached
@@ -62,6 +63,18 @@ def stream_deduplicate(
     return for_each_load(stream_valid_events(spark, bronze), store, checkpoint, trigger)
 
 
+def compact_loads(spark: SparkSession, source: Table, target: Table) -> None:
+    """Copy deduplicated events or sightings with one folder per date instead of one per date and batch.
+
+    Stop the stream first, and resume it on its checkpoint with the copy.
+    """
+    require_separate(spark, source.path, target.path)
+    require_partitioning(spark, source, ["event_date", LOAD_ID])
+    rows = read_layer(spark, source).drop(LOAD_ID)
+    instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    append_once(rows, target, "compacted", ["event_date"], instants)
+
+
 def stream_serve_points(
     spark: SparkSession, bronze: Table, target: Table, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
