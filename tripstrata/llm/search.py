@@ -50,6 +50,7 @@ _GROUP_CELLS = 1 << 20
 # Scores are ranked after rounding, so that the order of their sums cannot break a tie.
 _DIGITS = 6
 _SLACK = 10.0**-_DIGITS
+_LONG_SUM = 4096
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,13 @@ class Shard:
         sizes = self.sizes[terms]
         postings = ranges(self.starts[terms], sizes)
         cells = np.repeat(owners * width, sizes) + self.docs[postings]
-        scores = np.bincount(cells, np.repeat(weights, sizes) * self.impacts[postings], queries * width)
+        parts = np.repeat(weights, sizes) * self.impacts[postings]
+        if np.bincount(owners).max(initial=0) > _LONG_SUM:
+            # Leading halves add up without rounding, so even so long a sum is right in its last decimal.
+            leading = parts.astype(np.float32)
+            scores = sum(np.bincount(cells, half, queries * width) for half in (leading, parts - leading))
+        else:
+            scores = np.bincount(cells, parts, queries * width)
         return scores.reshape(queries, -1, _BLOCK), long_weights
 
 
