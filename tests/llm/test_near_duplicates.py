@@ -82,7 +82,7 @@ def test_crowded_buckets_lose_no_link(spark, either_scale):
     assert group(spark, rows) == brute_force(rows)
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+def test_components_of_a_shuffled_chain_and_a_star(spark, either_scale):
     nodes = random.Random(0).sample(range(200), 200)
     links = [*zip(nodes, nodes[1:]), *((999, leaf) for leaf in range(300, 350))]
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], "node long, root long")

@@ -1,19 +1,44 @@
-"""Connected components of links between documents, by joins alone."""
+"""Connected components of links between documents, in tasks that each hold a bounded share of them."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.frames import join_salted
+from tripstrata.llm.frames import join_salted, store
+from tripstrata.settings import TASK_GRAPH_EDGES
 from tripstrata.sources.workspace import freeze
 
+_FEWEST_LINKS = 32
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the least that they connect it with."""
+    ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    if ends:
+        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
+        roots, places = np.arange(len(nodes)), places.reshape(2, -1)
+        while np.not_equal(*(joined := roots[places])).any():
+            np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        linked = roots != np.arange(len(nodes))
+        yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
+
 
 def merge_links(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one link from each node to its component's least.
 
-    That least node gets no row. In every round a node keeps only its least root, its other roots are
-    hooked to that one, and every link skips a step, which halves the length of chains.
+    That least node gets no row. Each task first contracts its own share of the links. What several
+    shares have in common is then merged by joins: in every round a node keeps only its least root,
+    its other roots are hooked to that one, and every link skips a step, which halves the chains.
     """
-    while True:
+    shares = max(math.ceil(links.count() / max(TASK_GRAPH_EDGES.get(links.sparkSession), _FEWEST_LINKS)), 1)
+    links = store(links.repartition(shares).mapInArrow(_contract, "node long, root long"), "components")
+    while shares > 1:
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         hooked = links.join(least, "node").selectExpr(
             "IF(root = least, node, root) AS node", "least AS root", "root != least AS moved"
@@ -26,7 +51,8 @@ def merge_links(links: DataFrame) -> DataFrame:
         )
         links = step.drop("moved")
         if not step.where("moved").count():
-            return links
+            break
+    return links
 
 
 def with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def join_counted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return join_salted(rows, lookup, on, how)
 
 
+def _draw() -> Column:
+    """A number from 0 to 1 that depends on the ``doc_id`` alone."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
+
+
 def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of each non-null ``label``, drawn by a hash of ``doc_id``.
 
@@ -58,9 +63,7 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """
     rows = rows.where(F.col(label).isNotNull())
     rates = freeze(rows.groupBy(label).agg((_SAMPLE_MARGIN * limit / F.count("*")).alias("_llm_rate")))
-    drawn = join_counted(rows, rates, [label], "inner", rates.count()).withColumn(
-        "_llm_draw", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
-    )
+    drawn = join_counted(rows, rates, [label], "inner", rates.count()).withColumn("_llm_draw", _draw())
     thinned = drawn.where(F.col("_llm_draw") < F.col("_llm_rate"))
     chosen = first_per_group(thinned, [label], ["_llm_draw", F.xxhash64(*rows.columns)], limit)
     return chosen.drop("_llm_rate", "_llm_draw", "row_rank")
@@ -71,12 +74,16 @@ def training_sample(docs: DataFrame, labels: DataFrame, flag: str, limit: int) -
 
     The labels are drawn first, so only the drawn ones are broadcast and no other text is shuffled.
     """
-    flagged = labels.withColumn("_llm_flag", F.col(flag).cast("int") > 0)
-    drawn = sample_per_class(flagged, "_llm_flag", limit)
+    is_set, draw = F.col(flag).cast("int") > 0, _draw()
+    counts = labels.agg(F.count_if(is_set), F.count_if(~is_set)).first()
+    positive, negative = (
+        labels.where(side & (draw < _SAMPLE_MARGIN * limit / max(count, 1))).orderBy(draw, *labels.columns).limit(limit)
+        for side, count in zip((is_set, ~is_set), counts)
+    )
+    joined = docs.select("doc_id", "text").join(F.broadcast(positive.union(negative)), "doc_id")
     # An id that repeats on either side still gives one row.
-    unique = first_per_group(drawn, ["doc_id"], [F.xxhash64(*labels.columns)], 1).drop("_llm_flag", "row_rank")
-    joined = docs.select("doc_id", "text").join(F.broadcast(unique), "doc_id")
-    return first_per_group(joined, ["doc_id"], [F.xxhash64("text")], 1).drop("row_rank")
+    unique = first_per_group(joined, ["doc_id"], [F.xxhash64(*joined.columns)], 1).drop("row_rank")
+    return unique.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def number_in_groups(

@@ -95,21 +95,29 @@ class MinMaxHashing:
         return {"shingles": lists(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))}
 
 
-def _only(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows whose ``node`` is listed. While the list is short, the wide rows are not shuffled for it."""
-    listed = freeze(nodes.select("node").distinct())
-    return join_counted(rows, listed, ["node"], "left_semi", listed.count())
+@dataclass(frozen=True)
+class _Run:
+    """One search for links. Its intermediate tables are stored in no more ``pieces`` than the corpus is."""
+
+    method: MinMaxHashing
+    pieces: int
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return freeze(rows.coalesce(self.pieces))
 
+    def only(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The rows whose ``node`` is listed. While the list is short, the wide rows are not shuffled for it."""
+        listed = self.keep(nodes.select("node").distinct())
+        return join_counted(rows, listed, ["node"], "left_semi", listed.count())
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of a ``node`` and an ``other`` whose full sets are similar enough, as links."""
-    ordered = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-    ordered = freeze(ordered.where("node != root").distinct())
-    sets = _only(sets, ordered.selectExpr("explode(array(node, root)) AS node"))
-    both = ordered.join(sets.selectExpr("node AS root", "shingles AS theirs"), "root").join(sets, "node")
-    common, together = F.size(F.array_intersect("shingles", "theirs")), F.size("shingles") + F.size("theirs")
-    similar = common.cast("long") * (100 + percent) >= together.cast("long") * percent
-    return freeze(both.where(similar).select("node", "root"))
+    def confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those pairs of a ``node`` and an ``other`` whose full sets are similar enough, as links."""
+        ordered = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+        theirs = sets.selectExpr("node AS root", "shingles AS theirs")
+        both = ordered.where("node != root").distinct().join(theirs, "root").join(sets, "node")
+        common, together = F.size(F.array_intersect("shingles", "theirs")), F.size("shingles") + F.size("theirs")
+        similar = common.cast("long") * (100 + self.method.percent) >= together.cast("long") * self.method.percent
+        return self.keep(both.where(similar).select("node", "root"))
 
 
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -137,9 +145,9 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return entries.where(f"reach * 100 >= bigint(size) * {percent}")
 
 
-def _settle(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _settle(run: _Run, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Add every link among ``sets`` that joins two components."""
-    rare = freeze(with_component(_rare_shingles(sets, percent), roots))
+    rare = run.keep(with_component(_rare_shingles(sets, run.method.percent), roots))
     compatible = "component != other_component AND size <= other_reach AND other_size <= reach"
     as_other = {"node": "other", "size": "other_size", "reach": "other_reach", "component": "other_component"}
 
@@ -151,34 +159,35 @@ def _settle(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         (F.min("component") != F.max("component")).alias("split"),
     )
     entries = join_salted(rare, groups.where("split"), "shingle")
-    entries = freeze(entries.where("least_size <= reach AND size <= most_reach"))
+    entries = run.keep(entries.where("least_size <= reach AND size <= most_reach"))
     if not entries.count():
         return roots
     starred = entries.withColumns({name: F.col("pivot")[field] for field, name in as_other.items()})
-    roots = _merged(roots, _confirm(starred.where(compatible), sets, percent))
+    roots = _merged(roots, run.confirm(starred.where(compatible), sets))
 
     # What is left is compared across components only; a shingle's largest component never meets itself.
-    entries = freeze(with_component(entries.select("shingle", "node", "size", "reach"), roots))
+    entries = run.keep(with_component(entries.select("shingle", "node", "size", "reach"), roots))
     main = entries.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max(F.struct("count", "component"))["component"].alias("main")
     )
     outsiders = join_salted(entries, main, "shingle").where("component != main").withColumnsRenamed(as_other)
-    return _merged(roots, _confirm(entries.join(outsiders, "shingle").where(compatible), sets, percent))
+    pairs = run.keep(entries.join(outsiders, "shingle").where(compatible).select("node", "other"))
+    return _merged(roots, run.confirm(pairs, sets)) if pairs.count() else roots
 
 
-def _link(docs: DataFrame, nodes: DataFrame, method: MinMaxHashing) -> DataFrame:
+def _link(run: _Run, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``root`` of each ``node`` that is not the least of its component."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("members"))
-    members = freeze(join_salted(banded, shared.where("members > 1"), "bucket"))
+    members = run.keep(join_salted(banded, shared.where("members > 1"), "bucket"))
 
-    texts = _only(docs.selectExpr("bigint(doc_id) AS node", "text"), members).distinct()
-    sets = store(with_text_columns(texts, method.list_shingles, "shingles array<long>").drop("text"), "shingles")
-    roots = merge_links(_confirm(members, sets, method.percent))
+    texts = run.only(docs.selectExpr("bigint(doc_id) AS node", "text"), members).distinct().coalesce(run.pieces)
+    sets = store(with_text_columns(texts, run.method.list_shingles, "shingles array<long>").drop("text"), "shingles")
+    roots = merge_links(run.confirm(members, sets))
 
     # In a bucket of two, the only pair has been compared.
-    unsettled = freeze(_spanning(with_component(members.where("members > 2"), roots), "bucket").select("node"))
-    return _settle(_only(sets, unsettled), roots, method.percent) if unsettled.count() else roots
+    unsettled = run.keep(_spanning(with_component(members.where("members > 2"), roots), "bucket").select("node"))
+    return _settle(run, run.only(sets, unsettled), roots) if unsettled.count() else roots
 
 
 def group_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing()) -> DataFrame:
@@ -195,15 +204,17 @@ def group_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
         "n_shingles long, fingerprint binary, buckets array<long>",
     )
     profiles = store(described.drop("text"), "signatures")
+    # There is a file of signatures for every partition of the corpus.
+    run = _Run(method, max(len(profiles.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism))
     linkable = profiles.where("doc_id IS NOT NULL AND fingerprint IS NOT NULL")
     leaders = linkable.groupBy("fingerprint").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
-    nodes = store(leaders, "sets")
+    nodes = store(leaders.coalesce(run.pieces), "sets")
     copied = nodes.where("copies > 1").select("fingerprint", "node")
     copies = join_salted(linkable.select("doc_id", "fingerprint"), copied, "fingerprint")
     copy_links = copies.where("doc_id != node").selectExpr("doc_id AS node", "node AS root")
-    roots = _merged(_link(docs, nodes, method), freeze(copy_links))
+    roots = _merged(_link(run, docs, nodes), run.keep(copy_links))
     grouped = with_component(profiles.selectExpr("doc_id AS node", "n_shingles"), roots)
     return grouped.selectExpr("node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept")
 
@@ -214,9 +225,10 @@ def drop_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing(
     # Only ids that lose a row are listed, so most documents find no match and pass.
     losing = freeze(tally.where("NOT kept OR count > 1").select("doc_id", "kept"))
     whole = docs.select("doc_id", "text", F.struct("*").alias("_llm_document"))
-    judged = join_counted(whole, losing, ["doc_id"], "left", losing.count())
+    listed, repeats = losing.agg(F.count("*"), F.count_if("kept")).first()
+    judged = join_counted(whole, losing, ["doc_id"], "left", listed)
     survivors = judged.where("kept IS NULL").select("_llm_document")
-    if losing.where("kept").count():
+    if repeats:
         repeated = judged.where("kept").groupBy("doc_id")
         survivors = survivors.union(repeated.agg(F.min_by("_llm_document", F.xxhash64("text"))).drop("doc_id"))
     return survivors.select("_llm_document.*")

@@ -211,7 +211,8 @@ def fit_toxicity_chain(
     categories = (*seeds, *labelled_categories)
     marked = labels.select("doc_id", *labelled_categories)
     drawn = training_sample(docs, marked, labelled_categories[-1], texts_per_label)
-    with cached(drawn.select("text", targets.alias("labels")).distinct()) as sample:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    with cached(drawn.select("text", targets.alias("labels")).distinct().coalesce(cores)) as sample:
         vocabulary = _select_features(sample, len(categories), max_features)
 
         def list_places(texts: pa.Array) -> dict[str, pa.Array]:
