@@ -7,7 +7,10 @@ from unittest.mock import Mock
 import pytest
 
 from tripstrata.operators import dashboard as panels
+from tripstrata.operators.activity import vehicle_busy_time
+from tripstrata.operators.zones import zone_flow_matrix
 from tripstrata.plans import dashboard, fleet, spatial, steps
+from tripstrata.plans.data_folder import DataFolder
 from tripstrata.settings import BROADCAST_ROWS
 from tripstrata.sources import workspace
 
@@ -59,6 +62,19 @@ def test_the_cube_reads_the_points_once(spark, data_dir):
     assert plan_of(cube).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+@pytest.mark.parametrize("summary", [zone_flow_matrix, vehicle_busy_time])
+def test_trip_summaries_read_their_table_once_over_all_jobs(spark, data_dir, summary):
+    silver, rows_read = DataFolder(spark, data_dir).silver(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert summary(silver.mapInArrow(count, silver.schema)).collect()
+    assert rows_read.value == silver.count()
+
+
 def test_site_search_trims_its_hits_before_the_shuffle(spark, data_dir):
     plan = plan_of(spatial.batch_radius_search(spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.times import DAY, MINUTE, SECOND, period_number
 from tripstrata.operators.slicing import Slicing
+from tripstrata.sources.workspace import freeze
 
 
 def has_plausible_duration() -> Column:
@@ -52,10 +53,8 @@ def vehicle_busy_time(silver: DataFrame) -> DataFrame:
             f" struct(least(end - day * {DAY}, {DAY}) AS instant, -1 AS step)))",
         )
     )
-    net_steps = steps.groupBy(*keys, "instant").agg(F.sum("step").alias("step"))
-    levels = Slicing.plan(steps, keys, ["instant"]).with_totals(
-        net_steps, up_to={"running": F.col("step")}
-    )
+    net_steps = freeze(steps.groupBy(*keys, "instant").agg(F.sum("step").alias("step")))
+    levels = Slicing.plan(net_steps, keys, ["instant"]).with_totals(net_steps, up_to={"running": F.col("step")})
     busy_micros = F.expr("sum(IF(running = 0, instant, 0) - IF(running = step, instant, 0))")
     return levels.groupBy(*keys).agg(
         (busy_micros / SECOND).alias("busy_seconds"), F.max("running").alias("peak_trips")

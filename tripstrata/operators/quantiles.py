@@ -9,6 +9,14 @@ from tripstrata.operators.slicing import Slicing
 from tripstrata.sources.workspace import freeze
 
 
+def tally(rows: DataFrame, keys: Sequence[str], value: Column, *sums: Column) -> DataFrame:
+    """Per group the ``copies`` of each ``value``, null included, and further ``sums`` of those rows.
+
+    The result is stored, so quantiles and totals can both be taken from one scan of the rows.
+    """
+    return freeze(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("copies"), *sums))
+
+
 def values_at(
     rows: DataFrame, keys: Sequence[str], value: Column, places: Mapping[str, str]
 ) -> DataFrame:
@@ -17,8 +25,11 @@ def values_at(
     ``places`` maps each result column to SQL for its place in terms of the group's size ``n``.
     Equal values are counted before the shuffle, and a running count finds the places among them.
     """
-    values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    counts = freeze(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+    return _tallied_values_at(tally(rows.where(value.isNotNull()), keys, value), keys, places)
+
+
+def _tallied_values_at(tallied: DataFrame, keys: Sequence[str], places: Mapping[str, str]) -> DataFrame:
+    counts = tallied.where(F.col("value").isNotNull()).select(*keys, "value", "copies")
     placed = Slicing.plan(counts, keys, ["value"]).with_totals(
         counts, up_to={"last_place": F.col("copies")}, overall={"n": F.col("copies")}
     )
@@ -31,5 +42,10 @@ def values_at(
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Per group with a non-null value, the median: the mean of the middle two for an even count."""
-    middle = values_at(rows, keys, value, {"low": "(n + 1) div 2", "high": "n div 2 + 1"})
+    return tallied_median(tally(rows.where(value.isNotNull()), keys, value), keys, name)
+
+
+def tallied_median(tallied: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The ``exact_median`` of the rows that a ``tally`` counts."""
+    middle = _tallied_values_at(tallied, keys, {"low": "(n + 1) div 2", "high": "n div 2 + 1"})
     return middle.select(*keys, F.expr("low / 2 + high / 2").alias(name))

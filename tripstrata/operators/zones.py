@@ -9,7 +9,7 @@ from tripstrata.operators.activity import has_plausible_duration, trip_end_micro
 from tripstrata.operators.graphs import page_rank, shortest_paths
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import require_keys
-from tripstrata.operators.quantiles import exact_median, values_at
+from tripstrata.operators.quantiles import exact_median, tallied_median, tally, values_at
 from tripstrata.operators.slicing import Slicing
 from tripstrata.operators.trips import normalize_trips
 from tripstrata.sources.workspace import freeze
@@ -27,11 +27,13 @@ def route_counts(silver: DataFrame) -> DataFrame:
 
 def zone_flow_matrix(silver: DataFrame) -> DataFrame:
     """Per route its trips, its share and rank at its origin, its median time and mean fare."""
-    trips = routed_trips(silver)
-    routes = trips.groupBy(*ROUTE).agg(
-        F.count("*").alias("trip_count"), F.avg(positive("base_passenger_fare")).alias("mean_fare")
+    fare = positive("base_passenger_fare")
+    fare_sums = (F.sum(fare).alias("fare_total"), F.count(fare).alias("fare_count"))
+    times = tally(routed_trips(silver), ROUTE, positive("trip_time"), *fare_sums)
+    routes = times.groupBy(*ROUTE).agg(
+        F.sum("copies").alias("trip_count"), F.try_divide(F.sum("fare_total"), F.sum("fare_count")).alias("mean_fare")
     )
-    medians = exact_median(trips, ROUTE, positive("trip_time"), "median_trip_time")
+    medians = tallied_median(times, ROUTE, "median_trip_time")
     origin = Window.partitionBy("pickup_location_id")
     busiest_first = origin.orderBy(F.desc("trip_count"), "dropoff_location_id")
     return routes.join(medians, list(ROUTE), "left").select(
