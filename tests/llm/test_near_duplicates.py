@@ -82,6 +82,13 @@ def test_crowded_buckets_lose_no_link(spark, either_scale):
     assert group(spark, rows) == brute_force(rows)
 
 
+def test_a_large_group_of_near_copies_is_one_component(spark):
+    rows = [(n, f"{prose(5, 80)} ending{n}" if n % 3 else prose(n + 10, 40)) for n in range(1, 900)]
+    assert group(spark, rows) == ordered(
+        (n, len(shingles(text)), 1 if n % 3 else n, n == 1 or not n % 3) for n, text in rows
+    )
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark, either_scale):
     nodes = random.Random(0).sample(range(200), 200)
     links = [*zip(nodes, nodes[1:]), *((999, leaf) for leaf in range(300, 350))]

@@ -18,6 +18,7 @@ LARGE_ROW_OPTIONS = {
 }
 
 _SALTS = 4
+_ROWS_PER_SALT = 4096
 _BUCKETS_PER_TASK = 8
 _SAMPLE_MARGIN = 1.25
 _DRAWS = 1 << 40
@@ -41,6 +42,29 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return salted.join(copies, [*([on] if isinstance(on, str) else on), "_llm_salt"], how).drop("_llm_salt")
 
 
+def salts_of_hubs(rows: DataFrame, key: str) -> DataFrame:
+    """The most frequent values of ``key``, with the number of tasks that ``join_hubs`` should give each.
+
+    Only a few values per task are listed. Any other has too small a share of the rows to hold a task up.
+    """
+    most, cores = _BUCKETS_PER_TASK * parallelism(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    frequent = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT).coalesce(cores)
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most))
+    return frequent.orderBy(F.desc("count"), key).limit(most).select(key, salts.alias("_llm_salts"))
+
+
+def join_hubs(rows: DataFrame, lookup: DataFrame, key: str, spread: str, hubs: DataFrame) -> DataFrame:
+    """Join narrow rows to a lookup table that is too wide to copy for every salt.
+
+    Adaptive execution sees no skew here, since it is the join's output that is large. The rows of each
+    of ``salts_of_hubs`` are split by a hash of ``spread``, and only the hubs' lookup rows are copied.
+    """
+    hubs, salts = F.broadcast(hubs), F.coalesce("_llm_salts", F.lit(1))
+    salted = rows.join(hubs, key, "left").withColumn("_llm_salt", F.pmod(F.xxhash64(spread), salts))
+    copies = lookup.join(hubs, key, "left").withColumn("_llm_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_llm_salts").join(copies.drop("_llm_salts"), [key, "_llm_salt"]).drop("_llm_salt")
+
+
 def join_counted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, lookup_rows: int) -> DataFrame:
     """Join a narrow lookup table of at most ``lookup_rows`` rows: broadcast if that is few, else salted.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import distinct, lists, offsets_of, with_text_columns
 from tripstrata.llm.components import merge_links, with_component
-from tripstrata.llm.frames import join_counted, join_salted, store
+from tripstrata.llm.frames import join_counted, join_hubs, join_salted, salts_of_hubs, store
 from tripstrata.llm.words import WHITESPACE, mix, split_words
 from tripstrata.sources.workspace import freeze
 
@@ -111,13 +111,17 @@ class _Run:
         return join_counted(rows, listed, ["node"], "left_semi", listed.count())
 
     def confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those pairs of a ``node`` and an ``other`` whose full sets are similar enough, as links."""
-        ordered = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-        theirs = sets.selectExpr("node AS root", "shingles AS theirs")
-        both = ordered.where("node != root").distinct().join(theirs, "root").join(sets, "node")
+        """Those pairs of a ``node`` and an ``other`` whose full sets are similar enough, as links.
+
+        One ``other`` may stand in most of the pairs, as the first of a large group of near copies does.
+        """
+        pairs = pairs.select("node", "other").where("node != other")
+        theirs = sets.selectExpr("node AS other", "shingles AS theirs")
+        both = join_hubs(pairs.distinct(), theirs, "other", "node", salts_of_hubs(pairs, "other")).join(sets, "node")
         common, together = F.size(F.array_intersect("shingles", "theirs")), F.size("shingles") + F.size("theirs")
         similar = common.cast("long") * (100 + self.method.percent) >= together.cast("long") * self.method.percent
-        return self.keep(both.where(similar).select("node", "root"))
+        links = both.where(similar).selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+        return self.keep(links)
 
 
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,7 +175,7 @@ def _settle(run: _Run, sets: DataFrame, roots: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("main")
     )
     outsiders = join_salted(entries, main, "shingle").where("component != main").withColumnsRenamed(as_other)
-    pairs = run.keep(entries.join(outsiders, "shingle").where(compatible).select("node", "other"))
+    pairs = run.keep(join_salted(entries, outsiders, "shingle").where(compatible).select("node", "other"))
     return _merged(roots, run.confirm(pairs, sets)) if pairs.count() else roots
 
 
