@@ -39,6 +39,35 @@ def test_schedule_is_that_of_a_serial_scheduler(spark, weights):
         assert all(abs(given[source] - slots * weight / total) < 1 for source, weight in weights.items())
 
 
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 9001, "b": 2003, "c": 2003, "d": 997, "e": 61, "f": 7, "g": 7, "h": 3},
+        {"a": 1 / 3, "b": 0.002, "c": math.pi / 7, "d": 0.1},
+    ],
+)
+def test_weights_of_any_precision_are_followed_exactly(spark, weights):
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
+    sizes = {source: math.ceil(6000 * share) for source, share in shares.items()}
+    rows = mixing.schedule_sources(corpus(spark, sizes), weights, block_rows=1).collect()
+    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
+    for row in rows:
+        share = shares[row.source]
+        assert math.floor(row.block / share) == row.release <= row.slot < row.deadline
+        assert row.deadline == math.ceil((row.block + 1) / share)
+    order = earliest_deadline_first(exact, sizes)
+    assert {row.slot: row.source for row in rows if row.in_mix} == dict(enumerate(order))
+
+
+def test_sources_of_a_few_documents_stay_whole_in_a_large_corpus(spark):
+    small = {"web": 12_000, "news": 159, "notes": 5, "letters": 3, None: 1}
+    docs = corpus(spark, {"hot": 47_832} | small)
+    mixed = mixing.mix_sources(docs, mixing.capped_weights(docs))
+    # The hot source has three turns beyond its cap before one that has run out is due.
+    assert dict(mixed.groupBy("source").count().collect()) == {"hot": 35_832 + 3 * 4} | small
+
+
 def test_order_depends_on_the_seed_but_not_on_partitioning(spark, configure, either_scale):
     def order(partitions: int, seed: int) -> list[int]:
         mixed = mixing.mix_sources(corpus(spark, {"a": 90, "b": 40}, partitions), {"a": 0.7, "b": 0.3}, seed=seed)
@@ -66,7 +95,8 @@ def test_odd_rows_keep_their_columns_and_no_rows_give_none(spark):
 
 def test_capped_weights_cut_only_the_largest_sources(spark):
     docs = corpus(spark, {"big": 70, "b": 20, "c": 6, "d": 3, None: 1})
-    assert mixing.capped_weights(docs, keep=0.6, max_sources=3) == {"big": 30, "b": 20, "c": 6, None: 4}
+    weights = mixing.capped_weights(docs, keep=0.6, max_sources=3)
+    assert dict(weights.collect()) == {"big": 30, "b": 20, "c": 6, None: 4}
 
 
 def test_query_places_every_document_and_runs_no_python(spark, data_dir):

@@ -6,26 +6,37 @@ slot goes to the released block with the earliest deadline. No block is then ear
 any ``t`` slots every source is less than one block away from ``w * t``.
 
 Choosing slot after slot would be serial. But with shares in whole parts of a period, all sources are
-level again when the period ends and the schedule repeats. One period is therefore worked out, and
-each block finds its slot by arithmetic and a join with that small table.
+level again when the period ends and the schedule repeats. One period is therefore worked out, however
+long, and each block finds its slot by arithmetic and a join with that table. The period is cut into
+stretches that are worked out side by side, since which blocks wait at the start of one follows from
+the releases alone. Sources of equal weight form a tier and take its turns one after the other, so the
+work per slot grows with the number of distinct weights, not of sources.
 """
 
+import json
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.frames import number_in_groups
+from tripstrata.llm.frames import join_counted, number_in_groups
+from tripstrata.settings import parallelism
+from tripstrata.sources.workspace import freeze
 
 # The weight under this key is shared by all sources that have none of their own, null included.
 OTHER_SOURCES = None
-MAX_PERIOD = 10_000
 
-Weights = Mapping[str | None, float]
+_STRETCH_SLOTS = 256
+_WIDE = "decimal(38, 0)"
+# Streams are named by their source after a "0", so that this one is apart from them and sorts last.
+_OTHER_STREAM = "1"
 
+Weights = Mapping[str | None, float] | DataFrame
 
-def capped_weights(docs: DataFrame, keep: float = 0.8, max_sources: int = 256) -> dict[str | None, float]:
+
+def capped_weights(docs: DataFrame, keep: float = 0.8, max_sources: int = 256) -> DataFrame:
     """The most even weights at which a share ``keep`` of the documents can be mixed without repeats.
 
     Small sources give all they have, and the large ones the same amount each (UniMax, Chung et al.,
@@ -41,64 +52,139 @@ def capped_weights(docs: DataFrame, keep: float = 0.8, max_sources: int = 256) -
     for source in sorted(sizes, key=sizes.get):
         weights[source] = min(sizes[source], budget / (len(sizes) - len(weights)))
         budget -= weights[source]
-    return weights
-
+    rows = [(source, float(weight)) for source, weight in weights.items()]
+    return docs.sparkSession.createDataFrame(rows, "source string, documents double")
 
-def whole_parts(weights: Weights) -> dict[str | None, int]:
-    """The weights as integers that add up to ``MAX_PERIOD`` at most, rounded down if they must be.
 
-    Sources that are left with nothing are left out.
-    """
+def whole_parts(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """The least integers that are in exactly the ratio of the weights, as these are written."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
-    total = sum(weights.values())
-    exact = total <= MAX_PERIOD and all(weight == int(weight) for weight in weights.values())
-    parts = {name: int(weight if exact else weight / total * MAX_PERIOD + 1e-9) for name, weight in weights.items()}
-    unit = math.gcd(*parts.values())
-    return {name: parts[name] // unit for name in sorted(parts, key=lambda name: (name is None, name)) if parts[name]}
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    unit = math.gcd(*(int(weight * scale) for weight in exact.values())) or 1
+    parts = {name: int(weight * scale) // unit for name, weight in exact.items()}
+    if sum(parts.values()) >= 10**38:
+        raise ValueError("The ratio of the weights needs more than 38 digits.")
+    return parts
+
+
+def _literal(rows: list[dict], fields: str) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
+def _source_key() -> Column:
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit(_OTHER_STREAM))
+
+
+def _listed_parts(spark: SparkSession, weights: Weights, block_rows: int) -> DataFrame:
+    """The ``_llm_parts`` of each ``_llm_stream`` that the weights name."""
+    if isinstance(weights, DataFrame):
+        listed = weights.groupBy("source").agg(F.ceil(F.sum("documents") / block_rows).cast(_WIDE).alias("parts"))
+    else:
+        rows = [{"source": name, "parts": parts} for name, parts in whole_parts(weights).items()]
+        listed = spark.range(0, 1, 1, 1).select(F.inline(_literal(rows, f"source: string, parts: {_WIDE}")))
+    return listed.select(_source_key().alias("_llm_stream"), F.col("parts").alias("_llm_parts"))
 
 
-def _one_period(streams: DataFrame) -> DataFrame:
-    """The ``_llm_phase``, the slot within a period, of each stream's every ``_llm_turn`` in it.
+def _with_members(streams: DataFrame) -> DataFrame:
+    """Number the streams of each tier by name, as ``_llm_member``. No tier is sorted in one place."""
+    pieces = freeze(streams.orderBy("_llm_parts", "_llm_stream").withColumn("piece", F.spark_partition_id()))
+    keys = ["_llm_parts", "piece"]
+    before = F.sum("count").over(Window.partitionBy("_llm_parts").orderBy("piece")) - F.col("count")
+    firsts = pieces.groupBy(*keys).count().select(*keys, before.alias("first"))
+    member = F.col("first") + F.row_number().over(Window.partitionBy(*keys).orderBy("_llm_stream")) - 1
+    return pieces.join(F.broadcast(firsts), keys).select(*streams.columns, member.alias("_llm_member"))
 
-    A stream's next block is number ``done[i]``. Equal deadlines go to the stream listed first.
+
+def _release(block: str, parts: str, period: str) -> str:
+    return f"(({block}) * {period} DIV {parts})"
+
+
+def _deadline(block: str, parts: str, period: str) -> str:
+    return f"((({block} + 1) * {period} + {parts} - 1) DIV {parts})"
+
+
+def _stretch_starts(spark: SparkSession, tiers: Column, period: str, slots: int, length: int) -> DataFrame:
+    """For the ``start`` of every stretch, the turns that each tier has ``done`` before it.
+
+    No slot is idle, so the backlog at any time is the blocks released less the slots gone by. Only a
+    source's latest block can be waiting. Those that do are the ones with the latest deadlines, as far
+    as the backlog had room for them at all times since their release.
+    """
+    tasks = min(slots // length + 1, parallelism(spark))
+    released = f"(({{}} * tier.parts + {period} - 1) DIV {period})".format
+    backlogs = f"""
+        transform(sequence(start - {length - 1}, start), at ->
+            aggregate(tiers, -at, (backlog, tier) -> backlog + tier.members * {released("at")}))
+    """
+    latest = f"""
+        transform(tiers, (tier, i) -> transform(array({released("start")} - 1), block -> named_struct(
+            'i', i, 'members', tier.members, 'block', block,
+            'release', {_release("block", "tier.parts", period)},
+            'deadline', {_deadline("block", "tier.parts", period)}))[0])
     """
-    listed = streams.selectExpr(
-        "array_sort(collect_list(struct(_llm_stream, _llm_parts))) AS streams", "int(sum(_llm_parts)) AS period"
-    ).where("period > 0")
-    earliest_deadline = """
-        array_min(transform(streams, (stream, i) -> IF(
-            state.done[i] * period DIV stream._llm_parts <= slot,
-            named_struct(
-                'deadline', ((state.done[i] + 1) * period + stream._llm_parts - 1) DIV stream._llm_parts,
-                'i', i),
+    lowest = f"""
+        transform({latest}, last -> named_struct('last', last, 'lowest', array_min(
+            slice(backlogs, int(greatest(last.release - start, -{length})), {length}))))
+    """
+    waiting = """
+        aggregate(
+            lasts,
+            named_struct('rooms', lasts.room, 'done', transform(lasts, last -> 0L)),
+            (state, last) -> transform(
+                array(least(last.members, array_min(
+                    zip_with(lasts, state.rooms, (other, room) -> IF(other.release >= last.release, room, NULL))))),
+                waits -> named_struct(
+                    'rooms', zip_with(
+                        lasts, state.rooms, (other, room) -> room - IF(other.release >= last.release, waits, 0)),
+                    'done', transform(
+                        state.done, (turns, i) -> IF(i = last.i, (last.block + 1) * last.members - waits, turns))))[0],
+            state -> state.done)
+    """
+    later = (
+        spark.range(length, max(slots, length), length, tasks)
+        .select(F.col("id").alias("start"), tiers.alias("tiers"))
+        .selectExpr("*", f"explode(array({backlogs})) AS backlogs")
+        .selectExpr("start", f"inline({lowest})")
+        .selectExpr("start", "last.*", "min(lowest) OVER (PARTITION BY last.i, last.block ORDER BY start) AS room")
+        .repartition(tasks, "start")
+        .groupBy("start")
+        .agg(F.expr("sort_array(collect_list(struct(deadline, i, members, block, release, room)), false) AS lasts"))
+        .selectExpr("start", f"{waiting} AS done")
+    )
+    first = spark.range(0, min(slots, 1), 1, 1).select("id", F.array_repeat(F.lit(0).cast("long"), F.size(tiers)))
+    return later.union(first)
+
+
+def _one_period(spark: SparkSession, tiers: list[dict], integer: str, period: str, slots: int) -> DataFrame:
+    """The ``_llm_phase``, the slot within a period, of each tier's every ``_llm_turn`` in the first ``slots``.
+
+    A tier's next turn is number ``done[i]``. Equal deadlines go to the tier listed first.
+    """
+    listed, length = _literal(tiers, f"parts: {integer}, members: bigint"), max(_STRETCH_SLOTS, len(tiers))
+    block = "state.done[i] DIV tier.members"
+    earliest_deadline = f"""
+        array_min(transform(tiers, (tier, i) -> IF(
+            {_release(block, "tier.parts", period)} <= slot,
+            named_struct('deadline', {_deadline(block, "tier.parts", period)}, 'i', i),
             NULL))).i
     """
     winners = f"""
         aggregate(
-            sequence(0, period - 1),
-            named_struct('done', array_repeat(0, size(streams)), 'winners', array_repeat(0, 0)),
+            sequence(start, least(start + {length}, {slots}) - 1),
+            named_struct('done', done, 'winners', array_repeat(named_struct('i', 0, 'turn', 0L), 0)),
             (state, slot) -> transform(array({earliest_deadline}), winner -> named_struct(
-                'done', transform(state.done, (blocks, i) -> blocks + int(i = winner)),
-                'winners', concat(state.winners, array(winner))))[0],
-            state -> transform(state.winners, winner -> streams[winner]._llm_stream))
+                'done', transform(state.done, (turns, i) -> turns + int(i = winner)),
+                'winners', concat(state.winners, array(named_struct('i', winner, 'turn', state.done[winner])))))[0],
+            state -> state.winners)
     """
-    return listed.selectExpr("period", f"posexplode({winners}) AS (_llm_phase, _llm_stream)").selectExpr(
-        "_llm_stream",
-        "bigint(row_number() OVER (PARTITION BY _llm_stream ORDER BY _llm_phase) - 1) AS _llm_turn",
-        "_llm_phase",
-        "bigint(period) AS _llm_period",
+    stretches = _stretch_starts(spark, listed, period, slots, length).withColumn("tiers", listed)
+    return stretches.selectExpr("start", f"posexplode({winners}) AS (step, winner)").selectExpr(
+        "winner.i AS _llm_tier", "winner.turn AS _llm_turn", "start + step AS _llm_phase"
     )
 
 
-def _stream_of(parts: Mapping[str | None, int], weights: Weights) -> Column:
-    """The place of a row's source among ``parts``; -1 if it has no weight."""
-    places = {name: place for place, name in enumerate(parts)}
-    named = [F.lit(item) for name in weights if name is not None for item in (name, places.get(name, -1))]
-    other = F.lit(places.get(OTHER_SOURCES, -1))
-    return F.coalesce(F.try_element_at(F.create_map(*named), F.col("source").cast("string")), other) if named else other
-
-
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
     """Add each document's place in a mix of the ``source`` values at the target ``weights``.
 
@@ -108,41 +194,76 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, see
     - ``in_mix``: whether it comes before the first slot whose source has run out. Up to there the
       slots have no gap and the weights hold; afterwards the remaining sources keep their ratios.
 
+    The weights are a mapping, whose ratios are followed exactly, or a table of the ``documents`` that
+    each ``source`` is to give, as from ``capped_weights``. These count in whole blocks, rounded up, so
+    that a source's short last block is due before the mix ends. Equal deadlines go by name, except
+    that sources of equal weight follow the first of them.
+
     Weights of sources without documents are ignored. Documents of a source without weight get nulls
     and are not in the mix. Null and unlisted sources count as ``OTHER_SOURCES``. Texts play no part,
     and rows with equal or null ids get a position each. No rows give no rows.
     """
     if block_rows < 1:
         raise ValueError("A block holds at least one row.")
-    parts = whole_parts(weights)
-    rows = docs.withColumn("_llm_stream", _stream_of(parts, weights))
-    part_of = F.get(F.lit([*parts.values(), 0]), F.col("_llm_stream")).cast("long")
-    streams = rows.where("_llm_stream >= 0").groupBy("_llm_stream").agg(
-        part_of.alias("_llm_parts"), F.expr(f"(count(*) + {block_rows - 1:d}) DIV {block_rows:d}").alias("_llm_blocks")
+    spark, rows = docs.sparkSession, docs.withColumn("_llm_source", _source_key())
+    listed = _listed_parts(spark, weights, block_rows)
+    counts = rows.groupBy("_llm_source").count()
+    sources = freeze(
+        counts.join(listed, F.col("_llm_source") == F.col("_llm_stream"), "left")
+        .select("_llm_source", "count", F.coalesce("_llm_stream", F.lit(_OTHER_STREAM)).alias("_llm_stream"))
     )
-    slot_of = "{0} DIV _llm_parts * _llm_period + _llm_phase".format
-    first_gap = F.expr(f"min(IF(_llm_turn = _llm_blocks % _llm_parts, {slot_of('_llm_blocks')}, NULL)) OVER ()")
-    # At most MAX_PERIOD rows, so it can be broadcast.
-    period = _one_period(streams).join(F.broadcast(streams), "_llm_stream").withColumn("_llm_end", first_gap)
+    blocks_of = F.expr(f"(sum(count) + {block_rows - 1:d}) DIV {block_rows:d} AS _llm_blocks")
+    streams = freeze(sources.groupBy("_llm_stream").agg(blocks_of).join(listed.where("_llm_parts > 0"), "_llm_stream"))
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "source")
-    blocks = (
-        number_in_groups(rows, "_llm_stream", len(parts) + 1, draw, [F.col("doc_id")], "_llm_row")
-        .withColumn("_llm_block", F.expr(f"IF(_llm_stream >= 0, _llm_row DIV {block_rows:d}, NULL)"))
-        .withColumn("_llm_turn", F.col("_llm_block") % part_of)
+    # One row per distinct weight. The period is needed only as far as the last block can come.
+    sizes = streams.groupBy("_llm_parts").agg(F.count("*"), F.max("_llm_blocks"), F.min("_llm_stream").alias("name"))
+    found = [(int(parts), *rest) for parts, *rest, _ in sorted(sizes.collect(), key=lambda row: row.name)]
+    unit = math.gcd(*(parts for parts, _, _ in found))
+    tiers = [{"parts": parts // unit, "members": members} for parts, members, _ in found]
+    total = sum(tier["parts"] * tier["members"] for tier in tiers)
+    horizon = max((-(-most * total * unit // parts) for parts, _, most in found), default=0)
+    slots, largest = min(total, horizon), 4 * total * (horizon + 1)
+    if largest >= 10**38 or 4 * horizon * block_rows >= 2**63:
+        raise ValueError("The weights are too far apart for the slots to be numbered.")
+    integer = "bigint" if largest < 2**63 else _WIDE
+    period = f"CAST({total} AS {integer})"
+    phases = freeze(_one_period(spark, tiers, integer, period, slots))
+
+    places = [{"_llm_parts": found[i][0], "_llm_tier": i} | tier for i, tier in enumerate(tiers)]
+    fields = f"_llm_parts: {_WIDE}, _llm_tier: int, parts: {integer}, members: bigint"
+    places = spark.range(0, 1, 1, 1).select(F.inline(_literal(places, fields)))
+    streams = freeze(
+        _with_members(streams)
+        .join(F.broadcast(places), "_llm_parts")
+        .withColumns({"_llm_parts": F.col("parts"), "_llm_members": F.col("members")})
+        .drop("parts", "members")
     )
-    slot = F.expr(slot_of("_llm_block"))
-    scheduled = blocks.join(F.broadcast(period), ["_llm_stream", "_llm_turn"], "left").withColumns(
-        {
-            "block": F.col("_llm_block"),
-            "release": F.expr("_llm_block * _llm_period DIV _llm_parts"),
-            "deadline": F.expr("((_llm_block + 1) * _llm_period + _llm_parts - 1) DIV _llm_parts"),
-            "slot": slot,
-            "position": slot * block_rows + F.col("_llm_row") % block_rows,
-            "in_mix": F.coalesce(slot < F.col("_llm_end"), F.lit(False)),
-        }
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        turn = F.expr("bigint(_llm_block % _llm_parts) * _llm_members + _llm_member")
+        joined = join_counted(blocks.withColumn("_llm_turn", turn), phases, ["_llm_tier", "_llm_turn"], "left", slots)
+        return joined.withColumn("slot", F.expr(f"bigint(_llm_block DIV _llm_parts * {period} + _llm_phase)"))
+
+    first_gap = with_slot(streams.withColumnRenamed("_llm_blocks", "_llm_block")).agg(F.min("slot")).first()[0]
+    lookup, source_count = sources.drop("count").join(streams, "_llm_stream").drop("_llm_blocks"), sources.count()
+    rows = join_counted(rows, lookup, ["_llm_source"], "left", source_count)
+    # A source without weight stays a group of its own, since a null group would match no count.
+    rows = rows.withColumn("_llm_stream", F.coalesce("_llm_stream", "_llm_source"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source")
+    blocks = number_in_groups(rows, "_llm_stream", source_count, draw, [F.col("doc_id")], "_llm_row").withColumn(
+        "_llm_block", F.expr(f"IF(_llm_parts > 0, _llm_row DIV {block_rows:d}, NULL)")
     )
-    return scheduled.drop(*period.columns, "_llm_row", "_llm_block")
+    added = {
+        "block": F.col("_llm_block"),
+        "release": F.expr(_release("_llm_block", "_llm_parts", period)),
+        "deadline": F.expr(_deadline("_llm_block", "_llm_parts", period)),
+        "slot": F.col("slot"),
+        "position": F.col("slot") * block_rows + F.col("_llm_row") % block_rows,
+        "in_mix": F.coalesce(F.col("slot") < (horizon if first_gap is None else first_gap), F.lit(False)),
+    }
+    scheduled = with_slot(blocks).withColumns(added)
+    names = dict.fromkeys([*docs.columns, *added])
+    return scheduled.select(*("`{}`".format(name.replace("`", "``")) for name in names))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
