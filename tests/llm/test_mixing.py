@@ -95,8 +95,17 @@ def test_odd_rows_keep_their_columns_and_no_rows_give_none(spark):
 
 def test_capped_weights_cut_only_the_largest_sources(spark):
     docs = corpus(spark, {"big": 70, "b": 20, "c": 6, "d": 3, None: 1})
-    weights = mixing.capped_weights(docs, keep=0.6, max_sources=3)
-    assert dict(weights.collect()) == {"big": 30, "b": 20, "c": 6, None: 4}
+    assert dict(mixing.capped_weights(docs, keep=0.6).collect()) == {"big": 30, "b": 20, "c": 6, "d": 3, None: 1}
+
+
+def test_a_long_tail_of_sources_is_kept_and_the_hot_one_cut(spark, either_scale):
+    tail = {f"site{number}": 10 + number % 2 * 4 for number in range(1000)}
+    docs = corpus(spark, {"hot": 6000} | tail)
+    rows = mixing.schedule_sources(docs, mixing.capped_weights(docs)).collect()
+    # The hot source has one turn beyond its cap before one that has run out is due.
+    assert Counter(row.source for row in rows if row.in_mix) == {"hot": 2400 + 4} | tail
+    assert len({row.position for row in rows}) == 18_000
+    assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
 def test_query_places_every_document_and_runs_no_python(spark, data_dir):

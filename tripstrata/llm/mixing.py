@@ -36,24 +36,22 @@ _OTHER_STREAM = "1"
 Weights = Mapping[str | None, float] | DataFrame
 
 
-def capped_weights(docs: DataFrame, keep: float = 0.8, max_sources: int = 256) -> DataFrame:
+def capped_weights(docs: DataFrame, keep: float = 0.8) -> DataFrame:
     """The most even weights at which a share ``keep`` of the documents can be mixed without repeats.
 
     Small sources give all they have, and the large ones the same amount each (UniMax, Chung et al.,
-    2023). Sources beyond the ``max_sources`` largest count as one, ``OTHER_SOURCES``.
+    2023). Every ``source``, null included, gets a row with the number of ``documents`` it is to give.
     """
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    largest = counts.where("source IS NOT NULL").orderBy(F.desc("count"), "source").limit(max_sources)
-    sizes = dict(largest.collect())
-    total = docs.count()
-    if rest := total - sum(sizes.values()):
-        sizes[OTHER_SOURCES] = rest
-    budget, weights = keep * total, {}
-    for source in sorted(sizes, key=sizes.get):
-        weights[source] = min(sizes[source], budget / (len(sizes) - len(weights)))
-        budget -= weights[source]
-    rows = [(source, float(weight)) for source, weight in weights.items()]
-    return docs.sparkSession.createDataFrame(rows, "source string, documents double")
+    counts = freeze(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("size")))
+    # N documents have fewer than sqrt(2 N) distinct sizes of source.
+    histogram = sorted(counts.groupBy("size").count().collect())
+    budget, left = keep * sum(size * sources for size, sources in histogram), sum(sources for _, sources in histogram)
+    for size, sources in histogram:
+        if size * left > budget:
+            break
+        budget, left = budget - size * sources, left - sources
+    cap = budget / left if left else math.inf
+    return counts.select("source", F.least(F.col("size").cast("double"), F.lit(cap)).alias("documents"))
 
 
 def whole_parts(weights: Mapping[str | None, float]) -> dict[str | None, int]:
