@@ -30,6 +30,12 @@ def flatten_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
+def binaries(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """The binary array that ``flatten_bytes`` would turn into these."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these sizes starts, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -33,7 +33,10 @@ _PARTS = "part int, part_start long"
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR to it.")
+    return os.path.join(folder, name)
 
 
 def stored_order() -> list[Column]:
