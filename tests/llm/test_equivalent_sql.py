@@ -5,8 +5,10 @@ from tests.comparison import assert_matches_sql
 from tripstrata.llm import queries
 from tripstrata.plans.catalog import equivalent_sql
 
+QUERIES = [queries.benchmark_overlap, queries.near_duplicate_groups, queries.similar_documents, queries.top_collocations]
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_duplicate_groups, queries.similar_documents])
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):

@@ -12,6 +12,9 @@
 | ``mixing`` | Interleave sources at target weights by Pfair scheduling |
 | ``sharding`` | Spread records over weighted shards by rendezvous hashing |
 | ``token_shards`` | Store token ids as Re-Pair grammars, and read them back |
+| ``token_counts`` | Count tokens by a two-tier lookup of pre-token lengths |
+| ``collocations`` | Count phrases by multikey quicksort, and rank those that stick together |
+| ``alignment`` | Match the tokens of two tokenizers by pointer jumping |
 
 Documents are rows with a ``text`` and an integer ``doc_id``. An operator that adds columns keeps all
 others, and replaces those that already have the name of one it adds. Names that start with

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm import (
+    alignment,
+    collocations,
     decontamination,
     language,
     mixing,
@@ -19,15 +21,19 @@ from tripstrata.llm import (
     search,
     secret_scan,
     sharding,
+    token_counts,
     token_shards,
     toxicity,
 )
 from tripstrata.llm.batches import utf8
+from tripstrata.llm.frames import store
 from tripstrata.sources.workspace import freeze, new_workspace
 
 log = logging.getLogger(__name__)
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+CONTEXT_TOKENS = 2048
 END_ID = 2
 SHARDS = 16
 QUERY_EVERY = 50
@@ -143,3 +149,27 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(labels(of_kinds(*kinds))).alias("base_sha256"),
         F.array_join(labels(F.col("findings")), ",").alias("spans"),
     )
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for a context of 2,048."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, token_shards.tokenizer_file(TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur at least 30 times."""
+    return collocations.rank_collocations(collocations.count_phrases(read_table(spark, data_dir, "documents")))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in every document, and how usual its linked id pairs are in the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sizes = ("n_a", "n_b", "n_groups")
+    files = map(token_shards.tokenizer_file, ALIGNED_TOKENIZERS)
+    groups = alignment.align_tokens(docs, *files, columns=(*sizes, "links", "notation"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    aligned = store(groups.select("doc_id", *sizes, "links", digest), "alignment")
+    scored = alignment.score_links(aligned, alignment.count_links(aligned))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
