@@ -6,6 +6,7 @@ code. Longer ones are solved iteratively, by a method that also converges betwee
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -178,27 +179,57 @@ def within_distance(a: Column, b: Column, metres: float) -> Column:
     return distance(a, b, at_most=metres) <= metres
 
 
-def bounding_box(latitude: float, longitude: float, metres: float) -> Column:
-    """A filter on ``latitude`` and ``longitude`` that keeps every valid point of a circle.
+@dataclass(frozen=True)
+class Area:
+    """The places between two parallels and two meridians, edges included.
 
-    It compares bare columns with constants, so Parquet and JDBC sources apply it themselves.
+    An area whose ``west`` is greater than its ``east`` reaches across longitude 180.
     """
-    reach = metres + 0.01
-    half_height = math.degrees(reach / LEAST_CURVATURE_RADIUS)
-    box = F.col("latitude").between(
-        max(latitude - half_height, -90.0), min(latitude + half_height, 90.0)
-    )
-    box &= F.col("longitude").between(-180.0, 180.0)
-    nearest_to_pole = abs(latitude) + half_height
-    if nearest_to_pole >= 90:
-        return box
-    half_width = math.degrees(reach / (EQUATOR_RADIUS * math.cos(math.radians(nearest_to_pole))))
-    if half_width >= 180:
-        return box
-    west, east = longitude - half_width, longitude + half_width
-    span = F.col("longitude").between(west, east)
-    if west <= -180:
-        span |= F.col("longitude") >= west + 360
-    if east >= 180:
-        span |= F.col("longitude") <= east - 360
-    return box & span
+
+    south: float
+    north: float
+    west: float
+    east: float
+
+    def __post_init__(self) -> None:
+        if not (abs(self.south) <= 90 and abs(self.north) <= 90 and abs(self.west) <= 180 and abs(self.east) <= 180):
+            raise ValueError(f"{self} is not on earth.")
+
+    @classmethod
+    def around(cls, latitude: float, longitude: float, metres: float) -> "Area":
+        """An area that holds a whole circle."""
+        if not (abs(latitude) <= 90 and abs(longitude) <= 180 and not math.isnan(metres)):
+            raise ValueError(f"({latitude}, {longitude}) with radius {metres} is not a circle on earth.")
+        reach = max(metres, 0) + 0.01
+        half_height = math.degrees(reach / LEAST_CURVATURE_RADIUS)
+        south, north = max(latitude - half_height, -90.0), min(latitude + half_height, 90.0)
+        nearest_to_pole = min(abs(latitude) + half_height, 90)
+        half_width = math.degrees(reach / (EQUATOR_RADIUS * math.cos(math.radians(nearest_to_pole))))
+        if half_width >= 180:
+            return cls(south, north, -180.0, 180.0)
+        west, east = longitude - half_width, longitude + half_width
+        return cls(south, north, west + 360 * (west <= -180), east - 360 * (east >= 180))
+
+    def touches(self, south: str, north: str, west: str, east: str) -> Column:
+        """Whether the box in these columns, which does not cross longitude 180, shares a place with the area."""
+
+        def overlaps(low: str, high: str, start: float, end: float) -> Column:
+            return (F.col(high) >= float(start)) & (F.col(low) <= float(end))
+
+        if self.west <= self.east:
+            across = overlaps(west, east, self.west, self.east)
+        else:
+            across = overlaps(west, east, self.west, 180) | overlaps(west, east, -180, self.east)
+        return overlaps(south, north, self.south, self.north) & across
+
+    def holds(self) -> Column:
+        """Whether ``latitude`` and ``longitude`` lie in the area.
+
+        It compares bare columns with constants, so Parquet and JDBC sources apply it themselves.
+        """
+        return self.touches("latitude", "latitude", "longitude", "longitude")
+
+
+def bounding_box(latitude: float, longitude: float, metres: float) -> Column:
+    """A filter on ``latitude`` and ``longitude`` that keeps every valid point of a circle."""
+    return Area.around(latitude, longitude, metres).holds()

@@ -1,6 +1,6 @@
 """Searches for the points within a distance of one centre, or of many saved sites."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +21,13 @@ DEFAULT_LIMIT = 200
 
 
 def points_within_radius(
-    points: DataFrame, latitude: float, longitude: float, metres: float
+    points: DataFrame, latitude: float, longitude: float, metres: float, columns: Sequence[str] = ("id", *POINT_COLUMNS)
 ) -> DataFrame:
     """Every point within the radius, with its ``distance_m``. The stored geometry is not used."""
-    if not (abs(latitude) <= 90 and abs(longitude) <= 180 and not math.isnan(metres)):
-        raise ValueError(f"({latitude}, {longitude}) with radius {metres} is not a circle on earth.")
     centre = geodesy.position(F.lit(float(longitude)), F.lit(float(latitude)))
     length = geodesy.distance(geodesy.position(), centre, at_most=metres)
     boxed = points.where(geodesy.bounding_box(latitude, longitude, metres))
-    measured = with_computed_once(boxed.select("id", *POINT_COLUMNS), "distance_m", length)
+    measured = with_computed_once(boxed.select(*columns), "distance_m", length)
     return measured.where(F.col("distance_m") <= metres)
 
 

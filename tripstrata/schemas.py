@@ -69,14 +69,29 @@ BRONZE = _with(
 
 GOLD = _schema(vehicle_id=StringType(), avg_speed=DoubleType(), trip_count=LongType())
 
-# Gold as increments keep it: with the sums that extend an average, and the loads behind each row.
-RUNNING_GOLD = _with(
-    GOLD,
-    last_event_time=TimestampType(),
+# Silver once the quarantine has been replayed. The added columns are null in rows that needed no repair.
+REPAIRED_SILVER = _with(BRONZE, repair=StringType(), reported_latitude=DoubleType(), reported_longitude=DoubleType())
+
+# Gold as increments keep it: with the sums that extend an average.
+RUNNING_GOLD = _with(GOLD, last_event_time=TimestampType(), speed_sum=DoubleType(), speed_count=LongType())
+
+# A version of gold, its sums, what its own day added to them, and the name of its folder.
+GOLD_HISTORY = _schema(
+    vehicle_id=StringType(),
+    valid_from=DateType(),
+    valid_to=DateType(),
+    avg_speed=DoubleType(),
+    trip_count=LongType(),
     speed_sum=DoubleType(),
     speed_count=LongType(),
-    inserted_by=StringType(),
-    updated_by=StringType(),
+    added_trip_count=LongType(),
+    added_speed_sum=DoubleType(),
+    added_speed_count=LongType(),
+    closed_on=StringType(),
+)
+
+ERASURE = _schema(
+    layer=StringType(), event_date=DateType(), rows_before=LongType(), rows_after=LongType(), rows_erased=LongType()
 )
 
 GEOMETRY = _schema(x=DoubleType(), y=DoubleType(), srid=IntegerType())
@@ -95,6 +110,8 @@ LABELLED_POINT = StructType(
 )
 
 SERVING = _with(LABELLED_POINT, geom=GEOMETRY)
+SERVING_IN_BLOCKS = _with(SERVING, block_no=IntegerType())
+SEARCH_HITS = _with(SERVING, distance_m=DoubleType(), row_rank=LongType())
 
 DISTRICT = _schema(
     district_id=LongType(),
@@ -117,7 +134,7 @@ SAVED_FILTER = _schema(
 
 LATEST_POSITIONS = _with(POINT, ingestion_time=TimestampType())
 
-# The tables in which streams rewrite dates. The last column of each names its partition.
+# The tables that streams add up from their batches.
 WINDOW_KPIS = _schema(
     window_start=TimestampType(),
     record_count=LongType(),
@@ -143,8 +160,7 @@ SHIFTS = _schema(
     shift_end=TimestampType(),
     trip_count=LongType(),
     total_miles=DoubleType(),
-    start_date=DateType(),
-    end_date=DateType(),
+    gap_seconds=LongType(),
 )
 
 # A table of the point speed model.

@@ -56,6 +56,11 @@ def has_data(spark: SparkSession, table: Table) -> bool:
     return _first_data_entry(Location(spark, table.path)) is not None
 
 
+def is_stream_sink(spark: SparkSession, table: Table) -> bool:
+    """Whether readers take a table's files from the log of the stream that writes it."""
+    return (Location(spark, table.path) / _SINK_LOG).exists()
+
+
 def partition_columns(spark: SparkSession, table: Table) -> list[str]:
     """The columns by which a table's folders are named, outermost first."""
     columns, folder = [], Location(spark, table.path)
@@ -191,13 +196,15 @@ def overwrite_partitions(rows: DataFrame, table: Table, partition_by: Sequence[s
 def append_layer(rows: DataFrame, table: Table) -> None:
     """Add rows to a table, creating it if need be and keeping to its partitioning."""
     spark = rows.sparkSession
-    if (Location(spark, table.path) / _SINK_LOG).exists():
+    if is_stream_sink(spark, table):
         raise ValueError(
             f"{table.path} is written by a stream, and its readers would not see files added in"
             " any other way. Append to another table, or use a transactional format."
         )
     columns = partition_columns(spark, table)
-    writer = cluster_by(rows, columns).write.format(table.format).mode("append")
+    if not set(columns) <= set(rows.columns):
+        raise ValueError(f"{table.path} is laid out by {', '.join(columns)}. Append to its source and copy that again.")
+    writer = cluster_by(rows, columns).write.format(table.format).mode("append").option("mergeSchema", True)
     writer.partitionBy(*columns).save(table.path)
 
 
