@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
+from tripstrata.functions.geodesy import Area
+from tripstrata.jobs.indexes import read_area, read_vehicle
 from tripstrata.operators import dashboard, radius
 from tripstrata.operators.dashboard import Selection
 from tripstrata.sources.csv_files import write_ordered_csv
 from tripstrata.sources.database import Database, scan_jdbc
 from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_for_rebuild, read_layer, require_separate
-from tripstrata.sources.workspace import freeze, shared_folder
+from tripstrata.sources.workspace import freeze, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +31,25 @@ def read_served(spark: SparkSession, source: PointSource, *outputs: str) -> Data
     return read_layer(spark, source, schemas.SERVING)
 
 
-def _side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """The results of steps whose Spark jobs run at the same time."""
-    shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(lambda step: step()), steps))
+def _read_shown(served: DataFrame, source: PointSource, selection: Selection) -> DataFrame:
+    """The served points that pass the filters, from only the chosen vehicle's blocks if the source has such."""
+    if isinstance(source, Table) and selection.vehicle_id is not None:
+        dates = (selection.date_from, selection.date_to) if selection.date_from and selection.date_to else ()
+        served = read_vehicle(served.sparkSession, source, selection.vehicle_id, *dates).rows
+    return dashboard.filter_points(served, selection)
+
+
+def _read_area(spark: SparkSession, source: PointSource, area: Area, target: Table | None) -> DataFrame:
+    """The served points in an area, from only the blocks that it touches if the source has such."""
+    served = read_served(spark, source, *([target.path] if target else []))
+    return read_area(spark, source, area).rows if isinstance(source, Table) else served.where(area.holds())
+
+
+def _stored_or_shown(rows: DataFrame, target: Table | None) -> DataFrame:
+    if target is None:
+        return rows
+    overwrite_layer(rows, target)
+    return read_layer(rows.sparkSession, target, rows.schema)
 
 
 def refresh_dashboard(
@@ -47,14 +62,13 @@ def refresh_dashboard(
     """Write a table per panel of the dashboard, for one setting of its filters.
 
     The serving table is read four times: for the controls, for the figures and counts, for the speed
-    bins and for the newest points. No file can be skipped by vehicle, so a chosen vehicle's points
-    are picked out once for the last three.
+    bins and for the newest points. A chosen vehicle's points are picked out once for the last three.
     """
     served = read_served(spark, source, report.root)
-    shown = dashboard.filter_points(served, selection).drop("district_name")
+    shown = _read_shown(served, source, selection).drop("district_name")
     if selection.vehicle_id is not None:
         shown = freeze(shown)
-    extremes, hours, newest = _side_by_side(
+    extremes, hours, newest = side_by_side(
         spark,
         lambda: freeze(dashboard.vehicle_extremes(dashboard.load_points(served))),
         lambda: dashboard.VehicleHours(shown),
@@ -84,7 +98,7 @@ def refresh_dashboard(
     def write(panel: str) -> None:
         overwrite_layer(panels[panel](), report.table(panel))
 
-    _side_by_side(spark, *(partial(write, panel) for panel in panels))
+    side_by_side(spark, *(partial(write, panel) for panel in panels))
     log.info("Refreshed the dashboard in %s", report.root)
 
 
@@ -112,7 +126,7 @@ def export_points_csv(
     spark: SparkSession, source: PointSource, csv_folder: str, selection: Selection = Selection()
 ) -> None:
     """Export every point that passes the filters as CSV, newest first through the files' names."""
-    shown = dashboard.filter_points(read_served(spark, source, csv_folder), selection)
+    shown = _read_shown(read_served(spark, source, csv_folder), source, selection)
     write_ordered_csv(shown, dashboard.newest_first_order(), csv_folder)
 
 
@@ -132,8 +146,8 @@ def radius_search(
     target: Table | None = None,
 ) -> DataFrame:
     """Find the newest points within a radius in metres, and store them all if there is a target."""
-    served = read_served(spark, source, *([target.path] if target else []))
-    hits = freeze(radius.radius_search(served, latitude, longitude, metres, limit))
+    near = _read_area(spark, source, Area.around(latitude, longitude, metres), target)
+    hits = freeze(radius.radius_search(near, latitude, longitude, metres, limit))
     log.info("Found %d points within %g m of (%g, %g)", hits.count(), metres, latitude, longitude)
     if target:
         overwrite_layer(hits, target)
@@ -143,3 +157,48 @@ def radius_search(
 def inspect_table(spark: SparkSession, source: PointSource, limit: int = 5) -> DataFrame:
     """Check a load: count the serving table and preview its first rows."""
     return dashboard.inspect_table(read_served(spark, source), limit)
+
+
+def explore_serving_table(
+    spark: SparkSession,
+    source: PointSource,
+    target: Table,
+    latitude: float = radius.DEFAULT_CENTRE[0],
+    longitude: float = radius.DEFAULT_CENTRE[1],
+    metres: float = radius.DEFAULT_METRES,
+) -> DataFrame:
+    """Check a load, then replace a table with every point within a radius, without a limit and in all its columns.
+
+    The result has the sections ``preview`` and ``hit``. Each row has its ``row_rank`` there, by id or
+    newest first, and as ``total_rows`` the size of the serving table or the number of hits.
+    """
+    near = _read_area(spark, source, Area.around(latitude, longitude, metres), target)
+    found = radius.points_within_radius(near, latitude, longitude, metres, schemas.SERVING.names)
+    overwrite_layer(dashboard.newest_first(freeze(found)), target)
+    hits = read_layer(spark, target, schemas.SEARCH_HITS)
+    log.info("Stored %d points within %g m of (%g, %g)", count := hits.count(), metres, latitude, longitude)
+    preview = inspect_table(spark, source).withColumn("row_rank", F.expr("bigint(row_number() OVER (ORDER BY id))"))
+    preview, hits = (
+        rows.select(F.lit(section).alias("section"), "row_rank", *schemas.SERVING.names, "total_rows")
+        for section, rows in (("preview", preview), ("hit", hits.withColumn("total_rows", F.lit(count))))
+    )
+    return preview.union(hits)
+
+
+def area_search(spark: SparkSession, source: PointSource, area: Area, target: Table | None = None) -> DataFrame:
+    """Find every point between two parallels and two meridians, and store them if there is a target."""
+    return _stored_or_shown(_read_area(spark, source, area, target), target)
+
+
+def vehicle_speed_series(
+    spark: SparkSession,
+    source: Table,
+    vehicle_id: str,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    target: Table | None = None,
+) -> DataFrame:
+    """List one vehicle's speeds, oldest first, and store them if there is a target. Either date may be left open."""
+    require_separate(spark, source.path, *([target.path] if target else []))
+    points = dashboard.filter_points(read_vehicle(spark, source, vehicle_id, date_from, date_to).rows)
+    return _stored_or_shown(dashboard.speed_series(points, vehicle_id), target)

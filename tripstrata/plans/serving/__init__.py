@@ -1,4 +1,4 @@
-"""Filling, checking and repairing the serving table."""
+"""Filling, checking, repairing and laying out the serving table."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.jobs import dashboard, layers, serving
+from tripstrata.jobs import dashboard, indexes, layers, serving
+from tripstrata.operators.blocks import BLOCK, with_vehicle_spread
 from tripstrata.operators.dashboard import filter_speed
 from tripstrata.operators.serving import geometry_changes
 from tripstrata.plans.data_folder import DataFolder
@@ -105,3 +106,28 @@ def assign_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     target = data.workspace("districts").table("points")
     serving.assign_districts(spark, data.table("gps_points"), data.table("districts"), target)
     return read_layer(spark, target).select("id", "district_id", "district_name")
+
+
+def explore_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the serving table, and every point within 1,000 metres of the default centre as stored."""
+    data = DataFolder(spark, data_dir)
+    return dashboard.explore_serving_table(spark, data.table("gps_points"), data.workspace("explore").table("hits"))
+
+
+def index_points_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's block, and that block's bounds, once the serving table is stored in 64 blocks by place."""
+    data = DataFolder(spark, data_dir)
+    target = data.workspace("places").table("points")
+    indexes.index_points_by_place(spark, data.table("gps_points"), target)
+    located = indexes.read_blocks(spark, target).join(F.broadcast(indexes.read_index(spark, target)), BLOCK)
+    return located.select("id", "latitude", "longitude", BLOCK, "south", "north", "west", "east")
+
+
+def index_points_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's block, and how its vehicle is spread, once the serving table is stored in 64 blocks by vehicle."""
+    data = DataFolder(spark, data_dir)
+    target = data.workspace("vehicles").table("points")
+    indexes.index_points_by_vehicle(spark, data.table("gps_points"), target)
+    stored = indexes.read_blocks(spark, target).select("id", "vehicle_id", "event_time", "speed", BLOCK)
+    spread = with_vehicle_spread(stored)
+    return spread.select(*stored.columns, "vehicle_rows", "vehicle_blocks", "first_time", "last_time")
