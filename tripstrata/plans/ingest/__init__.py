@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.jobs import chain, trips
-from tripstrata.operators import quality
+from tripstrata.operators import drift, quality
 from tripstrata.operators.events import parse_events
 from tripstrata.operators.trips import profile_columns
 from tripstrata.plans.data_folder import DataFolder
@@ -94,6 +94,11 @@ def audit_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_topic(DataFolder(spark, data_dir).read("gps_raw"))
 
 
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and types of value that the topic's messages carry each day, and which of them are new."""
+    return drift.topic_schema_drift(DataFolder(spark, data_dir).read("gps_raw"))
+
+
 def trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold and the served points per vehicle, after every trip has passed through every stage."""
     data = DataFolder(spark, data_dir)
