@@ -124,12 +124,11 @@ def test_a_stray_quote_spoils_one_record_only(spark, tmp_path):
     assert sum(json.loads(sent)["dropoff_location_id"] == 2 for sent in column(topic.read(spark), "payload")) == 99
 
 
-def test_unclosed_quotes_in_converted_files_and_mixed_headers_are_errors(spark, tmp_path):
+def test_unclosed_quotes_are_reported_and_mixed_headers_are_errors(spark, tmp_path, caplog):
     topic, converted, mixed = FolderTopic(str(tmp_path / "topic")), tmp_path / "converted", tmp_path / "mixed"
     jobs.convert_trips(spark, stored(trip_records(spark, {}), tmp_path / "trips"), str(converted))
     (converted / "more.csv").write_text(",".join(schemas.TRIP_RECORD.names) + '\n1,"A\n2,B\n')
-    with pytest.raises(ValueError, match="unclosed quote"):
-        jobs.publish_trips(spark, str(converted), topic)
+    assert jobs.publish_trips(spark, str(converted), topic) == 3 and "more.csv, line 2" in caplog.text
     mixed.mkdir()
     for name, header in (("a.csv", TRIP_HEADER), ("b.csv", TRIP_HEADER[::-1])):
         (mixed / name).write_text(",".join(header) + "\nA\n")
@@ -137,6 +136,15 @@ def test_unclosed_quotes_in_converted_files_and_mixed_headers_are_errors(spark,
         jobs.publish_trips(spark, str(mixed), topic)
 
 
+def test_converted_files_are_published_with_every_value(spark, tmp_path):
+    source = trip_records(spark, *({"hvfhs_license_num": text, "dispatch_note": text} for text in AWKWARD_TEXTS))
+    jobs.convert_trips(spark, stored(source, tmp_path / "trips"), str(tmp_path / "csv"))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    jobs.publish_trips(spark, f"{tmp_path}/csv/*.csv", topic)
+    sent = [json.loads(payload)["vehicle_id"] for payload in column(topic.read(spark), "payload")]
+    assert sorted(sent) == sorted(AWKWARD_TEXTS)
+
+
 def test_backfill_appends_with_defaults(spark, tmp_path):
     source = trip_records(spark, {"trip_miles": NAN, "speed": NAN, "pickup_datetime": None})
     bronze = Table(str(tmp_path / "bronze"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripstrata import schemas
 from tripstrata.jobs.layers import build_gold, build_silver
 from tripstrata.jobs.serving import serve_points
-from tripstrata.jobs.trips import convert_trips, publish_trips
+from tripstrata.jobs.trips import convert_trips, publish_records
+from tripstrata.sources.csv_files import read_csv
 from tripstrata.sources.tables import Lake, Table, read_layer
 from tripstrata.sources.topics import FolderTopic, WritableTopic
 from tripstrata.streaming.ingest import ingest_bronze
@@ -23,7 +24,8 @@ def run_chain(
     topic = topic or FolderTopic(lake.folder("topic"))
     bronze, silver = lake.table("bronze"), lake.table("silver")
     convert_trips(spark, trip_file, lake.folder("csv"))
-    publish_trips(spark, lake.folder("csv"), topic)
+    # Files that were written a moment ago need no search for stray quotes.
+    publish_records(read_csv(spark, lake.folder("csv")), topic)
     ingest_bronze(spark, topic, bronze, lake.folder("progress"), UNTIL_CAUGHT_UP).awaitTermination()
     build_silver(spark, bronze, silver)
     build_gold(spark, silver, lake.table("gold"))

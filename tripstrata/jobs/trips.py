@@ -1,15 +1,19 @@
-"""Jobs that bring trip files in: to CSV, onto the event topic, or straight into bronze."""
+"""Jobs that bring trip files in: to and from CSV, onto the event topic, or straight into bronze."""
 
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata import schemas
 from tripstrata.operators import trips
+from tripstrata.operators.columns import with_computed_once
 from tripstrata.operators.events import encode_events, to_bronze
+from tripstrata.sources import csv_records
 from tripstrata.sources.csv_files import ORDERED_ROWS_PER_TASK, read_trip_records, write_csv
-from tripstrata.sources.tables import Table, append_layer, read_layer, require_separate
+from tripstrata.sources.tables import Table, append_layer, overwrite_layer, read_layer, require_separate
 from tripstrata.sources.topics import WritableTopic
+from tripstrata.sources.workspace import freeze
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +55,32 @@ def publish_trips(
     return publish_records(read_trip_records(spark, csv_folder), topic, missing_id)
 
 
+def import_trip_csv(spark: SparkSession, csv_files: str, target: Table, quarantine: Table) -> DataFrame:
+    """Replace a typed trip table with the records of CSV files, and a quarantine with their damaged lines.
+
+    ``csv_files`` is a file, folder or pattern. A record is exactly the eleven trip columns in order, and
+    may have quoted line breaks. Where none starts, that line alone is rejected; empty lines and headers
+    are skipped. Each stored row has its file, its ``line_no`` and its ``record_no`` among the file's
+    records and rejected lines. Returns the number of both per file.
+    """
+    require_separate(spark, csv_files, target.path, quarantine.path)
+    columns, line = schemas.TRIP_RECORD.fields[1:], F.col("csv_line")
+    is_header = line.startswith(f"{columns[0].name},") | line.startswith(f'"{columns[0].name}","{columns[1].name}",')
+    joined = csv_records.join_quoted_lines(csv_records.read_lines(spark, csv_files), len(columns), is_header)
+    numbered = csv_records.with_running_count(joined.where((line != "") & ~is_header), "record_no")
+    # A path is a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    cells = csv_records.split_fields(line, len(columns))
+    split = with_computed_once(numbered.withColumn("file_name", name), "cells", cells)
+    place, is_rejected = ("file_path", "file_name", "line_no", "record_no"), F.col("cells").isNull()
+    rows = freeze(split.select(*place, "cells", F.when(is_rejected, line).alias("rejected_line")))
+    typed = (trips.typed_cell(F.col("cells")[at], field).alias(field.name) for at, field in enumerate(columns))
+    overwrite_layer(rows.where(~is_rejected).select(*place, *typed), target)
+    overwrite_layer(rows.where(is_rejected).drop("cells"), quarantine)
+    counts = F.count("cells").alias("record_count"), F.count("rejected_line").alias("rejected_count")
+    return rows.groupBy("file_name", "file_path").agg(*counts)
+
+
 def backfill_bronze(spark: SparkSession, trip_file: Table, bronze: Table) -> None:
     """Append a historical trip file to bronze, with the names and defaults that events get."""
     events = trips.fill_trip_defaults(trips.normalize_trips(scan_trips(spark, trip_file)))

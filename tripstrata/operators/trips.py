@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
 from tripstrata.functions.numbers import nan_to_null, read_number
+from tripstrata.functions.times import parse_event_time
 from tripstrata.schemas import EVENT
 
 # The trip column behind each event field, and what a sender writes for a missing value.
@@ -60,6 +61,17 @@ def normalize_trips(trips: DataFrame, missing_id: str | None = None, keep: Seque
     return trips.select(*(event_field(name).alias(name) for name in EVENT.names), *keep)
 
 
+def typed_cell(text: Column, field: StructField) -> Column:
+    """A CSV cell as a value of a trip column: null for NaN, an unreadable number, or a time that is not ISO."""
+    if isinstance(field.dataType, StringType):
+        return text
+    if isinstance(field.dataType, TimestampType):
+        return parse_event_time(text)
+    number = read_number(text).try_cast(field.dataType)
+    # A double would round the largest whole numbers.
+    return number if isinstance(field.dataType, DoubleType) else F.coalesce(text.try_cast(field.dataType), number)
+
+
 def fill_trip_defaults(events: DataFrame) -> DataFrame:
     """Replace null zones by -1, and null or NaN miles, durations and fares by 0.0."""
     return events.fillna(TRIP_DEFAULTS)

@@ -1,6 +1,7 @@
 """Folders of headed CSV files that other tools can read, and that lose no value on the way."""
 
 import csv
+import logging
 import math
 from collections.abc import Sequence
 
@@ -9,8 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tripstrata.functions.numbers import nan_to_null
+from tripstrata.operators.columns import with_computed_once
+from tripstrata.operators.joins import join_lookup
 from tripstrata.settings import parallelism
-from tripstrata.sources.files import Location
+from tripstrata.sources.csv_records import has_odd_quotes, join_quoted_lines, read_lines
+from tripstrata.sources.workspace import freeze
+
+log = logging.getLogger(__name__)
 
 # Spark's defaults would escape quotes with a backslash, drop NUL characters from quoted text, trim
 # spaces and cut times to milliseconds.
@@ -32,9 +38,6 @@ ROWS_PER_FILE = 1_000_000
 _ORDERED_TASKS = 100_000
 ORDERED_ROWS_PER_TASK = 1000 * ROWS_PER_FILE
 
-# This empty file marks a folder whose records may span lines.
-_SPANS_LINES = "_QUOTED_LINE_BREAKS"
-
 # The header of the daily trip files, up to the last column that an event takes.
 TRIP_HEADER = (
     "hvfhs_license_num",
@@ -61,7 +64,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
         timestampNTZFormat=_TIME_FORMAT,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path, mode="overwrite")
-    (Location(rows.sparkSession, path) / _SPANS_LINES).touch()
 
 
 def write_ordered_csv(rows: DataFrame, order: Sequence[Column], path: str) -> None:
@@ -96,26 +98,37 @@ def split_trip_lines(lines: DataFrame, header: Sequence[str] = TRIP_HEADER) -> D
     return records.select(F.from_csv(line, fields, _QUOTING).alias("trip")).select("trip.*")
 
 
+def _with_long_records(lines: DataFrame, width: int, is_header: Column) -> DataFrame:
+    """The ``file_path`` and ``csv_line`` of each record. Files whose lines all have paired quotes are not shuffled."""
+    is_unpaired = has_odd_quotes(F.col("csv_line"))
+    tangled = freeze(lines.where(is_unpaired).select("file_path").distinct())
+    if not (files := tangled.count()):
+        return lines
+    joined = join_quoted_lines(join_lookup(lines, tangled, ["file_path"], "semi", files), width, is_header)
+    strays, example = joined.where(is_unpaired).agg(F.count("*"), F.min(F.struct("file_path", "line_no"))).first()
+    if strays:
+        log.warning("%d lines with a stray quote are read as a record each, first %s, line %d", strays, *example)
+    plain = join_lookup(lines, tangled, ["file_path"], "anti", files)
+    return plain.select("file_path", "csv_line").union(joined.drop("line_no"))
+
+
 def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of headed trip files, as text, without letting a stray quote swallow any.
+    """The records of headed trip files from any tool, as text, without letting a stray quote swallow any.
 
-    A record is a line, so such a quote spoils only its own, and Spark can split large files. Only in
-    a folder from ``write_csv`` may records span lines, and there an unclosed quote is an error.
-    So are files whose headers differ.
+    A record may span lines if its quotes are in order and it has as many fields as the header. Any other
+    line is a record of its own. It is an error if the files' headers differ.
     """
-    lines = spark.read.text(path).select(F.ltrim("value", F.lit("\ufeff")).alias("csv_line"), "_metadata.file_path")
-    if (Location(spark, path) / _SPANS_LINES).exists():
-        quotes = F.octet_length("csv_line") - F.octet_length(F.replace("csv_line", F.lit('"')))
-        unclosed = lines.groupBy("file_path").agg(F.sum(quotes).alias("quotes")).where("quotes % 2 = 1").first()
-        if unclosed:
-            raise ValueError(f"{unclosed.file_path} has an unclosed quote.")
-        return read_csv(spark, path)
-    is_header = F.lower("csv_line").rlike(f'(^|,)"?{TRIP_HEADER[0]}"?(,|$)')
+    lines = read_lines(spark, path)
+    lowered, name = F.lower("csv_line"), TRIP_HEADER[0]
+    is_header = lowered.contains(name) & lowered.rlike(rf'\A(?:.*,)?"?{name}"?(?:,.*)?\z')
     first = lines.where(is_header).first()
     if first is None:
         if not lines.isEmpty():
             raise ValueError(f"No file in {path} has a header that names {TRIP_HEADER[0]}.")
         return split_trip_lines(lines)
+    header = next(csv.reader([first.csv_line]))
     differs = F.raise_error(F.concat("file_path", F.lit(f" has another header than {first.file_path}")))
-    records = lines.where(F.when(~is_header, True).when(F.col("csv_line") == first.csv_line, False).otherwise(differs))
-    return split_trip_lines(records, next(csv.reader([first.csv_line])))
+    is_record = F.when(~is_header, True).when(F.col("csv_line") == first.csv_line, False).otherwise(differs)
+    # As a plain filter this would also be tried on the lines inside a record, which may look like a header.
+    judged = with_computed_once(_with_long_records(lines, len(header), is_header), "is_record", is_record)
+    return split_trip_lines(judged.where("is_record"), header)
