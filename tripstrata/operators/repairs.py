@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.geodesy import make_point, position
+from tripstrata.functions.validity import passes
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
+from tripstrata.operators.quantiles import values_at
+from tripstrata.schemas import BRONZE, REPAIRED_SILVER
 from tripstrata.sources.workspace import freeze
 
 # Cells of about 430 m, then 1.7 km and 7 km: each level is this many bits coarser than the last.
@@ -68,3 +72,36 @@ def infer_pickup_zones(trips: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(verdict, IF(verdict IS NULL, NULL, coarsening)) AS verdict"))
         .select("row_no", "verdict.*")
     )
+
+
+def zone_centres(rows: DataFrame, zone: str) -> DataFrame:
+    """The ``centre`` of each ``zone`` above 0 with a located row: the lower medians of latitude and of longitude."""
+    located = valid_coordinates(rows).where(F.col(zone) > 0)
+    degrees = located.selectExpr(zone, "stack(2, 'x', longitude, 'y', latitude) AS (axis, degrees)")
+    medians = values_at(degrees, [zone, "axis"], F.col("degrees"), {"median": "(n + 1) div 2"})
+    x, y = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in "xy")
+    return freeze(medians.groupBy(zone).agg(position(x, y).alias("centre")))
+
+
+def repair_positions(rejects: DataFrame, centres: DataFrame) -> DataFrame:
+    """Rejected events with a recovered position, the ``repair`` that gave it, and the reported coordinates.
+
+    Coordinates are ``swapped`` if that puts both in range. Failing that, the event moves to the
+    ``zone_centre`` of its pickup. Other events, and any without id or time, stay as they are.
+    """
+    swapped = make_point("latitude", "longitude")
+    repair = F.when(swapped.isNotNull(), "swapped").when(F.col("centre").isNotNull(), "zone_centre")
+    recovered = F.coalesce(swapped.dropFields("srid"), "centre")
+    located = join_lookup(rejects, centres, ["pickup_location_id"], "left", centres.count())
+    judged = located.withColumn("repair", F.when(passes("vehicle_id", "event_time"), repair))
+    changes = {}
+    for name, axis in (("latitude", "y"), ("longitude", "x")):
+        changes[f"reported_{name}"] = F.col(name)
+        changes[name] = F.when(F.col("repair").isNull(), F.col(name)).otherwise(recovered[axis])
+    return judged.withColumns(changes).select(*REPAIRED_SILVER.names)
+
+
+def as_reported(repaired: DataFrame) -> DataFrame:
+    """The bronze rows that some rows of silver, or of ``repair_positions``, came from."""
+    original = {name: F.expr(f"IF(repair IS NULL, {name}, reported_{name})") for name in ("latitude", "longitude")}
+    return repaired.withColumns(original).select(*BRONZE.names)
