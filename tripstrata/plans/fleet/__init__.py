@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.jobs import sharing
 from tripstrata.jobs.layers import build_vehicle_sketches
-from tripstrata.operators import activity, estimates, tracks
+from tripstrata.operators import activity, duties, estimates, tracks
 from tripstrata.plans.data_folder import DataFolder
+from tripstrata.sources.geojson import read_tracks
 from tripstrata.sources.tables import read_layer
 
 
@@ -60,3 +62,16 @@ def approx_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's estimated median, 90th and 99th percentile speed."""
     return estimates.approx_speed_quantiles(DataFolder(spark, data_dir).points())
+
+
+def fewest_vehicle_duties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trips, linked into the fewest duties in which no vehicle changes zone empty or waits over half an hour."""
+    return duties.fewest_vehicle_duties(DataFolder(spark, data_dir).read("trip_records"))
+
+
+def export_vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's daily track, thinned to within 0.005 degrees, written as GeoJSON and read back."""
+    data = DataFolder(spark, data_dir)
+    folder = data.workspace("tracks").folder("geojson")
+    sharing.export_vehicle_tracks(spark, data.table("gps_points"), folder)
+    return read_tracks(spark, folder)

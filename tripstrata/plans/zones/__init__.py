@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.operators import estimates, repairs, zones
+from tripstrata.jobs import sharing
+from tripstrata.operators import estimates, rebalancing, repairs, zones
 from tripstrata.plans.data_folder import DataFolder
+from tripstrata.sources.tables import read_layer
 
 
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,16 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare per mile is far from what is usual in their pickup zone."""
     return zones.fare_outliers(DataFolder(spark, data_dir).read("trip_records"))
+
+
+def release_anonymous_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip figures for sharing, at the finest grain of place and time that has five vehicles in each group."""
+    data = DataFolder(spark, data_dir)
+    release = data.workspace("release").table("trips")
+    sharing.release_anonymous_trips(spark, data.table("trip_records"), release)
+    return read_layer(spark, release)
+
+
+def plan_empty_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's shortest empty moves from the zones where vehicles gather to those that run short."""
+    return rebalancing.plan_empty_moves(DataFolder(spark, data_dir).read("trip_records"))
