@@ -35,8 +35,10 @@ def test_from_the_topic_to_a_radius_search(spark, run, tmp_path, capsys):
     with embedded_database(spark, str(tmp_path / "database")) as database:
         run(f"serve-points --silver @/silver --target {database.url} --jdbc-table served --jdbc-option {DRIVER}")
         run(f"radius-search --source {database.url} --jdbc-table served --latitude 22 --metres 10")
-    shown = capsys.readouterr().out
+        shown = capsys.readouterr().out
+        run(f"explore-serving-table --source {database.url} --jdbc-table served --target @/hits")
     assert "far" in shown and "near" not in shown
+    assert column(read_layer(spark, Table(str(tmp_path / "hits"))), "vehicle_id") == ["near"]
 
 
 def test_filters_are_options(spark, run, tmp_path):
@@ -59,3 +61,10 @@ def test_all_hits_of_a_radius_search_can_be_stored(spark, run, tmp_path):
     stored(points(spark, *[{}] * 600), tmp_path / "points")
     run("radius-search --source @/points --latitude 21 --longitude 106.6 --limit 500 --target @/hits")
     assert read_layer(spark, Table(str(tmp_path / "hits"))).count() == 500
+
+
+def test_lists_of_ids_and_areas_are_options(spark, run, tmp_path):
+    stored(points(spark, {}, {"vehicle_id": "B"}, {"vehicle_id": "C"}, {"latitude": -5.0}), tmp_path / "points")
+    run("erase-vehicles --vehicle-ids b c --serving @/points")
+    run("area-search --source @/points --south -1 --north 30 --west 100 --east -170 --target @/found")
+    assert column(read_layer(spark, Table(str(tmp_path / "found"))), "id") == [1]

@@ -7,10 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tests import promises, spheroid
 from tests.comparison import assert_matches_sql
 from tests.rows import column, records, values
 from tripstrata.plans import fleet, ingest, layers, predictions, serving, spatial, steps, streams, zones
 from tripstrata.plans.catalog import all_queries, equivalent_sql, expand_fragments
+from tripstrata.plans.data_folder import DataFolder
 from tripstrata.schemas import EVENT_COLUMNS
 
 POINT = "vehicle_id, event_time, latitude, longitude, speed"
@@ -243,3 +245,56 @@ def test_format_values(spark, data_dir, sql):
     assert texts.keys() == speeds.keys()
     for id_, speed in speeds.items():
         assert texts[id_] is None if speed is None else abs(float(texts[id_]) - speed) <= 0.005 + 1e-9
+
+
+def test_index_points_by_place(spark, data_dir, check):
+    result = serving.index_points_by_place(spark, data_dir)
+    check(result.select("id", "latitude", "longitude"), "SELECT id, latitude, longitude FROM gps_points")
+    bounds = promises.check_place_blocks(records(result), 64) | {0: (None,) * 4}
+    assert set(values(result, "block_no", "south", "north", "west", "east")) == {(n, *box) for n, box in bounds.items()}
+
+
+def test_index_points_by_vehicle(spark, data_dir, check):
+    result = serving.index_points_by_vehicle(spark, data_dir)
+    check(result.select(*result.columns[:4]), "SELECT id, vehicle_id, event_time, speed FROM gps_points")
+    promises.check_vehicle_blocks(rows := records(result), 64)
+    for own in promises.grouped(rows, lambda row: row["vehicle_id"]).values():
+        stays = promises.grouped(own, lambda row: row["block_no"])
+        for stay in stays.values():
+            times = [row["event_time"] for row in stay if row["event_time"]]
+            expected = len(own), len(stays), min(times, default=None), max(times, default=None)
+            assert {tuple(row.values())[5:] for row in stay} == {expected}
+
+
+def test_fewest_vehicle_duties(spark, data_dir):
+    trips = records(DataFolder(spark, data_dir).read("trip_records"))
+    promises.check_duties(trips, records(fleet.fewest_vehicle_duties(spark, data_dir)))
+
+
+def test_export_vehicle_tracks(spark, data_dir):
+    points = records(DataFolder(spark, data_dir).points())
+    promises.check_tracks(points, records(fleet.export_vehicle_tracks(spark, data_dir)))
+
+
+def test_plan_empty_moves(spark, data_dir, sql):
+    used = "(FROM trip_records WHERE pickup_datetime IS NOT NULL AND pulocationid > 0 AND dolocationid > 0)"
+    medians = "SELECT pulocationid, quantile_disc(latitude, 0.5), quantile_disc(longitude, 0.5)"
+    centres = {zone: centre for zone, *centre in sql(f"{medians} FROM {used} WHERE {{{{is_on_earth}}}} GROUP BY ALL")}
+    surpluses = Counter()
+    for day, start, end in sql(f"SELECT pickup_datetime::DATE, pulocationid, dolocationid FROM {used}"):
+        if start in centres and end in centres:
+            surpluses[day, start] -= 1
+            surpluses[day, end] += 1
+    plan = records(zones.plan_empty_moves(spark, data_dir))
+    assert Counter({(row["trip_date"], row["location_id"]): row["surplus"] for row in plan}) == surpluses
+    for day in promises.grouped(plan, lambda row: row["trip_date"]).values():
+        senders, receivers = ([row for row in day if sign * row["surplus"] > 0] for sign in (1, -1))
+        assert len(senders) + len(receivers) == len(day) and not any(row["moves"] for row in receivers)
+        goals = [row["location_id"] for row in receivers]
+        starts = [centres[row["location_id"]] for row in senders]
+        cost = np.array([[spheroid.metres(*start, *centres[goal]) for goal in goals] for start in starts])
+        sent = [dict(move.values() for move in row["moves"]) for row in senders]
+        flow = np.array([[moves.get(goal, 0) for goal in goals] for moves in sent])
+        needs = (np.abs([row["surplus"] for row in side]) for side in (senders, receivers))
+        promises.check_cheapest(cost, *needs, flow, slack=0.002)
+        assert all(row["day_distance_m"] == pytest.approx((cost * flow).sum(), rel=1e-8) for row in day)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.rows import NAN, at, column, events, frame, records, stored, values
 from tripstrata import schemas
-from tripstrata.jobs.increments import running_gold, running_positions
+from tripstrata.jobs import totals
 from tripstrata.jobs.serving import serve_points
 from tripstrata.settings import FILES_PER_BATCH
-from tripstrata.sources.loads import MergeTarget
 from tripstrata.sources.tables import Table, append_layer, read_layer
 from tripstrata.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
 from tripstrata.streaming import feeds, ingest, summaries
@@ -110,7 +109,7 @@ def test_one_stream_can_follow_the_table_of_another(spark, tmp_path):
         topic.publish(messages(spark, 0, VALID, b"broken"))
         ingest.ingest_bronze(spark, topic, bronze, str(tmp_path / "first"), UNTIL_CAUGHT_UP).awaitTermination()
         summaries.stream_gold(spark, bronze, gold, str(tmp_path / "second"), UNTIL_CAUGHT_UP).awaitTermination()
-        assert values(running_gold(spark, gold).read(), "vehicle_id", "trip_count") == [("A", trips)]
+        assert values(totals.GOLD.read(spark, gold), "vehicle_id", "trip_count") == [("A", trips)]
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, configure):
@@ -121,7 +120,8 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, configure):
     query = summaries.stream_vehicle_shifts(spark, bronze, target, str(tmp_path / "progress"), UNTIL_CAUGHT_UP)
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
-    assert values(read_layer(spark, target), "shift_start", "shift_end", "trip_count") == [(at(), at(hours=4), 3)]
+    shifts = totals.SHIFTS.read(spark, target)
+    assert values(shifts, "shift_start", "shift_end", "trip_count") == [(at(), at(hours=4), 3)]
 
 
 def test_a_missing_connector_is_an_error(spark):
@@ -149,7 +149,7 @@ def test_gold(spark, run):
         events(spark, {"latitude": None}),
         events(spark, {"speed": 20.0}, {"speed": None}, {"vehicle_id": "C", "speed": NAN}),
     )
-    assert values(running_gold(spark, gold).read(), *schemas.GOLD.names, "last_event_time") == [
+    assert values(totals.GOLD.read(spark, gold), *schemas.GOLD.names, "last_event_time") == [
         ("A", 15.0, 3, at(9)),
         ("B", None, 1, at()),
         ("C", "NaN", 1, at()),
@@ -235,7 +235,7 @@ def test_late_and_future_events_do_not_move_a_vehicle(spark, run):
         events(spark, {"event_time": at(9), "speed": None}, {"vehicle_id": "B", "speed": NAN}),
         events(spark, {"latitude": 1.0}, {"event_time": at(days=999)}, {"vehicle_id": "B"}),
     )
-    assert values(running_positions(spark, target).read(), "vehicle_id", "event_time", "latitude", "speed") == [
+    assert values(totals.POSITIONS.read(spark, target), "vehicle_id", "event_time", "latitude", "speed") == [
         ("A", at(9), 21.0, None),
         ("B", at(), 21.0, "NaN"),
     ]
@@ -254,7 +254,7 @@ def test_window_figures(spark, run):
         ),
         helpers=["sightings"],
     )
-    assert values(read_layer(spark, target), *schemas.WINDOW_KPIS.names[:5]) == [
+    assert values(totals.WINDOW_KPIS.read(spark, target), *schemas.WINDOW_KPIS.names[:5]) == [
         (at(), 3, 2, 15.0, 1),
         (at(900), 0, 0, None, 1),
     ]
@@ -266,7 +266,7 @@ def test_zone_demand_slides_across_midnight(spark, run):
         events(spark, {"event_time": at(900)}, {"pickup_location_id": -1}),
         events(spark, {"base_passenger_fare": NAN}),
     )
-    assert values(read_layer(spark, target), "window_start", "trip_count", "total_fare") == [
+    assert values(totals.ZONE_DEMAND.read(spark, target), "window_start", "trip_count", "total_fare") == [
         (at(-2700), 1, 0.0),
         (at(-1800), 2, 5.0),
         (at(-900), 2, 5.0),
@@ -284,29 +284,33 @@ def test_late_events_join_shifts_across_days(spark, run, tmp_path):
         worked(*range(20, 95, 2), 98, 200, -900),
         worked(96, 202.001, 18),
     )
-    shifts = read_layer(spark, target, schemas.SHIFTS)
+    shifts = totals.SHIFTS.read(spark, target)
     assert values(shifts, "shift_start", "shift_end", "trip_count", "total_miles") == [
         (at(hours=-900), at(hours=-900), 1, 1.0),
         (at(hours=18), at(hours=98), 41, 41.0),
         (at(hours=200), at(hours=200), 1, 1.0),
         (at(hours=202.001), at(hours=202.001), 1, 1.0),
     ]
-    assert not any((tmp_path / "result" / "_staged").iterdir())
+    assert not any(entry.is_dir() for entry in (tmp_path / "result").glob("[_.]*"))
 
 
-def test_a_batch_on_time_does_not_list_old_shifts(spark, run):
-    target = run(summaries.stream_vehicle_shifts, events(spark, *({"event_time": at(days=day)} for day in range(9))))
-    recent = MergeTarget(spark, target, schemas.SHIFTS, "end_date").read_since("2026-01-08")
-    assert len(recent.inputFiles()) == 2 and column(recent, "shift_end") == [at(days=7), at(days=8)]
+def test_a_batch_writes_only_its_own_pieces_of_shifts(spark, run):
+    history = events(spark, *({"vehicle_id": f"V{number}"} for number in range(50)))
+    target = run(summaries.stream_vehicle_shifts, history, events(spark, {"vehicle_id": "V1", "event_time": at(60)}))
+    assert column(read_layer(spark, target).groupBy("load_id").count(), "count") == [1, 50]
 
 
 @pytest.mark.parametrize(
-    ("job", "rows"),
-    [(feeds.stream_deduplicate, 2), (summaries.stream_zone_demand, 8), (summaries.stream_vehicle_shifts, 2)],
+    ("job", "read", "rows"),
+    [
+        (feeds.stream_deduplicate, read_layer, 2),
+        (summaries.stream_zone_demand, totals.ZONE_DEMAND.read, 8),
+        (summaries.stream_vehicle_shifts, totals.SHIFTS.read, 2),
+    ],
 )
-def test_a_clock_stuck_before_year_one_does_not_stop_a_stream(spark, run, job, rows):
+def test_a_clock_stuck_before_year_one_does_not_stop_a_stream(spark, run, job, read, rows):
     ancient = events(spark, {}).withColumn("event_time", F.lit("0001-01-01T00:00:00+07:00").cast("timestamp"))
-    assert read_layer(spark, run(job, ancient, ancient.union(events(spark, {})))).count() == rows
+    assert read(spark, run(job, ancient, ancient.union(events(spark, {})))).count() == rows
 
 
 def test_history_is_split_by_arrival_without_loss(spark):

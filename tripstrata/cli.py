@@ -13,7 +13,22 @@ from typing import Union, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.jobs import chain, dashboard, increments, layers, predictions, serving, trips
+from tripstrata.functions.geodesy import Area
+from tripstrata.jobs import (
+    chain,
+    dashboard,
+    erasure,
+    history,
+    increments,
+    indexes,
+    layers,
+    predictions,
+    quarantine,
+    serving,
+    sharing,
+    totals,
+    trips,
+)
 from tripstrata.operators.dashboard import Selection
 from tripstrata.plans.catalog import all_queries
 from tripstrata.session import DELTA_SETTINGS, build_session
@@ -46,11 +61,13 @@ JOBS = (
     trips.convert_trips,
     trips.head_trips,
     trips.publish_trips,
+    trips.import_trip_csv,
     trips.backfill_bronze,
     ingest.ingest_bronze,
     ingest.check_bronze,
     layers.build_silver,
     layers.quarantine_rejects,
+    quarantine.replay_quarantine,
     layers.deduplicate_silver,
     layers.build_gold,
     layers.build_daily_summary,
@@ -58,19 +75,29 @@ JOBS = (
     layers.compact_bronze,
     increments.refresh_silver_dates,
     increments.merge_gold_increment,
-    increments.export_gold,
-    increments.export_positions,
+    totals.export_totals,
+    totals.compact_totals,
+    history.extend_gold_history,
+    history.gold_as_of,
+    erasure.erase_vehicles,
     serving.serve_points,
     serving.serve_new_points,
     serving.purge_repeated_points,
     serving.backfill_point_geometry,
     serving.assign_districts,
+    indexes.index_points_by_place,
+    indexes.index_points_by_vehicle,
     chain.run_chain,
     dashboard.inspect_table,
     dashboard.refresh_dashboard,
     dashboard.export_points_csv,
     dashboard.build_dashboard_cube,
     dashboard.radius_search,
+    dashboard.area_search,
+    dashboard.explore_serving_table,
+    dashboard.vehicle_speed_series,
+    sharing.release_anonymous_trips,
+    sharing.export_vehicle_tracks,
     ingest.stream_silver,
     summaries.stream_gold,
     summaries.stream_latest_positions,
@@ -101,6 +128,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _instant}
 _TOPICS = {Topic, WritableTopic}
+# Parameters of these types get an option for each of their fields.
+_GROUPS = {Selection, Area}
 
 
 def _kinds(annotation: object) -> set:
@@ -119,8 +148,8 @@ def _parameters(job: Callable) -> list[tuple[str, set, object]]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kinds: set, default: object) -> None:
-    if Selection in kinds:
-        for field in _parameters(Selection):
+    if groups := kinds & _GROUPS:
+        for field in _parameters(*groups):
             _add_option(command, *field)
         return
     if name == "trigger":
@@ -141,6 +170,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kinds: set, default
     command.add_argument(
         "--" + name.replace("_", "-"),
         type=next((_READERS[kind] for kind in kinds if kind in _READERS), str),
+        nargs="+" if list[str] in kinds else None,
         required=required,
         default=None if required else default,
         help=hint,
@@ -173,8 +203,9 @@ def _topic(address: str, options: argparse.Namespace) -> Topic:
 
 
 def _argument(name: str, kinds: set, options: argparse.Namespace) -> object:
-    if Selection in kinds:
-        return Selection(*(getattr(options, field.name) for field in dataclasses.fields(Selection)))
+    if groups := kinds & _GROUPS:
+        (group,) = groups
+        return group(*(getattr(options, field.name) for field in dataclasses.fields(group)))
     if name == "trigger":
         every = {"processingTime": options.every} if options.every else None
         return UNTIL_CAUGHT_UP if options.until_caught_up else every

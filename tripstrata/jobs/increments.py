@@ -3,22 +3,16 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.functions.times import day_number, event_date, is_on_days
+from tripstrata.jobs.totals import GOLD
 from tripstrata.operators.layers import valid_events
-from tripstrata.sources.loads import ChangeTable
-from tripstrata.sources.tables import (
-    Table,
-    deal_into_files,
-    overwrite_layer,
-    overwrite_partitions,
-    read_for_rebuild,
-    read_layer,
-    require_separate,
-)
+from tripstrata.operators.totals import add_up_vehicles, vehicle_sums
+from tripstrata.sources.loads import LOAD_ID
+from tripstrata.sources.tables import Table, deal_into_files, overwrite_partitions, read_for_rebuild, read_layer
 
 log = logging.getLogger(__name__)
 
@@ -54,65 +48,12 @@ def refresh_silver_dates(
     return [dates[day] for day in sorted(dates)]
 
 
-def _with_average(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("avg_speed", F.try_divide("speed_sum", "speed_count"))
-
-
-def running_gold(spark: SparkSession, gold: Table) -> ChangeTable:
-    """Gold as increments keep it; ``read`` gives a row per vehicle."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("vehicle_id").agg(
-            *(F.sum(name).alias(name) for name in ("trip_count", "speed_sum", "speed_count")),
-            F.max("last_event_time").alias("last_event_time"),
-            F.min_by("inserted_by", "load_no").alias("inserted_by"),
-            F.max_by("updated_by", "load_no").alias("updated_by"),
-        )
-        return _with_average(totals)
-
-    return ChangeTable(spark, gold, schemas.RUNNING_GOLD, add_up)
-
-
-def newest_positions(rows: DataFrame) -> DataFrame:
-    """Each vehicle's latest event; ties go to the later arrival, then to the greater values."""
-    recency = F.struct("event_time", "ingestion_time", "latitude", "longitude", "speed")
-    return rows.groupBy("vehicle_id").agg(F.max(recency).alias("newest")).select("vehicle_id", "newest.*")
-
-
-def running_positions(spark: SparkSession, positions: Table) -> ChangeTable:
-    """The last known positions as their stream keeps them; ``read`` gives a row per vehicle."""
-    return ChangeTable(spark, positions, schemas.LATEST_POSITIONS, newest_positions)
-
-
-def export_gold(spark: SparkSession, gold: Table, target: Table) -> None:
-    """Replace a plain table with the current rows of the gold that increments or a stream keep."""
-    require_separate(spark, gold.path, target.path)
-    overwrite_layer(running_gold(spark, gold).read().select(*schemas.GOLD.names, "last_event_time"), target)
-
-
-def export_positions(spark: SparkSession, positions: Table, target: Table) -> None:
-    """Replace a plain table with the last known positions that their stream keeps."""
-    require_separate(spark, positions.path, target.path)
-    overwrite_layer(running_positions(spark, positions).read(), target)
-
-
-def merge_into_gold(events: DataFrame, gold: Table, load_id: str) -> bool:
-    """Add the valid ones of some bronze rows to gold, unless this load has been added before.
+def merge_into_gold(events: DataFrame, gold: Table, load_id: str) -> None:
+    """Add the valid ones of some bronze rows to running gold. A load that comes again replaces itself.
 
     Only a row for each of their vehicles is written.
     """
-    changes = (
-        valid_events(events)
-        .groupBy("vehicle_id")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.max("event_time").alias("last_event_time"),
-            F.sum("speed").alias("speed_sum"),
-            F.count("speed").alias("speed_count"),
-        )
-        .withColumns({"inserted_by": F.lit(load_id), "updated_by": F.lit(load_id)})
-    )
-    return running_gold(events.sparkSession, gold).upsert(load_id, _with_average(changes))
+    GOLD.add(vehicle_sums(valid_events(events)), gold, load_id)
 
 
 def merge_gold_increment(
@@ -122,19 +63,17 @@ def merge_gold_increment(
     load_id: str,
     since: datetime | None = None,
     before: datetime | None = None,
-) -> bool:
+) -> None:
     """Add the rows ingested in a period to gold, once per load id and without its older events.
 
     The table keeps sums beside its averages, so start it with this job rather than a full rebuild.
     """
-    events = ingested(read_layer(spark, bronze, schemas.BRONZE), since, before)
-    return merge_into_gold(events, gold, load_id)
+    merge_into_gold(ingested(read_layer(spark, bronze, schemas.BRONZE), since, before), gold, load_id)
 
 
-def merge_action(load_id: str) -> Column:
-    """What the latest load did to a row of the running gold table."""
-    return (
-        F.when(F.col("inserted_by") == load_id, "inserted")
-        .when(F.col("updated_by") == load_id, "updated")
-        .otherwise("unchanged")
-    )
+def merge_outcome(spark: SparkSession, gold: Table, load_id: str) -> DataFrame:
+    """Running gold with the ``merge_action`` that its latest load, of this id, meant for each vehicle."""
+    is_own = F.col(LOAD_ID) == load_id
+    action = F.when(F.bool_and(is_own), "inserted").when(F.bool_or(is_own), "updated").otherwise("unchanged")
+    merged = add_up_vehicles(GOLD.loads(spark, gold), action.alias("merge_action"))
+    return merged.select(*schemas.GOLD.names, "merge_action")

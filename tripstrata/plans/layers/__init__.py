@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.jobs import increments, layers
+from tripstrata.jobs import erasure, history, increments, indexes, layers, quarantine
 from tripstrata.operators import quality, repairs
+from tripstrata.operators.layers import vehicle_summary
 from tripstrata.plans.data_folder import DataFolder
-from tripstrata.sources.tables import read_layer, read_or_empty
-from tripstrata.sources.workspace import freeze
+from tripstrata.sources.tables import cluster_by, overwrite_layer, read_layer, read_or_empty
+from tripstrata.sources.workspace import freeze, side_by_side
 
 INCREMENT_STARTS_AT = datetime(2025, 3, 24, tzinfo=UTC)
+ERASED_VEHICLES = ["V0000003", "V0000017", "FLEET02", "XE-ĐƠ-07"]
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,18 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that silver rejects, with the rules they break."""
     data = DataFolder(spark, data_dir)
     lake = data.workspace("quarantine")
-    quarantine = lake.table("quarantine")
-    layers.quarantine_rejects(spark, data.table("bronze_events"), lake.table("silver"), quarantine)
-    return read_layer(spark, quarantine)
+    layers.quarantine_rejects(spark, data.table("bronze_events"), lake.table("silver"), lake.table("quarantine"))
+    return read_layer(spark, lake.table("quarantine"))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows that reach silver once their position is recovered, each with its repair."""
+    data = DataFolder(spark, data_dir)
+    lake = data.workspace("replay")
+    tables = data.table("bronze_events"), lake.table("silver"), lake.table("quarantine")
+    layers.quarantine_rejects(spark, *tables)
+    quarantine.replay_quarantine(spark, *tables)
+    return quarantine.read_repaired(spark, lake.table("silver")).select(*schemas.BRONZE.names, "repair")
 
 
 def deduplicate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +91,31 @@ def merge_gold_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     increments.merge_gold_increment(spark, bronze, gold, "history", before=INCREMENT_STARTS_AT)
     for _ in range(2):
         increments.merge_gold_increment(spark, bronze, gold, "increment", since=INCREMENT_STARTS_AT)
-    return increments.running_gold(spark, gold).read().select(
-        *schemas.GOLD.names, increments.merge_action("increment").alias("merge_action")
+    return increments.merge_outcome(spark, gold, "increment")
+
+
+def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily version of each vehicle's figures, once the last week's loads are added to the earlier ones."""
+    data = DataFolder(spark, data_dir)
+    bronze, versions = data.table("bronze_events"), data.workspace("history").table("gold")
+    history.extend_gold_history(spark, bronze, versions, before=INCREMENT_STARTS_AT.date())
+    history.extend_gold_history(spark, bronze, versions, since=INCREMENT_STARTS_AT.date())
+    return history.read_gold_history(spark, versions).select(*schemas.GOLD_HISTORY.names[:5])
+
+
+def erase_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per layer and date before and after four vehicles are erased from copies of all layers."""
+    data = DataFolder(spark, data_dir)
+    bronze, silver, gold, serving = map(data.workspace("erase").table, ("bronze", "silver", "gold", "serving"))
+    by_date = ["event_date"]
+    side_by_side(
+        spark,
+        lambda: overwrite_layer(cluster_by(data.read("bronze_events"), by_date), bronze, by_date),
+        lambda: overwrite_layer(cluster_by(data.silver(), by_date), silver, by_date),
+        lambda: overwrite_layer(vehicle_summary(data.silver()), gold),
+        lambda: indexes.index_points_by_vehicle(spark, data.table("gps_points"), serving),
     )
+    return erasure.erase_vehicles(spark, ERASED_VEHICLES, bronze, silver, gold, serving)
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

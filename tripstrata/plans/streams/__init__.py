@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripstrata import schemas
-from tripstrata.jobs.increments import running_gold, running_positions
+from tripstrata.jobs import totals
 from tripstrata.plans.data_folder import DataFolder
 from tripstrata.sources.tables import Table, read_or_empty
 from tripstrata.sources.topics import ArchivedTopic
@@ -60,7 +60,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, upserted batch by batch."""
     gold = _replay(DataFolder(spark, data_dir), summaries.stream_gold, deliveries=3)
-    return running_gold(spark, gold).read().select(*schemas.GOLD.names, "last_event_time")
+    return totals.GOLD.read(spark, gold).select(*schemas.GOLD.names, "last_event_time")
 
 
 def stream_serve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,26 +86,22 @@ def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's last known position."""
     positions = _replay(DataFolder(spark, data_dir), summaries.stream_latest_positions)
-    return running_positions(spark, positions).read().select(*schemas.POINT_COLUMNS)
+    return totals.POSITIONS.read(spark, positions).select(*schemas.POINT_COLUMNS)
 
 
 def stream_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures per quarter hour, with overdue rows counted apart."""
-    data = DataFolder(spark, data_dir)
-    windows = _replay_bronze(
-        data, summaries.stream_window_kpis, schemas.WINDOW_KPIS, helpers=("sightings",)
-    )
-    return windows.drop("speed_sum", "speed_count", "event_date")
+    windows = _replay(DataFolder(spark, data_dir), summaries.stream_window_kpis, helpers=("sightings",))
+    return totals.WINDOW_KPIS.read(spark, windows).drop("speed_sum", "speed_count", "event_date")
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and fares per zone over a sliding hour."""
-    data = DataFolder(spark, data_dir)
-    return _replay_bronze(data, summaries.stream_zone_demand, schemas.ZONE_DEMAND).drop("event_date")
+    demand = _replay(DataFolder(spark, data_dir), summaries.stream_zone_demand)
+    return totals.ZONE_DEMAND.read(spark, demand).drop("event_date")
 
 
 def stream_vehicle_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's work shifts, which a rest of more than two hours ends."""
-    data = DataFolder(spark, data_dir)
-    shifts = _replay_bronze(data, summaries.stream_vehicle_shifts, schemas.SHIFTS)
-    return shifts.drop("start_date", "end_date")
+    shifts = _replay(DataFolder(spark, data_dir), summaries.stream_vehicle_shifts)
+    return totals.SHIFTS.read(spark, shifts).drop("gap_seconds")

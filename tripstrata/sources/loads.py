@@ -3,43 +3,18 @@
 A load is one delivery of rows, such as a batch of a stream, under an id that a retry repeats.
 """
 
-import logging
 import re
-import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from tripstrata.sources.files import Location
-from tripstrata.sources.tables import (
-    Table,
-    cluster_by,
-    has_data,
-    no_rows,
-    overwrite_layer,
-    overwrite_partitions,
-    read_layer,
-    read_or_empty,
-    read_partitions,
-    require_partitioning,
-)
-from tripstrata.sources.workspace import cached
-
-log = logging.getLogger(__name__)
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-LOAD_ID = "load_id"
-
-# Spark skips folders whose name starts with an underscore when it reads the table around them.
-_STAGED = "_staged"
-_APPLIED = "_applied"
-_READY = "_ready"
-_VACATED = "_vacated"
-_LOADS = "_loads"
+from tripstrata.sources.tables import Table, cluster_by, overwrite_partitions, read_or_empty, require_partitioning
 
-# A table of changes is added up once in this many loads: daily, with a load every five minutes.
-LOADS_PER_COMPACTION = 288
+LOAD_ID = "load_id"
+STORED_AT = "stored_at"
 
 
 def _checked(load_id: str) -> str:
@@ -71,158 +46,31 @@ def without_load(stored: DataFrame, load_id: str) -> DataFrame:
     return stored.where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
 
-class ChangeTable:
-    """A table with a row per key, to which a load adds only its own changes.
+@dataclass(frozen=True)
+class Summary:
+    """A kind of table with a row per key, to which each load appends only its own share.
 
-    Where every load touches keys all over a table, rewriting them costs as much as the table. Here a
-    load is a Parquet folder of its own, and ``combine`` makes one row of each key's when they are
-    read. Now and then a load is stored combined with all before it, after which those are not read
-    again. A folder counts once it is named under ``_loads``. There must be one writer at a time.
+    The shares are ordinary rows of ``schema``, in a partition for each load, and ``combine`` adds up
+    those of a key when they are read. So nothing stored is ever rewritten, and a load costs the same
+    however old the table is. A filter on ``partition_by`` reads only those folders.
     """
 
-    def __init__(
-        self, spark: SparkSession, table: Table, schema: StructType, combine: Callable[[DataFrame], DataFrame]
-    ):
-        self._spark, self._schema, self._combine = spark, schema, combine
-        self._root = Location(spark, table.path)
-        if has_data(spark, table):
-            raise ValueError(f"{table.path} must be new, or a table of changes.")
-
-    def _loads(self) -> list[str]:
-        """Names of the form ``number-kind-id``, oldest first."""
-        return (self._root / _LOADS).sorted_names()
-
-    def _folder(self, load: str) -> str:
-        # The underscore makes a plain reader fail, instead of taking changes for totals.
-        return (self._root / f"_{load}").path
-
-    def _stored(self, loads: list[str]) -> DataFrame:
-        """The rows that still count, each with the ``load_no`` that stored it."""
-        schema = StructType([*self._schema, StructField("load_no", LongType())])
-        first = max((at for at, load in enumerate(loads) if load.split("-")[1] == "all"), default=0)
-        folders = [f"{self._folder(load)}/rows" for load in loads[first:]]
-        return self._spark.read.schema(schema).parquet(*folders) if folders else no_rows(self._spark, schema)
-
-    def read(self) -> DataFrame:
-        return self._combine(self._stored(self._loads())).select(*self._schema.names)
-
-    def upsert(self, load_id: str, changes: DataFrame) -> bool:
-        """Add a load's rows, one per changed key, unless that has been done; return whether this call did it."""
-        loads = self._loads()
-        if _checked(load_id) in (load.split("-", 2)[2] for load in loads):
-            log.info("Load %s is already in %s", load_id, self._root.path)
-            return False
-        number, kind = len(loads) + 1, "changes"
-        rows = changes.select(*self._schema.names, F.lit(number).cast("long").alias("load_no"))
-        if number % LOADS_PER_COMPACTION == 0:
-            combined = self._combine(self._stored(loads).union(rows)).select(*self._schema.names)
-            rows, kind = combined.withColumn("load_no", F.lit(number).cast("long")), "all"
-        load = f"{number:010d}-{kind}-{load_id}"
-        overwrite_layer(rows, Table(f"{self._folder(load)}/rows"))
-        (self._root / _LOADS / load).touch()
-        return True
-
-
-class MergeTarget:
-    """A partitioned table into which loads are merged, rewriting only the partitions they touch.
-
-    A merge such as adding counts cannot simply be repeated, and a rewrite that dies halfway would
-    lose rows. So the new content is first staged in full, then copied over the table, and then
-    the load is marked as applied. Copying is repeatable, and the next merge finishes any that was
-    interrupted. There must be one writer at a time.
-    """
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+    partition_by: tuple[str, ...] = ()
+
+    def add(self, shares: DataFrame, table: Table, load_id: str) -> None:
+        stamped = shares.select(*self.schema.names, F.current_timestamp().alias(STORED_AT))
+        append_once(stamped, table, load_id, self.partition_by)
+
+    def loads(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The stored shares, each with its load's id and time."""
+        require_partitioning(spark, table, [*self.partition_by, LOAD_ID])
+        return read_or_empty(spark, table, with_load_id(self.schema).add(STORED_AT, TimestampType()))
+
+    def combined(self, shares: DataFrame) -> DataFrame:
+        return self.combine(shares.select(*self.schema.names)).select(*self.schema.names)
 
-    def __init__(self, spark: SparkSession, table: Table, schema: StructType, partition_by: str):
-        require_partitioning(spark, table, [partition_by])
-        self._spark = spark
-        self._table = table
-        self._schema = schema
-        self._partition_by = partition_by
-        self._root = Location(spark, table.path)
-
-    def read(self) -> DataFrame:
-        return read_or_empty(self._spark, self._table, self._schema)
-
-    def read_since(self, first_date: str) -> DataFrame:
-        """The rows of a table by date from one on. The files of earlier dates are not even listed."""
-        prefix = f"{self._partition_by}="
-        dates = (name.removeprefix(prefix) for name in self._root.sorted_names() if name.startswith(prefix))
-        # Years beyond 9999 have a sign and do not sort as text.
-        wanted = [date for date in dates if date >= first_date or date.startswith(("+", "-"))]
-        return read_partitions(self._spark, self._table, self._schema, self._partition_by, wanted)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall in: a value per folder, however many rows there are."""
-        values = rows.select(F.col(self._partition_by).cast("string")).distinct()
-        return {row[0] for row in values.collect()}
-
-    def merge(
-        self,
-        load_id: str,
-        touched: Callable[[], set[str]],
-        combine: Callable[[DataFrame], DataFrame],
-        may_vacate: bool = False,
-    ) -> bool:
-        """Apply a load unless that has been done; return whether this call did it.
-
-        ``touched`` names the partitions to rewrite, and ``combine`` turns their stored rows into
-        their new ones. Set ``may_vacate`` if that can leave one of them without rows.
-        """
-        self._finish_interrupted()
-        if self._marker(_checked(load_id)).exists():
-            log.info("Load %s is already in %s", load_id, self._table.path)
-            return False
-        partitions = touched()
-        if not partitions:
-            return True
-        stored = read_partitions(self._spark, self._table, self._schema, self._partition_by, partitions)
-        stage = self._root / _STAGED / uuid.uuid4().hex
-        merged = combine(stored).select(*self._schema.names)
-        overwrite_layer(cluster_by(merged, [self._partition_by]), Table(stage.path))
-        if may_vacate:
-            for partition in partitions - self.partitions_of(self._staged_rows(stage)):
-                (stage / _VACATED / partition).touch()
-        (stage / _READY / load_id).touch()
-        self._publish(stage, load_id)
-        stage.discard()
-        return True
-
-    def upsert(
-        self, load_id: str, changes: DataFrame, collapse: Callable[[DataFrame], DataFrame]
-    ) -> bool:
-        """Merge rows by key. ``collapse`` turns a key's stored and new rows into a single one."""
-        with cached(changes):
-            return self.merge(
-                load_id,
-                lambda: self.partitions_of(changes),
-                lambda stored: collapse(stored.select(*changes.columns).union(changes)),
-            )
-
-    def _marker(self, load_id: str) -> Location:
-        return self._root / _APPLIED / load_id
-
-    def _staged_rows(self, stage: Location) -> DataFrame:
-        return read_layer(self._spark, Table(stage.path), self._schema)
-
-    def _finish_interrupted(self) -> None:
-        staged = self._root / _STAGED
-        for stage in (staged / name for name in staged.names()):
-            for load_id in (stage / _READY).names():
-                if not self._marker(load_id).exists():
-                    log.warning("Finishing the interrupted load %s in %s", load_id, self._table.path)
-                    self._publish(stage, load_id)
-
-    def _publish(self, stage: Location, load_id: str) -> None:
-        rows = self._staged_rows(stage)
-        overwrite_partitions(rows, self._table, [self._partition_by])
-        for partition in (stage / _VACATED).names():
-            self._empty_partition(rows.limit(0), partition)
-        self._marker(load_id).touch()
-
-    def _empty_partition(self, nothing: DataFrame, partition: str) -> None:
-        if self._table.is_transactional:
-            writer = nothing.write.format(self._table.format).mode("overwrite")
-            writer.save(self._table.path, replaceWhere=f"{self._partition_by} = '{partition}'")
-        else:
-            folder = Table(f"{self._table.path}/{self._partition_by}={partition}", self._table.format)
-            overwrite_layer(nothing.drop(self._partition_by), folder)
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The current row of each key."""
+        return self.combined(self.loads(spark, table))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each resumes from its checkpoint without losing or repeating input.
 
 Events arrive days late and must still count, so no watermark could ever release streaming state.
-The jobs therefore keep their state in the tables they maintain, and a batch reads and rewrites
-only the dates or buckets that it touches.
+The jobs therefore keep their state in the tables they maintain, to which a batch adds only its own
+rows or its own share of the totals.
 """

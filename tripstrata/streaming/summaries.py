@@ -1,23 +1,16 @@
-"""Streams from bronze into tables whose rows are updated: per vehicle, window and shift."""
+"""Streams from bronze into running totals: per vehicle, window and shift. ``jobs.totals`` reads them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata import schemas
 from tripstrata.functions.numbers import finite, positive, total
-from tripstrata.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    SECOND,
-    covering_ranges,
-    event_date,
-    period_number,
-    period_start,
-)
-from tripstrata.jobs.increments import merge_into_gold, newest_positions, running_positions
-from tripstrata.sources.loads import MergeTarget, append_once
+from tripstrata.functions.times import HOUR, MINUTE, SECOND, event_date, period_start
+from tripstrata.jobs.increments import merge_into_gold
+from tripstrata.jobs.totals import POSITIONS, SHIFTS, WINDOW_KPIS, ZONE_DEMAND
+from tripstrata.operators.totals import add_up_demand, add_up_windows, join_shifts, newest_positions
+from tripstrata.sources.loads import append_once
 from tripstrata.sources.tables import Table, stream_layer
 from tripstrata.sources.workspace import cached
 from tripstrata.streaming.feeds import stream_valid_events, unseen_rows
@@ -28,11 +21,6 @@ _OVERDUE_AFTER = 2 * HOUR
 _QUARTERS_PER_DEMAND_WINDOW = 4
 
 
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*sums)
-
-
 def stream_gold(
     spark: SparkSession, bronze: Table, gold: Table, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
@@ -54,7 +42,7 @@ def stream_latest_positions(
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
-        running_positions(spark, target).upsert(load_id, newest_positions(batch))
+        POSITIONS.add(newest_positions(batch), target, load_id)
 
     events = stream_valid_events(spark, bronze).where("event_time <= ingestion_time")
     return for_each_load(events, store, checkpoint, trigger)
@@ -74,9 +62,6 @@ def stream_window_kpis(
     """
     keys = ("window_start", "event_date")
 
-    def figures(rows: DataFrame) -> DataFrame:
-        return _add_up(rows, *keys).withColumn("mean_speed", F.try_divide("speed_sum", "speed_count"))
-
     def store(batch: DataFrame, load_id: str) -> None:
         on_time, speed = F.col("on_time"), finite("speed")
         per_vehicle = batch.groupBy(*keys, "vehicle_id").agg(
@@ -90,8 +75,8 @@ def stream_window_kpis(
             with cached(unseen_rows(present, sightings, load_id, "window_start")) as newcomers:
                 counts = per_vehicle.drop("vehicle_id").withColumn("vehicle_count", F.lit(0))
                 arrivals = newcomers.select(*keys, F.lit(1).alias("vehicle_count"))
-                changes = _add_up(counts.unionByName(arrivals, allowMissingColumns=True), *keys)
-                MergeTarget(spark, target, schemas.WINDOW_KPIS, "event_date").upsert(load_id, changes, figures)
+                changes = add_up_windows(counts.unionByName(arrivals, allowMissingColumns=True))
+                WINDOW_KPIS.add(changes, target, load_id)
                 append_once(newcomers, sightings, load_id, ["event_date"], ["window_start"])
 
     start = period_start("event_time", _QUARTER)
@@ -110,7 +95,6 @@ def stream_zone_demand(
     spark: SparkSession, bronze: Table, target: Table, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
     """Keep pickups and fares per zone over an hour that slides by the quarter."""
-    keys = ("pickup_location_id", "window_start", "event_date")
 
     def store(batch: DataFrame, load_id: str) -> None:
         # Quarters are added up first, so that it is their sums that are copied to four windows.
@@ -124,56 +108,12 @@ def stream_zone_demand(
             .withColumn("event_date", event_date("window_start"))
             .drop("quarter")
         )
-        demand = MergeTarget(spark, target, schemas.ZONE_DEMAND, "event_date")
-        demand.upsert(load_id, changes, lambda rows: _add_up(rows, *keys))
+        ZONE_DEMAND.add(add_up_demand(changes), target, load_id)
 
     events = stream_valid_events(spark, bronze).where("pickup_location_id > 0")
     return for_each_load(events, store, checkpoint, trigger)
 
 
-def _join_shifts(pieces: DataFrame, gap: int) -> DataFrame:
-    """Merge each vehicle's stretches of work that overlap or lie at most ``gap`` apart."""
-    by_start = Window.partitionBy("vehicle_id").orderBy("shift_start", "shift_end")
-    worked_until = F.max("shift_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    rest = F.unix_micros("shift_start") - F.unix_micros(worked_until)
-    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        pieces.withColumn("is_new", rest > gap)
-        .withColumn("shift", F.count_if("is_new").over(so_far))
-        .groupBy("vehicle_id", "shift")
-        .agg(
-            F.min("shift_start").alias("shift_start"),
-            F.max("shift_end").alias("shift_end"),
-            F.sum("trip_count").alias("trip_count"),
-            F.sum("total_miles").alias("total_miles"),
-        )
-        .withColumns({"start_date": event_date("shift_start"), "end_date": event_date("shift_end")})
-    )
-
-
-def _touched_shift_dates(shifts: MergeTarget, pieces: DataFrame, gap: int) -> set[str]:
-    """The end dates of new pieces, and of the stored shifts that they might join.
-
-    A shift may have begun any time before, but cannot have ended long before the piece. Keeping
-    shifts by their end therefore ties the cost to how late a batch is, not to the table's age.
-    """
-    earliest, latest = F.unix_micros("shift_start") - gap, F.unix_micros("shift_end") + gap
-    days = F.explode(F.sequence(period_number(earliest, DAY), period_number(latest, DAY)))
-    dated = pieces.select(days.alias("day"), event_date("shift_end").cast("string").alias("end_date"))
-    near = dated.withColumn("date", F.date_from_unix_date(F.col("day").cast("int")).cast("string")).distinct().collect()
-    if not near:
-        return set()
-    wanted = sorted({row.day for row in near})
-    overlaps = (
-        f"start_date <= date_from_unix_date({last}) AND end_date >= date_from_unix_date({first})"
-        for first, last in covering_ranges(wanted)
-    )
-    covered = F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))
-    is_near = F.arrays_overlap(covered, F.expr(f"array({', '.join(map(str, wanted))})").cast("array<int>"))
-    joinable = shifts.read_since(min(near).date).where(" OR ".join(overlaps)).where(is_near)
-    return {row.end_date for row in near} | shifts.partitions_of(joinable)
-
-
 def stream_vehicle_shifts(
     spark: SparkSession,
     bronze: Table,
@@ -185,27 +125,17 @@ def stream_vehicle_shifts(
     """Keep each vehicle's work shifts, joining two when a late event closes the gap between them.
 
     Events within one gap's length of the clock always share a shift and are added up first. So
-    even a fleet's id brings only a dozen rows per day to the window that joins them.
+    even a fleet's id brings only a dozen rows per day and batch to the window that joins them.
     """
-    gap = gap_seconds * SECOND
 
     def store(batch: DataFrame, load_id: str) -> None:
-        shifts = MergeTarget(spark, target, schemas.SHIFTS, "end_date")
-        pieces = (
-            batch.groupBy("vehicle_id", period_start("event_time", max(gap, 1)).alias("period"))
-            .agg(
-                F.min("event_time").alias("shift_start"),
-                F.max("event_time").alias("shift_end"),
-                F.count("*").alias("trip_count"),
-                total(finite("trip_miles")).alias("total_miles"),
-            )
-            .drop("period")
+        pieces = batch.groupBy("vehicle_id", period_start("event_time", max(gap_seconds * SECOND, 1))).agg(
+            F.min("event_time").alias("shift_start"),
+            F.max("event_time").alias("shift_end"),
+            F.count("*").alias("trip_count"),
+            total(finite("trip_miles")).alias("total_miles"),
+            F.lit(gap_seconds).cast("long").alias("gap_seconds"),
         )
-
-        def combine(stored: DataFrame) -> DataFrame:
-            return _join_shifts(stored.select(*pieces.columns).union(pieces), gap)
-
-        with cached(pieces):
-            shifts.merge(load_id, lambda: _touched_shift_dates(shifts, pieces, gap), combine, may_vacate=True)
+        SHIFTS.add(join_shifts(pieces), target, load_id)
 
     return for_each_load(stream_valid_events(spark, bronze), store, checkpoint, trigger)
