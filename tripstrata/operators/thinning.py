@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_ERROR_DEGREES = 0.005
 
 _TRACK = ("vehicle_id", "event_date")
+_MOST_SLICE_ROWS = 250_000
 
 
 def _distances(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ def thin_tracks(points: DataFrame, error_degrees: float = DEFAULT_ERROR_DEGREES)
     if not error_degrees >= 0:
         raise ValueError("The allowed error cannot be negative.")
     total, one = points.count(), F.lit(1)
-    size = max(slice_rows(points.sparkSession, total), 3)
+    size = min(max(slice_rows(points.sparkSession, total), 3), _MOST_SLICE_ROWS)
     batches = max(total // size, parallelism(points.sparkSession))
     fixes = valid_events(points).select("vehicle_id", "id", "event_time", "longitude", "latitude")
     fixes = fixes.withColumns({"event_date": event_date(), "event_time": F.unix_micros("event_time")})
