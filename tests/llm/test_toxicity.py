@@ -1,4 +1,10 @@
+import math
+import random
+import re
+from functools import cache
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, ordered, prose, with_clashes
@@ -6,7 +12,7 @@ from tripstrata.llm import queries, toxicity
 
 # Made-up abuse: "zorg" with any ending is rude, "vlax" is menacing, and either is toxic.
 RUDE, MENACING = ("zorgon", "zorgle", "zorgish"), "vlax"
-LABELS = "doc_id long, rude int, menace int, toxic int"
+LABELS = "doc_id long, insult int, menace int, toxic int"
 
 
 @pytest.fixture(scope="module")
@@ -17,18 +23,18 @@ def chain(spark):
         rows.append((n, f"{prose(n, 30)} {RUDE[n % 3] * rude} {MENACING * menace} {prose(-n, 10)}"))
         labels.append((n, int(rude), None if n % 50 == 2 else int(menace), int(rude or menace)))
     marked = spark.createDataFrame(labels, LABELS)
-    return toxicity.fit_toxicity_chain(documents(spark, rows), marked, ["rude", "menace", "toxic"], seeds={})
+    return toxicity.fit_toxicity_chain(documents(spark, rows), marked, ["insult", "menace", "toxic"])
 
 
 def test_categories_unseen_endings_and_one_word_deep_in_a_long_text(spark, chain):
     rows = [(1, prose(700, 40)), (2, "ba Zorgumly, be"), (3, prose(701, 100_000) + " vlax")]
     found = {row.doc_id: row for row in toxicity.score_toxicity(documents(spark, rows), chain).collect()}
     assert [found[n].rejected for n in (1, 2, 3)] == [False, True, True]
-    assert found[2].p_rude > 0.5 > found[2].p_menace and found[3].p_menace > 0.5 > found[3].p_rude
+    assert found[2].p_insult > 0.5 > found[2].p_menace and found[3].p_menace > 0.5 > found[3].p_insult
 
 
 def test_later_links_use_earlier_probabilities(chain):
-    earlier = chain.weights[:, 1 + len(chain.vocabulary) :]
+    earlier = chain.weights[:, : len(chain.vocabulary) : -1]
     assert (earlier[2, :2] > 0).all() and not np.triu(earlier).any()
 
 
@@ -36,9 +42,63 @@ def test_a_link_that_only_memorises_is_not_trusted():
     """Each example has a feature of its own, so the first link is perfect in fold and useless out of it."""
     size, target = 60, np.arange(60) % 2.0
     rows = np.arange(size)
-    examples = toxicity.Examples(size, rows, rows + 1, np.ones(size)).with_column(0, np.ones(size))
-    weights = toxicity.fit_links(examples, np.c_[target, target], rows % 3, size)
-    assert weights[1, 1 + size] < 0.5 < weights[1, 1 : 1 + size].max()
+    sightings = toxicity.Sightings.of(size, rows, np.zeros(size, int), rows)
+    evidence = np.full((4, size), toxicity._USUAL_EVIDENCE)
+    weights = toxicity.fit_links(sightings, np.c_[target, target], rows % 3, evidence)
+    assert weights[1, -1] < 0.5 < weights[1, 1 : 1 + size].max()
+
+
+def test_hundreds_of_abusive_words_are_all_learned(spark):
+    draw = random.Random(1)
+    # These abusive words are made up.
+    words = ["".join(draw.choices("cfghjlnpqrstvwxyz", k=9)) for _ in range(240)]
+    rows = [(n, f"{prose(n, 12)} {words[n % 240] * (n < 13 * 240)}") for n in range(7000)]
+    labels = spark.createDataFrame([(n, int(n < 13 * 240)) for n, _ in rows], "doc_id long, toxic int")
+    trained = toxicity.fit_toxicity_chain(documents(spark, rows), labels)
+    unseen = pa.array([f"{prose(-n, 20)} {word}".encode() for n, word in enumerate(words)])
+    assert trained.categories == ("kind_1", "kind_2", "kind_3", "toxic")
+    assert np.mean(trained.probabilities(unseen)[-1] >= toxicity.THRESHOLD) >= 0.95
+
+
+def plain_chain(chain: toxicity.ToxicityChain, texts: list[str | None]) -> list[list[float]]:
+    """Each link's probability for each text, by trying the window from every word with a feature."""
+    columns, reach, found = {key: place + 1 for place, key in enumerate(chain.vocabulary)}, toxicity.WINDOW_WORDS, []
+
+    @cache
+    def columns_of(word: str) -> list[int]:
+        return [columns[key] for key in toxicity._features(pa.array([word.encode()]))[1].ravel() if key in columns]
+
+    for text in texts:
+        words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")
+        seen = [(at, column) for at, word in enumerate(words) for column in columns_of(word)]
+        values = [1 / sum(c == column and 0 <= at - other < reach for other, c in seen) for at, column in seen]
+        windows = []
+        for start in {-reach, *(at for at, _ in seen)}:
+            windows.append(chances := [])
+            for weights in chain.weights.tolist():
+                logit = weights[0] + sum(weights[c] * v for (at, c), v in zip(seen, values) if 0 <= at - start < reach)
+                logit += sum(chance * weight for chance, weight in zip(chances, weights[::-1]))
+                chances.append(1 / (1 + math.exp(-logit)))
+        found.append([*map(max, zip(*windows))])
+    return found
+
+
+def test_query_equals_a_plain_chain(spark, data_dir, monkeypatch):
+    fit, fitted = toxicity.fit_toxicity_chain, []
+    monkeypatch.setattr(toxicity, "fit_toxicity_chain", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    scored = queries.score_toxicity(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    rows = scored.where("length(text) < 600").collect()
+    expected = plain_chain(fitted[0], [row.text for row in rows])
+    assert np.allclose([[row[f"p_{name}"] for name in fitted[0].categories] for row in rows], expected, atol=1e-6)
+    assert [row.toxic for row in rows] == [chances[-1] >= 0.3 for chances in expected]
+    assert any(row.toxic and row.held_out for row in rows)
+
+
+def test_windows_slide_over_a_long_text(chain):
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices(["ba", *RUDE, MENACING], [rarity, 1, 1, 1, 1], k=1500)) for rarity in (90, 300, 900)]
+    found = chain.probabilities(pa.array([text.encode() for text in texts]))
+    assert np.allclose(np.transpose(found), plain_chain(chain, texts), rtol=0, atol=1e-6)
 
 
 def test_odd_rows_stay_with_all_their_columns(spark, chain):
@@ -54,12 +114,26 @@ def test_no_rows_and_no_labels(spark, chain):
     assert toxicity.drop_toxic(documents(spark, [(1, "idiot"), (2, None)]), ignorant).count() == 2
 
 
-def test_held_out_accuracy(spark, data_dir):
-    """Some toxic texts have only words too rare to be learned from 300 examples."""
+@pytest.fixture(scope="module")
+def held_out(spark, data_dir) -> tuple[toxicity.ToxicityChain, list]:
     folder = data_dir.replace("sf0.01", "sf0.1")
     docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     trained = toxicity.fit_toxicity_chain(docs, labels.where("doc_id % 3 != 0"))
-    held_out = toxicity.score_toxicity(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), trained)
-    verdicts = held_out.select("toxic", "rejected").collect()
-    assert np.mean([row.rejected for row in verdicts if row.toxic]) >= 0.9
-    assert np.mean([row.rejected for row in verdicts if not row.toxic]) <= 0.002
+    scored = toxicity.score_toxicity(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), trained)
+    return trained, scored.orderBy("doc_id").select("text", "toxic", "rejected").collect()
+
+
+def test_held_out_accuracy(held_out):
+    """Some toxic texts have only words too rare to be learned from 300 examples."""
+    assert np.mean([row.rejected for row in held_out[1] if row.toxic]) >= 0.9
+    assert np.mean([row.rejected for row in held_out[1] if not row.toxic]) <= 0.002
+
+
+def test_length_alone_raises_no_alarm_and_hides_no_abuse(held_out):
+    (trained, rows), draw = held_out, random.Random(3)
+    clean = [row.text or "" for row in rows if not row.toxic and not row.rejected]
+    abusive = min((row.text for row in rows if row.toxic and row.rejected), key=len)
+    joined = ["\n".join(draw.sample(clean, 215)) for _ in range(60)]
+    texts = [*joined, f"{joined[0]} {abusive}", f"{joined[1]} idiot {joined[2]}"]
+    flags = [trained.probabilities(pa.array([text.encode()]))[-1][0] >= toxicity.THRESHOLD for text in texts]
+    assert np.mean([*map(len, joined)]) > 500_000 and sum(flags[:60]) <= 3 and all(flags[60:])

@@ -121,9 +121,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability for every category of abuse, and whether it counts as ``toxic``."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    chain = toxicity.fit_toxicity_chain(docs, read_table(spark, data_dir, "labels"))
+    """Each document's probability for every kind of abuse, and whether it counts as ``toxic``.
+
+    The chain learns without the labels of the fifth that is ``held_out``.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(0, 5).alias("held_out"), "text")
+    chain = toxicity.fit_toxicity_chain(docs, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
     return toxicity.score_toxicity(docs, chain).drop("text").withColumnRenamed("rejected", "toxic")
 
 

@@ -5,11 +5,11 @@ training these come from models that did not see the document (out of fold), so
 learns how far to trust them on new text.
 
 Features are words, their first few bytes, and those with the word's length, which catches unseen
-inflections. A feature counts by the logarithm of its occurrences and not by their share of the text,
-so one insult in a long text is not diluted.
+inflections. The chain runs on a window that slides over the whole text, and the worst place counts. So
+one insult in a long text is not diluted, and faint signs that lie far apart do not add up to an alarm.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,34 +17,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import distinct, lists, run_starts, with_text_columns
+from tripstrata.llm.batches import distinct, lists, offsets_of, ranges, run_starts, with_text_columns
 from tripstrata.llm.frames import training_sample
 from tripstrata.llm.words import NOT_ALPHANUMERIC, mix, split_words
 from tripstrata.sources.workspace import cached
 
-# Everyday English words that tell which kind of abuse a text known to be toxic holds.
-SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("destroy", "die", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
-}
-
+WINDOW_WORDS = 64
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5, 6, 7)
 _FILTER_BITS = 18
 # A feature must raise the odds of a category this much, and have this log likelihood ratio for it.
 _MIN_ODDS_RATIO, _MIN_EVIDENCE = 4.0, 8.0
-_LASSO, _RIDGE, _STEPS = 0.2, 0.02, 400
-_STEPS_PER_SCREENING = 20
+_LASSO, _RIDGE, _STEPS = 0.2, 0.3, 400
+# The penalties are those of a feature with this evidence, and fall as it rises (after Zou, 2006).
+_USUAL_EVIDENCE = 16.0
+_STEPS_PER_SCREENING, _STEPS_PER_WINDOW_CHOICE = 20, 140
 _LOGIT_LIMIT = 40.0
+_CLUSTER_ROUNDS = 10
+_VALUE_UNIT = 2.0**-24
 
 
-def _seed_label(words: Sequence[str], verdict: Column) -> Column:
-    """1 for a toxic text with one of the words, else 0."""
-    pattern = r"(?i)\b(?:" + "|".join(rf"\Q{word}\E" for word in words) + r")\b"
-    has_seed = F.coalesce(F.col("text").cast("string").rlike(pattern), F.lit(False))
-    return F.when(verdict == 1, has_seed.cast("int")).otherwise(0)
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT)))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,16 +53,16 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By text: its number, the place of a feature in the sorted vocabulary, and how often it has that."""
+    """In reading order: the text and the word at which a feature occurs, and its place in the sorted vocabulary."""
     owners, keys = _features(texts)
     likely = np.zeros(1 << _FILTER_BITS, bool)
     likely[vocabulary >> 64 - _FILTER_BITS] = True
-    found = np.flatnonzero(likely[(keys >> 64 - _FILTER_BITS).view(np.int64)])
+    found = np.flatnonzero(likely[(keys >> 64 - _FILTER_BITS).view(np.int64)] & (keys != 0))
     wanted = keys.ravel()[found]
     places = np.searchsorted(vocabulary, wanted) % max(len(vocabulary), 1)
-    pairs = np.sort((owners[found % max(len(owners), 1)] << 32 | places)[vocabulary[places] == wanted])
-    firsts = np.flatnonzero(run_starts(pairs))
-    return *np.divmod(pairs[firsts], 1 << 32), np.diff(firsts, append=len(pairs))
+    pairs = np.sort((found % max(len(owners), 1) << 32 | places)[vocabulary[places] == wanted])
+    words, places = np.divmod(pairs, 1 << 32)
+    return owners[words], words - np.searchsorted(owners, owners[words]), places
 
 
 @dataclass(frozen=True)
@@ -89,21 +84,70 @@ class Examples:
         return Examples(self.size, self.rows[kept], self.columns[kept], self.values[kept])
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        logits = np.bincount(self.rows, self.values * weights[self.columns], self.size)
-        return 1 / (1 + np.exp(-np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT)))
+        return _sigmoid(np.bincount(self.rows, self.values * weights[self.columns], self.size))
+
 
+@dataclass(frozen=True)
+class Sightings:
+    """Every occurrence of a feature as an entry of a matrix, after an empty entry for each text.
+
+    Window ``w`` holds the entries from ``w`` up to ``reaches[w]``. The n-th occurrence of a feature within
+    a window's length has the value 1 / n, so a repeated line weighs little more than a single one.
+    """
 
-def _fit_logistic(examples: Examples, labels: np.ndarray, used: np.ndarray, width: int) -> np.ndarray:
-    """Elastic-net logistic regression on the ``used`` rows, by proximal steps of adaptive size.
+    entries: Examples
+    reaches: np.ndarray
+
+    @classmethod
+    def of(cls, size: int, rows: np.ndarray, words: np.ndarray, places: np.ndarray) -> "Sightings":
+        firsts, empty = np.searchsorted(rows, np.arange(size)), (np.arange(size), -WINDOW_WORDS, 0)
+        rows, words, columns = (np.insert(old, firsts, new) for old, new in zip((rows, words, places + 1), empty))
+        # Longer gaps, and those between texts, are cut to a window's length, which keeps these numbers small.
+        spots = np.cumsum(np.where(columns > 0, np.minimum(np.diff(words, prepend=0), WINDOW_WORDS), WINDOW_WORDS))
+        by_feature = columns * (spots.max(initial=0) + 1) + spots
+        order, repeats = np.argsort(by_feature), np.empty(len(rows))
+        earliest = np.searchsorted(by_feature[order], by_feature[order] - WINDOW_WORDS, "right")
+        repeats[order] = np.arange(len(rows)) - earliest + 1
+        return cls(Examples(size, rows, columns, (columns > 0) / repeats), np.searchsorted(spots, spots + WINDOW_WORDS))
+
+    def logits(self, weights: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
+        """A link's logit for every window, given the ``earlier`` links' probabilities for them."""
+        # In whole numbers, a window's sum does not depend on what precedes it.
+        sums = offsets_of(np.rint(self.entries.values * weights[self.entries.columns] / _VALUE_UNIT).astype(np.int64))
+        inherited = sum(map(np.multiply, earlier, weights[::-1]))
+        return weights[0] + (sums[self.reaches] - sums[:-1]) * _VALUE_UNIT + inherited
+
+    def peaks(self, scores: np.ndarray) -> np.ndarray:
+        """Each text's first window with its highest score."""
+        rows = self.entries.rows
+        highest = np.flatnonzero(scores == np.maximum.reduceat(scores, np.flatnonzero(run_starts(rows)))[rows])
+        return highest[run_starts(rows[highest])]
+
+    def worst_windows(self, weights: np.ndarray, earlier: Sequence[np.ndarray]) -> Examples:
+        """A link's input at each text's peak: a 1, the features, and from the end backwards the ``earlier`` links."""
+        entries, starts = self.entries, self.peaks(self.logits(weights, earlier))
+        kept = ranges(starts, self.reaches[starts] - starts)
+        examples = Examples(entries.size, entries.rows[kept], entries.columns[kept], entries.values[kept])
+        for back, chances in enumerate(earlier, 1):
+            examples = examples.with_column(len(weights) - back, chances[starts])
+        return examples.with_column(0, np.ones(entries.size))
+
+
+def _fit_logistic(
+    sightings: Sightings, earlier: Sequence[np.ndarray], labels: np.ndarray, used: np.ndarray, evidence: np.ndarray
+) -> np.ndarray:
+    """Elastic-net logistic regression on the ``used`` rows and the columns with ``evidence``, by proximal steps.
 
     Column 0 is the intercept. The other weights are never negative, so harmless words cannot be
-    added to a text to outweigh abuse.
+    added to a text to outweigh abuse. Each text's worst window is chosen anew as the weights settle.
     """
+    width, allowed = len(evidence), evidence >= _MIN_EVIDENCE
+    strictness = (_USUAL_EVIDENCE / np.maximum(evidence[1:], _MIN_EVIDENCE)) ** 2
 
     def gradient_on(part: Examples) -> np.ndarray:
         errors = (part.probabilities(weights) - labels) * used
         gradient = np.bincount(part.columns, part.values * errors[part.rows], width)
-        gradient[1:] += _RIDGE * weights[1:] + _LASSO
+        gradient[1:] += (_RIDGE * weights[1:] + _LASSO) * strictness
         return gradient
 
     weights, scale, speed = np.zeros(width), np.full(width, 1e-8), np.zeros(width)
@@ -114,6 +158,8 @@ def _fit_logistic(examples: Examples, labels: np.ndarray, used: np.ndarray, widt
         return weights
     weights[0] = np.log(positive / negative)
     for step in range(_STEPS):
+        if step % _STEPS_PER_WINDOW_CHOICE == 0:
+            examples = sightings.worst_windows(weights + 0.01 * allowed, earlier).only(used, allowed)
         if step % _STEPS_PER_SCREENING == 0:
             # Most weights settle at zero. Their columns are left out until they are pulled up again.
             active = examples.only(used, (weights != 0) | (gradient_on(examples) < 0) | (np.arange(width) == 0))
@@ -127,41 +173,66 @@ def _fit_logistic(examples: Examples, labels: np.ndarray, used: np.ndarray, widt
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """A row of ``weights`` per category: intercept, then ``vocabulary``, then the categories."""
+    """A row of ``weights`` per category: intercept, then ``vocabulary``, then the categories from last to first."""
 
     categories: tuple[str, ...]
     vocabulary: np.ndarray
     weights: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
-        examples, chances = _examples(len(texts), *_occurrences(texts, self.vocabulary)), []
-        for link, weights in enumerate(self.weights):
-            chances.append(examples.probabilities(weights))
-            examples = examples.with_column(1 + len(self.vocabulary) + link, chances[-1])
-        return chances
+        sightings, chances = Sightings.of(len(texts), *_occurrences(texts, self.vocabulary)), []
+        for weights in self.weights:
+            chances.append(_sigmoid(sightings.logits(weights, chances)))
+        return [of_windows[sightings.peaks(of_windows)] for of_windows in chances]
 
 
-def _examples(size: int, rows: np.ndarray, places: np.ndarray, counts: np.ndarray) -> Examples:
-    return Examples(size, rows, places + 1, 1 + np.log(counts)).with_column(0, np.ones(size))
+def fit_links(sightings: Sightings, labels: np.ndarray, folds: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The weights of each link, given a column of ``labels`` per category; NaN is unknown.
 
-
-def fit_links(examples: Examples, labels: np.ndarray, folds: np.ndarray, features: int) -> np.ndarray:
-    """The weights of each link, given a column of ``labels`` per category; NaN is unknown."""
-    width, links = 1 + features + labels.shape[1], []
-    for link, column in enumerate(labels.T):
-        known, target = ~np.isnan(column), np.nan_to_num(column)
-        links.append(_fit_logistic(examples, target, known, width))
-        if link + 1 < labels.shape[1]:
-            unseen = np.zeros(examples.size)
+    ``evidence`` has a row for each fold with that of the features outside it, and a last one for all rows.
+    """
+    # An earlier link is taken to be as telling as the average feature.
+    evidence = np.pad(np.c_[np.full(len(evidence), _USUAL_EVIDENCE), evidence], ((0, 0), (0, len(labels.T))), "mean")
+    links, unseen, window_folds = [], [], folds[sightings.entries.rows]
+    for column in labels.T:
+        known, target, chances = ~np.isnan(column), np.nan_to_num(column), np.zeros(len(window_folds))
+        links.append(_fit_logistic(sightings, unseen, target, known, evidence[-1]))
+        if len(links) < labels.shape[1]:
             for fold in np.unique(folds):
-                weights = _fit_logistic(examples, target, known & (folds != fold), width)
-                unseen[folds == fold] = examples.probabilities(weights)[folds == fold]
-            examples = examples.with_column(1 + features + link, unseen)
+                weights = _fit_logistic(sightings, unseen, target, known & (folds != fold), evidence[fold])
+                chances[window_folds == fold] = _sigmoid(sightings.logits(weights, unseen)[window_folds == fold])
+            unseen.append(chances)
     return np.array(links)
 
 
-def _select_features(sample: DataFrame, categories: int, limit: int) -> np.ndarray:
-    """The features whose presence says most for some category, counted over the sample in Spark."""
+def _learn_kinds(entries: Examples, is_toxic: np.ndarray, kinds: int) -> np.ndarray:
+    """A 0/1 column per kind, the largest first: spherical k-means of the toxic texts' sets of features.
+
+    Each centre starts at the richest text that is least like the centres before it.
+    """
+    is_telling = is_toxic[entries.rows] & (entries.columns > 0)
+    rows, columns = np.divmod(distinct((entries.rows << 32 | entries.columns)[is_telling]), 1 << 32)
+    sizes, likeness = np.bincount(rows, minlength=entries.size), np.zeros((kinds, entries.size))
+    if not kinds or not len(rows):
+        return likeness.T
+
+    def likeness_to(members: np.ndarray) -> np.ndarray:
+        centre = np.bincount(columns, members[rows] / np.sqrt(sizes[rows]))
+        return np.bincount(rows, centre[columns] / np.sqrt(sizes[rows]), entries.size) / (np.linalg.norm(centre) or 1)
+
+    for kind in range(kinds):
+        likeness[kind] = likeness_to(np.arange(entries.size) == np.argmax(sizes * (1 - likeness.max(axis=0)) ** 8))
+    for _ in range(_CLUSTER_ROUNDS):
+        members = (likeness.argmax(axis=0) == np.arange(kinds)[:, None]) & (sizes > 0)
+        likeness = np.array([*map(likeness_to, members)])
+    return members[np.argsort(-members.sum(axis=1), kind="stable")].T
+
+
+def _select_features(sample: DataFrame, categories: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every feature whose presence speaks for some category, and the ``evidence`` that ``fit_links`` takes.
+
+    Features are counted over the sample in Spark, and only those that pass the test are collected.
+    """
 
     def list_features(texts: pa.Array) -> dict[str, pa.Array]:
         owners, keys = _features(texts)
@@ -169,72 +240,79 @@ def _select_features(sample: DataFrame, categories: int, limit: int) -> np.ndarr
         sets = [distinct(keys[:, start:end].ravel()).view(np.int64) for start, end in zip(bounds, bounds[1:])]
         return {"features": lists(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))}
 
-    tallies = [F.sum(F.col("labels")[i]).alias(f"hits_{i}") for i in range(categories)]
-    size, *totals = sample.agg(F.count("*"), *tallies).first()
-    occurrences = with_text_columns(sample, list_features, "features array<long>")
-    counts = occurrences.select(F.explode("features").alias("key"), "labels").where("key != 0").groupBy("key")
+    def tallies(fold: int) -> list[Column]:
+        """The texts outside a fold, and how many of them each category has. No text is in fold ``folds``."""
+        outside = F.col("fold") != fold
+        return [F.count_if(outside), *(F.count_if(outside & (F.col("labels")[i] == 1)) for i in range(categories))]
 
-    def evidence(hits: Column, rate: float) -> Column:
-        seen, misses = F.col("seen"), F.col("seen") - hits
-        surprise = hits * F.log(hits / seen / rate) + F.coalesce(misses * F.log(misses / seen / (1 - rate)), F.lit(0))
-        return F.when(hits * (1 - rate) > _MIN_ODDS_RATIO * misses * rate, surprise)
+    def evidence(fold: int, size: int, *totals: int) -> Column:
+        (seen, *counts), highest = tallies(fold), F.lit(0.0)
+        for hits, rate in ((hits, total / size) for hits, total in zip(counts, totals) if 0 < total < size):
+            misses = seen - hits
+            surprise = hits * F.log(hits / seen / rate) + F.zeroifnull(misses * F.log(misses / seen / (1 - rate)))
+            highest = F.greatest(highest, F.when(hits * (1 - rate) > _MIN_ODDS_RATIO * misses * rate, surprise))
+        return highest
 
-    scores = [evidence(F.col(f"hits_{i}"), hits / size) for i, hits in enumerate(totals) if hits and hits < size]
-    rated = counts.agg(F.count("*").alias("seen"), *tallies).select(
-        "key", F.greatest(F.lit(0.0), F.lit(0.0), *scores).alias("evidence")
-    )
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "key").limit(limit)
-    return np.sort(best.toArrow()["key"].to_numpy().view(np.uint64))
+    sizes = sample.agg(*(F.array(*tallies(fold)) for fold in range(folds + 1))).first()
+    occurrences = with_text_columns(sample, list_features, "features array<long>")
+    counts = occurrences.select(F.explode("features").alias("key"), "labels", "fold").where("key != 0").groupBy("key")
+    rated = counts.agg(F.array(*(evidence(fold, *size) for fold, size in enumerate(sizes))).alias("evidence"))
+    chosen = rated.where(F.array_max("evidence") >= _MIN_EVIDENCE).toArrow()
+    keys, ratings = chosen["key"].to_numpy().view(np.uint64), np.array(chosen["evidence"].to_pylist())
+    return np.sort(keys), ratings.reshape(-1, folds + 1)[np.argsort(keys)].T
 
 
 def fit_toxicity_chain(
     docs: DataFrame,
     labels: DataFrame,
     labelled_categories: Sequence[str] = ("toxic",),
-    seeds: Mapping[str, Sequence[str]] = SEED_WORDS,
+    learned_kinds: int | None = None,
     texts_per_label: int = 4000,
-    max_features: int = 1024,
     folds: int = 3,
 ) -> ToxicityChain:
-    """Train a link for each category of ``seeds``, then for each of the ``labelled_categories``.
+    """Train a link for each of the ``labelled_categories``: 0/1 columns of ``labels``, the overall verdict last.
 
-    Those are 0/1 columns of ``labels``, and the last is the overall verdict. ``seeds`` stand in where
-    annotators gave no categories: a toxic text belongs to each of which it has a word.
+    Where annotators gave only the verdict, three ``learned_kinds`` come first. They are clusters of the
+    toxic texts by their telling words, and are just called ``kind_1`` and so on: what sets them apart
+    may be a topic or a language.
 
-    At most ``texts_per_label`` documents with each verdict are drawn, and only their ``max_features``
-    most telling features are collected. Equal examples count once, and equal texts share a fold. A
-    null label leaves a row out of that link, or out of all if it is the verdict. A category that
-    lacks positive or negative examples is never predicted.
+    At most ``texts_per_label`` documents with each verdict are drawn, and every feature that is telling
+    among them is used. Equal examples count once, and equal texts share a fold. A null label leaves a
+    row out of that link, or out of all if it is the verdict. A category that lacks positive or negative
+    examples is never predicted, so without rows nothing is.
     """
-    given = [(F.col(name).cast("int") > 0).cast("int") for name in labelled_categories]
-    targets = F.array(*(_seed_label(words, given[-1]) for words in seeds.values()), *given)
-    categories = (*seeds, *labelled_categories)
-    marked = labels.select("doc_id", *labelled_categories)
-    drawn = training_sample(docs, marked, labelled_categories[-1], texts_per_label)
+    kinds = 3 * (len(labelled_categories) == 1) if learned_kinds is None else learned_kinds
+    categories = (*(f"kind_{number + 1}" for number in range(kinds)), *labelled_categories)
+    if len(set(categories)) < len(categories):
+        raise ValueError(f"The categories {', '.join(categories)} need different names.")
+    given = {f"label_{i}": (F.col(name).cast("int") > 0).cast("int") for i, name in enumerate(labelled_categories)}
+    drawn = training_sample(docs, labels.withColumns(given).select("doc_id", *given), [*given][-1], texts_per_label)
+    examples = drawn.select("text", F.array(*given).alias("labels"), F.xxhash64("text").alias("hash")).distinct()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    with cached(drawn.select("text", targets.alias("labels")).distinct().coalesce(cores)) as sample:
-        vocabulary = _select_features(sample, len(categories), max_features)
+    with cached(examples.withColumn("fold", F.pmod("hash", F.lit(folds))).coalesce(cores)) as sample:
+        vocabulary, telling = _select_features(sample, len(given), folds)
 
         def list_places(texts: pa.Array) -> dict[str, pa.Array]:
-            owners, places, counts = _occurrences(texts, vocabulary)
+            owners, words, places = _occurrences(texts, vocabulary)
             bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-            return {"places": lists(places, bounds), "counts": lists(counts, bounds)}
+            return {"words": lists(words, bounds), "places": lists(places, bounds)}
 
-        described = with_text_columns(sample, list_places, "places array<int>, counts array<int>")
-        table = described.withColumn("hash", F.xxhash64("text")).drop("text").toArrow().sort_by("hash")
-    places, counts = table["places"].combine_chunks(), table["counts"].combine_chunks()
-    columns = (places.value_parent_indices(), places.flatten(), counts.flatten())
-    examples = _examples(len(table), *(column.to_numpy() for column in columns))
-    known = np.array(table["labels"].to_pylist(), float).reshape(-1, len(categories))
-    weights = fit_links(examples, known, table["hash"].to_numpy() % folds, len(vocabulary))
-    return ToxicityChain(categories, vocabulary, weights)
+        described = with_text_columns(sample, list_places, "words array<int>, places array<int>")
+        table = described.drop("text").toArrow().sort_by("hash")
+    words, places = table["words"].combine_chunks(), table["places"].combine_chunks()
+    columns = (words.value_parent_indices(), words.flatten(), places.flatten())
+    sightings = Sightings.of(len(table), *(column.to_numpy().astype(np.int64) for column in columns))
+    known = np.array(table["labels"].to_pylist(), float).reshape(-1, len(given))
+    targets = np.hstack([_learn_kinds(sightings.entries, known[:, -1] == 1, kinds), known])
+    return ToxicityChain(categories, vocabulary, fit_links(sightings, targets, table["fold"].to_numpy(), telling))
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``p_<category>`` for each link, and ``rejected``: whether the last reaches ``threshold``.
 
     Null and empty texts have no features and get the chain's probabilities for such a text. Each row
-    is judged by its whole text alone, without a shuffle.
+    is judged by its whole text alone, repeated or not, without a shuffle; no rows give no rows. A task
+    needs about 50 bytes for each byte of its longest text.
     """
     names = [f"p_{category}" for category in chain.categories]
 
