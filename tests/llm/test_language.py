@@ -52,9 +52,34 @@ def test_no_rows_and_no_labels(spark, model):
     assert language.identify_language(documents(spark, [(1, "text")]), ignorant).first().lang_pred == "und"
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 1"):
-        language.fit_language_model(documents(spark, [(1, "a", "aa"), (2, "b", "bb")]), max_languages=1)
+def test_hundreds_of_languages_and_one_among_many_null_texts(spark):
+    rows = [(n, prose(n, 5), f"l{n % 201}") for n in range(402)]
+    rows += [(1000 + n, "text" if n % 1000 == 0 else None, "sparse") for n in range(20_000)]
+    assert len(language.fit_language_model(documents(spark, rows), sample_rows=100, steps=2).languages) == 202
+
+
+def test_training_windows_come_from_the_whole_text(spark):
+    docs = documents(spark, [(1, "".join(letter * 50_000 for letter in "abcdefghij"), "aa"), (2, "z", "bb")])
+    windows = language.training_windows(docs, 10, 1000).collect()
+    assert len(windows) == 1000 and {row.text[0] for row in windows} == set(b"abcdefghijz")
+
+
+def test_probabilities_equal_plain_convolution_and_pooling(model):
+    text = f"{prose(5, 25, SYLLABLES['aa']).upper()} {prose(6, 20, SYLLABLES['cc'])}".encode()
+    logits, reach = np.zeros(len(model.languages)), max(language.WIDTHS)
+    for start in range(0, len(text), language.WINDOW):
+        window = list(text[start : start + language.WINDOW].lower())
+        padded = window + [256] * (language.WINDOW + reach)
+        responses = [model.embedding[padded[at : at + reach]].ravel() @ model.filters for at in range(language.WINDOW)]
+        pooled = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0)
+        logits += (pooled @ model.output + model.output_bias) * len(window) / len(text)
+    assert len(text) > 2 * language.WINDOW
+    assert model.probabilities(pa.array([text]))[0] == pytest.approx(np.exp(logits) / np.exp(logits).sum(), rel=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    blind = dataclasses.replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
+    assert language.identify_language(documents(spark, [(1, "ción")]), blind).first().lang_pred == "aa"
 
 
 def test_held_out_accuracy(spark, data_dir):

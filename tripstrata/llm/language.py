@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import flatten_bytes, offsets_of, ranges, utf8, with_text_columns
@@ -24,6 +24,7 @@ _EMBEDDING = 8
 _REACH = max(WIDTHS)
 _PADDING = 256
 _BATCH = 64
+_FEWEST_TEXTS = 16
 _LEARNING_RATE = 0.02
 _LETTER = r"\p{L}"
 
@@ -141,29 +142,30 @@ def _train(texts: pa.Array, names: list[str], steps: int, seed: int) -> Language
     return model
 
 
-def fit_language_model(
-    labelled: DataFrame,
-    texts_per_language: int = 1000,
-    excerpt_bytes: int = 1024,
-    max_languages: int = 200,
-    steps: int = 800,
-    seed: int = 0,
-) -> LanguageModel:
+def training_windows(labelled: DataFrame, sample_rows: int, windows: int, seed: int = 0) -> DataFrame:
+    """About ``windows`` windows as ``text``, equally many per ``lang``, from anywhere in a sample of the texts."""
+    rows = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
+    usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).withColumn("text", utf8())
+    languages = max(rows.select("lang").dropna().distinct().count(), 1)
+    drawn = sample_per_class(usable, "lang", max(sample_rows // languages, _FEWEST_TEXTS))
+    shares = drawn.withColumn("share", F.ceil(windows / languages / F.count("*").over(Window.partitionBy("lang"))))
+    slack = F.greatest(F.length("text") - WINDOW, F.lit(0))
+
+    def window(number: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), "doc_id", number), slack + 1) + 1
+        return F.substr("text", start.cast("int"), F.lit(WINDOW))
+
+    return shares.select("lang", F.explode(F.transform(F.sequence(F.lit(1), "share"), window)).alias("text"))
+
+
+def fit_language_model(labelled: DataFrame, sample_rows: int = 8000, steps: int = 800, seed: int = 0) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of a bounded sample of labelled documents.
 
-    The sample has up to ``texts_per_language`` documents of each language, and ``excerpt_bytes`` from
-    a random place in each. More than ``max_languages`` languages are refused. Rows without a language
-    or a letter teach nothing; if there are no others, the model knows no language.
+    The languages share ``sample_rows`` equally, however many they are, though each may have 16 texts.
+    The executors draw the windows for ``steps`` steps from the whole of these texts. Rows without a
+    language or a letter teach nothing; if there are no others, the model knows no language.
     """
-    rows = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
-    if rows.select("lang").dropna().distinct().count() > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
-    slack = F.greatest(F.length(utf8()) - excerpt_bytes, F.lit(0))
-    start = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), slack + 1) + 1).cast("int")
-    excerpts = rows.withColumns(
-        {"text": F.substr(utf8(), start, F.lit(excerpt_bytes)), "usable": F.col("text").rlike(_LETTER)}
-    )
-    drawn = sample_per_class(excerpts, "lang", texts_per_language).where("usable").select("lang", "text")
+    drawn = training_windows(labelled, sample_rows, steps * _BATCH, seed)
     sample = drawn.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     if not sample.num_rows:
         return untrained_network((), np.random.default_rng(seed))
@@ -174,7 +176,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its probability as ``score``.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no language.
-    Ties go to the language that sorts first. Each row is judged by its text alone, without a shuffle.
+    Ties go to the language that sorts first. Each row is judged by its text alone, without a shuffle;
+    no rows give no rows. A task needs 4 bytes for each byte of its longest text, and one more for every
+    eight languages.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
