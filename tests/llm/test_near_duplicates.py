@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, ordered, prose, with_clashes
-from tripstrata.llm import near_duplicates
+from tripstrata.llm import near_duplicates, tiles
 from tripstrata.llm.components import merge_links
 from tripstrata.llm.near_duplicates import MinMaxHashing
 
@@ -82,6 +82,24 @@ def test_crowded_buckets_lose_no_link(spark, either_scale):
     assert group(spark, rows) == brute_force(rows)
 
 
+def test_filled_in_templates_are_compared_in_tiles_and_lose_no_link(spark, monkeypatch):
+    """Nearly every pair shares a bucket and a rare shingle, and few are similar."""
+    draw, members, shipped = random.Random(4), tiles.tile_members, []
+    rows = [(n, " ".join(f"{prose(field, 16)} {field}v{draw.randrange(8)}" for field in range(12))) for n in range(600)]
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 70_000)
+    monkeypatch.setattr(tiles, "tile_members", lambda entries: shipped.append(members(entries)) or shipped[0])
+    expected = brute_force(rows)
+    assert group(spark, rows) == expected and 100 < sum(kept for *_, kept in expected) < 550
+    assert 600 < shipped[0].count() <= 4 * 600
+
+
+def test_intersections_over_many_columns():
+    draw = random.Random(5)
+    left, right = ([draw.sample(range(-5000, 5000), size) for size in sizes] for sizes in ((1, 9000, 40), (7000, 3)))
+    sizes = tiles.intersection_sizes(pa.array(left), pa.array(right))
+    assert sizes.tolist() == [[len({*a} & {*b}) for b in right] for a in left]
+
+
 def test_a_large_group_of_near_copies_is_one_component(spark):
     rows = [(n, f"{prose(5, 80)} ending{n}" if n % 3 else prose(n + 10, 40)) for n in range(1, 900)]
     assert group(spark, rows) == ordered(

@@ -15,7 +15,7 @@ from tripstrata.sources.workspace import freeze
 _FEWEST_LINKS = 32
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the least that they connect it with."""
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if ends:
@@ -37,7 +37,7 @@ def merge_links(links: DataFrame) -> DataFrame:
     its other roots are hooked to that one, and every link skips a step, which halves the chains.
     """
     shares = max(math.ceil(links.count() / max(TASK_GRAPH_EDGES.get(links.sparkSession), _FEWEST_LINKS)), 1)
-    links = store(links.repartition(shares).mapInArrow(_contract, "node long, root long"), "components")
+    links = store(links.repartition(shares).mapInArrow(contract, "node long, root long"), "components")
     while shares > 1:
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         hooked = links.join(least, "node").selectExpr(

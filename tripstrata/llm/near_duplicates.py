@@ -5,13 +5,15 @@ the same for two documents with a chance equal to their Jaccard similarity, so a
 as many permutations as in plain MinHash. The two draws are negatively correlated, which lowers the
 variance. Documents that agree in a whole band of the signature share a bucket.
 
-A bucket can be huge, so its pairs are never listed:
+A bucket can be huge, so its pairs never become rows:
 
 1. Documents with equal shingle sets become one node.
 2. Each member of a bucket is compared with the bucket's least. That settles groups of near copies.
 3. Some buckets still span several components, mostly because their documents share boilerplate.
    These are settled exactly by prefix and position filters (Xiao et al., 2008): two similar sets
    share one of their rarest shingles, and boilerplate is not rare.
+4. In texts filled into one template even the rarest shingles are common. What is still open is
+   therefore compared in bounded tiles, which return only links between components (``tiles``).
 
 Every link is confirmed on the full sets, in which a shingle is its 64-bit hash.
 """
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from tripstrata.llm.batches import distinct, lists, offsets_of, with_text_columns
 from tripstrata.llm.components import merge_links, with_component
 from tripstrata.llm.frames import join_counted, join_hubs, join_salted, salts_of_hubs, store
+from tripstrata.llm.tiles import links_by_tiles
 from tripstrata.llm.words import WHITESPACE, mix, split_words
 from tripstrata.sources.workspace import freeze
 
@@ -169,14 +172,8 @@ def _settle(run: _Run, sets: DataFrame, roots: DataFrame) -> DataFrame:
     starred = entries.withColumns({name: F.col("pivot")[field] for field, name in as_other.items()})
     roots = _merged(roots, run.confirm(starred.where(compatible), sets))
 
-    # What is left is compared across components only; a shingle's largest component never meets itself.
-    entries = run.keep(with_component(entries.select("shingle", "node", "size", "reach"), roots))
-    main = entries.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main")
-    )
-    outsiders = join_salted(entries, main, "shingle").where("component != main").withColumnsRenamed(as_other)
-    pairs = run.keep(join_salted(entries, outsiders, "shingle").where(compatible).select("node", "other"))
-    return _merged(roots, run.confirm(pairs, sets)) if pairs.count() else roots
+    entries = run.keep(_spanning(with_component(entries.select("shingle", "node", "size", "reach"), roots), "shingle"))
+    return _merged(roots, freeze(links_by_tiles(entries, sets, run.method.percent))) if entries.count() else roots
 
 
 def _link(run: _Run, docs: DataFrame, nodes: DataFrame) -> DataFrame:
