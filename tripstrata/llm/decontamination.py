@@ -7,18 +7,19 @@ patterns, a hash of the words before it narrows that down, and the words themsel
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import distinct, lists, ranges, utf8, with_text_columns
-from tripstrata.llm.frames import store
+from tripstrata.llm.frames import join_counted
 from tripstrata.llm.words import NOT_ALPHANUMERIC, split_words
+from tripstrata.sources.workspace import freeze, new_workspace
 
 _BLOCK = 3
 # Many cursors move side by side, each through a stretch of this many positions.
@@ -125,14 +126,38 @@ def _search(texts: pa.Array, vocabulary: pa.Array, item_ids: pa.Array, tables: l
     }
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The items in parts of about ``part_bytes`` of text; at least one, even if it is empty."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     count = max(math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) / part_bytes), 1)
-    return (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow() for part in range(count))
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 4 << 20) -> DataFrame:
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
+
+
+def _searched(docs: DataFrame, part: DataFrame, window: int) -> tuple[DataFrame, Broadcast]:
+    compiled = docs.sparkSession.sparkContext.broadcast(_compile(part.toArrow(), window))
+    schema = "n_words long, _llm_hits array<long>, _llm_items array<string>"
+    return with_text_columns(docs, lambda texts: _search(texts, *compiled.value), schema), compiled
+
+
+def _with_earlier_hits(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """Add the ``hit_words`` and ``item_ids`` of some parts. A pass stores only its hits, under a hash of their text."""
+    if not parts:
+        return docs.withColumns({"hit_words": F.array(), "item_ids": F.array()})
+    folder, key = new_workspace(docs.sparkSession, "contamination"), F.unhex(F.sha2(utf8(), 256))
+    for part in parts:
+        searched, compiled = _searched(docs.select("text"), part, window)
+        hits = searched.where("size(_llm_hits) > 0").select(key.alias("_llm_key"), "_llm_hits", "_llm_items")
+        hits.write.parquet(folder, mode="append")
+        compiled.destroy()
+    names = {"hit_words": "_llm_hits", "item_ids": "_llm_items"}
+    stored = docs.sparkSession.read.schema(hits.schema).parquet(folder).groupBy("_llm_key")
+    merged = freeze(stored.agg(*(F.flatten(F.collect_set(found)).alias(name) for name, found in names.items())))
+    entries = merged.agg(F.sum(F.size("hit_words") + F.size("item_ids"))).first()[0] or 0
+    joined = join_counted(docs.drop(*names).withColumn("_llm_key", key), merged, ["_llm_key"], "left", entries)
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in names}).drop("_llm_key")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 8 << 20) -> DataFrame:
     """Add where each whole text has ``window`` consecutive words of an item of ``benchmark``.
 
     Words are runs of digits, letters and anything beyond ASCII, with A to Z lowered. A shorter item
@@ -143,26 +168,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     - ``item_ids``: the distinct items that occur, as sorted strings. A null id is not listed.
     - ``contaminated``: whether any word is hit.
 
-    Each row is judged alone, without a shuffle. A benchmark of more than ``part_bytes`` is broadcast
-    and searched part by part, with the same result.
+    Each row is judged alone, repeated or not, without a shuffle; no rows give no rows. A benchmark of
+    more than ``part_bytes`` is broadcast and searched part by part, and the hits are joined back once.
+    A task needs about 20 bytes for each byte of a part and of its longest text.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    rows = docs.withColumns({"hit_words": F.array().cast("array<long>"), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        compiled = docs.sparkSession.sparkContext.broadcast(_compile(items, window))
-        searched = with_text_columns(
-            store(rows, "contamination") if number else rows,
-            lambda texts, compiled=compiled: _search(texts, *compiled.value),
-            "n_words long, _llm_hits array<long>, _llm_items array<string>",
-        )
-        rows = searched.withColumns(
-            {
-                "hit_words": F.sort_array(F.array_union("hit_words", "_llm_hits")),
-                "item_ids": F.sort_array(F.array_union("item_ids", F.array_compact("_llm_items"))),
-            }
-        ).drop("_llm_hits", "_llm_items")
-    return rows.withColumn("contaminated", F.size("hit_words") > 0)
+    *earlier, last = _parts(benchmark, part_bytes)
+    searched, _ = _searched(_with_earlier_hits(docs, earlier, window), last, window)
+    rows = searched.withColumns(
+        {
+            "hit_words": F.sort_array(F.array_union("hit_words", "_llm_hits")),
+            "item_ids": F.sort_array(F.array_compact(F.array_union("item_ids", "_llm_items"))),
+        }
+    )
+    return rows.drop("_llm_hits", "_llm_items").withColumn("contaminated", F.size("hit_words") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
