@@ -114,6 +114,8 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     The other columns, such as a path and a commit, are kept; ``blob`` and ``findings`` replace the
     text. Findings have a ``kind``, and a ``start`` and an exclusive ``end`` in code points. They are
     ordered by start, then by rule. A null text counts as empty, and repeated rows each get the findings.
+    No rows give no rows. A text that changes during the run is an error, and is never taken for clean. A
+    task needs about 8 bytes for each byte of its longest text.
     """
     if not rules:
         raise ValueError("There must be a rule.")
@@ -122,6 +124,8 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     pending = freeze(_unscanned(paths, read_ledger(spark, ledger_path), rules))
     if pending.count():
         _scan(versions, pending, rules).write.mode("append").parquet(ledger_path)
+        if not _unscanned(pending, read_ledger(spark, ledger_path), rules).isEmpty():
+            raise RuntimeError("Some texts changed before they could be scanned. Run the scan again.")
 
     current, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     found = read_ledger(spark, ledger_path).select("blob", F.inline("findings"))
