@@ -9,12 +9,13 @@ short posting lists are walked. The long ones, which hold most postings, are rep
 maximum in each block. A document whose bound reaches the threshold is a pivot, and a block without a
 pivot is skipped without reading its long lists. Thresholds rise from block to block and shard to
 shard. The shards are searched in waves of growing size, and each wave starts from the merged
-thresholds of those before.
+thresholds of those before. Queries are packed into batches on the executors, and never reach the driver.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,17 @@ from tripstrata.llm.batches import (
     utf8,
     with_text_columns,
 )
-from tripstrata.llm.frames import LARGE_ROW_OPTIONS
+from tripstrata.llm.frames import LARGE_ROW_OPTIONS, join_salted
 from tripstrata.llm.words import NOT_ALPHANUMERIC, split_words
 from tripstrata.operators.ordering import first_per_group
-from tripstrata.sources.tables import Table, read_or_empty
-from tripstrata.sources.workspace import freeze, new_workspace
+from tripstrata.sources.tables import no_rows
+from tripstrata.sources.workspace import freeze
 
 _ARRAYS = ("doc_ids", "lengths", "terms", "frequencies")
 _SHARDS = "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, postings binary"
 _HITS = "query_id long, doc_id long, score double"
+# The arrays of a batch of queries, which travel as bytes.
+_PACKED = {"query_ids": "<i8", "bounds": "<i8", "codes": "<i4", "vocabulary": "<i8", "idf": "<f8"}
 _BLOCK = 64
 # A posting list is long if it has more than this share of a shard's documents.
 _LONG_SHARE = 1 / 24
@@ -217,47 +220,35 @@ def _list_terms(texts: pa.Array) -> dict[str, pa.Array]:
     return {"terms": lists(np.concatenate(sets), offsets_of([*map(len, sets)]))}
 
 
-def _load_batch(asked: DataFrame, frequencies: DataFrame, documents: int) -> dict[str, np.ndarray]:
-    """A bounded batch of queries as arrays, with the corpus-wide weight of each of its terms."""
-    queries = asked.toArrow().sort_by("query_id")
-    terms = queries["terms"].combine_chunks()
-    wanted = asked.select(F.explode("terms").alias("term")).distinct()
-    known = frequencies.join(F.broadcast(wanted), "term", "left_semi").toArrow()
-    vocabulary, flat = distinct(terms.flatten().to_numpy()), terms.flatten().to_numpy()
-    docs = np.zeros(len(vocabulary))
-    docs[np.searchsorted(vocabulary, known["term"].to_numpy())] = known["docs"].to_numpy()
-    return {
-        "query_ids": queries["query_id"].to_numpy(),
-        "bounds": offsets_of(terms.value_lengths().to_numpy()),
-        "codes": np.searchsorted(vocabulary, flat).astype(np.int32),
-        "vocabulary": vocabulary,
-        "idf": np.log1p((documents - docs + 0.5) / (docs + 0.5)),
-    }
-
-
-def _search_batch(
-    waves: list[DataFrame], batch: dict[str, np.ndarray], k: int, mean_length: float, scoring: Bm25
-) -> DataFrame:
-    """The hits of a batch with their ``row_rank``. Only each query's k-th score is collected."""
-    shared = waves[0].sparkSession.sparkContext.broadcast(batch)
-    floors, best = np.zeros(len(batch["query_ids"])), None
-    for shards in waves:
-
-        def search(batches: Iterator[pa.RecordBatch], floors: np.ndarray = floors.copy()) -> Iterator[pa.RecordBatch]:
-            top = TopK(shared.value, floors, k)
-            for rows in batches:
-                for row in range(rows.num_rows):
-                    stored = {name: rows[name][row].values.to_numpy() for name in _ARRAYS}
-                    top.search(Shard(stored | {"postings": rows["postings"][row].as_buffer()}, mean_length, scoring))
+def _pack_batch(asked: pa.Table) -> pa.Table:
+    """One row for a bounded batch of queries, from a row for each of their terms."""
+    asked = asked.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    ids = asked["query_id"].to_numpy()
+    firsts = np.flatnonzero(run_starts(ids))
+    vocabulary, places, codes = np.unique(asked["term"].to_numpy(), return_index=True, return_inverse=True)
+    arrays = ids[firsts], np.r_[firsts, len(ids)], codes, vocabulary, asked["idf"].to_numpy()[places]
+    packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_PACKED.items(), arrays)}
+    return pa.table({"batch": asked["batch"][:1], **packed})
+
+
+def _search_wave(batches: DataFrame, shards: DataFrame, k: int, mean_length: float, scoring: Bm25) -> DataFrame:
+    """The hits that reach their ``floors``. A task takes one batch through some shards, read where they lie."""
+
+    def search(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (dict(zip(part.schema.names, row)) for part in pairs for row in zip(*part.columns))
+        for _, of_batch in groupby(rows, lambda row: row["batch"].as_py()):
+            top = None
+            for row in of_batch:
+                if top is None:
+                    batch = {name: np.frombuffer(row[name].as_py(), kind) for name, kind in _PACKED.items()}
+                    floors, (known, scores) = np.zeros(len(batch["query_ids"])), row["floors"].values.flatten()
+                    floors[np.searchsorted(batch["query_ids"], known)] = scores
+                    top = TopK(batch, floors, k)
+                stored = {name: row[name].values.to_numpy() for name in _ARRAYS}
+                top.search(Shard(stored | {"postings": row["postings"].as_buffer()}, mean_length, scoring))
             yield top.hits()
 
-        hits = shards.mapInArrow(search, _HITS)
-        hits = hits if best is None else hits.union(best.drop("row_rank"))
-        best = freeze(first_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k))
-        last = best.where(F.col("row_rank") == k).toArrow()
-        floors[np.searchsorted(batch["query_ids"], last["query_id"].to_numpy())] = last["score"].to_numpy()
-    shared.unpersist()
-    return best
+    return batches.hint("shuffle_replicate_nl").join(shards).mapInArrow(search, _HITS)
 
 
 def search_index(
@@ -267,8 +258,8 @@ def search_index(
 
     Every distinct term of the whole query counts once. Scores have six decimals, and ties go to the
     smaller id. Only documents that share a term are hits, so a null or empty query has none. Rows with
-    the same id are one query; rows without one are ignored. Queries are broadcast in batches of about
-    ``batch_terms`` terms, each of which takes one pass over the index.
+    the same id are one query; rows without one are ignored. No queries, or no documents, give
+    no rows. Each batch of about ``batch_terms`` terms takes one pass over the index, all side by side.
     """
     if k < 1:
         raise ValueError("At least one hit must be asked for.")
@@ -284,12 +275,20 @@ def search_index(
     terms = F.array_distinct(F.flatten(F.collect_set("terms")))
     asked = freeze(listed.agg(terms.alias("terms")).where("size(terms) > 0"))
     count = math.ceil((asked.agg(F.sum(F.size("terms") + k)).first()[0] or 0) / batch_terms) if length else 0
-    frequencies = spark.read.schema("term long, docs long").parquet(f"{path}/terms")
-    folder = new_workspace(spark, "hits")
-    for number in range(count):
-        share = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(count)) == number)
-        batch = _load_batch(share, frequencies, documents)
-        if len(batch["query_ids"]):
-            _search_batch(waves, batch, k, length / documents, scoring).write.parquet(folder, mode="append")
-    found = read_or_empty(spark, Table(folder), StructType.fromDDL(f"{_HITS}, row_rank int"))
-    return found.select("query_id", F.col("row_rank").alias("rank"), "doc_id", "score")
+    best = no_rows(spark, StructType.fromDDL(f"{_HITS}, row_rank int"))
+    if count:
+        batch = F.pmod(F.xxhash64("query_id"), F.lit(count)).cast("int").alias("batch")
+        frequencies = spark.read.schema("term long, docs long").parquet(f"{path}/terms")
+        wanted = asked.select(batch, "query_id", F.explode("terms").alias("term"))
+        idf = F.log1p((documents - F.col("docs") + 0.5) / (F.col("docs") + 0.5)).alias("idf")
+        weights = frequencies.join(wanted.select("term").distinct(), "term").select("term", idf)
+        schema = ", ".join(["batch int", *(f"{name} binary" for name in _PACKED)])
+        batches = freeze(join_salted(wanted, weights, "term").groupBy("batch").applyInArrow(_pack_batch, schema))
+        for shards in waves:
+            lasts = best.where(F.col("row_rank") == k).groupBy(batch)
+            floors = lasts.agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
+            primed = batches.join(floors, "batch", "left").withColumn("floors", F.coalesce("floors", F.array()))
+            hits = _search_wave(freeze(primed.repartitionById(count, "batch")), shards, k, length / documents, scoring)
+            candidates = hits.union(best.drop("row_rank"))
+            best = freeze(first_per_group(candidates, ["query_id"], [F.desc("score"), "doc_id"], k))
+    return best.select("query_id", F.col("row_rank").alias("rank"), "doc_id", "score")
