@@ -5,15 +5,24 @@ Every stage takes a session, the documents that the stage before it kept, and th
 Null and empty texts pass the filters and become a lone end id; no documents give no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.llm import decontamination, mixing, near_duplicates, token_shards, toxicity
 from tripstrata.llm.frames import store
 from tripstrata.llm.queries import pack_and_verify, read_table
 
+log = logging.getLogger(__name__)
+
+_REPORTED_SOURCES = 100
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, rejects. Without labels, all stay."""
+    """Drop what a classifier chain, trained on the labelled documents, rejects. Without labels, all stay.
+
+    Equal texts get equal verdicts, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_chain(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -23,17 +32,29 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop every document that has ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Repeated rows stay or go together. Without items, all stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the largest sources down to an even weight, and order the rows so that every stretch is mixed."""
-    return mixing.mix_sources(docs, mixing.capped_weights(docs))
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: mixing.Weights | None = None, keep: float = 0.8
+) -> DataFrame:
+    """Cut the sources down to their target ``weights``, and order the rows so that every stretch is mixed.
+
+    By default these are the most even weights at which a share ``keep`` of the documents stays. Null is
+    a source, each repeated row has a place of its own, and equal deadlines go by the sources' names.
+    """
+    return mixing.mix_sources(docs, mixing.capped_weights(docs, keep) if weights is None else weights)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Store the token ids in the order of the mix; return each document's place and checksum as read back."""
+    """Store the token ids in the order of the mix; return each document's place and checksum as read back.
+
+    That order has no ties, and every repeated row is stored.
+    """
     return pack_and_verify(docs, token_shards.stored_order(), token_folder)
 
 
@@ -46,13 +67,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    token_folder: str | None = None,
+    weights: mixing.Weights | None = None,
+    keep: float = 0.8,
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``, keeping each result under ``spark.checkpoint.dir``.
 
-    The token store goes there too, unless a new ``token_folder`` is named for it.
+    The token store goes there too, unless a new ``token_folder`` is named for it. ``weights`` and ``keep``
+    are those of ``mix_sources``. At level INFO, the log names the sources of which the mix leaves most out.
     """
+    options = {"mixing": {"weights": weights, "keep": keep}, "token_output": {"token_folder": token_folder}}
     docs = read_table(spark, sf_dir, "documents")
-    *preparation, (last_name, last_stage) = STAGES
-    for name, stage in preparation:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return store(last_stage(spark, docs, sf_dir, token_folder), last_name)
+    for name, stage in STAGES:
+        given, docs = docs, store(stage(spark, docs, sf_dir, **options.get(name, {})), name)
+        if name == "mixing" and log.isEnabledFor(logging.INFO):
+            cuts = mixing.left_out(given, docs).where("left_out > 0").orderBy("left_out", ascending=False)
+            for cut in cuts.take(_REPORTED_SOURCES):
+                log.info("The mix leaves out %d of the %d documents of %s", cut.left_out, cut.documents, cut.source)
+    return docs

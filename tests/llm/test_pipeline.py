@@ -1,4 +1,7 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -54,3 +57,19 @@ def test_no_documents(spark, tmp_path):
     tokens = str(tmp_path / "tokens")
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []), tokens).count() == 0
     assert token_shards.read_documents(spark, tokens).count() == 0
+
+
+def test_a_run_follows_the_given_weights_and_reports_what_it_leaves_out(spark, tmp_path, caplog):
+    caplog.set_level("INFO", corpus_pipeline.log.name)
+    rows = [(n, prose(n, 20), "aa", "books" if n < 8 else "web") for n in range(100)]
+    packed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, []), weights={"books": 1, "web": 2})
+    sources = "".join("b" if row.doc_id < 8 else "w" for row in packed.orderBy("start").collect())
+    assert sources == "wwwwbbbbwwww" * 2 + "wwww" and "72 of the 92 documents of web" in caplog.text
+
+
+def test_part_numbers_of_six_digits_keep_their_order(spark, tmp_path):
+    names = ["part-00002-x-c000", "part-99999-x-c999", "part-99999-x-c1000", "part-100000-x-c000"]
+    for number, name in enumerate(names):
+        pq.write_table(pa.table({"n": [2 * number, 2 * number + 1]}), tmp_path / f"{name}.snappy.parquet")
+    keyed = spark.read.parquet(str(tmp_path)).select(F.struct(*token_shards.stored_order()).alias("key"), "n")
+    assert [row.n for row in keyed.orderBy("key").collect()] == list(range(8))

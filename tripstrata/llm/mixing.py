@@ -265,7 +265,22 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, see
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
-    """The documents that ``schedule_sources`` puts in the mix, in its order and with their own columns."""
+    """The documents that ``schedule_sources`` puts in the mix, in its order and with their own columns.
+
+    Only ids and sources are scheduled, and the positions joined back. Where ids repeat or are null, they
+    cannot tell the rows apart, and whole rows go through the schedule instead.
+    """
     whole = docs.select("doc_id", "source", F.struct("*").alias("_llm_document"))
-    mixed = schedule_sources(whole, weights, block_rows, seed).where("in_mix")
+    if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+        scheduled = schedule_sources(whole.drop("_llm_document"), weights, block_rows, seed)
+        places = freeze(scheduled.where("in_mix").select("doc_id", "position"))
+        mixed = join_counted(whole, places, ["doc_id"], "inner", places.count())
+    else:
+        mixed = schedule_sources(whole, weights, block_rows, seed).where("in_mix")
     return mixed.orderBy("position").select("_llm_document.*")
+
+
+def left_out(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Per ``source``, its ``documents`` and how many of them a mix has ``left_out``."""
+    both = docs.selectExpr("source", "1 AS sign").union(mixed.selectExpr("source", "-1"))
+    return both.groupBy("source").agg(F.count_if(F.col("sign") > 0).alias("documents"), F.sum("sign").alias("left_out"))

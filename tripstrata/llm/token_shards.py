@@ -29,6 +29,8 @@ _SHARDS = (
     "left binary, right binary, lengths binary, sequence binary"
 )
 _PARTS = "part int, part_start long"
+# Spark names a file by the number of its task, and by its own number among that task's files.
+_PART_NAME = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,8 +42,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def stored_order() -> list[Column]:
-    """The order of rows in the files they are read from, with the files in name order."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    """The order of rows in the files that Spark wrote them to. The numbers in their names may have any length."""
+    name = F.input_file_name()
+    numbers = (F.regexp_extract(name, _PART_NAME, group).try_cast("long") for group in (1, 2))
+    return [*numbers, name, F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
 def _to_planes(values: np.ndarray) -> bytes:
@@ -71,7 +75,8 @@ def write_token_shards(
 
     A shard holds whole documents with about ``shard_bytes`` of text. A null or empty text gives just
     the end id. Null keys come first, and rows with equal keys follow a hash of their text. The
-    tokenizer's file need only exist where this is called. ``path`` must not hold a store yet.
+    tokenizer's file need only exist where this is called. ``path`` must not hold a store yet. No rows
+    give an empty store. A task needs about 100 bytes for each byte of its largest shard.
     """
     spark = docs.sparkSession
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
