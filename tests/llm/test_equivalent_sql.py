@@ -5,7 +5,12 @@ from tests.comparison import assert_matches_sql
 from tripstrata.llm import queries
 from tripstrata.plans.catalog import equivalent_sql
 
-QUERIES = [queries.benchmark_overlap, queries.near_duplicate_groups, queries.similar_documents, queries.top_collocations]
+QUERIES = [
+    queries.benchmark_overlap,
+    queries.near_duplicate_groups,
+    queries.similar_documents,
+    queries.top_collocations,
+]
 
 
 @pytest.mark.parametrize("query", QUERIES)

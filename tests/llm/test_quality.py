@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -26,6 +27,17 @@ def test_votes_equal_a_plain_loop():
         assert score == pytest.approx(sum(w * label for w, label in nearest) / sum(w for w, _ in nearest), abs=1e-5)
 
 
+def test_scores_equal_a_plain_loop_over_texts_and_labelled_points(spark, model):
+    rows = [(n, f"{prose(100 + n, 5 * n)} {shouted(200 + n)}") for n in range(25)]
+    found = quality.score_quality(documents(spark, rows), model).collect()
+    for row in found:
+        vector = quality.term_frequencies(pa.array([row.text.encode()]))[0].astype(float) @ model.projection
+        cosines = (point @ vector / np.linalg.norm(point) / np.linalg.norm(vector) for point in model.points)
+        nearest = sorted(zip(cosines, model.labels), reverse=True)[:7]
+        assert row.score == pytest.approx(sum(w * label for w, label in nearest) / sum(w for w, _ in nearest), abs=1e-4)
+    assert {row.predicted for row in found} == {0, 1}
+
+
 def test_points_that_tie_all_vote():
     assert quality.vote(np.ones((1, 1)), np.ones((4, 1)), np.array([1, 0, 0, 0]), 1).tolist() == [0.25]
 

@@ -1,8 +1,11 @@
+import math
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
-from tests.llm.corpus import documents, odd_rows, with_clashes
+from tests.llm.corpus import documents, odd_rows, ordered, with_clashes
 from tripstrata.llm import queries, sharding
 
 
@@ -13,6 +16,26 @@ def assert_gapless(rows) -> None:
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def plain_shard(key: int | None, weights: dict[int, float]) -> int:
+    """Spark hashes each value with the hash before it as the seed, starting from 42 and skipping nulls."""
+    hashed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    seed = xxhash.xxh64_intdigest(hashed.to_bytes(8, "little"), 42)
+    draws = {shard: (xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12) + 0.5 for shard in weights}
+    return min(weights, key=lambda shard: -math.log(draws[shard] / 2**52) / weights[shard])
+
+
+def test_bids_sizes_and_checksums_equal_a_plain_calculation(spark, tmp_path):
+    rows, weights = [*odd_rows(), *((n, "é" * n) for n in range(300))], {3: 1.0, 7: 2.0, 11: 5.0}
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.shard_documents(spark, str(tmp_path)).withColumn("weighted", sharding.shard_of("doc_id", weights))
+    choices = (dict.fromkeys(range(16), 1), dict.fromkeys(range(17), 1), weights)
+    expected = (
+        (doc_id, len(data := (text or "").encode()) + 1, zlib.crc32(data), *(plain_shard(doc_id, c) for c in choices))
+        for doc_id, text, *_ in rows
+    )
+    assert ordered(found.drop("law", "slot").collect()) == ordered(expected)
+
+
 def test_shares_follow_the_weights(spark):
     weights = {3: 1.0, 7: 2.0, 11: 5.0}
     counts = dict(spark.range(80_000).groupBy(sharding.shard_of("id", weights)).count().collect())
