@@ -43,9 +43,10 @@ _COUNTED = "lang string, phrase binary, n_words int, count long"
 _MOST_WORDS = 20
 _BATCH_BYTES = 4 << 20
 _BUCKETS_PER_TASK, _MOST_TASKS = 4, 1 << 18
-# A beginning is crowded if it would fill this share of a bucket, going by so much text for each bucket.
-_CROWDED_SHARE, _SAMPLE_BYTES = 1 / 4, 32 << 10
-_THINNING, _FEWEST_SIGHTINGS, _MOST_CROWDED = 16, 8, 1 << 21
+# A beginning is crowded if it would fill this share of a bucket, and was seen often enough to tell.
+_CROWDED_SHARE, _FEWEST_SIGHTINGS, _MOST_CROWDED = 1 / 4, 8, 1 << 21
+# That is judged from every fourth suffix in a hundredth of the texts, or else in a megabyte of them.
+_THINNING, _SAMPLE_SHARE, _LEAST_SAMPLE_BYTES = 4, 0.01, 1 << 20
 
 
 def equal_partitions(
@@ -202,12 +203,14 @@ def _crowded_beginnings(texts: DataFrame, depth: int, buckets: int, total_bytes:
             suffixes = _Suffixes.of(batch, depth)
             is_drawn = random.integers(_THINNING, size=len(suffixes.sizes)) == 0
             for hashes in suffixes.beginnings():
-                yield pa.record_batch({"beginning": hashes[is_drawn].view(np.int64)})
-
-    sample = texts.sample(min(_SAMPLE_BYTES * buckets / max(total_bytes, 1), 1.0), seed=0)
-    sightings = store(sample.mapInArrow(sight, "beginning long"), "beginnings")
-    least = max(_CROWDED_SHARE * sightings.count() / depth / buckets, _FEWEST_SIGHTINGS)
-    frequent = sightings.groupBy("beginning").count().where(F.col("count") >= least)
+                beginnings, counts = np.unique(hashes[is_drawn].view(np.int64), return_counts=True)
+                yield pa.record_batch({"beginning": beginnings, "count": counts})
+
+    sample = texts.sample(min(max(_SAMPLE_SHARE, _LEAST_SAMPLE_BYTES / max(total_bytes, 1)), 1.0), seed=0)
+    sightings = store(sample.mapInArrow(sight, "beginning long, count long"), "beginnings")
+    drawn = (sightings.agg(F.sum("count")).first()[0] or 0) / depth
+    counted = sightings.groupBy("beginning").agg(F.sum("count").alias("count"))
+    frequent = counted.where(F.col("count") >= max(_CROWDED_SHARE * drawn / buckets, _FEWEST_SIGHTINGS))
     most = min(int(depth * buckets / _CROWDED_SHARE), _MOST_CROWDED)
     return pa.array(frequent.orderBy(F.desc("count")).limit(most).toArrow()["beginning"].to_numpy().view(np.uint64))
 
@@ -264,7 +267,8 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, covered_percent: int
     key = ["lang", "phrase"]
     candidates = phrases.where("n_words >= 2").withColumnRenamed("count", "a")
     # A phrase with one more word is at least as frequent as any longer one that holds it.
-    inner = F.expr("explode(array(substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)))")
+    ends = "substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)"
+    inner = F.expr(f"explode(array({ends}))")
     around = candidates.where("n_words > 2").select("lang", inner.alias("phrase"), "a")
     covers = around.groupBy(*key).agg(F.max("a").cast("decimal(20, 0)").alias("longer"))
     is_free = f"longer IS NULL OR 100 * longer < {covered_percent:d} * CAST(a AS decimal(20, 0))"
@@ -278,4 +282,5 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, covered_percent: int
     weakest = cuts.groupBy(*key, "a").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
     best = first_per_group(weakest.select(*key, "a", "cut.*"), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
     totals = phrases.where("n_words = 0").selectExpr("lang", "count AS n")
-    return best.join(totals, "lang").selectExpr("lang", "bigint(row_rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.join(totals, "lang").withColumn("rank", F.col("row_rank").cast("long"))
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
