@@ -92,20 +92,23 @@ def test_a_long_chain_of_staggered_tokens_is_one_group():
 
 def test_pairs_that_tie_are_all_best_and_unknown_ones_count_nothing(spark):
     def linked(*rows):
-        return spark.createDataFrame([([a * 2**32 + b for a, b in row],) for row in rows], "links array<long>")
+        packed = ([a * 2**32 + b for a, b in row] for row in rows)
+        return spark.createDataFrame(list(enumerate(packed)), "doc_id long, links array<long>")
 
     counts = alignment.count_links(linked([(1, 9), (2, 9), (3, 9)], [(1, 9), (2, 9), (3, 8)]))
     assert ordered(counts.collect()) == [(1, 9, 2, True), (2, 9, 2, True), (3, 8, 1, True), (3, 9, 1, False)]
     scored = alignment.score_links(linked([(1, 9), (2, 9), (3, 9), (7, 7)], []), counts)
-    assert ordered(scored.drop("links").collect()) == [(0, 0, 0), (4, 2, 5)]
+    assert ordered(scored.collect()) == [(0, 4, 2, 5), (1, 0, 0, 0)]
 
 
 def test_clashing_columns_are_replaced_and_others_kept(spark):
     docs = with_clashes(documents(spark, [(1, "unbelievably so"), (2, None)]), "links", "n_a", "n_best", "link")
     aligned = alignment.align_tokens(docs, *files())
-    found = alignment.score_links(aligned, alignment.count_links(aligned)).orderBy("doc_id").collect()
+    found = aligned.orderBy("doc_id").collect()
     assert [row.notation for row in found] == [notation(plain_groups("unbelievably so")), ""]
-    assert [(row.link, row.n_a, row.n_best) for row in found] == [("extra", len(row.ids_a), len(row.links)) for row in found]
+    assert [(row.link, row.n_a) for row in found] == [("extra", len(row.ids_a)) for row in found]
+    scores = alignment.score_links(aligned, alignment.count_links(aligned)).orderBy("doc_id").collect()
+    assert [row.n_best for row in scores] == [len(row.links) for row in found]
     with pytest.raises(ValueError, match="Choose columns"):
         alignment.align_tokens(docs, *files(), columns=["tokens"])
 

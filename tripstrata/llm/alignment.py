@@ -18,8 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import binaries, cut, flatten_bytes, lists, offsets_of, ranges, with_text_columns
+from tripstrata.llm.batches import binaries, flatten_bytes, lists, offsets_of, ranges, with_text_columns
+from tripstrata.llm.frames import join_counted
 from tripstrata.llm.pretokens import Pretokens, PretokenTable, Vocabulary, read_tokenizer, split_pretokens, table_keys
+from tripstrata.sources.workspace import freeze
 
 COLUMNS = {
     "n_a": "long",
@@ -33,9 +35,9 @@ COLUMNS = {
     "notation": "string",
 }
 
-_CACHE_SLOTS = 1 << 20
+_CACHE_SLOTS = 1 << 19
 _IDS_PER_SLOT = 8
-_LINKS_AT_A_TIME = 1 << 20
+_PIECE_BYTES = 1 << 18
 _ID_BITS = 32
 
 
@@ -176,7 +178,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, columns: Sequence[st
     A tokenizer is a byte-level ``.json`` file or a ``.model`` file. Strings of special tokens are plain
     text. A text that is null or empty, or that either's tokens do not spell exactly, has no tokens.
     Every row is aligned by itself, repeated or not, without a shuffle; no rows give no rows. A worker
-    needs about 130 MB for its caches and 100 bytes for each byte of its longest text.
+    needs about 70 MB for its caches and 100 bytes for each byte of its longest text.
     """
     if not columns or not set(columns) <= COLUMNS.keys():
         raise ValueError(f"Choose columns from {', '.join(COLUMNS)}.")
@@ -188,7 +190,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, columns: Sequence[st
             shared.value["aligner"] = Aligner(shared.value["definitions"])
         return shared.value["aligner"].align(texts, columns)
 
-    return with_text_columns(docs, align, ", ".join(f"{name} {COLUMNS[name]}" for name in columns))
+    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
+    return with_text_columns(docs, align, schema, piece_bytes=_PIECE_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -201,25 +204,14 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return pairs.withColumn("is_best", F.expr("count = max(count) OVER (PARTITION BY id_b)"))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add each row's ``n_links``, how many are best in ``count_links`` as ``n_best``, and their ``count_sum``.
+def score_links(aligned: DataFrame, counts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per ``key`` its ``n_links``, how many are best in ``count_links`` as ``n_best``, and their ``count_sum``.
 
-    All pairs that tie for the highest count are best. A pair that ``counts`` lacks has count 0. The
-    counts are broadcast, since the vocabularies bound them, and the rows are not shuffled.
+    All pairs that tie for the highest count are best, and one that ``counts`` lacks has count 0. The
+    links are added up where they are read, so only a row per key is shuffled.
     """
-    table = counts.selectExpr(f"bigint(id_a) << {_ID_BITS} | id_b AS link", "count", "bigint(is_best) AS best").toArrow()
-    amounts = {"n_best": np.r_[table["best"].to_numpy(), 0], "count_sum": np.r_[table["count"].to_numpy(), 0]}
-    shared = aligned.sparkSession.sparkContext.broadcast((table["link"].combine_chunks(), amounts))
-
-    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs, per_pair = shared.value
-        for batch in batches:
-            sizes = batch.value_lengths().fill_null(0).to_numpy()
-            for rows in cut(sizes, _LINKS_AT_A_TIME):
-                places = pc.index_in(batch[rows].flatten(), pairs).fill_null(len(pairs)).to_numpy()
-                sums = [np.diff(offsets_of(amount[places])[offsets_of(sizes[rows])]) for amount in per_pair.values()]
-                yield pa.StructArray.from_arrays(sums, list(per_pair))
-
-    scored = aligned.withColumn("_llm_sums", F.arrow_udf(add_up, "n_best long, count_sum long")("links"))
-    sums = {name: F.col("_llm_sums")[name] for name in amounts}
-    return scored.withColumns({"n_links": F.array_size("links").cast("long"), **sums}).drop("_llm_sums")
+    table = freeze(counts.selectExpr(f"bigint(id_a) << {_ID_BITS} | id_b AS link", "count", "is_best"))
+    links = aligned.select(F.col(key).alias("owner"), F.explode_outer("links").alias("link"))
+    sums = ("count(link) AS n_links", "count_if(is_best) AS n_best", "sum(coalesce(count, 0)) AS count_sum")
+    scores = join_counted(links, table, ["link"], "left", table.count()).groupBy("owner").agg(*map(F.expr, sums))
+    return scores.withColumnRenamed("owner", key)

@@ -95,9 +95,13 @@ def rebatch(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
 
 
 def with_text_columns(
-    rows: DataFrame, compute: Callable[..., Mapping[str, object]], schema: str, *inputs: Column
+    rows: DataFrame,
+    compute: Callable[..., Mapping[str, object]],
+    schema: str,
+    *inputs: Column,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` makes from about a megabyte of texts at a time.
+    """Add the columns of ``schema``, which ``compute`` makes from about ``piece_bytes`` of texts at a time.
 
     It gets the texts as a binary array without nulls, then an array for each further input. The
     other columns stay in the JVM, and a filter on the new ones does not compute them twice.
@@ -107,7 +111,7 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in cut(_weights(batch.field(0)), PIECE_BYTES):
+            for piece in cut(_weights(batch.field(0)), piece_bytes):
                 columns = compute(*batch[piece].flatten())
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

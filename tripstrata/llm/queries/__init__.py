@@ -173,6 +173,8 @@ def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     files = map(token_shards.tokenizer_file, ALIGNED_TOKENIZERS)
     groups = alignment.align_tokens(docs, *files, columns=(*sizes, "links", "notation"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
-    aligned = store(groups.select("doc_id", *sizes, "links", digest), "alignment")
-    scored = alignment.score_links(aligned, alignment.count_links(aligned))
+    # Ids may repeat, so the stored rows get a key of their own.
+    row = F.monotonically_increasing_id().alias("row")
+    aligned = store(groups.select(row, "doc_id", *sizes, "links", digest), "alignment")
+    scored = aligned.drop("links").join(alignment.score_links(aligned, alignment.count_links(aligned), "row"), "row")
     return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
