@@ -35,6 +35,7 @@ COLUMNS = {
     "notation": "string",
 }
 
+# A slot holds a place in the pool in 24 bits, and a number of ids in 8.
 _CACHE_SLOTS = 1 << 19
 _IDS_PER_SLOT = 8
 _PIECE_BYTES = 1 << 18
@@ -48,8 +49,8 @@ class CachedEncoder:
         self._vocabulary = vocabulary
         self._spellings = pa.array(vocabulary.token_bytes(), pa.large_binary())
         self.widths = pc.binary_length(self._spellings).to_numpy()
-        self._places, self._pool = PretokenTable.empty(slots, np.int64), np.empty(slots * _IDS_PER_SLOT, np.int32)
-        self._used = 0
+        self._places = PretokenTable.empty(slots, np.uint32)
+        self._pool, self._used = np.empty(slots * _IDS_PER_SLOT, np.min_scalar_type(len(self.widths))), 0
 
     def _encode_new(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = self._vocabulary.encode(pretokens)
@@ -178,7 +179,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, columns: Sequence[st
     A tokenizer is a byte-level ``.json`` file or a ``.model`` file. Strings of special tokens are plain
     text. A text that is null or empty, or that either's tokens do not spell exactly, has no tokens.
     Every row is aligned by itself, repeated or not, without a shuffle; no rows give no rows. A worker
-    needs about 70 MB for its caches and 100 bytes for each byte of its longest text.
+    needs about 50 MB for its caches and 100 bytes for each byte of its longest text.
     """
     if not columns or not set(columns) <= COLUMNS.keys():
         raise ValueError(f"Choose columns from {', '.join(COLUMNS)}.")

@@ -131,7 +131,8 @@ class _JsonModel:
         return [token.content.encode() for token in added] + [_PROBE[start:end].encode() for _, (start, end) in words]
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """One by one: a batch would run on a thread per core, each with a cache that is never freed."""
+        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Plain lower-case words go straight to the model, which is several times faster."""
