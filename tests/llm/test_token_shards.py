@@ -85,3 +85,10 @@ def test_query_checksums_are_those_of_the_library(spark, data_dir):
         (row.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         for row, start, ids in zip(docs, starts, expected)
     ]
+
+
+def test_equal_ids_are_ordered_by_their_texts_however_they_arrive(spark):
+    rows = [(7, prose(n, 5 + n)) for n in range(12)]
+    arrivals = documents(spark, rows, 1), documents(spark, rows[::-1], 5)
+    first, second = (sorted(queries.pack_and_verify(docs, ["doc_id"]).collect()) for docs in arrivals)
+    assert first == second and len({row.ids_crc32 for row in first}) == 12

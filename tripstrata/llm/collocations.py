@@ -241,7 +241,7 @@ def count_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, buck
     and those into words at spaces and tabs.
 
     A null language is ``und``, a null text is empty, and repeated rows count again. No other column is
-    read, and no rows give no rows. A task needs about 40 bytes for each byte of its longest text.
+    read, and no rows give no rows. A task needs about 20 bytes for each byte of its longest text.
     """
     if not 1 <= max_words <= _MOST_WORDS or min_count < 1:
         raise ValueError(f"Phrases have 1 to {_MOST_WORDS} words and occur at least once.")

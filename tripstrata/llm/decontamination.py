@@ -170,7 +170,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Each row is judged alone, repeated or not, without a shuffle; no rows give no rows. A benchmark of
     more than ``part_bytes`` is broadcast and searched part by part, and the hits are joined back once.
-    A task needs about 20 bytes for each byte of a part and of its longest text.
+    It takes about 40 bytes of memory for each byte of a part, and 10 for each of the longest text.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

@@ -197,7 +197,8 @@ def group_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
     Words are split at ASCII white space, with A to Z lowered. ``component_id`` is the least id that
     links reach, and ``kept`` says whether that is the document's own. A text that is null or has no
     words is linked with nothing. Rows with the same id are one document, which has the links of all
-    its texts. A row without an id is linked with nothing, has a null component and is kept.
+    its texts. A row without an id is linked with nothing, has a null component and is kept. No rows
+    give no rows. A task's memory grows in proportion to its longest text.
     """
     described = with_text_columns(
         docs.select(F.col("doc_id").cast("long"), "text"),

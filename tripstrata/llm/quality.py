@@ -139,7 +139,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7, thr
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     A text that is null or has no words scores 0, as do all if the model has no labelled point. Each
-    row is judged by its text alone, without a shuffle.
+    row is judged by its text alone, repeated or not, without a shuffle; no rows give no rows. A task's
+    memory grows in proportion to its longest text.
     """
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote.")

@@ -115,7 +115,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     text. Findings have a ``kind``, and a ``start`` and an exclusive ``end`` in code points. They are
     ordered by start, then by rule. A null text counts as empty, and repeated rows each get the findings.
     No rows give no rows. A text that changes during the run is an error, and is never taken for clean. A
-    task needs about 8 bytes for each byte of its longest text.
+    task's memory grows in proportion to its longest text.
     """
     if not rules:
         raise ValueError("There must be a rule.")

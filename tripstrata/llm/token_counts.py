@@ -94,7 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: pa.Array | None
     and lets ``docs`` be a stream.
 
     A null text counts as empty, with zeros. Every row is counted by itself, repeated or not, and no
-    rows give no rows. A worker needs about 60 MB for its cache and 30 bytes for each byte of its
+    rows give no rows. A worker needs about 60 MB for its cache and 10 bytes for each byte of its
     longest text.
     """
     definition = read_tokenizer(tokenizer_path)

@@ -76,7 +76,7 @@ def write_token_shards(
     A shard holds whole documents with about ``shard_bytes`` of text. A null or empty text gives just
     the end id. Null keys come first, and rows with equal keys follow a hash of their text. The
     tokenizer's file need only exist where this is called. ``path`` must not hold a store yet. No rows
-    give an empty store. A task needs about 100 bytes for each byte of its largest shard.
+    give an empty store. A task needs about 30 bytes for each byte of its largest shard.
     """
     spark = docs.sparkSession
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
