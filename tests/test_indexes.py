@@ -128,6 +128,8 @@ def test_every_hit_is_stored_in_all_columns(spark, tables, tmp_path):
     hits = read_layer(spark, target)
     assert hits.columns[:8] == schemas.SERVING.names
     assert values(hits, "row_rank", "id") == list(enumerate(range(3000, 2000, -1), start=1))
+    unlimited = dashboard.radius_search(spark, tables["place"], 21.0, 106.6, 1, limit=None)
+    assert column(unlimited, "row_rank") == column(hits, "row_rank")
 
 
 def test_an_empty_table_has_no_blocks_and_appends_are_refused(spark, tables, tmp_path):

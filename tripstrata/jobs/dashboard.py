@@ -142,7 +142,7 @@ def radius_search(
     latitude: float = radius.DEFAULT_CENTRE[0],
     longitude: float = radius.DEFAULT_CENTRE[1],
     metres: float = radius.DEFAULT_METRES,
-    limit: int = radius.DEFAULT_LIMIT,
+    limit: int | None = radius.DEFAULT_LIMIT,
     target: Table | None = None,
 ) -> DataFrame:
     """Find the newest points within a radius in metres, and store them all if there is a target."""

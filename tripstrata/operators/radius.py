@@ -36,10 +36,11 @@ def radius_search(
     latitude: float = DEFAULT_CENTRE[0],
     longitude: float = DEFAULT_CENTRE[1],
     metres: float = DEFAULT_METRES,
-    limit: int = DEFAULT_LIMIT,
+    limit: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The newest points within the radius, with their ``row_rank``."""
-    return latest_records(points_within_radius(points, latitude, longitude, metres), limit)
+    """The newest points within the radius, with their ``row_rank``; all of them if ``limit`` is None."""
+    hits = points_within_radius(points, latitude, longitude, metres)
+    return newest_first(hits).select("row_rank", *POINT_COLUMNS) if limit is None else latest_records(hits, limit)
 
 
 class SiteIndex:
