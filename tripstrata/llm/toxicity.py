@@ -191,8 +191,9 @@ def fit_links(sightings: Sightings, labels: np.ndarray, folds: np.ndarray, evide
 
     ``evidence`` has a row for each fold with that of the features outside it, and a last one for all rows.
     """
-    # An earlier link is taken to be as telling as the average feature.
-    evidence = np.pad(np.c_[np.full(len(evidence), _USUAL_EVIDENCE), evidence], ((0, 0), (0, len(labels.T))), "mean")
+    # An earlier link counts as a typical feature, in a mean that a host of faint ones cannot pull down.
+    typical = (evidence**2).sum(axis=1) / np.maximum(evidence.sum(axis=1), 1)
+    evidence = np.column_stack([np.full(len(evidence), _USUAL_EVIDENCE), evidence, *[typical] * labels.shape[1]])
     links, unseen, window_folds = [], [], folds[sightings.entries.rows]
     for column in labels.T:
         known, target, chances = ~np.isnan(column), np.nan_to_num(column), np.zeros(len(window_folds))
