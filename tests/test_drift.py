@@ -16,6 +16,7 @@ PAYLOADS = [
     rb'{"a\"b": {"speed": 1, "x": ["}", {"y": "\\"}]}, "c\\": true, "\ud83d\ude42\n": 0.0, "end": null}',
     '\n{"é": 1, "e\u0301": 2}\t '.encode(),
     b'{"long": "' + b'\\"x' * 30_000 + b'"}',
+    *(b'{"7": 0.05, "70": -0e-07, "07" : 1.0E+00}', b'{"a": 00}', b'{"a": -01}', b'{"a": "\\u12"}', b'{"a": "1" "2"}'),
     *(b"{}", b"", b"null", b"[{}]", b'"{}"', b"7", b"\xef\xbb\xbf{}", b'{"a": "\xff"}', None),
     *(b'{"a": 1} x', b'{"a": 1}{"b": 2}', b'{"a": 1},{"end": null}', b'{"a": 1},{"end": null}]}', b'{"a": 1}]'),
     *(b'{"a": 1,}', b"{'a': 1}", b"{a: 1}", b'{"a": 01}', b'{"a": 1.}', b'{"a": +1}', b'{"a": nan}', b'{"a": -NaN}'),

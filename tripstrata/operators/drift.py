@@ -1,5 +1,8 @@
 """Which keys and types of value the topic's messages really carry, found without a schema.
 
+One pass of a regular expression reduces each message to its outline, in which values have lost their
+content but not their type. Most messages share a few outlines, so only those are shuffled and parsed.
+
 Spark reads any JSON object as a map from its keys to the text of their values. That loses the
 difference between ``"1"`` and ``1``, so every string first gets a leading mark. The type of a value
 then shows in its first character, or for a number in its spelling.
@@ -18,6 +21,12 @@ from tripstrata.sources.workspace import freeze
 ABSENT = "absent"
 
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+# A well-formed string that is no key, any other string, or the digits of a number without a leading zero.
+_CONTENT = (
+    r'(?s)(?<open>")(?:(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(?<close>")(?!\s*+:)'
+    r'|(?<kept>(?:[^"\\]++|\\.)*+"?))'
+    r"|[1-9]\d*+|0(?:(?<=[.eE+]0|[eE]-0)\d*+|(?!\d))"
+)
 # What each first character of a value means, "s" being the mark.
 _TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 # Spellings of infinity that Spark's parser accepts besides the usual two.
@@ -31,25 +40,30 @@ def _json_type(value: Column) -> Column:
     return kind.when(value.rlike(r"^-?\d+\z"), "integer").otherwise("decimal")
 
 
-def with_fields(messages: DataFrame) -> DataFrame:
-    """The messages that are one complete UTF-8 JSON object, with its top-level ``names`` and their ``types``.
+def outline(text: Column) -> Column:
+    """A text that is JSON exactly if this one is: a 1 replaces digits and string values, and precedes each key."""
+    return F.regexp_replace(text, _CONTENT, "${open}1${close}${kept}")
+
+
+def with_fields(shapes: DataFrame) -> DataFrame:
+    """The rows whose ``outline`` is one complete JSON object, with its top-level ``names`` and their ``types``.
 
     Both are in the order of the text, repeated keys included. Bare NaN and Infinity count as numbers.
     The object is parsed inside a wrapper whose end has no mark, so nothing can follow it unnoticed.
     """
-    text = decode_payload()
+    text = F.col("outline")
     wrapped = F.concat(F.lit('{"items":['), F.regexp_replace(text, _STRING, '"s$1"'), F.lit(',{"end":null}]}'))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
     is_odd = text.rlike(_ODD_INFINITY) & F.regexp_replace(text, _STRING, "").rlike(_ODD_INFINITY)
     parsed = F.from_json(F.when(~is_odd, wrapped), "items array<map<string, string>>, broken string", options)
-    objects = with_computed_once(messages, "parsed", parsed).where(
+    objects = with_computed_once(shapes, "parsed", parsed).where(
         "parsed.broken IS NULL AND size(parsed.items) = 2"
         " AND get(parsed.items, 0) IS NOT NULL AND map_contains_key(get(parsed.items, 1), 'end')"
     )
     fields = F.get("parsed.items", 0)
     return objects.withColumns(
         {
-            "names": F.transform(F.map_keys(fields), lambda key: F.substr(key, F.lit(2))),
+            "names": F.transform(F.map_keys(fields), lambda key: F.substr(key, F.lit(3))),
             "types": F.transform(F.map_values(fields), _json_type),
         }
     ).drop("parsed")
@@ -58,12 +72,12 @@ def with_fields(messages: DataFrame) -> DataFrame:
 def topic_schema_drift(messages: DataFrame) -> DataFrame:
     """Per UTC date of arrival, key and type of value: the messages with it, and whether it is new that day.
 
-    A repeated key counts once, with its last value, and an event field that an object lacks counts as
-    ``ABSENT``. Messages of the same shape are counted first, so only the few shapes are taken apart.
+    Only UTF-8 JSON objects count. A repeated key counts once, with its last value, and an event field
+    that an object lacks counts as ``ABSENT``.
     """
     expected, field = F.lit(list(EVENT_COLUMNS)), ["field_name", "json_type"]
-    dated = messages.select(event_date("broker_time").alias("broker_date"), "payload")
-    shapes = with_fields(dated).groupBy("broker_date", "names", "types").count()
+    alike = messages.groupBy(event_date("broker_time").alias("broker_date"), outline(decode_payload()).alias("outline"))
+    shapes = with_fields(alike.count())
     lacking = F.array_except(expected, "names")
     absences = F.array_repeat(F.lit(ABSENT), F.size(lacking))
     shapes = shapes.withColumns({"names": F.concat("names", lacking), "types": F.concat("types", absences)})
