@@ -134,6 +134,7 @@ def test_length_alone_raises_no_alarm_and_hides_no_abuse(held_out):
     clean = [row.text or "" for row in rows if not row.toxic and not row.rejected]
     abusive = min((row.text for row in rows if row.toxic and row.rejected), key=len)
     joined = ["\n".join(draw.sample(clean, 215)) for _ in range(60)]
+    # The last two are made abusive for the test.
     texts = [*joined, f"{joined[0]} {abusive}", f"{joined[1]} idiot {joined[2]}"]
     flags = [trained.probabilities(pa.array([text.encode()]))[-1][0] >= toxicity.THRESHOLD for text in texts]
     assert np.mean([*map(len, joined)]) > 500_000 and sum(flags[:60]) <= 3 and all(flags[60:])
