@@ -1,6 +1,6 @@
 import pytest
 
-from tests.rows import at, column, events, points, stored, values
+from tests.rows import at, column, events, frame, points, stored, values
 from tripstrata import cli, schemas
 from tripstrata.operators.events import encode_events
 from tripstrata.sources.csv_files import read_csv
@@ -68,3 +68,24 @@ def test_lists_of_ids_and_areas_are_options(spark, run, tmp_path):
     run("erase-vehicles --vehicle-ids b c --serving @/points")
     run("area-search --source @/points --south -1 --north 30 --west 100 --east -170 --target @/found")
     assert column(read_layer(spark, Table(str(tmp_path / "found"))), "id") == [1]
+
+
+def test_reports_from_a_public_trip_file_and_an_archive(spark, run, tmp_path, capsys):
+    """Public files have times without a zone, and zones in capitals. Both trips fall in an hour that New York skips."""
+    trips = spark.range(2).selectExpr(
+        "id AS row_no",
+        "timestamp_ntz '2026-03-08 02:00:00' + make_interval(0, 0, 0, 0, 0, int(id) * 10) AS pickup_datetime",
+        "id + 1 AS PULocationID",
+        "2L AS DOLocationID",
+        "300 AS trip_time",
+        "0D AS latitude",
+        "double(id) AS longitude",
+    )
+    stored(trips, tmp_path / "trips")
+    stored(frame(spark, schemas.MESSAGE, [(0, 0, at(), b"{}"), (1, 0, at(days=1), b'{"tip": 1}')]), tmp_path / "topic")
+    run("plan-duties --trip-file @/trips --target @/duties")
+    run("plan-empty-moves --trip-file @/trips --target @/moves")
+    run("report-schema-drift --archive @/topic --target @/drift")
+    assert values(read_layer(spark, Table(str(tmp_path / "duties")))) == [(0, 0, 1, 1), (1, 0, 2, 1)]
+    shown = capsys.readouterr().out
+    assert "2026-03-08|111319.49" in shown and "tip" in shown and "absent" not in shown

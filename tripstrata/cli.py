@@ -24,6 +24,7 @@ from tripstrata.jobs import (
     layers,
     predictions,
     quarantine,
+    reports,
     serving,
     sharing,
     totals,
@@ -98,6 +99,9 @@ JOBS = (
     dashboard.vehicle_speed_series,
     sharing.release_anonymous_trips,
     sharing.export_vehicle_tracks,
+    reports.report_schema_drift,
+    reports.plan_duties,
+    reports.plan_empty_moves,
     ingest.stream_silver,
     summaries.stream_gold,
     summaries.stream_latest_positions,

@@ -74,6 +74,8 @@ def _rewrite(table: Table, schema: StructType, tally: DataFrame) -> None:
     stage = Table(new_workspace(spark, "erasure"))
     overwrite_layer(join_lookup(rows, spellings, ["vehicle_id"], "anti", spellings.count()), stage)
     survivors = read_layer(spark, stage, schema)
+    rescue = f"The rows to keep in the touched folders of {table.path} are in {stage.path}."
+    log.info("%s They stay there if the rewrite dies.", rescue)
     try:
         if keys:
             overwrite_partitions(survivors, table, keys)
@@ -82,7 +84,7 @@ def _rewrite(table: Table, schema: StructType, tally: DataFrame) -> None:
         else:
             overwrite_layer(survivors, table)
     except Exception as failure:
-        failure.add_note(f"The rows to keep in the touched folders of {table.path} are in {stage.path}.")
+        failure.add_note(rescue)
         raise
     Location(spark, stage.path).discard()
     log.info("Rewrote %d folders of %s", len(touched), table.path)

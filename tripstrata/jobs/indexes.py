@@ -18,12 +18,12 @@ from tripstrata.functions.geodesy import Area
 from tripstrata.functions.times import midnight
 from tripstrata.operators import blocks as packing
 from tripstrata.operators.blocks import BLOCK
+from tripstrata.sources.files import Location
 from tripstrata.sources.tables import (
     Table,
     cluster_by,
     has_data,
     overwrite_layer,
-    partition_columns,
     read_for_rebuild,
     read_layer,
     read_partitions,
@@ -53,7 +53,7 @@ def read_blocks(spark: SparkSession, table: Table) -> DataFrame:
 
 def read_index(spark: SparkSession, table: Table) -> DataFrame | None:
     """The bounds and row counts of a table's blocks, if it has an index."""
-    has_index = partition_columns(spark, table) in ([BLOCK], []) and has_data(spark, _index_of(table))
+    has_index = not Location(spark, table.path).is_file() and has_data(spark, _index_of(table))
     return read_layer(spark, _index_of(table)) if has_index else None
 
 

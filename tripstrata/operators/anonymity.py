@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import positive
 from tripstrata.functions.times import DAY, HOUR, period_start
 from tripstrata.operators.ordering import first_per_group
+from tripstrata.operators.trips import routed_trips
 from tripstrata.sources.workspace import cached, freeze
 
 MIN_VEHICLES = 5
@@ -65,8 +66,7 @@ def generalize_trips(trips: DataFrame, min_vehicles: int = MIN_VEHICLES) -> Data
     if min_vehicles < 1:
         raise ValueError("A released group has at least one vehicle.")
     fare = positive("base_passenger_fare")
-    usable = trips.where("pulocationid > 0 AND dolocationid > 0")
-    usable = usable.dropna(subset=["pickup_datetime", "hvfhs_license_num"])
+    usable = routed_trips(trips).where(F.col("hvfhs_license_num").isNotNull())
     rows = usable.select(
         F.col("pickup_datetime").alias("period_start"),
         *_ZONES,

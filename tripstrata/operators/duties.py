@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.times import DAY, SECOND
 from tripstrata.operators.recurrences import rank_chains, with_clamped_walk
 from tripstrata.operators.slicing import Slicing
+from tripstrata.operators.trips import routed_trips
 from tripstrata.sources.workspace import freeze
 
 LONGEST_WAIT_SECONDS = 1800
@@ -27,10 +28,7 @@ _ARRIVAL, _PICKUP, _DEPARTURE = range(3)
 
 def _zone_timelines(trips: DataFrame, wait_seconds: int) -> DataFrame:
     """Each arrival and pickup, with how many of its zone have ``come`` and ``gone``, and the pickups' ``place``."""
-    usable = trips.where(
-        "pickup_datetime IS NOT NULL AND pulocationid > 0 AND dolocationid > 0"
-        f" AND trip_time BETWEEN 1 AND {DAY // SECOND}"
-    )
+    usable = routed_trips(trips).where(F.col("trip_time").between(1, DAY // SECOND))
     start = "unix_micros(pickup_datetime)"
     end = f"{start} + trip_time * {SECOND}L"
     events = usable.selectExpr(

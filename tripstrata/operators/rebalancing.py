@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions import geodesy
 from tripstrata.functions.times import event_date
 from tripstrata.operators.repairs import zone_centres
+from tripstrata.operators.trips import routed_trips
 from tripstrata.settings import parallelism
 from tripstrata.sources.workspace import freeze
 
@@ -76,7 +77,7 @@ def _plan_day(routes: pa.Table) -> pa.Table:
 
 def _daily_surpluses(trips: DataFrame) -> DataFrame:
     """Per ``trip_date`` the zones with more or fewer drop-offs than pickups, with their ``centre``."""
-    usable = trips.where("pickup_datetime IS NOT NULL AND pulocationid > 0 AND dolocationid > 0")
+    usable = routed_trips(trips)
     centres = zone_centres(usable, "pulocationid").withColumnRenamed("pulocationid", "location_id")
     if centres.count() > MAX_ZONES:
         raise ValueError(f"Empty moves are planned between at most {MAX_ZONES} zones. Merge neighbouring ones.")

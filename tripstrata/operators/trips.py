@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampNTZType, TimestampType
 
 from tripstrata.functions.numbers import nan_to_null, read_number
-from tripstrata.functions.times import parse_event_time
+from tripstrata.functions.times import from_wall_clock, parse_event_time
 from tripstrata.schemas import EVENT
 
 # The trip column behind each event field, and what a sender writes for a missing value.
@@ -61,6 +61,13 @@ def normalize_trips(trips: DataFrame, missing_id: str | None = None, keep: Seque
     return trips.select(*(event_field(name).alias(name) for name in EVENT.names), *keep)
 
 
+def routed_trips(trips: DataFrame) -> DataFrame:
+    """The trips with a pickup time and both zones. A time without a zone, as public files have it, is in UTC."""
+    if isinstance(trips.select("pickup_datetime").schema[0].dataType, TimestampNTZType):
+        trips = trips.withColumn("pickup_datetime", from_wall_clock("pickup_datetime"))
+    return trips.where("pickup_datetime IS NOT NULL AND pulocationid > 0 AND dolocationid > 0")
+
+
 def typed_cell(text: Column, field: StructField) -> Column:
     """A CSV cell as a value of a trip column: null for NaN, an unreadable number, or a time that is not ISO."""
     if isinstance(field.dataType, StringType):
