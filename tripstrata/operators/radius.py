@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions import cubes, geodesy
 from tripstrata.functions.numbers import is_finite
 from tripstrata.operators.columns import with_computed_once
-from tripstrata.operators.dashboard import latest_records, newest_first_order
+from tripstrata.operators.dashboard import latest_records, newest_first, newest_first_order
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
 from tripstrata.operators.ordering import first_per_group
