@@ -57,3 +57,26 @@ def test_awkward_and_randomly_damaged_payloads(spark, either_scale):
 
 def test_a_topic_without_objects_has_no_report(spark):
     assert topic_schema_drift(frame(spark, schemas.MESSAGE, [(0, 0, at(), b"text")])).isEmpty()
+
+
+def test_no_key_is_too_long_and_no_value_too_deep(spark):
+    # Made up, and the last five corrupted on purpose.
+    key, deep = b"k\\u00e9" * 30_000, b'[{"x": ' * 700 + b'"]"' + b"}]" * 700
+    payloads = [
+        b'{"speed": 1}',
+        b'{"%s": 1, "speed": NaN, "%s": "last", "a": -0, "b": 0.0, "c": null, "d": true}' % (key, key),
+        b'{"outer": {"%s": 1}}' % key,
+        b' {"deep": %s, "again": {"y": %s}, "after": 7} ' % (deep, deep),
+        b'{"deep": %s}' % deep.replace(b'"]"', b"01"),
+        b'{"deep": %s}' % deep[:-1],
+        b'{"deep": %s} {}' % deep,
+        b'{"%s": +Infinity}' % key,
+        deep,
+    ]
+    messages = [(n, 0, at(hours=13 * n), payload) for n, payload in enumerate(payloads * 2)]
+    assert values(topic_schema_drift(frame(spark, schemas.MESSAGE, messages))) == plain_report(messages)
+
+
+def test_nesting_beyond_any_recursion_limit(spark):
+    deepest = frame(spark, schemas.MESSAGE, [(0, 0, at(), b'{"a": ' + b"[" * 100_000 + b"]" * 100_000 + b"}")])
+    assert values(topic_schema_drift(deepest)) == plain_report([(0, 0, at(), b'{"a": []}')])

@@ -5,9 +5,17 @@ content but not their type. Most messages share a few outlines, so only those ar
 
 Spark reads any JSON object as a map from its keys to the text of their values. That loses the
 difference between ``"1"`` and ``1``, so every string first gets a leading mark. The type of a value
-then shows in its first character, or for a number in its spelling.
+then shows in its first character, or for a number in its spelling. The rare outline with a longer key
+or deeper nesting than Spark's parser accepts is read by Python's instead.
 """
 
+import json
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +26,9 @@ from tripstrata.operators.joins import join_lookup
 from tripstrata.schemas import EVENT_COLUMNS
 from tripstrata.sources.workspace import freeze
 
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ABSENT = "absent"
 
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
@@ -32,6 +43,19 @@ _TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "bool
 # Spellings of infinity that Spark's parser accepts besides the usual two.
 _ODD_INFINITY = r"INF|\+I"
 
+# The limits of Spark's parser: levels of nesting, and characters in a key.
+_DEEPEST, _LONGEST_KEY = 1000, 50_000
+_PIECE = re.compile(r'(?s)"(?:[^"\\]++|\\.)*+"?|[][{}]|[^][{}"]++')
+_PYTHON_TYPES = {
+    type(None): "null",
+    bool: "boolean",
+    str: "string",
+    list: "array",
+    dict: "object",
+    int: "integer",
+    float: "decimal",
+}
+
 
 def _json_type(value: Column) -> Column:
     kind = F.when(value.isNull(), "null")
@@ -69,6 +93,43 @@ def with_fields(shapes: DataFrame) -> DataFrame:
     ).drop("parsed")
 
 
+def _top_level(text: str) -> dict:
+    """The JSON object in a text, its nested values checked and emptied from the inside out, so without recursion."""
+    levels = [[]]
+    for piece in _PIECE.findall(text):
+        if piece in ("[", "{"):
+            levels.append([])
+        levels[-1].append(piece)
+        if piece in ("]", "}") and len(levels) > 2:
+            nested = json.loads("".join(levels.pop()))
+            levels[-1].append("[]" if isinstance(nested, list) else "{}")
+    if len(levels) != 2 or levels[1][0] != "{":
+        raise ValueError("This is not one whole object.")
+    return json.loads("".join(levels[0] + levels[1]))
+
+
+def _oversize_fields(shapes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``with_fields`` gives, for outlines of any size."""
+    for shape in (batch.slice(row, 1) for batch in shapes for row in range(batch.num_rows)):
+        try:
+            fields = _top_level(shape["outline"][0].as_py())
+        except ValueError:
+            continue
+        names = [key[1:].encode(errors="replace") for key in fields]
+        both = pa.array([names, [_PYTHON_TYPES[type(value)] for value in fields.values()]], pa.list_(pa.string()))
+        yield shape.append_column("names", both.take([0])).append_column("types", both.take([1]))
+
+
+def _with_fields_of_any_size(shapes: DataFrame) -> DataFrame:
+    length = F.length("outline")
+    openings = length - F.length(F.translate("outline", "[{", ""))
+    is_oversize = (length > _LONGEST_KEY // 2) | (openings > _DEEPEST // 2)
+    usual, oversize = with_fields(shapes.where(~is_oversize)), shapes.where(is_oversize)
+    if oversize.isEmpty():
+        return usual
+    return usual.union(oversize.mapInArrow(_oversize_fields, usual.schema.toNullable()))
+
+
 def topic_schema_drift(messages: DataFrame) -> DataFrame:
     """Per UTC date of arrival, key and type of value: the messages with it, and whether it is new that day.
 
@@ -77,7 +138,7 @@ def topic_schema_drift(messages: DataFrame) -> DataFrame:
     """
     expected, field = F.lit(list(EVENT_COLUMNS)), ["field_name", "json_type"]
     alike = messages.groupBy(event_date("broker_time").alias("broker_date"), outline(decode_payload()).alias("outline"))
-    shapes = with_fields(alike.count())
+    shapes = _with_fields_of_any_size(freeze(alike.count()))
     lacking = F.array_except(expected, "names")
     absences = F.array_repeat(F.lit(ABSENT), F.size(lacking))
     shapes = shapes.withColumns({"names": F.concat("names", lacking), "types": F.concat("types", absences)})
