@@ -9,6 +9,7 @@ from tripstrata import schemas
 from tripstrata.jobs import trips as jobs
 from tripstrata.jobs.chain import chain_outcome, run_chain
 from tripstrata.operators import trips
+from tripstrata.settings import BROADCAST_ROWS
 from tripstrata.sources.csv_files import TRIP_HEADER, read_csv, split_trip_lines
 from tripstrata.sources.tables import Lake, Table, read_layer
 from tripstrata.sources.topics import FolderTopic
@@ -170,3 +171,25 @@ def test_chain_carries_awkward_trips_to_gold_and_the_serving_table(spark, tmp_pa
     run_chain(spark, stored(trip_records(spark, *kept, *speeds, *dropped), tmp_path / "trips"), lake)
     expected = [(text, None, 1, 1, at(0.000001)) for text in AWKWARD_TEXTS] + [("A", 15.0, 3, 3, at())]
     assert values(chain_outcome(spark, lake)) == sorted(expected, key=lambda row: row[0])
+
+
+@pytest.mark.parametrize("number", ["row_no", "n"])
+def test_a_large_extract_is_written_in_order_by_many_tasks(spark, tmp_path, configure, number):
+    configure(BROADCAST_ROWS.key, 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trip_file = stored(spark.range(0, 4000, 1, 4).selectExpr(f"id AS {number}", "-id AS row_rank"), tmp_path / "trips")
+    jobs.head_trips(spark, trip_file, str(tmp_path / "csv"), 2345)
+    assert csv_rows(tmp_path / "csv") == [{number: str(n), "row_rank": str(-n)} for n in range(2345)]
+    assert max(len(part.read_text().splitlines()) for part in (tmp_path / "csv").glob("*.csv")) < 2345 / 4
+
+
+def test_an_extract_reads_no_trip_of_later_files_and_puts_unnumbered_ones_last(spark, tmp_path):
+    scan = read_layer(spark, stored(spark.range(0, 40, 1, 4), tmp_path / "trips"))
+    for count in (0, 10, 13, 99):
+        assert column(trips.head_trips(scan, count), "id") == list(range(min(count, 40)))
+    extract = trips.head_trips(scan, 13)
+    # The last file is corrupted on purpose.
+    max((tmp_path / "trips").glob("*.parquet")).write_bytes(b"unreadable")
+    assert column(extract, "id") == list(range(13))
+    gappy = frame(spark, "row_no long", [(None,), (5,), (None,), (2,)])
+    assert [row.row_no for row in trips.head_trips(gappy, 3).collect()] == [2, 5, None]

@@ -8,7 +8,9 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, Ti
 
 from tripstrata.functions.numbers import nan_to_null, read_number
 from tripstrata.functions.times import from_wall_clock, parse_event_time
+from tripstrata.operators.ordering import number_rows
 from tripstrata.schemas import EVENT
+from tripstrata.settings import BROADCAST_ROWS
 
 # The trip column behind each event field, and what a sender writes for a missing value.
 TRIP_COLUMNS = {
@@ -84,23 +86,44 @@ def fill_trip_defaults(events: DataFrame) -> DataFrame:
     return events.fillna(TRIP_DEFAULTS)
 
 
-def head_trips(trips: DataFrame, count: int = 50_000) -> DataFrame:
-    """The first ``count`` trips in file order, sorted: by ``row_no`` if there is such a column.
-
-    A plain top-k would read every column of every trip and send each task's best to one task.
-    So a range of row numbers that holds enough trips is found first, and pushed into the scan.
-    """
-    if "row_no" not in trips.columns:
-        return trips.orderBy("_metadata.file_path", "_metadata.row_index").limit(count)
-    first, last, total = trips.agg(F.min("row_no"), F.max("row_no"), F.count("*")).first()
+def _leading_numbers(trips: DataFrame, count: int) -> DataFrame:
+    """The trips in a first range of ``row_no`` that holds at least ``count`` of them."""
+    first, last, total = trips.agg(F.min("row_no"), F.max("row_no"), F.count("row_no")).first()
     width = 2 * count
     while total > count and first + width < last:
         prefix = trips.where(F.col("row_no") <= first + width)
         if prefix.count() >= count:
-            trips = prefix
-            break
+            return prefix
         width *= 8
-    return trips.orderBy("row_no").limit(count)
+    return trips
+
+
+def _leading_files(trips: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows of a scan. Later files are opened only for their sizes."""
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    sizes = trips.groupBy(path.alias("path")).count()
+    starts = sizes.selectExpr("path", "sum(count) OVER (ORDER BY path) - count AS start")
+    last, start = starts.where(F.col("start") < count).agg(F.max("path"), F.max("start")).first()
+    return trips.where((path <= last) & ((path < last) | (place < count - (start or 0))))
+
+
+def head_trips(trips: DataFrame, count: int = 50_000) -> DataFrame:
+    """The first ``count`` trips in file order, sorted: by ``row_no`` if there is such a column, nulls last.
+
+    A plain top-k would read every column of every trip and send each task's best to one task. So the
+    row numbers or files that hold enough trips are found first, and pushed into the scan. Only an
+    extract that is small enough to broadcast is then gathered in one task.
+    """
+    if count < 0:
+        raise ValueError("An extract cannot hold fewer than no trips.")
+    if "row_no" in trips.columns:
+        prefix, order = _leading_numbers(trips, count), [F.col("row_no").isNull(), F.col("row_no")]
+    else:
+        prefix, order = _leading_files(trips, count), [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    if count <= BROADCAST_ROWS.get(trips.sparkSession):
+        return prefix.orderBy(*order).limit(count)
+    ranked = number_rows(prefix.select(F.struct(*order).alias("place"), F.struct("*").alias("trip")), ["place"])
+    return ranked.where(F.col("row_rank") <= count).orderBy("row_rank").select("trip.*")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
