@@ -8,6 +8,7 @@ import pytest
 
 from tests.promises import check_place_blocks, check_vehicle_blocks
 from tests.rows import NAN, at, column, events, points, records, stored, values
+from tests.spheroid import between
 from tripstrata import schemas
 from tripstrata.functions.geodesy import Area
 from tripstrata.jobs import dashboard, indexes
@@ -138,3 +139,62 @@ def test_an_empty_table_has_no_blocks_and_appends_are_refused(spark, tables, tmp
     assert indexes.read_area(spark, empty, Area(-90, 90, -180, 180)).rows.isEmpty()
     with pytest.raises(ValueError, match="laid out by block_no"):
         serve_points(spark, stored(events(spark, {}), tmp_path / "silver"), tables["place"])
+
+
+LAYOUTS = {
+    "place": (indexes.index_points_by_place, indexes.extend_place_index, blocks.place_bounds),
+    "vehicle": (indexes.index_points_by_vehicle, indexes.extend_vehicle_index, blocks.vehicle_bounds),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_extension_adds_even_blocks_and_leaves_the_stored_files_alone(spark, tables, tmp_path, layout):
+    (build, extend, bounds), target = LAYOUTS[layout], Table(str(tmp_path / "blocks"))
+    served = read_layer(spark, tables["plain"])
+    build(spark, stored(served.where("id <= 1500"), tmp_path / "earlier"), target, 10)
+    files = {file: file.stat().st_mtime_ns for file in (tmp_path / "blocks").glob("block_no=*/*.parquet")}
+    assert [extend(spark, tables["plain"], target) for _ in range(2)] == [1506, 0]
+    assert files == {file: file.stat().st_mtime_ns for file in files}
+    assert values(read_layer(spark, target, schemas.SERVING)) == values(served)
+    index = indexes.read_index(spark, target)
+    assert values(index) == values(bounds(indexes.read_blocks(spark, target)))
+    assert set(column(index.where("block_no > 10"), "row_count")) == {136, 137}
+    area = Area(21.2, 21.25, 106.3, 106.4)
+    found, wanted = {
+        "place": (indexes.read_area(spark, target, area), area.holds()),
+        "vehicle": (indexes.read_vehicle(spark, target, "V7"), "vehicle_id = 'V7'"),
+    }[layout]
+    assert column(found.rows, "id") == column(served.where(wanted), "id") and found.share < 0.25
+
+
+def test_an_interrupted_extension_is_finished_by_the_next(spark, tables, tmp_path):
+    served, target = read_layer(spark, tables["plain"]), Table(str(tmp_path / "blocks"))
+    earlier = stored(served.where("id <= 1500"), tmp_path / "earlier")
+    indexes.index_points_by_place(spark, earlier, target, 4)
+    # What a run leaves that dies while its files are committed: some of the new rows, and the old index.
+    served.where("id > 1500 AND id % 3 = 0 AND id <= 3000").write.parquet(f"{target.path}/block_no=5")
+    assert indexes.extend_place_index(spark, tables["plain"], target) == 1006
+    assert values(read_layer(spark, target, schemas.SERVING)) == values(served)
+    assert indexes.read_area(spark, target, Area(-90, 90, -180, 180)).rows.count() == 3003
+    with pytest.raises(ValueError, match="no longer has"):
+        indexes.extend_place_index(spark, earlier, target)
+    with pytest.raises(ValueError, match="another kind"):
+        indexes.extend_vehicle_index(spark, tables["plain"], target)
+    with pytest.raises(ValueError, match="partitioned by block_no"):
+        indexes.extend_place_index(spark, tables["plain"], earlier)
+
+
+@pytest.mark.parametrize(
+    ("latitude", "longitude", "count", "most_blocks"),
+    [(21.2, 106.4, 20, 4), (21, 106.6, 7, 14), (0, 179.99995, 2, 25), (-60, 100, 5, 25), (90, 0, 5000, 25)],
+)
+def test_nearest_points_equal_a_plain_ranking(spark, tables, caplog, latitude, longitude, count, most_blocks):
+    located = records(read_layer(spark, tables["plain"]).where(Area(-90, 90, -180, 180).holds()))
+    ranked = sorted((between({"latitude": latitude, "longitude": longitude}, row), row["id"]) for row in located)
+    metres, ids = zip(*ranked[:count])
+    caplog.set_level("INFO", indexes.log.name)
+    for layout in ("place", "plain"):
+        found = dashboard.nearest_points(spark, tables[layout], latitude, longitude, count)
+        _, found_ids, found_metres = zip(*values(found, "row_rank", "id", "distance_m"))
+        assert found_ids == ids and found_metres == pytest.approx(metres, abs=0.01)
+    assert max(map(int, re.findall(r"Opening (\d+) of", caplog.text))) <= most_blocks

@@ -88,12 +88,15 @@ JOBS = (
     serving.assign_districts,
     indexes.index_points_by_place,
     indexes.index_points_by_vehicle,
+    indexes.extend_place_index,
+    indexes.extend_vehicle_index,
     chain.run_chain,
     dashboard.inspect_table,
     dashboard.refresh_dashboard,
     dashboard.export_points_csv,
     dashboard.build_dashboard_cube,
     dashboard.radius_search,
+    dashboard.nearest_points,
     dashboard.area_search,
     dashboard.explore_serving_table,
     dashboard.vehicle_speed_series,

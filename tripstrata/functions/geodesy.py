@@ -233,3 +233,10 @@ class Area:
 def bounding_box(latitude: float, longitude: float, metres: float) -> Column:
     """A filter on ``latitude`` and ``longitude`` that keeps every valid point of a circle."""
     return Area.around(latitude, longitude, metres).holds()
+
+
+def rough_gap(latitude: float, longitude: float, south: str, north: str, west: str, east: str) -> Column:
+    """About how many degrees of arc lie between a place and the box in these columns. It suits only for ordering."""
+    along = F.greatest(F.col(south) - latitude, latitude - F.col(north), F.lit(0.0))
+    ways = (F.greatest(F.col(west) - at, at - F.col(east)) for at in (longitude - 360, longitude, longitude + 360))
+    return F.hypot(along, F.greatest(F.least(*ways), F.lit(0.0)) * math.cos(math.radians(latitude)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.functions.geodesy import Area
-from tripstrata.jobs.indexes import read_area, read_vehicle
+from tripstrata.jobs.indexes import read_area, read_nearest_blocks, read_vehicle
 from tripstrata.operators import dashboard, radius
 from tripstrata.operators.dashboard import Selection
+from tripstrata.settings import BROADCAST_ROWS
 from tripstrata.sources.csv_files import write_ordered_csv
 from tripstrata.sources.database import Database, scan_jdbc
 from tripstrata.sources.tables import Lake, Table, overwrite_layer, read_for_rebuild, read_layer, require_separate
@@ -154,6 +155,29 @@ def radius_search(
     return hits
 
 
+def nearest_points(
+    spark: SparkSession,
+    source: PointSource,
+    latitude: float = radius.DEFAULT_CENTRE[0],
+    longitude: float = radius.DEFAULT_CENTRE[1],
+    count: int = radius.DEFAULT_LIMIT,
+    target: Table | None = None,
+) -> DataFrame:
+    """Find the points nearest to a centre, however far they are, and store them if there is a target.
+
+    This answers where a radius search comes back empty. On a table in blocks by place, the nearest blocks
+    give a radius that is sure to hold enough points, and only the blocks within it are searched.
+    """
+    if not 1 <= count <= max(BROADCAST_ROWS.get(spark), radius.DEFAULT_LIMIT):
+        raise ValueError(f"Ask for 1 to {BROADCAST_ROWS.key} points; explore_serving_table stores any number.")
+    served = read_served(spark, source)
+    if isinstance(source, Table):
+        served = read_nearest_blocks(spark, source, latitude, longitude, count).rows
+    metres = radius.radius_for_count(served, latitude, longitude, count)
+    near = _read_area(spark, source, Area.around(latitude, longitude, metres), target)
+    return _stored_or_shown(radius.nearest_within_radius(near, latitude, longitude, metres, count), target)
+
+
 def inspect_table(spark: SparkSession, source: PointSource, limit: int = 5) -> DataFrame:
     """Check a load: count the serving table and preview its first rows."""
     return dashboard.inspect_table(read_served(spark, source), limit)

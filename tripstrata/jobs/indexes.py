@@ -3,21 +3,26 @@
 Such a table is plain Parquet with a folder per block, so every other job and tool reads it as it is.
 Its index has a row per block, in a folder that readers of the table skip. Replacing the table removes
 the index, and the new one is written last; without one, a read opens all blocks.
+
+Points that are served later are packed into blocks of their own, so no stored file is written again.
+These overlap the earlier blocks, which costs a read a few more of them until the table is indexed anew.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.functions.geodesy import Area
+from tripstrata.functions.geodesy import Area, rough_gap
 from tripstrata.functions.times import midnight
 from tripstrata.operators import blocks as packing
-from tripstrata.operators.blocks import BLOCK
+from tripstrata.operators.blocks import BLOCK, UNPLACED
+from tripstrata.operators.slicing import MAX_SLICES
 from tripstrata.sources.files import Location
 from tripstrata.sources.tables import (
     Table,
@@ -27,7 +32,9 @@ from tripstrata.sources.tables import (
     read_for_rebuild,
     read_layer,
     read_partitions,
+    require_partitioning,
 )
+from tripstrata.sources.workspace import freeze
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +49,23 @@ class BlockRead:
     share: float
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How to ``pack`` points into blocks, their ``order`` in a file, and the ``bounds`` that the index lists."""
+
+    pack: Callable[[DataFrame, int], DataFrame]
+    order: Sequence[str]
+    bounds: Callable[[DataFrame], DataFrame]
+
+    def arranged(self, packed: DataFrame) -> DataFrame:
+        """A large block is written by many tasks. Files are sorted, so that a read skips most of each, too."""
+        return cluster_by(packed, [BLOCK]).sortWithinPartitions(BLOCK, *self.order)
+
+
+_BY_PLACE = _Layout(packing.pack_by_place, ["latitude"], packing.place_bounds)
+_BY_VEHICLE = _Layout(packing.pack_by_vehicle, ["vehicle_id", "event_time", "id"], packing.vehicle_bounds)
+
+
 def _index_of(table: Table) -> Table:
     return Table(f"{table.path.rstrip('/')}/_index/blocks")
 
@@ -65,12 +89,16 @@ def refresh_index(spark: SparkSession, table: Table) -> None:
         overwrite_layer(bounds(read_blocks(spark, table)), _index_of(table))
 
 
-def _store(packed: DataFrame, target: Table, order: Sequence[str], bounds: Callable[[DataFrame], DataFrame]) -> None:
-    """A large block is written by many tasks. Files are sorted, so that a read skips most of each, too."""
-    if target.is_transactional:
+def _require_plain(table: Table) -> None:
+    if table.is_transactional:
         raise ValueError("Blocks are for plain Parquet; a transactional format keeps the bounds of its files itself.")
-    overwrite_layer(cluster_by(packed, [BLOCK]).sortWithinPartitions(BLOCK, *order), target, [BLOCK])
-    overwrite_layer(bounds(read_blocks(packed.sparkSession, target)), _index_of(target))
+
+
+def _store(spark: SparkSession, source: Table, target: Table, layout: _Layout, blocks: int) -> None:
+    _require_plain(target)
+    packed = layout.pack(read_for_rebuild(spark, source, schemas.SERVING, target), blocks)
+    overwrite_layer(layout.arranged(packed), target, [BLOCK])
+    overwrite_layer(layout.bounds(read_blocks(spark, target)), _index_of(target))
 
 
 def index_points_by_place(spark: SparkSession, source: Table, target: Table, blocks: int = DEFAULT_BLOCKS) -> None:
@@ -78,8 +106,7 @@ def index_points_by_place(spark: SparkSession, source: Table, target: Table, blo
 
     Radius and area searches on the copy open only the blocks they touch.
     """
-    packed = packing.pack_by_place(read_for_rebuild(spark, source, schemas.SERVING, target), blocks)
-    _store(packed, target, ["latitude"], packing.place_bounds)
+    _store(spark, source, target, _BY_PLACE, blocks)
 
 
 def index_points_by_vehicle(spark: SparkSession, source: Table, target: Table, blocks: int = DEFAULT_BLOCKS) -> None:
@@ -87,8 +114,70 @@ def index_points_by_vehicle(spark: SparkSession, source: Table, target: Table, b
 
     Whatever asks the copy for one vehicle opens only the blocks that can hold it on the chosen dates.
     """
-    packed = packing.pack_by_vehicle(read_for_rebuild(spark, source, schemas.SERVING, target), blocks)
-    _store(packed, target, ["vehicle_id", "event_time", "id"], packing.vehicle_bounds)
+    _store(spark, source, target, _BY_VEHICLE, blocks)
+
+
+def _lacking(served: DataFrame, held: DataFrame) -> DataFrame:
+    """The served points that a copy does not hold.
+
+    Ids rise from export to export, so these are usually all beyond the copy's highest, which a count and
+    a checksum of the others confirm. Only if they do not, as after an interrupted write, are ids joined.
+    """
+    summary = F.count("*"), F.bit_xor(F.xxhash64("id"))
+    highest, *expected = held.agg(F.max("id"), *summary).first()
+    if highest is None:
+        return served
+    if list(served.where(F.col("id") <= highest).agg(*summary).first()) == expected:
+        return served.where(F.col("id") > highest)
+    if not held.select("id").join(served.select("id"), "id", "anti").isEmpty():
+        raise ValueError("The copy holds points that the serving table no longer has. Index that again instead.")
+    return freeze(served.join(held.select("id"), "id", "anti"))
+
+
+def _extend(spark: SparkSession, source: Table, target: Table, layout: _Layout) -> int:
+    _require_plain(target)
+    require_partitioning(spark, target, [BLOCK])
+    served, held = read_for_rebuild(spark, source, schemas.SERVING, target), read_blocks(spark, target)
+    index = read_index(spark, target)
+    if index is not None and index.columns != layout.bounds(held).columns:
+        raise ValueError(f"{target.path} is laid out for another kind of search.")
+    if index is None or (index.agg(F.sum("row_count")).first()[0] or 0) != held.count():
+        log.info("The index of %s does not list all its rows, and is made again", target.path)
+        overwrite_layer(layout.bounds(held), _index_of(target))
+        index = read_index(spark, target)
+    new = _lacking(served, held)
+    if not (added := new.count()):
+        return 0
+    earlier = index.where(F.col(BLOCK) != UNPLACED)
+    last, size = earlier.agg(F.coalesce(F.max(BLOCK), F.lit(0)), F.max("row_count")).first()
+    blocks = math.ceil(added / size) if size else DEFAULT_BLOCKS
+    if last + blocks > MAX_SLICES:
+        raise ValueError(f"{target.path} would have over {MAX_SLICES} blocks. Index the serving table again instead.")
+    number = F.when(F.col(BLOCK) != UNPLACED, F.col(BLOCK) + last).otherwise(UNPLACED)
+    packed = layout.arranged(layout.pack(new, blocks).withColumn(BLOCK, number))
+    packed.write.save(target.path, target.format, "append", [BLOCK])
+    changed = read_blocks(spark, target).where((F.col(BLOCK) == UNPLACED) | (F.col(BLOCK) > last))
+    overwrite_layer(freeze(earlier.union(layout.bounds(changed))), _index_of(target))
+    log.info("Added %d points to %s, in the blocks after %d", added, target.path, last)
+    return added
+
+
+def extend_place_index(spark: SparkSession, source: Table, target: Table) -> int:
+    """Add newly served points to a copy in blocks by place, and count them.
+
+    They get blocks of their own, about as full as the fullest so far at most. Searches see them once the
+    index is written. A run that died is finished by the next, and a second run adds nothing. Points are
+    known by their ``id``, so changes to those that the copy already holds are not carried over.
+    """
+    return _extend(spark, source, target, _BY_PLACE)
+
+
+def extend_vehicle_index(spark: SparkSession, source: Table, target: Table) -> int:
+    """Add newly served points to a copy in blocks by vehicle, and count them.
+
+    It works like ``extend_place_index``. An ordinary vehicle's read opens one or two more blocks per extension.
+    """
+    return _extend(spark, source, target, _BY_VEHICLE)
 
 
 def _read_touched(spark: SparkSession, table: Table, bound: str, touches: Column, holds: Column) -> BlockRead:
@@ -108,6 +197,13 @@ def read_area(spark: SparkSession, table: Table, area: Area) -> BlockRead:
     return _read_touched(spark, table, "south", area.touches("south", "north", "west", "east"), area.holds())
 
 
+def read_nearest_blocks(spark: SparkSession, table: Table, latitude: float, longitude: float, count: int) -> BlockRead:
+    """The points of the blocks nearest to a place, as few as hold ``count`` between them."""
+    gap = rough_gap(latitude, longitude, "south", "north", "west", "east")
+    nearer = F.sum("row_count").over(Window.orderBy(F.col(BLOCK) == UNPLACED, gap, BLOCK)) - F.col("row_count")
+    return _read_touched(spark, table, "south", (nearer < count) & (F.col(BLOCK) != UNPLACED), F.lit(True))
+
+
 def read_vehicle(
     spark: SparkSession,
     table: Table,

@@ -11,7 +11,7 @@ from tripstrata.operators.columns import with_computed_once
 from tripstrata.operators.dashboard import latest_records, newest_first, newest_first_order
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
-from tripstrata.operators.ordering import first_per_group
+from tripstrata.operators.ordering import first_per_group, first_rows
 from tripstrata.schemas import POINT_COLUMNS
 
 # What the search form offers: its centre as latitude and longitude, its radius and its row limit.
@@ -43,6 +43,22 @@ def radius_search(
     return newest_first(hits).select("row_rank", *POINT_COLUMNS) if limit is None else latest_records(hits, limit)
 
 
+def radius_for_count(points: DataFrame, latitude: float, longitude: float, count: int) -> float:
+    """A radius in metres that holds ``count`` of the located points, or all if they are fewer.
+
+    Any so many points give such a radius, so they are picked by a cheap estimate and only they are measured.
+    """
+    gap = geodesy.rough_gap(latitude, longitude, "latitude", "latitude", "longitude", "longitude")
+    picked = valid_coordinates(points).select("latitude", "longitude").orderBy(gap).limit(count)
+    centre = geodesy.position(F.lit(float(longitude)), F.lit(float(latitude)))
+    return (picked.agg(F.max(geodesy.distance(geodesy.position(), centre))).first()[0] or 0.0) + 0.01
+
+
+def nearest_within_radius(points: DataFrame, latitude: float, longitude: float, metres: float, count: int) -> DataFrame:
+    """The ``count`` nearest points within the radius, with ``distance_m`` and ``row_rank``. Ties go by ``id``."""
+    return first_rows(points_within_radius(points, latitude, longitude, metres), ["distance_m", "id"], count)
+
+
 class SiteIndex:
     """Saved sites, filed under the cubes that their circles reach.
 

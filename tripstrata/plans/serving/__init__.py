@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata import schemas
 from tripstrata.jobs import dashboard, indexes, layers, serving
-from tripstrata.operators.blocks import BLOCK, with_vehicle_spread
+from tripstrata.operators.blocks import BLOCK, UNPLACED, with_vehicle_spread
 from tripstrata.operators.dashboard import filter_speed
 from tripstrata.operators.serving import geometry_changes
 from tripstrata.plans.data_folder import DataFolder
@@ -131,3 +131,28 @@ def index_points_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = indexes.read_blocks(spark, target).select("id", "vehicle_id", "event_time", "speed", BLOCK)
     spread = with_vehicle_spread(stored)
     return spread.select(*stored.columns, "vehicle_rows", "vehicle_blocks", "first_time", "last_time")
+
+
+def extend_place_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All points as read back from blocks by place that were made for the earlier ids, and extended by the later.
+
+    ``is_added`` tells whether a point lies in one of the new blocks; it is null without a position.
+    """
+    data = DataFolder(spark, data_dir)
+    lake = data.workspace("extension")
+    earlier, target = lake.table("earlier"), lake.table("points")
+    middle = data.points().selectExpr("min(id) DIV 2 + max(id) DIV 2").scalar()
+    overwrite_layer(data.points().where(F.col("id") <= middle), earlier)
+    indexes.index_points_by_place(spark, earlier, target)
+    last = indexes.read_index(spark, target).agg(F.max(BLOCK)).first()[0] or UNPLACED
+    indexes.extend_place_index(spark, data.table("gps_points"), target)
+    is_added = F.when(F.col(BLOCK) != UNPLACED, F.col(BLOCK) > last).alias("is_added")
+    return indexes.read_blocks(spark, target).select("id", *schemas.POINT_COLUMNS, is_added)
+
+
+def nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 points nearest to the default centre, found through the serving table's blocks by place."""
+    data = DataFolder(spark, data_dir)
+    target = data.workspace("nearest").table("points")
+    indexes.index_points_by_place(spark, data.table("gps_points"), target)
+    return dashboard.nearest_points(spark, target)
