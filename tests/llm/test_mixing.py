@@ -1,8 +1,11 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
+from hypothesis import assume, given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, ordered, with_clashes
 from tripstrata.llm import mixing, queries
@@ -60,6 +63,37 @@ def test_weights_of_any_precision_are_followed_exactly(spark, weights):
     assert {row.slot: row.source for row in rows if row.in_mix} == dict(enumerate(order))
 
 
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 1, "b": 1e-7},
+        {"a": 1, "b": 0.3, "c": 0.004, "d": 0.004, "e": 0.0041, "f": 1e-5, "g": 1e-9, "h": 1e-9},
+    ],
+)
+def test_sources_that_outlast_the_others_by_far_stay_in_their_windows(spark, weights):
+    sizes = dict.fromkeys(weights, 40)
+    rows = mixing.schedule_sources(corpus(spark, sizes), weights, block_rows=1).collect()
+    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    order = earliest_deadline_first({source: Fraction(str(weight)) for source, weight in weights.items()}, sizes)
+    assert {row.slot: row.source for row in rows if row.in_mix} == dict(enumerate(order))
+
+
+@given(st.lists(st.tuples(st.integers(1, 3000), st.integers(1, 4), st.integers(1, 60)), min_size=1, max_size=5))
+def test_every_block_beyond_the_worked_out_slots_has_room_for_all_lanes(drawn):
+    drawn = [(100_000, 1, 50), *drawn]
+    period = sum(parts * members for parts, members, _ in drawn)
+    blocks = sum(members * most for _, members, most in drawn)
+    deadlines = [[-(-block * period // parts) for block in range(most + 1)] for parts, _, most in drawn]
+    tiers = [{"parts": parts, "members": members} for parts, members, _ in drawn]
+    light, slots = mixing._stragglers(tiers, [due[-1] for due in deadlines], period, blocks)
+    assume(light)
+    lanes = sum(tiers[i]["members"] for i in light)
+    assert slots > blocks and all(due[-1] <= slots for i, due in enumerate(deadlines) if i not in light)
+    windows = (window for i in light for window in pairwise(deadlines[i]))
+    assert all(due <= slots or due - lanes >= max(before, slots) for before, due in windows)
+
+
 def test_sources_of_a_few_documents_stay_whole_in_a_large_corpus(spark):
     small = {"web": 12_000, "news": 159, "notes": 5, "letters": 3, None: 1}
     docs = corpus(spark, {"hot": 47_832} | small)

@@ -11,12 +11,17 @@ long, and each block finds its slot by arithmetic and a join with that table. Th
 stretches that are worked out side by side, since which blocks wait at the start of one follows from
 the releases alone. Sources of equal weight form a tier and take its turns one after the other, so the
 work per slot grows with the number of distinct weights, not of sources.
+
+Very light sources can outlast all others by millions of slots that no block fills. These slots lie
+after the end of the mix and are not worked out: there each such source has a lane, every n-th slot,
+and a block takes the last slot of its lane before its deadline.
 """
 
 import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -183,6 +188,26 @@ def _one_period(spark: SparkSession, tiers: list[dict], integer: str, period: st
     )
 
 
+def _stragglers(tiers: list[dict], ends: list[int], period: int, blocks: int) -> tuple[list[int], int]:
+    """The tiers that can finish in lanes, and the number of slots to be worked out before they do.
+
+    ``ends`` has each tier's last deadline. A tier qualifies if its deadlines are so far apart that a free
+    slot of every lane lies before each. The mix of so many ``blocks`` is always worked out to its end.
+    """
+    whole, light, lanes, heaviest, slots = min(period, max(ends, default=0)), [], 0, 0, blocks + 1
+    for i in sorted((i for i, end in enumerate(ends) if end > blocks), key=ends.__getitem__, reverse=True):
+        heaviest = max(heaviest, tiers[i]["parts"])
+        if period // heaviest < (lanes + tiers[i]["members"]) * (len(light) + 2):
+            slots = ends[i]
+            break
+        light.append(i)
+        lanes += tiers[i]["members"]
+    shares = [Fraction(tiers[i]["parts"], period) for i in light]
+    while light and (due := min(math.ceil((int(slots * share) + 1) / share) for share in shares)) < slots + lanes:
+        slots = due
+    return (light, slots) if light and slots < whole else ([], whole)
+
+
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
     """Add each document's place in a mix of the ``source`` values at the target ``weights``.
 
@@ -214,21 +239,31 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, see
     streams = freeze(sources.groupBy("_llm_stream").agg(blocks_of).join(listed.where("_llm_parts > 0"), "_llm_stream"))
 
     # One row per distinct weight. The period is needed only as far as the last block can come.
-    sizes = streams.groupBy("_llm_parts").agg(F.count("*"), F.max("_llm_blocks"), F.min("_llm_stream").alias("name"))
-    found = [(int(parts), *rest) for parts, *rest, _ in sorted(sizes.collect(), key=lambda row: row.name)]
-    unit = math.gcd(*(parts for parts, _, _ in found))
-    tiers = [{"parts": parts // unit, "members": members} for parts, members, _ in found]
+    sizes = streams.groupBy(F.col("_llm_parts").alias("parts")).agg(
+        F.count("*").alias("members"),
+        F.max("_llm_blocks").alias("most"),
+        F.sum("_llm_blocks").alias("blocks"),
+        F.min("_llm_stream").alias("name"),
+    )
+    found = sorted(sizes.collect(), key=lambda row: row.name)
+    unit = math.gcd(*(int(row.parts) for row in found))
+    tiers = [{"parts": int(row.parts) // unit, "members": row.members} for row in found]
     total = sum(tier["parts"] * tier["members"] for tier in tiers)
-    horizon = max((-(-most * total * unit // parts) for parts, _, most in found), default=0)
-    slots, largest = min(total, horizon), 4 * total * (horizon + 1)
+    ends = [-(-row.most * total // tier["parts"]) for row, tier in zip(found, tiers)]
+    horizon = max(ends, default=0)
+    largest = 4 * total * (horizon + 1)
     if largest >= 10**38 or 4 * horizon * block_rows >= 2**63:
         raise ValueError("The weights are too far apart for the slots to be numbered.")
     integer = "bigint" if largest < 2**63 else _WIDE
     period = f"CAST({total} AS {integer})"
+    light, slots = _stragglers(tiers, ends, total, sum(row.blocks for row in found))
     phases = freeze(_one_period(spark, tiers, integer, period, slots))
 
-    places = [{"_llm_parts": found[i][0], "_llm_tier": i} | tier for i, tier in enumerate(tiers)]
-    fields = f"_llm_parts: {_WIDE}, _llm_tier: int, parts: {integer}, members: bigint"
+    places = [{"_llm_parts": int(found[i].parts), "_llm_tier": i} | tier for i, tier in enumerate(tiers)]
+    *first_lanes, lanes = accumulate((tiers[i]["members"] for i in light), initial=0)
+    for i, lane in zip(light, first_lanes):
+        places[i]["_llm_lane"] = lane
+    fields = f"_llm_parts: {_WIDE}, _llm_tier: int, _llm_lane: bigint, parts: {integer}, members: bigint"
     places = spark.range(0, 1, 1, 1).select(F.inline(_literal(places, fields)))
     streams = freeze(
         _with_members(streams)
@@ -240,7 +275,11 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, see
     def with_slot(blocks: DataFrame) -> DataFrame:
         turn = F.expr("bigint(_llm_block % _llm_parts) * _llm_members + _llm_member")
         joined = join_counted(blocks.withColumn("_llm_turn", turn), phases, ["_llm_tier", "_llm_turn"], "left", slots)
-        return joined.withColumn("slot", F.expr(f"bigint(_llm_block DIV _llm_parts * {period} + _llm_phase)"))
+        if not light:
+            return joined.withColumn("slot", F.expr(f"bigint(_llm_block DIV _llm_parts * {period} + _llm_phase)"))
+        latest = F.expr(_deadline("_llm_block", "_llm_parts", period)) - 1
+        in_lane = latest - F.pmod(latest - F.col("_llm_lane") - F.col("_llm_member"), F.lit(lanes))
+        return joined.withColumn("slot", F.coalesce(F.expr("IF(_llm_block < _llm_parts, _llm_phase, NULL)"), in_lane))
 
     first_gap = with_slot(streams.withColumnRenamed("_llm_blocks", "_llm_block")).agg(F.min("slot")).first()[0]
     lookup, source_count = sources.drop("count").join(streams, "_llm_stream").drop("_llm_blocks"), sources.count()
