@@ -64,3 +64,43 @@ def test_blocks_that_cannot_win_are_skipped():
     top = search.TopK(batch | {"idf": np.array([0.1, 6.0])}, floors=np.ones(1), k=3)
     top.search(shard)
     assert top.hits()["doc_id"].to_pylist() == [0, 1, 2] and top.blocks_scored == 1 and top.blocks_skipped == 31
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+def test_pruned_lists_change_no_result(k):
+    """Words are drawn as in real text, so that queries of every length have long lists, short ones and ties."""
+    draw, odds = random.Random(k), [1 / rank for rank in range(1, 3001)]
+
+    def text(words: int) -> str:
+        return " ".join(f"w{word}" for word in draw.choices(range(3000), odds, k=words))
+
+    texts = [text(draw.randrange(1, 60)) for _ in range(1500)]
+    rows = list(enumerate(draw.sample(texts + texts[:10] * 50, 2000)))
+    queries = list(enumerate([text(words) for words in (1, 2, 3, 5, 8, 40) * 15] + texts[:20]))
+    having = Counter(word for _, text in rows for word in set(text.split()))
+    places, counts = {word: place for place, word in enumerate(having)}, np.array(list(having.values()))
+    asked = [[places[word] for word in set(text.split()) & places.keys()] for _, text in queries]
+    batch = {
+        "query_ids": np.arange(len(queries)),
+        "bounds": np.cumsum([0, *map(len, asked)]),
+        "codes": np.array(sum(asked, [])),
+        "vocabulary": split_words(pa.array([" ".join(having).encode()]), WHITESPACE).hashes().view(np.int64),
+        "idf": np.log1p((len(rows) - counts + 0.5) / (counts + 0.5)),
+    }
+    top, mean = search.TopK(batch, np.zeros(len(queries)), k), np.mean([len(text.split()) for _, text in rows])
+    for part in range(5):
+        ids, texts = zip(*rows[part::5])
+        top.search(search.Shard(search.invert(np.array(ids), pa.array(texts, pa.binary())), mean, search.Bm25()))
+    expected = [(query, doc_id, score) for query, _, doc_id, score in brute_force(rows, queries, k)]
+    assert sorted(zip(*top.hits().to_pydict().values())) == sorted(expected)
+
+
+def test_only_lists_that_can_make_a_hit_are_walked():
+    texts = [b"common weak rare"] * 3 + [b"common weak filler"] * 70 + [b"common filler filler"] * 2000
+    shard = search.Shard(search.invert(np.arange(len(texts)), pa.array(texts)), 3.0, search.Bm25())
+    terms = split_words(pa.array([b"common weak rare"]), WHITESPACE).hashes().view(np.int64)
+    batch = {"query_ids": np.zeros(1, int), "bounds": np.array([0, 3]), "codes": np.arange(3), "vocabulary": terms}
+    for floor, walked, scores in ((0.5, 76, [7.1] * 3), (5.0, 3, [7.1] * 3), (7.1, 3, [7.1] * 3), (7.2, 0, [])):
+        top = search.TopK(batch | {"idf": np.array([0.1, 1.0, 6.0])}, floors=np.array([floor]), k=3)
+        top.search(shard)
+        assert (top.postings_walked, top.hits()["score"].to_pylist()) == (walked, scores)

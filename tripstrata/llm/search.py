@@ -4,17 +4,24 @@ Each shard is searched on its own, but with the document frequencies and mean le
 corpus, so its scores are final and the best of all shards merge exactly.
 
 WAND scores a document only if an upper bound of its score reaches the k-th best so far. Here that test
-runs for many queries and a block of documents at a time, instead of through one cursor per list. The
-short posting lists are walked. The long ones, which hold most postings, are represented by their
-maximum in each block. A document whose bound reaches the threshold is a pivot, and a block without a
-pivot is skipped without reading its long lists. Thresholds rise from block to block and shard to
-shard. The shards are searched in waves of growing size, and each wave starts from the merged
-thresholds of those before. Queries are packed into batches on the executors, and never reach the driver.
+runs for many queries at a time, instead of through one cursor per list. Every posting list has its
+maximum, and the long ones, which hold most postings, also have one for each block of documents.
+
+Lists whose maxima together stay below the threshold cannot make a hit, and are not walked. Only a
+document of another list is a candidate. It becomes a pivot if the block maxima let it reach the
+threshold, and only for pivots are the unwalked lists searched. Where a large share of the documents are
+candidates, as for most queries of hundreds of words, whole blocks are tested instead: one without a
+pivot is skipped without reading its long lists.
+
+Thresholds rise from block to block and shard to shard. The shards are searched in waves of growing
+size, and each wave starts from the merged thresholds of those before. Queries are packed into batches
+on the executors, and never reach the driver.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -54,6 +61,10 @@ _GROUP_CELLS = 1 << 20
 _DIGITS = 6
 _SLACK = 10.0**-_DIGITS
 _LONG_SUM = 4096
+# Short lists stay unwalked only up to this share of the room below the threshold; more would leave many pivots.
+_UNWALKED_SHARE = 0.5
+# With more candidates than this share of a shard's documents, testing whole blocks is cheaper than testing each.
+_CANDIDATE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -71,7 +82,7 @@ def invert(doc_ids: np.ndarray, texts: pa.Array) -> dict[str, object]:
     """One shard. ``postings`` has the document numbers of all terms in order, then their counts.
 
     Documents are numbered by their commonest term and their length. Blocks then hold similar ones,
-    which keeps their maxima low.
+    which keeps their maxima low. Every list is in ascending order.
     """
     words = split_words(texts, NOT_ALPHANUMERIC)
     coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
@@ -83,7 +94,9 @@ def invert(doc_ids: np.ndarray, texts: pa.Array) -> dict[str, object]:
     frequencies, commonest = np.bincount(term, minlength=len(terms)), np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, doc, frequencies[term])
     arranged = np.lexsort((-words.counts(), -commonest))
-    postings = np.concatenate([np.argsort(arranged)[doc], np.diff(firsts, append=len(pairs))])
+    numbers = np.argsort(arranged)[doc]
+    ascending = np.argsort(term << 32 | numbers)
+    postings = np.concatenate([numbers[ascending], np.diff(firsts, append=len(pairs))[ascending]])
     return {
         "doc_ids": doc_ids[arranged],
         "lengths": words.counts()[arranged],
@@ -93,6 +106,35 @@ def invert(doc_ids: np.ndarray, texts: pa.Array) -> dict[str, object]:
     }
 
 
+@dataclass(frozen=True)
+class _Needs:
+    """The posting lists that so many ``queries`` need: each one's query, ascending, its term and its idf."""
+
+    queries: int
+    owners: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> "_Needs":
+        return _Needs(self.queries, self.owners[chosen], self.terms[chosen], self.weights[chosen])
+
+    def of_queries(self, is_wanted: np.ndarray) -> "_Needs":
+        """The lists of some queries, which are numbered anew."""
+        kept = self[is_wanted[self.owners]]
+        return _Needs(np.count_nonzero(is_wanted), np.cumsum(is_wanted)[kept.owners] - 1, kept.terms, kept.weights)
+
+    def per_query(self, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(self.owners, values, self.queries)
+
+    def add_up(self, cells: np.ndarray, parts: np.ndarray, size: int) -> np.ndarray:
+        """The score in each of ``size`` cells, from parts that come from these lists."""
+        if self.per_query().max(initial=0) <= _LONG_SUM:
+            return np.bincount(cells, parts, size).astype(float, copy=False)
+        # Leading halves add up without rounding, so even so long a sum is right in its last decimal.
+        leading = parts.astype(np.float32)
+        return sum((np.bincount(cells, half, size) for half in (leading, parts - leading)), 0.0)
+
+
 class Shard:
     """A shard ready for search: the BM25 impact of every posting, and the long lists laid out by block."""
 
@@ -102,6 +144,7 @@ class Shard:
         damping = scoring.k1 * (1 - scoring.b + scoring.b * stored["lengths"] / mean_length)
         self.impacts = counts * (scoring.k1 + 1) / (counts + damping[self.docs])
         self.starts = offsets_of(self.sizes)
+        self.list_maxima = np.maximum.reduceat(self.impacts, self.starts[:-1])
         long = np.flatnonzero(self.sizes > max(_LONG_SHARE * len(self.doc_ids), _BLOCK / 4))
         self.columns = np.full(len(self.terms), -1)
         self.columns[long] = np.arange(len(long))
@@ -112,25 +155,36 @@ class Shard:
         self.block_maxima = self.blocks.max(axis=1)
         self.doc_ids = np.resize(self.doc_ids, blocks * _BLOCK)
 
-    def walk(
-        self, queries: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, its score for every document from the short lists, and its weight for each long one."""
-        columns, width = self.columns[terms], len(self.doc_ids)
-        long_weights = np.zeros((queries, self.blocks.shape[2]))
-        long_weights[owners[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
-        owners, terms, weights = owners[columns < 0], terms[columns < 0], weights[columns < 0]
-        sizes = self.sizes[terms]
-        postings = ranges(self.starts[terms], sizes)
-        cells = np.repeat(owners * width, sizes) + self.docs[postings]
-        parts = np.repeat(weights, sizes) * self.impacts[postings]
-        if np.bincount(owners).max(initial=0) > _LONG_SUM:
-            # Leading halves add up without rounding, so even so long a sum is right in its last decimal.
-            leading = parts.astype(np.float32)
-            scores = sum(np.bincount(cells, half, queries * width) for half in (leading, parts - leading))
-        else:
-            scores = np.bincount(cells, parts, queries * width)
-        return scores.reshape(queries, -1, _BLOCK), long_weights
+    def ceilings(self, needs: _Needs) -> np.ndarray:
+        """The most that each list adds to any score."""
+        return needs.weights * self.list_maxima[needs.terms]
+
+    def long_weights(self, needs: _Needs) -> np.ndarray:
+        """Each query's weight for every long list."""
+        weights, long = np.zeros((needs.queries, self.blocks.shape[2])), needs[self.columns[needs.terms] >= 0]
+        weights[long.owners, self.columns[long.terms]] = long.weights
+        return weights
+
+    def walk(self, needs: _Needs) -> tuple[np.ndarray, np.ndarray]:
+        """For every posting of the lists, the cell of its query and document, and its part of that score."""
+        sizes = self.sizes[needs.terms]
+        postings = ranges(self.starts[needs.terms], sizes)
+        cells = np.repeat(needs.owners * len(self.doc_ids), sizes) + self.docs[postings]
+        return cells, np.repeat(needs.weights, sizes) * self.impacts[postings]
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.terms)) << 32, self.sizes) | self.docs
+
+    def seek(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Each term's impact on a document, or 0, found without reading the postings before it."""
+        impacts, columns = np.zeros(len(terms)), self.columns[terms]
+        long, short = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        impacts[long] = self.blocks[(*np.divmod(docs[long], _BLOCK), columns[long])]
+        wanted = terms[short] << 32 | docs[short]
+        places = np.searchsorted(self._keys, wanted) % len(self._keys)
+        impacts[short] = self.impacts[places] * (self._keys[places] == wanted)
+        return impacts
 
 
 class TopK:
@@ -142,7 +196,7 @@ class TopK:
     def __init__(self, batch: dict[str, np.ndarray], floors: np.ndarray, k: int):
         self.batch, self.thresholds = batch, np.maximum(floors, _SLACK)
         self.scores, self.doc_ids = np.zeros((len(floors), k)), np.zeros((len(floors), k), np.int64)
-        self.blocks_scored = self.blocks_skipped = 0
+        self.blocks_scored = self.blocks_skipped = self.postings_walked = 0
 
     def search(self, shard: Shard) -> None:
         if not len(shard.terms):
@@ -154,22 +208,88 @@ class TopK:
             asked, count = codes[bounds[group.start] : bounds[group.stop]], group.stop - group.start
             present = np.flatnonzero(places[asked] >= 0)
             owners = np.repeat(np.arange(count), np.diff(bounds[group.start : group.stop + 1]))[present]
-            walked, weights = shard.walk(count, owners, places[asked[present]], self.batch["idf"][asked[present]])
-            pivot_bounds = walked.max(axis=2) + weights @ shard.block_maxima.T + _SLACK
-            for block, postings in enumerate(shard.blocks):
-                live = np.flatnonzero(pivot_bounds[:, block] >= self.thresholds[group])
-                self.blocks_scored += len(live)
-                self.blocks_skipped += count - len(live)
-                if len(live):
-                    scores = walked[live, block] + weights[live] @ postings.T
-                    self._offer(group.start + live, scores, shard.doc_ids[block * _BLOCK : (block + 1) * _BLOCK])
+            needs = _Needs(count, owners, places[asked[present]], self.batch["idf"][asked[present]])
+            queries, ceilings = np.arange(group.start, group.stop), shard.ceilings(needs)
+            is_open = needs.per_query(ceilings) > self.thresholds[group] - _SLACK
+            is_long = shard.columns[needs.terms] >= 0
+            rooms = self.thresholds[group] - _SLACK - needs.per_query(ceilings * is_long)
+            has_few = needs.per_query(shard.sizes[needs.terms] * ~is_long) <= _CANDIDATE_SHARE * len(shard.doc_ids)
+            is_selective, scored = has_few & (rooms >= 0), 0
+            if (chosen := is_open & is_selective).any():
+                scored += self._score_pivots(shard, queries[chosen], needs.of_queries(chosen), rooms[chosen])
+            if (chosen := is_open & ~is_selective).any():
+                scored += self._score_blocks(shard, queries[chosen], needs.of_queries(chosen))
+            self.blocks_scored += scored
+            self.blocks_skipped += count * len(shard.blocks) - scored
+
+    @staticmethod
+    def _must_walk(shard: Shard, needs: _Needs, rooms: np.ndarray) -> np.ndarray:
+        """All short lists but the longest, as many as fit the room that the long ones leave below the threshold."""
+        is_short, sizes = shard.columns[needs.terms] < 0, needs.per_query()
+        longest_first = np.argsort((needs.owners << 32) - shard.sizes[needs.terms])
+        summed = np.r_[0, np.cumsum((shard.ceilings(needs) * is_short)[longest_first])]
+        limits = summed[offsets_of(sizes)[:-1]] + _UNWALKED_SHARE * rooms
+        is_short[longest_first] &= summed[1:] >= np.repeat(limits, sizes)
+        return is_short
+
+    def _score_pivots(self, shard: Shard, queries: np.ndarray, needs: _Needs, rooms: np.ndarray) -> int:
+        """Search for queries whose hits must be in a short list, and count the blocks that held a pivot."""
+        is_walked = self._must_walk(shard, needs, rooms)
+        unwalked, (cells, parts) = needs[~is_walked], shard.walk(needs[is_walked])
+        self.postings_walked += len(cells)
+        cells, codes = np.unique(cells, return_inverse=True)
+        scores = needs.add_up(codes, parts, len(cells))
+        short = unwalked[shard.columns[unwalked.terms] < 0]
+        lacking = self.thresholds[queries] - _SLACK - short.per_query(shard.ceilings(short))
+        lacking = lacking[:, None] - shard.long_weights(needs) @ shard.block_maxima.T
+        is_pivot = scores >= lacking.ravel()[cells // _BLOCK]
+        scores, (owners, docs) = scores[is_pivot], np.divmod(cells[is_pivot], len(shard.doc_ids))
+        sizes, starts = unwalked.per_query()[owners], offsets_of(unwalked.per_query())[owners]
+        for some in cut(sizes, _GROUP_CELLS):
+            sought, count = unwalked[ranges(starts[some], sizes[some])], some.stop - some.start
+            pivots = np.repeat(np.arange(count), sizes[some])
+            scores[some] += needs.add_up(pivots, sought.weights * shard.seek(sought.terms, docs[some][pivots]), count)
+        self._offer_each(queries[owners], scores.round(_DIGITS), shard.doc_ids[docs])
+        return np.count_nonzero(run_starts(cells[is_pivot] // _BLOCK))
+
+    def _score_blocks(self, shard: Shard, queries: np.ndarray, needs: _Needs) -> int:
+        """Search for queries with many candidates, and count the blocks that were scored."""
+        cells, parts = shard.walk(needs[shard.columns[needs.terms] < 0])
+        self.postings_walked += len(cells)
+        walked = needs.add_up(cells, parts, len(queries) * len(shard.doc_ids)).reshape(len(queries), -1, _BLOCK)
+        weights, blocks, maxima, scored = shard.long_weights(needs), shard.blocks, shard.block_maxima, 0
+        if 2 * len(wanted := np.flatnonzero(weights.any(axis=0))) < weights.shape[1]:
+            weights, blocks, maxima = (table.take(wanted, axis=-1) for table in (weights, blocks, maxima))
+        # A short document has few of its block's terms, so the sum over all that it has often bounds it better.
+        of_long = np.minimum(weights @ maxima.T, (blocks @ weights.max(axis=0)).max(axis=1))
+        pivot_bounds = walked.max(axis=2) + of_long + _SLACK
+        # Single precision gives a last bound at half the cost, once it is raised by all that it can have lost.
+        rough = (weights * (1 + (weights.shape[1] + 3) * np.finfo(np.float32).eps.item())).astype(np.float32)
+        for block, postings in enumerate(blocks):
+            live = np.flatnonzero(pivot_bounds[:, block] >= self.thresholds[queries])
+            scored += len(live)
+            if len(live) > _BLOCK / 2:
+                bounds = (walked[live, block] + rough[live] @ postings.astype(np.float32).T).max(axis=1)
+                live = live[bounds + _SLACK >= self.thresholds[queries[live]]]
+            if len(live):
+                scores = walked[live, block] + weights[live] @ postings.T
+                self._offer(queries[live], scores, shard.doc_ids[block * _BLOCK : (block + 1) * _BLOCK])
+        return scored
+
+    def _offer_each(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
+        """Take in single documents, any number for a query."""
+        good, k = np.flatnonzero(scores >= self.thresholds[queries]), self.scores.shape[1]
+        good = good[np.lexsort((doc_ids[good], -scores[good], queries[good]))]
+        asking, firsts, counts = np.unique(queries[good], return_index=True, return_counts=True)
+        best = good[np.minimum(firsts[:, None] + np.arange(k), len(good) - 1)]
+        self._offer(asking, scores[best] * (np.arange(k) < counts[:, None]), doc_ids[best])
 
     def _offer(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
         better = np.flatnonzero(scores.max(axis=1).round(_DIGITS) >= self.thresholds[queries])
         if len(better):
             queries = queries[better]
+            ids = np.hstack([self.doc_ids[queries], np.broadcast_to(doc_ids, scores.shape)[better]])
             scores = np.hstack([self.scores[queries], scores[better].round(_DIGITS)])
-            ids = np.hstack([self.doc_ids[queries], np.tile(doc_ids, (len(queries), 1))])
             best = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
             self.scores[queries], self.doc_ids[queries] = (np.take_along_axis(both, best, 1) for both in (scores, ids))
             self.thresholds[queries] = np.maximum(self.thresholds[queries], self.scores[queries, -1])
