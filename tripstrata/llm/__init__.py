@@ -17,8 +17,8 @@
 | ``alignment`` | Match the tokens of two tokenizers by pointer jumping |
 
 Documents are rows with a ``text`` and an integer ``doc_id``. An operator that adds columns keeps all
-others, and replaces those that already have the name of one it adds. Names that start with
-``_llm_`` are reserved for its own use. Nothing else in the library imports this package.
+others, and replaces those that already have the name of one it adds. A column whose name starts with
+``_llm_`` is kept too, but cannot be named as a key. Nothing else in the library imports this package.
 """
 
 import sys

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import binaries, flatten_bytes, lists, offsets_of, ranges, with_text_columns
-from tripstrata.llm.frames import join_counted
+from tripstrata.llm.frames import join_counted, shields_columns
 from tripstrata.llm.pretokens import Pretokens, PretokenTable, Vocabulary, read_tokenizer, split_pretokens, table_keys
 from tripstrata.sources.workspace import freeze
 
@@ -168,6 +168,7 @@ class Aligner:
         return {name: makers[name]() for name in columns}
 
 
+@shields_columns
 def align_tokens(docs: DataFrame, path_a: str, path_b: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
     """Add how two tokenizers cut a space and each whole text after it. Only the wanted ``columns`` are made.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import distinct, lists, ranges, utf8, with_text_columns
-from tripstrata.llm.frames import join_counted
+from tripstrata.llm.frames import join_counted, shields_columns
 from tripstrata.llm.words import NOT_ALPHANUMERIC, split_words
 from tripstrata.sources.workspace import freeze, new_workspace
 
@@ -157,6 +157,7 @@ def _with_earlier_hits(docs: DataFrame, parts: list[DataFrame], window: int) ->
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in names}).drop("_llm_key")
 
 
+@shields_columns
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 8 << 20) -> DataFrame:
     """Add where each whole text has ``window`` consecutive words of an item of ``benchmark``.
 

@@ -1,6 +1,9 @@
 """DataFrame steps that several corpus operators share. None of them depends on keys being even."""
 
-from collections.abc import Sequence
+import inspect
+import uuid
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +27,22 @@ _SAMPLE_MARGIN = 1.25
 _DRAWS = 1 << 40
 
 
+def shields_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keep the columns of an operator's first argument apart from the ``_llm_`` names that it works under."""
+
+    @wraps(operator)
+    def shielded(*args: object, **kwargs: object) -> DataFrame:
+        call = inspect.signature(operator).bind(*args, **kwargs)
+        rows, *others = call.args
+        aliases = {name: f"given_{uuid.uuid4().hex}" for name in rows.columns if name.lower().startswith("_llm_")}
+        if not aliases:
+            return operator(*args, **kwargs)
+        result = operator(rows.withColumnsRenamed(aliases), *others, **call.kwargs)
+        return result.withColumnsRenamed({alias: name for name, alias in aliases.items()})
+
+    return shielded
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a table in the shared folder, whose columns can then be read singly."""
     path = new_workspace(rows.sparkSession, purpose)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import flatten_bytes, offsets_of, ranges, utf8, with_text_columns
-from tripstrata.llm.frames import sample_per_class
+from tripstrata.llm.frames import sample_per_class, shields_columns
 
 UNDETERMINED = "und"
 WINDOW = 128
@@ -172,6 +172,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 8000, steps: int
     return _train(sample["text"].combine_chunks(), sample["lang"].to_pylist(), steps, seed)
 
 
+@shields_columns
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its probability as ``score``.
 

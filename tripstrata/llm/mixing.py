@@ -26,7 +26,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.frames import join_counted, number_in_groups
+from tripstrata.llm.frames import join_counted, number_in_groups, shields_columns
 from tripstrata.settings import parallelism
 from tripstrata.sources.workspace import freeze
 
@@ -208,6 +208,7 @@ def _stragglers(tiers: list[dict], ends: list[int], period: int, blocks: int) ->
     return (light, slots) if light and slots < whole else ([], whole)
 
 
+@shields_columns
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
     """Add each document's place in a mix of the ``source`` values at the target ``weights``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import lists, with_text_columns
-from tripstrata.llm.frames import training_sample
+from tripstrata.llm.frames import shields_columns, training_sample
 from tripstrata.llm.words import WHITESPACE, Words, mix, split_words
 
 _WORD_TERMS = 768
@@ -135,6 +135,7 @@ def fit_quality_model(
     return QualityModel(projection, _unit(terms @ projection), good)
 
 
+@shields_columns
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7, threshold: float = 0.3) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import utf8, with_text_columns
-from tripstrata.llm.frames import join_salted
+from tripstrata.llm.frames import join_salted, shields_columns
 from tripstrata.sources.files import Location
 from tripstrata.sources.workspace import freeze
 
@@ -108,6 +108,7 @@ def _scan(versions: DataFrame, pending: DataFrame, rules: Sequence[Rule]) -> Dat
     return scanned.select("blob", "rules", "findings")
 
 
+@shields_columns
 def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Bring the ledger up to date with rows that have a ``text``, and return each with its findings.
 

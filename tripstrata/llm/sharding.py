@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.frames import number_in_groups
+from tripstrata.llm.frames import number_in_groups, shields_columns
 
 # A number of equal shards with ids from 0, or the weight of each shard id.
 Shards = int | Mapping[int, float]
@@ -45,6 +45,7 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     return F.transform(F.array(hashed), winner)[0]
 
 
+@shields_columns
 def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", identity: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 

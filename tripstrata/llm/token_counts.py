@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tripstrata.llm.batches import PIECE_BYTES, offsets_of, rebatch, utf8, with_text_columns
+from tripstrata.llm.frames import shields_columns
 from tripstrata.llm.pretokens import (
     KEY_BYTES,
     PretokenTable,
@@ -85,6 +86,7 @@ class TokenCounter:
         return np.diff(offsets_of(lengths[codes])[bounds])
 
 
+@shields_columns
 def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: pa.Array | None = None) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``: each whole text's size in UTF-8 and in the tokenizer's tokens.
 

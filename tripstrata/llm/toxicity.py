@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import distinct, lists, offsets_of, ranges, run_starts, with_text_columns
-from tripstrata.llm.frames import training_sample
+from tripstrata.llm.frames import shields_columns, training_sample
 from tripstrata.llm.words import NOT_ALPHANUMERIC, mix, split_words
 from tripstrata.sources.workspace import cached
 
@@ -308,6 +308,7 @@ def fit_toxicity_chain(
     return ToxicityChain(categories, vocabulary, fit_links(sightings, targets, table["fold"].to_numpy(), telling))
 
 
+@shields_columns
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``p_<category>`` for each link, and ``rejected``: whether the last reaches ``threshold``.
 
