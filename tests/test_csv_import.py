@@ -6,10 +6,12 @@ import random
 import re
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 from tests.rows import at, values
 from tripstrata import schemas
 from tripstrata.jobs import trips
+from tripstrata.settings import MIN_SLICE_ROWS
 from tripstrata.sources.csv_files import TRIP_HEADER, read_trip_records
 from tripstrata.sources.csv_records import join_quoted_lines, read_lines
 from tripstrata.sources.tables import Table, read_layer
@@ -74,6 +76,19 @@ def test_records_are_typed_and_damaged_lines_quarantined(spark, tmp_path):
     assert rejected == [(number, number + 2, line) for number, line in enumerate(damaged, 2)]
 
 
+def test_a_large_file_is_numbered_by_many_tasks_despite_few_shuffle_partitions(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(MIN_SLICE_ROWS.key, 10)
+    # Some records, and some runs of empty lines, are longer than the lines that are counted together.
+    notes = [str(number) + "\nmore" * (25 if number % 100 == 7 else 0) for number in range(2000)]
+    records = [f'V,,,,,,,,,,"{note}"' + "\n" * (30 if number % 150 == 9 else 1) for number, note in enumerate(notes)]
+    (tmp_path / "month.csv").write_text(",".join(HEADER) + "\n" + "".join(records))
+    target, quarantine = Table(str(tmp_path / "trips")), Table(str(tmp_path / "quarantine"))
+    trips.import_trip_csv(spark, str(tmp_path / "month.csv"), target, quarantine)
+    assert values(read_layer(spark, target), "record_no", "dispatch_note") == list(enumerate(notes, 1))
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("trips/part-*")) < len(notes) / 4
+
+
 def test_files_from_other_tools_give_one_event_per_trip(spark, tmp_path, data_dir):
     source, folder = pd.read_parquet(f"{data_dir}/trip_records.parquet"), tmp_path / "in"
     folder.mkdir()

@@ -7,11 +7,14 @@ line is judged alone for both roles, and sums tell which of these stretches are
 of the right width. Every other line stands alone, so damage never spreads beyond its own line.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import join_lookup
-from tripstrata.operators.slicing import Slicing
+from tripstrata.operators.slicing import slice_rows
+from tripstrata.settings import MIN_SLICE_ROWS
 from tripstrata.sources.workspace import freeze
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote, comma or line break.
@@ -59,9 +62,23 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def with_running_count(rows: DataFrame, name: str, counted: Column | None = None) -> DataFrame:
-    """Add how many rows of its file, or how many ``counted`` ones, have a ``line_no`` up to each row's own."""
-    amount = F.lit(1) if counted is None else counted.cast("int")
-    return Slicing.plan(rows, ["file_path"], ["line_no"]).with_totals(rows, up_to={name: amount})
+    """Add how many rows of its file, or how many ``counted`` ones, have a ``line_no`` up to each row's own.
+
+    They are counted within short blocks of lines, and each block adds the count of those before it. The
+    number of tasks follows the number of rows, so each sorts about a slice, however few shuffle partitions there are.
+    """
+    spark, scope = rows.sparkSession, ["file_path", "block"]
+    amount = F.sum(F.lit(1) if counted is None else counted.cast("int"))
+    blocked = rows.withColumn("block", F.expr(f"line_no DIV {max(MIN_SLICE_ROWS.get(spark), 1)}"))
+    earlier = F.sum(amount).over(Window.partitionBy("file_path").orderBy("block")) - amount
+    blocks = freeze(blocked.groupBy(*scope).agg(F.count("*").alias("size"), earlier.alias("earlier")))
+    # The first block of a file adds nothing, so a folder of many small files needs no large lookup.
+    is_later = F.col("earlier") > 0
+    total, later = blocks.agg(F.coalesce(F.sum("size"), F.lit(1)), F.count_if(is_later)).first()
+    spread = blocked.repartition(math.ceil(total / slice_rows(spark, total)), *scope)
+    local = spread.withColumn(name, amount.over(Window.partitionBy(*scope).orderBy("line_no")))
+    carried = join_lookup(local, blocks.where(is_later).drop("size"), scope, "left", later)
+    return carried.select(*rows.columns, (F.col(name) + F.coalesce("earlier", F.lit(0))).alias(name))
 
 
 def _long_records(lines: DataFrame, width: int, is_header: Column) -> DataFrame:
