@@ -122,6 +122,15 @@ def test_dashboard_jobs_read_a_database(spark, tmp_path, embedded):
     assert ("kpi", "records", 3.0) in values(dashboard.report_amounts(spark, report))
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_an_embedded_database_takes_its_folder_as_a_file_uri(spark, tmp_path, scheme):
+    folder = tmp_path / "shared files" / "database"
+    with jdbc.embedded_database(spark, f"{scheme}{folder}") as database:
+        jobs.serve_to_database(events(spark, {}, {"speed": 45.0}), database)
+        assert values(jdbc.scan_jdbc(spark, database), "speed") == [(30.0,), (45.0,)]
+    assert folder.is_dir()
+
+
 def test_the_named_driver_class_is_loaded(spark, embedded):
     with pytest.raises(Exception, match="no.such.Driver"):
         jdbc.create_serving_table(spark, jdbc.Database(embedded.url, properties={"driver": "no.such.Driver"}))
