@@ -1,14 +1,18 @@
 """Fixtures that all tests share."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
+from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tests.comparison import connect
 from tripstrata.session import build_session
 from tripstrata.settings import BROADCAST_ROWS, MIN_SLICE_ROWS, TASK_GRAPH_EDGES
+from tripstrata.sources.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +59,29 @@ def either_scale(request: pytest.FixtureRequest, configure: Callable[[str, objec
         configure(TASK_GRAPH_EDGES.key, 0)
 
 
+@pytest.fixture
+def count_reads(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[Table], Accumulator]:
+    """Start counting, per vehicle id, the rows that any job takes from a table's files."""
+
+    def watch(table: Table) -> Accumulator:
+        reads = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+        load = DataFrameReader.load
+
+        @F.udf("boolean")
+        def count(vehicle_id):
+            reads.add(Counter([vehicle_id]))
+            return True
+
+        def load_counted(reader, path, *args, **options):
+            rows = load(reader, path, *args, **options)
+            return rows.where(count("vehicle_id")) if options.get("basePath", path) == table.path else rows
+
+        monkeypatch.setattr(DataFrameReader, "load", load_counted)
+        return reads
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

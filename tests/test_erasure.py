@@ -67,6 +67,57 @@ def test_the_index_of_blocks_forgets_the_vehicle_too(spark, tmp_path):
     assert column(indexes.read_vehicle(spark, table, "Z").rows, "id") == [4, 8, 12]
 
 
+@pytest.fixture
+def blocks(spark, tmp_path) -> Table:
+    """A serving table with a block for null ids, one for V1 and V2, and one for Z."""
+    rows = points(spark, *({"vehicle_id": name} for name in [None, None, "V1", "V2", "Z", "Z"]))
+    table = Table(str(tmp_path / "blocks"))
+    indexes.index_points_by_vehicle(spark, stored(rows, tmp_path / "plain"), table, 3)
+    return table
+
+
+def indexed(spark, table: Table) -> list[tuple]:
+    return values(indexes.read_index(spark, table), "first_key.vehicle_id", "row_count")
+
+
+def test_folders_without_a_match_are_read_once(spark, blocks, count_reads):
+    reads = count_reads(blocks)
+    assert values(erasure.erase_from_table(spark, blocks, WANTED)) == [(date(2026, 1, 1), 6, 5, 1)]
+    assert indexed(spark, blocks) == [(None, 2), ("V2", 1), ("Z", 2)]
+    assert (reads.value[None], reads.value["Z"]) == (2, 2)
+
+
+def test_a_later_run_mends_the_index_that_a_dead_one_left(spark, blocks, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(erasure, "refresh_index", lambda *_: None)
+        erasure.erase_from_table(spark, blocks, WANTED)
+    erasure.erase_from_table(spark, blocks, ["Z"])
+    assert indexed(spark, blocks) == [(None, 2), ("V2", 1)]
+
+
+@pytest.mark.parametrize("meanwhile", ["append", "empty"])
+def test_a_write_to_a_folder_without_a_match_is_noticed(spark, tmp_path, monkeypatch, meanwhile):
+    table, replace = Table(str(tmp_path / "bronze")), erasure.overwrite_partitions
+    overwrite_layer(events(spark, {}, {"vehicle_id": "V1"}, {"event_time": at(days=1)}), table, ["event_date"])
+    late = events(spark, {"vehicle_id": "V1", "event_time": at(days=1)})
+
+    def replace_beside_another_writer(*args):
+        replace(*args)
+        if meanwhile == "append":
+            append_layer(late, table)
+        else:
+            overwrite_layer(late.drop("event_date").limit(0), Table(f"{table.path}/event_date=2026-01-02"))
+
+    monkeypatch.setattr(erasure, "overwrite_partitions", replace_beside_another_writer)
+    with pytest.raises(RuntimeError, match="exactly the rows"):
+        erasure.erase_from_table(spark, table, WANTED)
+
+
+def test_a_table_may_lose_all_its_rows_or_have_none(spark, tmp_path):
+    table = stored(events(spark, *[{"vehicle_id": "V1", "event_time": None}] * 2), tmp_path / "bronze")
+    assert [values(erasure.erase_from_table(spark, table, WANTED)) for _ in range(2)] == [[(None, 2, 0, 2)], []]
+
+
 def test_a_failed_rewrite_says_where_the_rows_to_keep_are(spark, tmp_path, monkeypatch):
     def die(*_):
         raise ConnectionError("lost")

@@ -8,9 +8,10 @@ to the shared folder, so that no row to be kept ever exists only in files that a
 import logging
 from collections.abc import Sequence
 from functools import partial, reduce
-from urllib.parse import unquote
+from posixpath import basename
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +20,7 @@ from tripstrata.functions.spellings import is_spelling_of
 from tripstrata.functions.times import event_date
 from tripstrata.jobs.indexes import refresh_index
 from tripstrata.operators.joins import join_lookup, join_null_safe
+from tripstrata.settings import BROADCAST_ROWS
 from tripstrata.sources.files import Location
 from tripstrata.sources.tables import (
     Table,
@@ -52,34 +54,62 @@ def _stored_schema(spark: SparkSession, table: Table) -> StructType:
     return StructType([StructField(field.name, StringType()) if field.name in keys else field for field in found])
 
 
-def _tally(spark: SparkSession, table: Table, schema: StructType, vehicle_ids: Sequence[str]) -> DataFrame:
+def _count_ids(rows: DataFrame, vehicle_ids: Sequence[str], *per: Column) -> DataFrame:
+    """Each id's ``count`` of rows per ``event_date``. Its ``vehicle_id`` is null unless it matches."""
+    day = event_date() if "event_time" in rows.columns else F.lit(None).cast("date")
+    ids = rows.groupBy(*per, day.alias("event_date"), "vehicle_id").count()
+    return ids.withColumn("vehicle_id", F.when(is_spelling_of(vehicle_ids), F.col("vehicle_id")))
+
+
+def _tally(rows: DataFrame, vehicle_ids: Sequence[str]) -> DataFrame:
     """The ``count`` of rows per ``folder``, ``event_date`` and matching ``vehicle_id``, which is null for others."""
-    day = event_date() if "event_time" in schema.names else F.lit(None).cast("date")
-    rows = spark.read.load(table.path, table.format, schema)
-    ids = rows.groupBy(F.col("_metadata.file_path").alias("file"), day.alias("event_date"), "vehicle_id").count()
-    matched = ids.withColumn("vehicle_id", F.when(is_spelling_of(vehicle_ids), F.col("vehicle_id")))
+    matched = _count_ids(rows, vehicle_ids, F.col("_metadata.file_path").alias("file"))
     folder = F.regexp_replace("file", r"/[^/]*\z", "").alias("folder")
     return matched.groupBy(folder, "event_date", "vehicle_id").agg(F.sum("count").alias("count"))
 
 
-def _rewrite(table: Table, schema: StructType, tally: DataFrame) -> None:
+def _per_date(counts: DataFrame, total: str, **parts: Column) -> DataFrame:
+    """Per date the ``total`` of some counts, and the ``parts`` of it that meet a condition."""
+    sums = (F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name) for name, condition in parts.items())
+    return counts.groupBy("event_date").agg(F.sum("count").alias(total), *sums)
+
+
+def _folders(tally: DataFrame) -> list[Row]:
+    """Each ``folder`` with its ``rows``, its ``groups`` in the tally, and how many of these are ``hits``."""
+    sums = F.sum("count").alias("rows"), F.count("*").alias("groups"), F.count("vehicle_id").alias("hits")
+    return tally.groupBy("folder").agg(*sums).collect()
+
+
+def _open_folders(table: Table, stored: DataFrame, folders: Sequence[Row]) -> tuple[DataFrame, set[str]]:
+    """Those of a table's ``stored`` rows that lie in some folders, and the paths of all its other files."""
+    spark = stored.sparkSession
+    if not folders:
+        rows = stored.limit(0)
+    elif partition_columns(spark, table):
+        paths = [unquote(row.folder) for row in folders]
+        rows = spark.read.load(paths, table.format, stored.schema, basePath=table.path)
+    else:
+        rows = stored
+    listed, opened = ({urlsplit(file).path for file in scan.inputFiles()} for scan in (stored, rows))
+    return rows, listed - opened
+
+
+def _rewrite(table: Table, rows: DataFrame, touched: Sequence[Row], tally: DataFrame) -> None:
+    """Replace the ``touched`` folders with those of their ``rows`` that do not match."""
     spark, keys = tally.sparkSession, partition_columns(tally.sparkSession, table)
-    folders = tally.groupBy("folder").agg(F.count("vehicle_id").alias("hits"), F.count("*").alias("groups"))
-    touched = {unquote(row.folder): row.hits < row.groups for row in folders.where("hits > 0").collect()}
-    if not touched:
-        return
     spellings = tally.select("vehicle_id").dropna().distinct()
-    reader = spark.read.format(table.format).schema(schema)
-    rows = reader.load(list(touched), basePath=table.path) if keys else reader.load(table.path)
+    # Each spelling is a hit somewhere, so they need counting only if the hits are too many to broadcast.
+    hits = sum(row.hits for row in touched)
+    most_spellings = hits if hits <= BROADCAST_ROWS.get(spark) else spellings.count()
     stage = Table(new_workspace(spark, "erasure"))
-    overwrite_layer(join_lookup(rows, spellings, ["vehicle_id"], "anti", spellings.count()), stage)
-    survivors = read_layer(spark, stage, schema)
+    overwrite_layer(join_lookup(rows, spellings, ["vehicle_id"], "anti", most_spellings), stage)
+    survivors = read_layer(spark, stage, rows.schema)
     rescue = f"The rows to keep in the touched folders of {table.path} are in {stage.path}."
     log.info("%s They stay there if the rewrite dies.", rescue)
     try:
         if keys:
             overwrite_partitions(survivors, table, keys)
-            for folder in (folder for folder, has_survivors in touched.items() if not has_survivors):
+            for folder in (unquote(row.folder) for row in touched if row.hits == row.groups):
                 overwrite_layer(survivors.drop(*keys).limit(0), Table(folder, table.format))
         else:
             overwrite_layer(survivors, table)
@@ -93,25 +123,33 @@ def _rewrite(table: Table, schema: StructType, tally: DataFrame) -> None:
 def erase_from_table(spark: SparkSession, table: Table, vehicle_ids: Sequence[str]) -> DataFrame:
     """Erase vehicles from any table with a ``vehicle_id``, and count its rows per UTC date before and after.
 
-    The table is then read again. It is an error if a matching row is left, or any other is missing.
+    The rewritten folders are then read again, and the others listed. It is an error if a matching row is
+    left, any other is missing, or a file has come or gone elsewhere in the table.
     """
     _require_rewritable(spark, table)
     if not has_data(spark, table):
         return no_rows(spark, schemas.ERASURE).drop("layer")
     schema = _stored_schema(spark, table)
-
-    def per_date(tally: DataFrame, rows: str, matches: str) -> DataFrame:
-        matching = F.when(F.col("vehicle_id").isNotNull(), F.col("count")).otherwise(0)
-        return tally.groupBy("event_date").agg(F.sum("count").alias(rows), F.sum(matching).alias(matches))
+    stored = spark.read.load(table.path, table.format, schema)
+    matches = F.col("vehicle_id").isNotNull()
 
     # The tally names the vehicles, so unlike the counts it is not left in the shared folder.
-    with cached(_tally(spark, table, schema, vehicle_ids)) as tally:
-        before = freeze(per_date(tally, "rows_before", "rows_erased"))
-        _rewrite(table, schema, tally)
-    refresh_index(spark, table)
-    after = per_date(_tally(spark, table, schema, vehicle_ids), "rows_after", "rows_missed")
-    account = freeze(join_null_safe(before, after, ["event_date"], "full").fillna(0))
-    if not account.where("rows_missed > 0 OR rows_before != rows_after + rows_erased").isEmpty():
+    with cached(_tally(stored, vehicle_ids)) as tally:
+        folders = _folders(tally)
+        touched = [row for row in folders if row.hits]
+        is_untouched = ~F.col("folder").isin([row.folder for row in touched])
+        before = freeze(_per_date(tally, "rows_before", rows_erased=matches, rows_untouched=is_untouched))
+        rows, others_before = _open_folders(table, stored, touched)
+        if touched:
+            _rewrite(table, rows, touched, tally)
+    refresh_index(spark, table, {basename(row.folder): row.rows for row in folders if not row.hits})
+
+    rewritten, others_after = _open_folders(table, spark.read.load(table.path, table.format, schema), touched)
+    after = _per_date(_count_ids(rewritten, vehicle_ids), "rows_rewritten", rows_missed=matches)
+    counts = join_null_safe(before, after, ["event_date"], "full").fillna(0)
+    account = freeze(counts.withColumn("rows_after", F.expr("rows_untouched + rows_rewritten")))
+    wrong = account.where("rows_missed > 0 OR rows_before != rows_after + rows_erased")
+    if others_after != others_before or not wrong.isEmpty():
         raise RuntimeError(f"{table.path} does not hold exactly the rows that were to stay. Was it written meanwhile?")
     return account.select(*schemas.ERASURE.names[1:])
 

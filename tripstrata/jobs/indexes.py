@@ -10,7 +10,7 @@ These overlap the earlier blocks, which costs a read a few more of them until th
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 
@@ -81,12 +81,20 @@ def read_index(spark: SparkSession, table: Table) -> DataFrame | None:
     return read_layer(spark, _index_of(table)) if has_index else None
 
 
-def refresh_index(spark: SparkSession, table: Table) -> None:
-    """Make a table's index, if it has one, describe the rows that its blocks hold now."""
+def refresh_index(spark: SparkSession, table: Table, untouched: Mapping[str, int] | None = None) -> None:
+    """Make a table's index, if it has one, describe the rows that its blocks hold now.
+
+    ``untouched`` has the row counts of folders that the caller left alone, by name. These are not read,
+    unless the index lists another count, as it does after a run that died before its refresh.
+    """
     index = read_index(spark, table)
-    if index is not None:
-        bounds = packing.place_bounds if "south" in index.columns else packing.vehicle_bounds
-        overwrite_layer(bounds(read_blocks(spark, table)), _index_of(table))
+    if index is None:
+        return
+    bounds = packing.place_bounds if "south" in index.columns else packing.vehicle_bounds
+    listed = index.select(BLOCK, "row_count").collect() if untouched else []
+    is_current = F.col(BLOCK).isin([block for block, rows in listed if untouched.get(f"{BLOCK}={block}") == rows])
+    changed = read_blocks(spark, table).where(~is_current)
+    overwrite_layer(freeze(index.where(is_current).union(bounds(changed))), _index_of(table))
 
 
 def _require_plain(table: Table) -> None:
