@@ -3,6 +3,7 @@
 import os
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from tripstrata import schemas
 from tripstrata.jobs import totals
 from tripstrata.jobs.serving import serve_points
 from tripstrata.settings import FILES_PER_BATCH
+from tripstrata.sources.loads import append_once
 from tripstrata.sources.tables import Table, append_layer, read_layer
 from tripstrata.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
 from tripstrata.streaming import feeds, ingest, summaries
-from tripstrata.streaming.runner import UNTIL_CAUGHT_UP, in_arrival_order
+from tripstrata.streaming.runner import UNTIL_CAUGHT_UP, in_arrival_order, replay
 
 VALID = b'{"vehicle_id": "A", "event_time": "2026-01-01 00:00:00", "latitude": 21, "longitude": 106}'
 
@@ -218,6 +220,37 @@ def test_a_late_batch_asks_the_scan_for_its_own_hours_only(spark, run):
     assert "GreaterThanOrEqual(event_time," in plan and "LessThan(event_time," in plan
 
 
+def test_a_batch_is_not_read_to_compare_it_with_an_empty_table(spark, tmp_path, count_reads):
+    inbox = stored(events(spark, {}), tmp_path / "inbox")
+    reads = count_reads(inbox)
+    unseen = feeds.unseen_rows(read_layer(spark, inbox), Table(str(tmp_path / "result")), "first")
+    assert len(records(unseen)) == reads.value["A"] == 1
+
+
+def test_only_rows_of_stored_dates_are_joined(spark, tmp_path, monkeypatch, either_scale):
+    target, join = Table(str(tmp_path / "result")), Mock(wraps=feeds.join_null_safe)
+    append_once(events(spark, {}), target, "first", ["event_date"])
+    monkeypatch.setattr(feeds, "join_null_safe", join)
+    batch = events(spark, {}, {"event_time": at(1)}, {"event_time": at(days=1)})
+    assert column(feeds.unseen_rows(batch, target, "second"), "event_time") == [at(1), at(days=1)]
+    assert column(join.call_args.args[0], "event_time") == [at(), at(1)]
+
+
+def test_a_batch_may_mix_repeats_with_events_of_new_dates(spark, tmp_path, either_scale):
+    first = [{"speed": None}, {"speed": NAN}, {"vehicle_id": "", "pickup_location_id": None}]
+    later = [change | {"event_time": instant} for change in first for instant in (at(-1e-6), at(1), at(days=1))]
+    invalid = [{"vehicle_id": None}, {"event_time": None}]
+    inbox, target = Table(str(tmp_path / "inbox")), Table(str(tmp_path / "result"))
+    replay(
+        (events(spark, *rows) for rows in (invalid, first * 2, first + later * 2 + invalid)),
+        inbox,
+        lambda: feeds.stream_deduplicate(spark, inbox, target, str(tmp_path / "progress"), UNTIL_CAUGHT_UP),
+    )
+    assert values(read_layer(spark, target), *schemas.EVENT_COLUMNS) == values(
+        events(spark, *first, *later), *schemas.EVENT_COLUMNS
+    )
+
+
 def test_alerts(spark, run, tmp_path, either_scale):
     sites = frame(spark, schemas.SITE, [(1, 21.0, 106.6, 0.0), (2, 21.001, 106.6, 500.0), (3, 0.0, 0.0, 9.0)])
     target = run(

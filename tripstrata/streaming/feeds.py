@@ -1,5 +1,7 @@
 """Streams from bronze into tables that only grow."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,12 @@ from tripstrata.operators.layers import valid_events
 from tripstrata.operators.radius import SiteIndex
 from tripstrata.operators.serving import next_point_id, serving_projection, to_serving_rows
 from tripstrata.settings import BROADCAST_ROWS
+from tripstrata.sources.files import Location
 from tripstrata.sources.loads import LOAD_ID, append_once, with_load_id, without_load
 from tripstrata.sources.tables import (
     Table,
     append_stream,
+    has_data,
     read_layer,
     read_or_empty,
     read_partitions,
@@ -31,23 +35,38 @@ def stream_valid_events(spark: SparkSession, bronze: Table) -> DataFrame:
     return valid_events(stream_layer(spark, bronze, schemas.BRONZE))
 
 
+def _stored_dates(spark: SparkSession, table: Table, dates: set[str]) -> set[str]:
+    """Those of some dates on which a table by ``event_date`` may have rows."""
+    root = Location(spark, table.path)
+    return {day for day in dates if table.is_transactional or (root / f"event_date={day}").exists()}
+
+
 def unseen_rows(rows: DataFrame, table: Table, load_id: str, instant: str = "event_time") -> DataFrame:
     """Those of some distinct rows that earlier loads have not stored in a table by ``event_date``.
 
-    A repeat has the ``instant`` of its original, so only the folders of the rows' dates are listed, and
-    only their hours are read. If the rows are few enough, their hashes also keep the bulk of those
-    hours out of the shuffle.
+    A repeat has the ``instant`` of its original, so rows of dates that the table lacks pass without a
+    join. For the others, only the folders of their dates are listed, and only their hours are read. If
+    they are few enough, their hashes also keep the bulk of those hours out of the shuffle.
     """
     spark = rows.sparkSession
+    if not has_data(spark, table):
+        return rows
     hour = period_number(F.unix_micros(instant), HOUR)
     touched = rows.groupBy(F.col("event_date").cast("string"), hour).count().collect()
-    stored = read_partitions(spark, table, with_load_id(rows.schema), "event_date", {row[0] for row in touched})
-    seen = without_load(stored, load_id).where(is_in_periods((row[1] for row in touched), HOUR, instant))
-    if sum(row[2] for row in touched) <= BROADCAST_ROWS.get(spark):
+    dates = _stored_dates(spark, table, {row[0] for row in touched})
+    overlap = [row for row in touched if row[0] in dates]
+    if not overlap:
+        return rows
+    on_stored_date = F.col("event_date").isin([F.lit(day).cast("date") for day in sorted(dates)])
+    candidates = rows.where(on_stored_date)
+    stored = read_partitions(spark, table, with_load_id(rows.schema), "event_date", dates)
+    seen = without_load(stored, load_id).where(is_in_periods((row[1] for row in overlap), HOUR, instant))
+    if sum(row[2] for row in overlap) <= BROADCAST_ROWS.get(spark):
         digest = F.xxhash64(*rows.columns).alias("digest")
-        wanted = F.broadcast(rows.select(digest))
+        wanted = F.broadcast(candidates.select(digest))
         seen = seen.select("*", digest).join(wanted, "digest", "semi").drop("digest")
-    return join_null_safe(rows, seen, rows.columns, "anti")
+    unseen = join_null_safe(candidates, seen, rows.columns, "anti")
+    return unseen if overlap == touched else unseen.union(rows.where(~on_stored_date.eqNullSafe(True)))
 
 
 def stream_deduplicate(
@@ -56,8 +75,9 @@ def stream_deduplicate(
     """Append each distinct valid event once, however long after it a repeat arrives."""
 
     def store(batch: DataFrame, load_id: str) -> None:
-        distinct = batch.select(*schemas.EVENT_COLUMNS).distinct()
-        with cached(distinct.withColumn("event_date", event_date())) as events:
+        events = batch.select(*schemas.EVENT_COLUMNS).distinct().withColumn("event_date", event_date())
+        # Only a comparison with stored events takes more than one pass over the batch.
+        with cached(events) if has_data(spark, target) else nullcontext():
             append_once(unseen_rows(events, target, load_id), target, load_id, ["event_date"], ["event_time"])
 
     return for_each_load(stream_valid_events(spark, bronze), store, checkpoint, trigger)
