replay_quarantine: stop scanning the same table for each figure

Symptom: A replay scanned bronze three times, for its valid count, its rejects and its fingerprint, and searched all of silver for earlier repairs even when it had just counted its rows.
Evidence: With 1.3 million bronze rows, the query read 15,497,147 rows in 13 file scan stages, with 44 stages and 20 exchanges in all.
Fix: Take all three from one scan of bronze and store only the rejects; count earlier repairs along with the sound rows, and fetch them only if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 439 s, shuffle 0.67 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 2210 -> 1103 s, shuffle 4.00 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 14.62 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 671 -> 84 MB; with hot keys, at 1 GB of input CPU 681 -> 391 s, shuffle 0.67 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 72 MB.

@@ -7,13 +7,14 @@ anew from bronze. Wherever it dies, running it again therefore finishes the move
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import schemas
-from tripstrata.operators.layers import rejected_events, valid_events
+from tripstrata.functions.validity import passes
+from tripstrata.operators.layers import rejected_events
 from tripstrata.operators.multisets import subtract_rows
-from tripstrata.operators.quality import fingerprint
+from tripstrata.operators.quality import fingerprint, fingerprint_sums
 from tripstrata.operators.repairs import as_reported, repair_positions, zone_centres
 from tripstrata.sources.tables import Table, append_layer, overwrite_layer, read_for_rebuild, read_layer, read_or_empty
 from tripstrata.sources.workspace import freeze
@@ -26,28 +27,40 @@ def read_repaired(spark: SparkSession, silver: Table) -> DataFrame:
     return read_layer(spark, silver, schemas.REPAIRED_SILVER).where(F.col("repair").isNotNull())
 
 
+def _sift(events: DataFrame) -> tuple[DataFrame, int, tuple[int, int]]:
+    """From one scan of bronze its rejected rows, its number of valid ones, and its ``fingerprint``."""
+    # Nothing is shuffled before the rows are stored, so a retried task is counted only once.
+    scan = Observation()
+    observed = events.observe(scan, F.count_if(passes()).alias("valid"), *fingerprint_sums(events))
+    rejects = freeze(rejected_events(observed).select(*events.columns))
+    sums = scan.get
+    return rejects, sums["valid"], (sums["count"], int(sums["checksum"]))
+
+
 def replay_quarantine(spark: SparkSession, bronze: Table, silver: Table, quarantine: Table) -> int:
     """Repair the quarantined rows whose position can be recovered, move them into silver, and count them.
 
     Silver and the quarantine must be what ``quarantine_rejects`` made of the bronze table as it is now.
     Silver's earlier files are not touched, and a second run moves nothing.
     """
-    events = read_for_rebuild(spark, bronze, schemas.BRONZE, silver, quarantine)
-    sound = read_layer(spark, silver, schemas.REPAIRED_SILVER).where(F.col("repair").isNull())
-    if sound.count() != valid_events(events).count():
+    rejects, valid, original = _sift(read_for_rebuild(spark, bronze, schemas.BRONZE, silver, quarantine))
+    stored, is_sound = read_layer(spark, silver, schemas.REPAIRED_SILVER), F.col("repair").isNull()
+    sound, moved_earlier = stored.agg(F.count_if(is_sound), F.count("repair")).first()
+    if sound != valid:
         raise ValueError(f"{silver.path} was not made from all of {bronze.path}. Rebuild it with its quarantine first.")
     # Repaired rows have no say in the centres, so that every run finds the same.
-    centres = zone_centres(sound, "pickup_location_id")
+    centres = zone_centres(stored.where(is_sound), "pickup_location_id")
     held = read_or_empty(spark, quarantine, schemas.BRONZE)
-    waiting = subtract_rows(held, as_reported(read_repaired(spark, silver)))
+    earlier = read_repaired(spark, silver) if moved_earlier else stored.limit(0)
+    waiting = subtract_rows(held, as_reported(earlier))
     repaired = freeze(repair_positions(waiting, centres).where(F.col("repair").isNotNull()))
     if moved := repaired.count():
         append_layer(repaired, silver)
-    beyond_repair = repair_positions(rejected_events(events), centres).where(F.col("repair").isNull())
+    beyond_repair = repair_positions(rejects, centres).where(F.col("repair").isNull())
     overwrite_layer(rejected_events(as_reported(beyond_repair)), quarantine)
 
     kept = as_reported(read_layer(spark, silver, schemas.REPAIRED_SILVER))
-    if fingerprint(kept.union(read_layer(spark, quarantine, schemas.BRONZE))) != fingerprint(events):
+    if fingerprint(kept.union(read_layer(spark, quarantine, schemas.BRONZE))) != original:
         raise RuntimeError(f"{silver.path} and {quarantine.path} do not add up to {bronze.path}.")
     log.info("Moved %d repaired rows into %s", moved, silver.path)
     return moved

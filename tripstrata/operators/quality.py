@@ -1,6 +1,6 @@
 """Audits of the topic and the layers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import nan_to_null
@@ -107,14 +107,18 @@ def reconcile_layers(silver: DataFrame, served: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint_sums(rows: DataFrame) -> tuple[Column, Column]:
+    """The ``count`` and ``checksum`` of a ``fingerprint``, for a pass that reads the rows anyway."""
+    # The hash skips nulls, so it is told where they are.
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    checksum = F.expr(f"coalesce(sum(CAST(xxhash64({parts}) AS DECIMAL(20, 0))), 0)")
+    return F.count("*").alias("count"), checksum.alias("checksum")
+
+
 def fingerprint(rows: DataFrame) -> tuple[int, int]:
     """A table's row count and the sum of its rows' hashes, which ignore the order of the rows.
 
     Comparing two of these takes a scan of each table and no shuffle of either.
     """
-    # The hash skips nulls, so it is told where they are.
-    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
-    count, checksum = rows.selectExpr(
-        "count(*)", f"sum(CAST(xxhash64({parts}) AS DECIMAL(20, 0)))"
-    ).first()
-    return count, int(checksum or 0)
+    count, checksum = rows.select(*fingerprint_sums(rows)).first()
+    return count, int(checksum)
