replay_quarantine: rank only the coordinates near a zone's middle

Symptom: Finding the zone centres shuffled nearly every coordinate of silver twice and made four passes over a stored tally of them, because coordinates hardly repeat.
Evidence: With 1.3 million bronze rows, the tally had 2,428,378 rows and its window was the slowest stage; the query took 32.3 CPU s, 69 MB of shuffle and 0.15 GB of disk, with a task peak of 67 MB.
Fix: Estimate each zone's middle and count the values below and above it as one entry each, so the exact ranking sees few; if the estimate misses a median, rank all values as before. plan_empty_moves uses the same centres.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 439 s, shuffle 0.67 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 2210 -> 1103 s, shuffle 4.00 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 14.62 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 671 -> 84 MB; with hot keys, at 1 GB of input CPU 681 -> 391 s, shuffle 0.67 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 72 MB.

@@ -1,13 +1,19 @@
 """Exact quantiles per group, without holding a group's values in one task as ``median`` does."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.slicing import Slicing
 from tripstrata.sources.workspace import freeze
 
+# An estimated percentile is off by at most one in so many of its group's rows. The middle allows for twice that.
+_ACCURACY = 100
+_MIDDLE = (0.5 - 2 / _ACCURACY, 0.5 + 2 / _ACCURACY)
+
 
 def tally(rows: DataFrame, keys: Sequence[str], value: Column, *sums: Column) -> DataFrame:
     """Per group the ``copies`` of each ``value``, null included, and further ``sums`` of those rows.
@@ -17,6 +23,21 @@ def tally(rows: DataFrame, keys: Sequence[str], value: Column, *sums: Column) ->
     return freeze(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("copies"), *sums))
 
 
+def merge_tails(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows, with minus or plus infinity for each value that lies well below or above its group's median.
+
+    That leaves few distinct values to rank, and each at its old place. So a median that is finite afterwards
+    is exact, however good the estimate of the middle was. The rows are read twice; keys must not be null.
+    """
+    estimates = (F.percentile_approx(name, _MIDDLE, _ACCURACY).alias(f"_middle_{name}") for name in columns)
+    middles = freeze(rows.groupBy(*keys).agg(*estimates))
+    merged = {}
+    for name in columns:
+        value, middle = F.col(name), F.col(f"_middle_{name}")
+        merged[name] = F.when(value < middle[0], -math.inf).when(value > middle[1], math.inf).otherwise(value)
+    return join_lookup(rows, middles, keys, "inner", middles.count()).withColumns(merged).select(*rows.columns)
+
+
 def values_at(
     rows: DataFrame, keys: Sequence[str], value: Column, places: Mapping[str, str]
 ) -> DataFrame:

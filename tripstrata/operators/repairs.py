@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.geodesy import make_point, position
+from tripstrata.functions.numbers import is_finite
 from tripstrata.functions.validity import passes
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.layers import valid_coordinates
-from tripstrata.operators.quantiles import values_at
+from tripstrata.operators.quantiles import merge_tails, values_at
 from tripstrata.schemas import BRONZE, REPAIRED_SILVER
 from tripstrata.sources.workspace import freeze
 
@@ -74,15 +75,25 @@ def infer_pickup_zones(trips: DataFrame) -> DataFrame:
     )
 
 
-def zone_centres(rows: DataFrame, zone: str) -> DataFrame:
-    """The ``centre`` of each ``zone`` above 0 with a located row: the lower medians of latitude and of longitude."""
-    located = valid_coordinates(rows).where(F.col(zone) > 0)
+def _median_positions(located: DataFrame, zone: str) -> DataFrame:
     degrees = located.selectExpr(zone, "stack(2, 'x', longitude, 'y', latitude) AS (axis, degrees)")
     medians = values_at(degrees, [zone, "axis"], F.col("degrees"), {"median": "(n + 1) div 2"})
     x, y = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in "xy")
     return freeze(medians.groupBy(zone).agg(position(x, y).alias("centre")))
 
 
+def zone_centres(rows: DataFrame, zone: str) -> DataFrame:
+    """The ``centre`` of each ``zone`` above 0 with a located row: the lower medians of latitude and of longitude.
+
+    Coordinates hardly repeat, so only those near a zone's middle are ranked; all are if that misses a median.
+    """
+    axes = ["latitude", "longitude"]
+    located = freeze(valid_coordinates(rows).where(F.col(zone) > 0).select(zone, *axes))
+    centres = _median_positions(merge_tails(located, [zone], axes), zone)
+    missed = centres.where(~(is_finite("centre.x") & is_finite("centre.y")))
+    return centres if missed.isEmpty() else _median_positions(located, zone)
+
+
 def repair_positions(rejects: DataFrame, centres: DataFrame) -> DataFrame:
     """Rejected events with a recovered position, the ``repair`` that gave it, and the reported coordinates.
 
