@@ -52,6 +52,13 @@ def opened_blocks(rows) -> set[int]:
     return {int(re.search(r"block_no=(\d+)", file)[1]) for file in rows.inputFiles()}
 
 
+@pytest.mark.parametrize("pack", [blocks.pack_by_place, blocks.pack_by_vehicle])
+def test_choosing_the_cuts_takes_a_count_and_one_scan(spark, tables, count_reads, pack):
+    reads = count_reads(tables["plain"])
+    pack(read_layer(spark, tables["plain"]), 25)
+    assert reads.value["v7"] == 2
+
+
 def test_both_layouts_keep_every_value_and_split_the_flood(spark, tables):
     original = repr(records(read_layer(spark, tables["plain"]).orderBy("id")))
     for layout in ("place", "vehicle"):

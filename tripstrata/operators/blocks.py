@@ -31,10 +31,11 @@ def _ranked_sample(rows: DataFrame, order: Sequence[str], blocks: int) -> tuple[
     if not 1 <= blocks <= MAX_SLICES:
         raise ValueError(f"A table has 1 to {MAX_SLICES} blocks.")
     wanted = min(_DRAWS, _DRAWS * _SAMPLES_PER_BLOCK * blocks // max(rows.count(), 1))
-    sample = number_rows(rows.where(F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) < wanted).select(*order), order)
+    # A sort reads its input twice, which should be the sample and not the table that it is drawn from.
+    sample = freeze(rows.where(F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) < wanted).select(*order))
     size = max(sample.count(), 1)
     filled = min(blocks, size)
-    return sample, filled, f"((row_rank - 1) * {filled} DIV {size})"
+    return number_rows(sample, order), filled, f"((row_rank - 1) * {filled} DIV {size})"
 
 
 def _with_cuts_passed(rows: DataFrame, name: str, order: Sequence[str], cuts: DataFrame, most: int) -> DataFrame:
